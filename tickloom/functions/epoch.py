@@ -23,7 +23,12 @@ def utc_hour(millis: str) -> Column:
 
 def hour_start(hours: Column) -> Column:
     """The UTC time that lies a number of whole hours after 1970."""
-    return F.timestamp_add("HOUR", hours, F.expr(_EPOCH))
+    return F.timestamp_add("HOUR", hours.cast("bigint"), F.expr(_EPOCH))
+
+
+def epoch_hours(time: str) -> Column:
+    """The hours from 1970 to a zone-less UTC time, as a decimal that resolves microseconds."""
+    return F.expr(f"CAST({time} - {_EPOCH} AS DECIMAL(20, 6)) / 3600")
 
 
 def as_utc(moment: datetime) -> datetime:

@@ -6,10 +6,8 @@ Every job parses its responses once, and sets the unusable ones aside before it
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.functions.coins import Coins, only_coins
 from tickloom.operators import merging, payloads
@@ -18,7 +16,7 @@ from tickloom.operators.retention import ROWS_KEPT
 from tickloom.operators.rows import greatest_per_key, union_labelled
 from tickloom.schemas import MARKET_MEASURES, SAMPLE_KEY
 from tickloom.session import cached, together
-from tickloom.sources.landing import CANDLE, CHART, INTRADAY, Landing
+from tickloom.sources.landing import CANDLE, CHART, Landing
 from tickloom.sources.tables import KeyedTable
 from tickloom.sources.warehouse import Warehouse
 
@@ -39,13 +37,8 @@ def audit_calls(screened: Mapping[str, DataFrame], warehouse: Warehouse) -> None
     """Store a verdict on each screened call of some feeds, and quarantine the unusable ones."""
     judged = {feed: payloads.verdicts(calls) for feed, calls in screened.items()}
     with cached(union_labelled("feed", **judged)) as verdicts:
-
-        def set_aside(feed: str) -> None:
-            rejected = payloads.unusable(verdicts.where(F.col("feed") == feed))
-            warehouse.quarantine(feed).upsert(rejected)
-
+        warehouse.rejected_by_audit.replace(payloads.unusable(verdicts))
         warehouse.call_verdicts.replace(verdicts)
-        together(warehouse.spark, *(partial(set_aside, feed) for feed in screened))
 
 
 def load_market_daily(
@@ -57,7 +50,7 @@ def load_market_daily(
     """Replace the market table by each coin's latest usable chart, unless that yields no rows."""
     if warehouse.market_daily.has_reached(run_ts):
         return
-    with screened_calls(responses, warehouse.quarantine(CHART)) as calls:
+    with screened_calls(responses, warehouse.rejected_charts) as calls:
         samples = payloads.chart_samples(payloads.latest_usable(calls), rows_kept)
         warehouse.market_daily.replace(samples, run_ts, unless_empty=True)
 
@@ -71,7 +64,7 @@ def load_ohlc(
     """Replace the candle table by each coin's latest usable candles, unless there are none."""
     if warehouse.ohlc.has_reached(run_ts):
         return
-    with screened_calls(responses, warehouse.quarantine(CANDLE), payloads.screen_candles) as calls:
+    with screened_calls(responses, warehouse.rejected_candles, payloads.screen_candles) as calls:
         candles = payloads.candle_points(payloads.latest_usable(calls), rows_kept)
         warehouse.ohlc.replace(candles, run_ts, unless_empty=True)
 
@@ -82,7 +75,7 @@ def load_market_hourly(
     """Append the hourly bars of every usable intraday call to the log, once per ``run_ts``."""
     if warehouse.market_hourly.holds(run_ts):
         return
-    with screened_calls(responses, warehouse.quarantine(INTRADAY)) as calls:
+    with screened_calls(responses, warehouse.rejected_intraday) as calls:
         bars = hourly_bars(payloads.chart_samples(calls), per=["fetch_id", "coin_id"])
         warehouse.market_hourly.append(bars, run_ts)
 
@@ -112,7 +105,7 @@ def upsert_market_daily(responses: DataFrame, warehouse: Warehouse, market: Data
     The table starts from the distinct samples of ``market``, which is itself never changed.
     """
     start = greatest_per_key(market, SAMPLE_KEY, MARKET_MEASURES)
-    with screened_calls(responses, warehouse.quarantine("merged_daily")) as calls:
+    with screened_calls(responses, warehouse.rejected_by_daily_merge) as calls:
         incoming = merging.newest_samples(payloads.chart_samples(calls))
         _merge_into(warehouse.merged_daily, start, incoming, merging.merge_samples)
 
@@ -122,7 +115,7 @@ def upsert_market_hourly(responses: DataFrame, warehouse: Warehouse, hourly_log:
 
     The table starts from the best bars of ``hourly_log``, which is itself never changed.
     """
-    with screened_calls(responses, warehouse.quarantine("merged_hourly")) as calls:
+    with screened_calls(responses, warehouse.rejected_by_hourly_merge) as calls:
         incoming = merging.fullest_bars(payloads.chart_samples(calls))
         _merge_into(warehouse.merged_hourly, best_bars(hourly_log), incoming, merging.merge_bars)
 

@@ -56,7 +56,7 @@ def ingest_outcomes(warehouse: Warehouse, runs: Sequence[datetime]) -> DataFrame
         )
     )
     lines = [
-        (as_utc(run), name, getattr(warehouse, name).holds(run)) for run in runs for name in RAW_TABLES
+        (as_utc(run), name, warehouse.table(name).holds(run)) for run in runs for name in RAW_TABLES
     ]
     return (
         local_rows(warehouse.spark, lines, f"{_LINE_SCHEMA}, replaced BOOLEAN")
@@ -107,7 +107,7 @@ def _states(
         return _states(warehouse, [datetime.max], names, read).limit(0)
     return union_all(
         [
-            read(getattr(warehouse, name), run).withColumns(
+            read(warehouse.table(name), run).withColumns(
                 {"run_ts": utc_literal(run), "table_name": F.lit(name)}
             )
             for run in runs

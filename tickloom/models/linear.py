@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.epoch import HOUR_MS, hour_start
+from tickloom.functions.epoch import epoch_hours, hour_start
 from tickloom.functions.measures import clamp
 from tickloom.models.horizon import (
     HORIZON_DAYS,
@@ -65,7 +65,7 @@ def weekly_line_forecast(
 
 def hourly_line_forecast(bars: DataFrame, horizon: int = 24, min_bars: int = 48) -> DataFrame:
     """The next hours of each coin seen at every hour of the day, from trend plus time of day."""
-    points = priced(bars).selectExpr("coin_id", f"floor(timestamp / {HOUR_MS}) AS t", "price")
+    points = priced(bars).select("coin_id", epoch_hours("hour_ts").cast("int").alias("t"), "price")
     forecast = seasonal_line(points, 24, horizon, min_bars).where("seasons_seen = 24")
     timed = forecast.withColumn("t", hour_start(F.col("t"))).withColumnRenamed("t", "hour_ts")
     return timed.drop("seasons_seen")

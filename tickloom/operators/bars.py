@@ -65,23 +65,21 @@ def daily_candles(ohlc: DataFrame) -> DataFrame:
 
 def candle_rollups(ohlc: DataFrame) -> DataFrame:
     """Candles per coin and day, week (from Monday) and month, with their range."""
-    distinct = (
+    periods = """
+        stack(3, 'day', date, 'week', trunc(date, 'week'), 'month', trunc(date, 'month'))
+        AS (period, period_start)
+    """
+    key = ["coin_id", "period", "period_start"]
+    return (
         nan_to_null(dated(ohlc))
-        .groupBy(*DAY_KEY, "timestamp")
+        .selectExpr("*", periods)
+        .groupBy(*key, "timestamp")
         .agg(
             F.expr("max(open) AS open"),
             F.expr("max(high) AS high"),
             F.expr("min(low) AS low"),
             F.expr("max(close) AS close"),
         )
-    )
-    periods = """
-        stack(3, 'day', date, 'week', trunc(date, 'week'), 'month', trunc(date, 'month'))
-        AS (period, period_start)
-    """
-    key = ["coin_id", "period", "period_start"]
-    return (
-        distinct.selectExpr("*", periods)
         .groupBy(*key)
         .agg(
             F.expr("min_by(open, timestamp) AS open"),
@@ -146,9 +144,7 @@ def candles_from_hourly(hourly_log: DataFrame, ohlc: DataFrame) -> DataFrame:
 def price_timeline(market: DataFrame, hourly_log: DataFrame) -> DataFrame:
     """One price series per coin: hourly bars where a day has any, else the day's last sample."""
     columns = ["coin_id", "timestamp", "date", "price", "market_cap"]
-    hourly_days = hourly_log.select(*DAY_KEY).distinct()
-    other_days = daily_samples(market).join(hourly_days, list(DAY_KEY), "anti")
-    timeline = union_labelled(
-        "feed", hourly=best_bars(hourly_log).select(*columns), daily=other_days.select(*columns)
-    )
+    hourly = best_bars(hourly_log).select(*columns)
+    daily = daily_samples(market).join(hourly.select(*DAY_KEY).distinct(), list(DAY_KEY), "anti")
+    timeline = union_labelled("feed", hourly=hourly, daily=daily.select(*columns))
     return timeline.select("coin_id", "timestamp", "date", "feed", "price", "market_cap")

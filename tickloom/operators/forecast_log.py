@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.epoch import epoch_hours, hour_start
 from tickloom.functions.measures import nan_to_null
 from tickloom.operators.bars import priced
 from tickloom.operators.rows import greatest_per_key
@@ -61,28 +62,24 @@ def forecast_accuracy(forecast_log: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def bands_in_force(forecast_log: DataFrame) -> DataFrame:
-    """Per coin and day, the forecast band that applies from ``from_hour`` until ``until_hour``.
+    """Per coin and forecast date, the band that applies from ``from_hour`` until ``until_hour``.
 
     A run takes effect at the first full hour at or after it. Of the runs that take effect together
-    only the latest is kept, so a day has at most 24 bands, however often the coin was forecast.
+    only the latest is kept, so there is at most a band per hour, however often a coin is forecast.
     """
-    seconds = "CAST(forecast_run_ts - CAST(forecast_date AS TIMESTAMP_NTZ) AS DECIMAL(20, 6))"
-    timed = forecast_log.selectExpr(
-        "*", "forecast_date AS date", f"int(greatest(ceil({seconds} / 3600), 0)) AS from_hour"
-    ).where("from_hour < 24")
-    bands = greatest_per_key(timed, [*DAY_KEY, "from_hour"], ["forecast_run_ts", *_BOUNDS])
-    through_the_day = Window.partitionBy(*DAY_KEY).orderBy("from_hour")
-    return bands.withColumn("until_hour", F.lead("from_hour", 1, 24).over(through_the_day))
+    day = ["coin_id", "forecast_date"]
+    timed = forecast_log.withColumn("from_hour", hour_start(F.ceil(epoch_hours("forecast_run_ts"))))
+    bands = greatest_per_key(timed, [*day, "from_hour"], ["forecast_run_ts", *_BOUNDS])
+    in_order = Window.partitionBy(*day).orderBy("from_hour")
+    return bands.withColumn("until_hour", F.lead("from_hour").over(in_order))
 
 
 def band_breaches(bars: DataFrame, bands: DataFrame) -> DataFrame:
-    """The hourly bars whose price lies outside the complete band in force at their hour."""
-    side = """
-        CASE WHEN price < price_pred_lower THEN 'below' WHEN price > price_pred_upper THEN 'above' END
-    """
+    """The bars whose price lies outside the band for their ``forecast_date`` at their hour."""
     return (
-        bars.join(bands.dropna(subset=list(_BOUNDS)), list(DAY_KEY))
-        .where("hour(hour_ts) >= from_hour AND hour(hour_ts) < until_hour")
-        .selectExpr(*DAY_KEY, "hour_ts", "price", f"{side} AS side", *_BOUNDS, "forecast_run_ts")
-        .where("side IS NOT NULL")
+        bars.join(bands.dropna(subset=list(_BOUNDS)), ["coin_id", "forecast_date"])
+        .where("hour_ts >= from_hour AND (until_hour IS NULL OR hour_ts < until_hour)")
+        .where("price < price_pred_lower OR price > price_pred_upper")
+        .withColumn("side", F.expr("IF(price < price_pred_lower, 'below', 'above')"))
+        .drop("from_hour", "until_hour")
     )

@@ -30,13 +30,15 @@ def fullest_bars(tick_copies: DataFrame) -> DataFrame:
 
 def merge_samples(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Distinct samples of both sides with an ``outcome``; incoming values replace stored ones."""
-    return _merge(stored, incoming, SAMPLE_KEY, MARKET_MEASURES, pair_differs(MARKET_MEASURES))
+    merged = _merge(stored, incoming, SAMPLE_KEY, MARKET_MEASURES, pair_differs(MARKET_MEASURES))
+    return merged.withColumn("date", utc_date("timestamp"))
 
 
 def merge_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Distinct bars of both sides with an ``outcome``; a bar with a later last tick wins."""
     values = ["timestamp", *MARKET_MEASURES]
-    return _merge(stored, incoming, HOUR_KEY, values, "new.timestamp > old.timestamp")
+    merged = _merge(stored, incoming, HOUR_KEY, values, "new.timestamp > old.timestamp")
+    return merged.withColumn("date", F.to_date("hour_ts"))
 
 
 def _merge(
@@ -53,7 +55,6 @@ def _merge(
         .withColumn("outcome", F.expr(outcome))
         .withColumn("chosen", F.expr("IF(outcome = 'kept', old, new)"))
         .select(*key, "chosen.*", "outcome")
-        .withColumn("date", utc_date("timestamp"))
     )
 
 

@@ -109,9 +109,8 @@ def _decode(calls: DataFrame, document_type: str) -> DataFrame:
 
 
 def unusable(screened: DataFrame) -> DataFrame:
-    """The calls to set aside, as they were delivered, with the reason in ``verdict``."""
-    rejected = screened.where("fault IS NOT NULL")
-    return rejected.selectExpr(*schemas.column_names(schemas.RESPONSES), "fault AS verdict")
+    """The calls to set aside, with their original body and the reason in ``verdict``."""
+    return screened.where("fault IS NOT NULL").withColumn("verdict", F.col("fault"))
 
 
 def verdicts(screened: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
 -- The candles of every run with NaN as null.
-SELECT run_ts, timestamp, nullif(COLUMNS('^(open|high|low|close)$'), 'NaN'::DOUBLE), coin_id, date
+SELECT run_ts, timestamp,
+    if(isnan(COLUMNS('open|high|low|close')), NULL, COLUMNS('open|high|low|close')),
+    coin_id, date
 FROM ohlc_loads

@@ -1,3 +1,5 @@
 -- The candles with NaN as null.
-SELECT timestamp, nullif(COLUMNS('^(open|high|low|close)$'), 'NaN'::DOUBLE), coin_id, date
+SELECT timestamp,
+    if(isnan(COLUMNS('open|high|low|close')), NULL, COLUMNS('open|high|low|close')),
+    coin_id, date
 FROM ohlc

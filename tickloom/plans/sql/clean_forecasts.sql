@@ -1,3 +1,5 @@
 -- The distinct logged forecasts with NaN as null.
-SELECT DISTINCT coin_id, forecast_date, nullif(COLUMNS('^price_pred'), 'NaN'::DOUBLE), forecast_run_ts
+SELECT DISTINCT coin_id, forecast_date,
+    if(isnan(COLUMNS('^price_pred')), NULL, COLUMNS('^price_pred')),
+    forecast_run_ts
 FROM forecast_log

@@ -1,3 +1,5 @@
 -- The market samples with NaN as null.
-SELECT timestamp, nullif(COLUMNS('^(price|market_cap|volume)$'), 'NaN'::DOUBLE), coin_id, date
+SELECT timestamp,
+    if(isnan(COLUMNS('price|market_cap|volume')), NULL, COLUMNS('price|market_cap|volume')),
+    coin_id, date
 FROM market_daily

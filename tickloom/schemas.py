@@ -82,6 +82,7 @@ LIVE_INDICATORS = (
 )
 HOURLY_INDICATORS = f"{MARKET_HOURLY}, {_AVERAGES}"
 HOURLY_ALERTS = f"{_HOUR}, {_ALERT}"
+WATCHED_BARS = f"{MARKET_HOURLY}, forecast_date DATE"
 BREACHES = f"{_HOUR}, price DOUBLE, side STRING, {_BAND}"
 POLLS = "fetch_id BIGINT, coin_id STRING, fetched_at BIGINT"
 CALL_OUTCOMES = f"{POLLS}, outcome STRING"

@@ -1,80 +1,128 @@
-"""The stored tables under one output root, in a folder per layer."""
+"""The catalogue of stored tables: where each lies under an output root, and what its key is."""
 
 from collections.abc import Sequence
+from functools import partial
+from typing import Any, Generic, TypeVar
 
 from pyspark.sql import SparkSession
 
 from tickloom import schemas
-from tickloom.schemas import DAY_KEY, HOUR_KEY, SAMPLE_KEY
+from tickloom.schemas import DAY_KEY, SAMPLE_KEY
 from tickloom.sources.scratch import new_folder
 from tickloom.sources.tables import HistoryTable, KeyedTable, StoredTable
 
 # Keyed tables that every batch reads in full are rewritten once they span this many folders.
 COMPACT_AFTER = 16
 
+_CALL = ("fetched_at", "fetch_id")
+_TICK = ("timestamp", "coin_id")
+_DAY = ("date", "coin_id")
+_HOUR = ("date", "coin_id", "hour_ts")
+
+Kind = TypeVar("Kind", bound=StoredTable)
+
+
+class _Table(Generic[Kind]):
+    """An attribute of the warehouse that stands for the table ``<root>/<layer>/<its name>``."""
+
+    def __init__(self, kind: type[Kind], layer: str, schema: str, **options: Any) -> None:
+        self._layer = layer
+        self._open = partial(kind, schema=schema, **options)
+
+    def __set_name__(self, owner: type, name: str) -> None:
+        self._name = name
+
+    def __get__(self, warehouse: "Warehouse", owner: type) -> Kind:
+        return self._open(warehouse.spark, f"{warehouse.root}/{self._layer}/{self._name}")
+
+
+def _plain(layer: str, schema: str) -> _Table[StoredTable]:
+    """A table that is replaced or appended to."""
+    return _Table(StoredTable, layer, schema)
 
-class Warehouse:
-    """The tables of the batch jobs.
 
-    ``raw`` holds what the source sent, ``analytics`` what is computed from it, ``snapshot`` the
-    change history and ``audit`` whatever a job set aside. The streams keep their tables in ``live``.
-    """
+def _keyed(layer: str, schema: str, key: Sequence[str]) -> _Table[KeyedTable]:
+    """A keyed table that its job reads in full, and which therefore compacts itself."""
+    return _Table(KeyedTable, layer, schema, key=key, compact_after=COMPACT_AFTER)
+
+
+def _timed(layer: str, schema: str, key: Sequence[str]) -> _Table[KeyedTable]:
+    """A keyed table that is read by stretches of time, which is the first column of its key."""
+    return _Table(KeyedTable, layer, schema, key=key, time_column=key[0])
+
+
+class Warehouse:
+    """The stored tables under one output root, in a folder per layer."""
+
+    # What the source sent.
+    market_daily = _plain("raw", schemas.MARKET_DAILY)
+    ohlc = _plain("raw", schemas.OHLC)
+    market_hourly = _plain("raw", schemas.HOURLY_LOG)
+    merged_daily = _keyed("raw", schemas.MERGED_DAILY, SAMPLE_KEY)
+    merged_hourly = _timed("raw", schemas.MERGED_HOURLY, _HOUR)
+
+    # What the batch jobs compute from it.
+    indicators = _plain("analytics", schemas.INDICATORS)
+    tracked_indicators = _keyed("analytics", schemas.TRACKED_INDICATORS, DAY_KEY)
+    forecasts = _plain("analytics", schemas.FORECASTS)
+    alerts = _plain("analytics", schemas.ALERTS)
+    compact_alerts = _plain("analytics", schemas.COMPACT_ALERTS)
+    watchlist_alerts = _plain("analytics", schemas.WATCHLIST_ALERTS)
+
+    # Every version of every raw row.
+    market_history = _Table(HistoryTable, "snapshot", schemas.MARKET_HISTORY)
+    ohlc_history = _Table(HistoryTable, "snapshot", schemas.OHLC_HISTORY)
+
+    # What the streams keep current.
+    ticks = _timed("live", schemas.TICKS, _TICK)
+    hourly_bars = _timed("live", schemas.TICK_BARS, _HOUR)
+    quotes = _keyed("live", schemas.QUOTES, ["coin_id"])
+    feed_health = _keyed("live", schemas.FEED_HEALTH, ["hour_ts"])
+    poll_sessions = _keyed("live", schemas.POLL_SESSIONS, ["coin_id", "first_fetched_at"])
+    daily_candles = _timed("live", schemas.LIVE_CANDLES, _DAY)
+    daily_indicators = _timed("live", schemas.LIVE_INDICATORS, _DAY)
+    hourly_alerts = _timed("live", schemas.HOURLY_ALERTS, [*_HOUR, "alert_type"])
+    forecast_breaches = _timed("live", schemas.BREACHES, _HOUR)
+
+    # What the streams have seen, where their own table does not tell.
+    bar_ticks = _timed("ledger", schemas.TICKS, _TICK)
+    call_outcomes = _timed("ledger", schemas.CALL_OUTCOMES, _CALL)
+    polls = _timed("ledger", schemas.POLLS, _CALL)
+    hourly_indicators = _timed("ledger", schemas.HOURLY_INDICATORS, _HOUR)
+    watched_bars = _timed("ledger", schemas.WATCHED_BARS, _HOUR)
+
+    # The responses that a job could not use; each job has a table of its own.
+    rejected_charts = _timed("quarantine", schemas.QUARANTINE, _CALL)
+    rejected_candles = _timed("quarantine", schemas.QUARANTINE, _CALL)
+    rejected_intraday = _timed("quarantine", schemas.QUARANTINE, _CALL)
+    rejected_by_daily_merge = _timed("quarantine", schemas.QUARANTINE, _CALL)
+    rejected_by_hourly_merge = _timed("quarantine", schemas.QUARANTINE, _CALL)
+    rejected_by_tick_stream = _timed("quarantine", schemas.QUARANTINE, _CALL)
+    rejected_by_bar_stream = _timed("quarantine", schemas.QUARANTINE, _CALL)
+    rejected_by_audit = _plain("quarantine", f"feed STRING, {schemas.QUARANTINE}")
+
+    # Other findings.
+    call_verdicts = _plain("audit", schemas.CALL_VERDICTS)
+    undated_market = _plain("audit", schemas.MARKET_DAILY)
+    undated_ohlc = _plain("audit", schemas.OHLC)
+    repeated_market_keys = _plain("audit", schemas.REPEATED_KEYS)
+    repeated_ohlc_keys = _plain("audit", schemas.REPEATED_KEYS)
+    unserved_lists = _plain("audit", schemas.UNSERVED_LISTS)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
 
-        self.market_daily = self.table("raw/market_daily", schemas.MARKET_DAILY)
-        self.ohlc = self.table("raw/ohlc", schemas.OHLC)
-        self.market_hourly = self.table("raw/market_hourly", schemas.HOURLY_LOG)
-        self.merged_daily = self.keyed("raw/merged_daily", schemas.MERGED_DAILY, SAMPLE_KEY)
-        self.merged_hourly = self.timed(
-            "raw/merged_hourly", schemas.MERGED_HOURLY, ("date", *HOUR_KEY)
-        )
-
-        self.indicators = self.table("analytics/indicators", schemas.INDICATORS)
-        self.tracked_indicators = self.keyed(
-            "analytics/tracked_indicators", schemas.TRACKED_INDICATORS, DAY_KEY
-        )
-        self.forecasts = self.table("analytics/forecasts", schemas.FORECASTS)
-        self.alerts = self.table("analytics/alerts", schemas.ALERTS)
-        self.compact_alerts = self.table("analytics/compact_alerts", schemas.COMPACT_ALERTS)
-        self.watchlist_alerts = self.table("analytics/watchlist_alerts", schemas.WATCHLIST_ALERTS)
-
-        self.market_history = HistoryTable(
-            spark, f"{root}/snapshot/market_history", schemas.MARKET_HISTORY
-        )
-        self.ohlc_history = HistoryTable(
-            spark, f"{root}/snapshot/ohlc_history", schemas.OHLC_HISTORY
-        )
-
-        self.call_verdicts = self.table("audit/call_verdicts", schemas.CALL_VERDICTS)
-        self.undated_market = self.table("audit/undated_market", schemas.MARKET_DAILY)
-        self.undated_ohlc = self.table("audit/undated_ohlc", schemas.OHLC)
-        self.repeated_market_keys = self.table("audit/repeated_market_keys", schemas.REPEATED_KEYS)
-        self.repeated_ohlc_keys = self.table("audit/repeated_ohlc_keys", schemas.REPEATED_KEYS)
-        self.unserved_lists = self.table("audit/unserved_lists", schemas.UNSERVED_LISTS)
-
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared working folder."""
         return cls(spark, new_folder(spark, "warehouse"))
 
-    def quarantine(self, name: str) -> KeyedTable:
-        """The responses that one job could not use, each call once, with verdict and body."""
-        return self.timed(
-            f"audit/quarantine/{name}", schemas.QUARANTINE, ("fetched_at", "fetch_id")
-        )
-
-    def table(self, folder: str, schema: str, time_column: str | None = None) -> StoredTable:
-        """A table that is replaced or appended to."""
-        return StoredTable(self.spark, f"{self.root}/{folder}", schema, time_column)
-
-    def keyed(self, folder: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        """A keyed table that its job reads in full, and which therefore compacts itself."""
-        path = f"{self.root}/{folder}"
-        return KeyedTable(self.spark, path, schema, key, compact_after=COMPACT_AFTER)
+    @classmethod
+    def table_names(cls) -> list[str]:
+        """The names of all tables."""
+        return [name for name, value in vars(cls).items() if isinstance(value, _Table)]
 
-    def timed(self, folder: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        """A keyed table that is read by stretches of time, which is the first column of its key."""
-        return KeyedTable(self.spark, f"{self.root}/{folder}", schema, key, time_column=key[0])
+    def table(self, name: str) -> StoredTable:
+        """A table by its name."""
+        return getattr(self, name)

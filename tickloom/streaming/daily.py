@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from tickloom import schemas
 from tickloom.functions.measures import candle_range
 from tickloom.operators.alerts import STANDARD_THRESHOLDS, Thresholds, volatility_rule
 from tickloom.operators.bars import daily_candles, dated, last_samples
@@ -20,18 +19,17 @@ def live_daily_candles(
 
     The state store holds one small row per coin and day.
     """
-    table = warehouse.timed("live/daily_candles", schemas.LIVE_CANDLES, ("date", "coin_id"))
     days = (
         daily_candles(candles)
         .withColumn("intraday_range_pct", candle_range())
         .withColumn("high_volatility", volatility_rule(thresholds).isNotNull())
     )
-    return LiveTable(table, days, table.upsert)
+    return LiveTable(warehouse.daily_candles, days, warehouse.daily_candles.upsert)
 
 
 def live_daily_indicators(samples: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Each coin's daily price indicators; a late sample restates the days that look back on it."""
-    table = warehouse.timed("live/daily_indicators", schemas.LIVE_INDICATORS, ("date", "coin_id"))
+    table = warehouse.daily_indicators
 
     def apply_batch(batch: DataFrame) -> None:
         arrived = last_samples(batch, ["price"])

@@ -26,8 +26,7 @@ def live_hourly_alerts(
     bars: DataFrame, warehouse: Warehouse, thresholds: Thresholds = STANDARD_THRESHOLDS
 ) -> LiveTable:
     """RSI and trend alerts per hour, restated or withdrawn when a late or better bar arrives."""
-    series = warehouse.timed("live/hourly_indicators", schemas.HOURLY_INDICATORS, _BAR_KEY)
-    alerts = warehouse.timed("live/hourly_alerts", schemas.HOURLY_ALERTS, (*_BAR_KEY, "alert_type"))
+    series, alerts = warehouse.hourly_indicators, warehouse.hourly_alerts
 
     def alert_changes(restated: DataFrame) -> DataFrame:
         raised = apply_rules(restated, [rsi_rule(thresholds), trend_rule()], _BAR_KEY)
@@ -35,7 +34,7 @@ def live_hourly_alerts(
 
     def apply_batch(batch: DataFrame) -> None:
         preference = [*BAR_PREFERENCE, "date"]
-        restate_series(series, best_bars(batch), "hour_ts", preference, _USUAL_LOOKBACK_DAYS)
+        restate_series(series, _arrived_bars(batch), "hour_ts", preference, _USUAL_LOOKBACK_DAYS)
         follow(series, alerts, alert_changes)
 
     return LiveTable(alerts, bars, apply_batch)
@@ -43,21 +42,26 @@ def live_hourly_alerts(
 
 def live_forecast_breaches(bars: DataFrame, warehouse: Warehouse, forecast_log: DataFrame) -> LiveTable:
     """The hours whose price left the forecast band in force; a better bar may withdraw one."""
-    best = warehouse.timed("live/best_bars", schemas.MARKET_HOURLY, _BAR_KEY)
-    breaches = warehouse.timed("live/forecast_breaches", schemas.BREACHES, _BAR_KEY)
+    best, breaches = warehouse.watched_bars, warehouse.forecast_breaches
 
     def breach_changes(new_bars: DataFrame) -> DataFrame:
-        days = broadcast_if_small(new_bars.selectExpr("date AS forecast_date").distinct())
+        days = broadcast_if_small(new_bars.select("forecast_date").distinct())
         bands = bands_in_force(forecast_log.join(days, "forecast_date", "semi"))
         return _replacing_hours(breaches, new_bars, band_breaches(new_bars, bands))
 
     def apply_batch(batch: DataFrame) -> None:
-        record_new(best, best_bars(batch), compared(BAR_PREFERENCE, ">"))
+        record_new(best, _arrived_bars(batch), compared(BAR_PREFERENCE, ">"))
         follow(best, breaches, breach_changes)
 
     return LiveTable(breaches, bars, apply_batch)
 
 
+def _arrived_bars(batch: DataFrame) -> DataFrame:
+    """A batch's best bars, filed under the day of their hour whatever date they state."""
+    bars = best_bars(batch).withColumnRenamed("date", "forecast_date")
+    return bars.selectExpr("*", "to_date(hour_ts) AS date")
+
+
 def _replacing_hours(table: KeyedTable, hours: DataFrame, rows: DataFrame) -> DataFrame:
     """The changes after which a table holds exactly ``rows`` for some coins' ``hours``."""
     replaced = table.read_around(hours).join(hours, list(_BAR_KEY), "semi")

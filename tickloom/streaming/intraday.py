@@ -2,58 +2,59 @@
 
 from pyspark.sql import DataFrame
 
-from tickloom import schemas
 from tickloom.functions.epoch import HOUR_MS, utc_hour
 from tickloom.jobs.ingest import screened_calls
 from tickloom.operators.bars import hourly_bars
 from tickloom.operators.payloads import chart_samples, screen_charts
 from tickloom.operators.ticks import MAX_TICK_AGE_MS, first_ticks, latest_quotes
 from tickloom.schemas import HOUR_KEY
+from tickloom.sources.tables import KeyedTable
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.live import LiveTable, compared, follow, record_new
 
 
 def live_ticks(
-    responses: DataFrame,
-    warehouse: Warehouse,
-    max_age_ms: int = MAX_TICK_AGE_MS,
-    name: str = "ticks",
+    responses: DataFrame, warehouse: Warehouse, max_age_ms: int = MAX_TICK_AGE_MS
 ) -> LiveTable:
     """Every tick once, from the first call that brought it; unusable calls are set aside.
 
     While calls arrive in order, the table is only appended to. A call that was overtaken by a
     later one takes its ticks back.
     """
-    ticks = warehouse.timed(f"live/{name}", schemas.TICKS, ("timestamp", "coin_id"))
 
     def apply_batch(batch: DataFrame) -> None:
-        with screened_calls(batch, warehouse.quarantine(name)) as calls:
-            arrived = first_ticks(chart_samples(calls), max_age_ms)
-            record_new(ticks, arrived, compared(["fetched_at", "fetch_id"], "<"))
+        _record_ticks(batch, warehouse.ticks, warehouse.rejected_by_tick_stream, max_age_ms)
 
-    return LiveTable(ticks, responses, apply_batch)
+    return LiveTable(warehouse.ticks, responses, apply_batch)
 
 
 def live_hourly_bars(
     responses: DataFrame, warehouse: Warehouse, max_age_ms: int = MAX_TICK_AGE_MS
 ) -> LiveTable:
     """One bar per coin and hour, rebuilt from the distinct ticks whenever the hour gains one."""
-    ticks = live_ticks(responses, warehouse, max_age_ms, "bar_ticks")
-    bars = warehouse.timed("live/hourly_bars", schemas.TICK_BARS, ("date", *HOUR_KEY))
+    ticks, bars = warehouse.bar_ticks, warehouse.hourly_bars
 
     def touched_bars(new_ticks: DataFrame) -> DataFrame:
         touched = new_ticks.select("coin_id", utc_hour("timestamp").alias("hour_ts")).distinct()
-        nearby = ticks.table.read_around(new_ticks, HOUR_MS)
+        nearby = ticks.read_around(new_ticks, HOUR_MS)
         return hourly_bars(nearby).join(touched, list(HOUR_KEY), "semi")
 
     def apply_batch(batch: DataFrame) -> None:
-        ticks.apply_batch(batch)
-        follow(ticks.table, bars, touched_bars)
+        _record_ticks(batch, ticks, warehouse.rejected_by_bar_stream, max_age_ms)
+        follow(ticks, bars, touched_bars)
 
     return LiveTable(bars, responses, apply_batch)
 
 
 def live_quotes(responses: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Each coin's newest quote and its change over a day; a late response never sets it back."""
-    quotes = warehouse.keyed("live/quotes", schemas.QUOTES, ["coin_id"])
-    return LiveTable(quotes, latest_quotes(screen_charts(responses)), quotes.upsert)
+    quotes = latest_quotes(screen_charts(responses))
+    return LiveTable(warehouse.quotes, quotes, warehouse.quotes.upsert)
+
+
+def _record_ticks(
+    batch: DataFrame, ticks: KeyedTable, quarantine: KeyedTable, max_age_ms: int
+) -> None:
+    with screened_calls(batch, quarantine) as calls:
+        arrived = first_ticks(chart_samples(calls), max_age_ms)
+        record_new(ticks, arrived, compared(["fetched_at", "fetch_id"], "<"))

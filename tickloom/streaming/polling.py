@@ -7,20 +7,16 @@ in the ledger is enough to recognise it, so no executor has to remember every ca
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom import schemas
 from tickloom.functions.epoch import HOUR_MS, utc_hour
 from tickloom.operators import feeds
 from tickloom.operators.payloads import HTTP_OK, distinct_calls, screen_charts
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.live import LiveTable, follow, record_new, with_removals
 
-_CALL_KEY = ("fetched_at", "fetch_id")
-
 
 def live_feed_health(responses: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Per hour: calls, rate limits, failures, bad bodies, and coins left without data."""
-    calls = warehouse.timed("live/call_outcomes", schemas.CALL_OUTCOMES, _CALL_KEY)
-    health = warehouse.keyed("live/feed_health", schemas.FEED_HEALTH, ["hour_ts"])
+    calls, health = warehouse.call_outcomes, warehouse.feed_health
 
     def touched_hours(new_calls: DataFrame) -> DataFrame:
         touched = new_calls.select(utc_hour("fetched_at").alias("hour_ts")).distinct()
@@ -38,10 +34,7 @@ def live_poll_sessions(
     responses: DataFrame, warehouse: Warehouse, gap_ms: int = feeds.SESSION_GAP_MS
 ) -> LiveTable:
     """Each coin's sessions of successful calls, open ones included; a late call may join two."""
-    polls = warehouse.timed("live/polls", schemas.POLLS, _CALL_KEY)
-    sessions = warehouse.keyed(
-        "live/poll_sessions", schemas.POLL_SESSIONS, ["coin_id", "first_fetched_at"]
-    )
+    polls, sessions = warehouse.polls, warehouse.poll_sessions
 
     def touched_sessions(new_polls: DataFrame) -> DataFrame:
         spans = feeds.call_spans(new_polls, gap_ms)
