@@ -1,8 +1,10 @@
 """Building small inputs, and comparing results."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -13,6 +15,7 @@ from tickloom import schemas
 from tickloom.functions.epoch import DAY_MS, HOUR_MS
 from tickloom.plans.sql import statement
 from tickloom.sources.datasets import INPUT_SCHEMAS, local_rows
+from tickloom.sources.tables import Draft, StoredTable
 
 NAN = float("nan")
 
@@ -127,3 +130,26 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             atol=1e-11 if is_ratio else 0,
             err_msg=name,
         )
+
+
+class Stopped(Exception):
+    """Stands for the death of the application."""
+
+
+@contextmanager
+def stopping_before_publishing(*tables: StoredTable) -> Iterator[None]:
+    """Within the block, a write to these tables dies between writing its files and publishing."""
+    publish = Draft.publish
+
+    def publish_others(draft: Draft, *arguments) -> None:
+        if any(draft.table.path == table.path for table in tables):
+            raise Stopped(draft.table.path)
+        publish(draft, *arguments)
+
+    with mock.patch.object(Draft, "publish", publish_others):
+        yield
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows in one task, beside another task that fails."""
+    return rows.coalesce(1).union(rows.repartition(1).where("assert_true(rand() > 2) IS NULL"))

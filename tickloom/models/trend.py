@@ -1,7 +1,7 @@
 """The production forecast: a piecewise-linear trend plus weekday effects, per coin.
 
 The model is the additive one of Taylor and Letham, "Forecasting at Scale" (2018): the slope may
-change at a grid of dates, and a Laplace prior keeps most of those changes at zero. Its noise is
+change at a grid of dates, and a sparse prior keeps most of those changes at zero. Its noise is
 autoregressive instead of independent, because a price that strays from its trend stays away for
 days. Forecasts therefore start near the last price, and a mere drift is not taken for a new trend.
 
@@ -34,13 +34,17 @@ MODEL_SCHEMA = """
     noise_variance DOUBLE, noise_growth DOUBLE, slope_variance DOUBLE, change_variance DOUBLE
 """
 
+_BAND = band("hypot(noise_sd, trend_sd)")
+
 # Coefficients are laid out as level, slope, seven weekday effects, and then the slope changes.
 _WEEKDAYS = slice(2, 9)
 _CHANGES = slice(9, None)
 
 _ROWS_PER_CHANGEPOINT = 7
+_FIXED_TERMS = 3
 _NEGLIGIBLE_CHANGE = 0.01
-_ITERATIONS = 16
+_ONE_WAY_SHARE = 0.75
+_ITERATIONS = 14
 _PRUNING_ITERATIONS = 3
 _MAX_PERSISTENCE = 0.999
 _RECENT_ROWS = 60
@@ -52,12 +56,12 @@ class TrendSettings:
     """How freely the trend may bend, and how much history a coin needs.
 
     Up to ``changepoints`` candidate dates are spread over the first ``changepoint_range`` of a
-    history. ``flexibility`` is the scale of their prior, in greatest prices per length of history.
+    history. A change of slope survives if it is at least ``evidence`` standard errors large.
     """
 
     changepoints: int = 25
     changepoint_range: float = 0.8
-    flexibility: float = 0.2
+    evidence: float = 2.5
     min_days: int = MIN_PRICED_DAYS
 
     def __post_init__(self) -> None:
@@ -85,18 +89,15 @@ def fit_trends(prices: DataFrame, settings: TrendSettings = STANDARD_TREND) -> D
     )
 
 
-def predict(models: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Each model's next days with ``price_pred`` and the two parts of its uncertainty.
+def with_prediction(models: DataFrame) -> DataFrame:
+    """Add ``price_pred`` and its uncertainty, ``step`` days after each model's last date.
 
     ``noise_sd`` is how far prices stray from the trend. ``trend_sd`` is how far the trend itself
     may be off: through its uncertain slope, and through future changes as frequent and as large as
     the past ones, whose variance grows with the cube of the horizon.
     """
-    return with_forecast_dates(models, horizon).selectExpr(
-        "coin_id",
-        "forecast_date",
-        "step AS horizon_days",
-        "last_price",
+    return models.selectExpr(
+        "*",
         """
         level + slope * step + weekday_effects[pmod(last_day + step, 7)]
             + last_residual * pow(persistence, step) AS price_pred
@@ -110,12 +111,11 @@ def trend_forecast(
     prices: DataFrame, horizon: int = HORIZON_DAYS, settings: TrendSettings = STANDARD_TREND
 ) -> DataFrame:
     """Each coin's next days with an 80% band that allows for noise and for changes of trend."""
-    return predict(fit_trends(prices, settings), horizon).selectExpr(
+    return with_prediction(with_forecast_dates(fit_trends(prices, settings), horizon)).selectExpr(
         "coin_id",
         "forecast_date",
-        "horizon_days",
-        "last_price",
-        *band("hypot(noise_sd, trend_sd)"),
+        "step AS horizon_days",
+        *_BAND,
         "noise_sd",
         "trend_sd",
     )
@@ -142,20 +142,11 @@ def backtest(
 ) -> DataFrame:
     """Each coin's last ``horizon`` days beside a forecast that was made without them."""
     cutoff = F.date_sub(F.max("date").over(Window.partitionBy("coin_id")), horizon)
-    split = priced(prices).withColumn("held_out", F.col("date") > cutoff)
-    forecast = trend_forecast(split.where("NOT held_out"), horizon, settings)
-    return (
-        split.where("held_out")
-        .join(forecast.withColumnRenamed("forecast_date", "date"), list(DAY_KEY))
-        .selectExpr(
-            *DAY_KEY,
-            "horizon_days",
-            "price",
-            "last_price AS naive_pred",
-            "price_pred",
-            "price_pred_lower",
-            "price_pred_upper",
-        )
+    split = priced(prices).withColumn("horizon_days", F.datediff("date", cutoff))
+    models = fit_trends(split.where("horizon_days <= 0"), settings)
+    held_out = split.where("horizon_days > 0").join(models, "coin_id")
+    return with_prediction(held_out.withColumn("step", F.datediff("date", "last_date"))).selectExpr(
+        *DAY_KEY, "horizon_days", "price", "last_price AS naive_pred", *_BAND
     )
 
 
@@ -166,17 +157,42 @@ class _Regression:
         self.days, self.prices = days, prices
         self.span = float(days[-1] - days[0])
         self.scale = np.abs(prices).max() or 1.0
-        last_knot = int((len(days) - 1) * settings.changepoint_range)
-        knot_count = min(settings.changepoints, last_knot // _ROWS_PER_CHANGEPOINT)
-        self.knots = np.linspace(0, last_knot, knot_count + 1).round().astype(int)[1:]
-
-        # Hinges open towards the past, which makes level and slope those of the last day.
         time = (days - days[-1]) / self.span
         hinges = np.zeros((len(days), settings.changepoints))
-        hinges[:, :knot_count] = np.maximum(time[self.knots] - time[:, None], 0)
         target = (prices - prices[-1]) / self.scale
         self.rows = np.column_stack([np.ones_like(time), time, np.eye(7)[days % 7], hinges, target])
 
+        last_knot = int((len(days) - 1) * settings.changepoint_range)
+        knot_count = min(settings.changepoints, last_knot // _ROWS_PER_CHANGEPOINT)
+        self.allow_bends_at(np.linspace(0, last_knot, knot_count + 1)[1:])
+
+    def allow_bends_at(self, positions: np.ndarray) -> None:
+        """Set the hinges. They open towards the past, so level and slope are the last day's."""
+        self.knots = positions.round().astype(int)
+        time, hinges = self.rows[:, 1], self.rows[:, _CHANGES.start : -1]
+        hinges[:] = 0
+        hinges[:, : len(self.knots)] = np.maximum(time[self.knots] - time[:, None], 0)
+
+    def sharpen(self, coefficients: np.ndarray) -> bool:
+        """Keep only the knots that a fit used, and say whether there were any.
+
+        A bend between two knots is spread over its neighbours. Adjacent knots whose changes mostly
+        point one way are therefore replaced by the point where the lines on either side meet.
+        """
+        changes = coefficients[_CHANGES]
+        used = np.flatnonzero(np.abs(changes) >= _NEGLIGIBLE_CHANGE)
+        if not len(used):
+            return False
+        positions = []
+        for run in np.split(used, np.flatnonzero(np.diff(used) > 1) + 1):
+            if abs(changes[run].sum()) >= _ONE_WAY_SHARE * np.abs(changes[run]).sum():
+                meeting = np.average(self.knots[run], weights=changes[run])
+                positions.append(meeting.clip(self.knots[run[0]], self.knots[run[-1]]))
+            else:
+                positions.extend(self.knots[run])
+        self.allow_bends_at(np.array(positions))
+        return True
+
     def moments(self) -> np.ndarray:
         """Cross-products of all rows, of neighbouring rows and of the inner rows."""
         neighbours = self.rows[1:].T @ self.rows[:-1]
@@ -189,10 +205,7 @@ class _Regression:
         changes = coefficients[_CHANGES][: len(self.knots)]
         bends = np.abs(changes) >= _NEGLIGIBLE_CHANGE
         residuals = (self.rows[:, -1] - self.rows[:, :-1] @ coefficients) * self.scale
-
-        # Every fitted term absorbs some of the noise, and makes the rest look less persistent.
-        terms = 3 + bends.sum()
-        persistence = min(persistence + terms * (1 + persistence) / count, _MAX_PERSISTENCE)
+        terms = _FIXED_TERMS + bends.sum()
 
         def error_variance(ahead: int) -> float:
             errors = residuals[ahead:] - persistence**ahead * residuals[:-ahead]
@@ -218,24 +231,27 @@ class _Regression:
 
 
 def _fit_coins(series: pd.DataFrame, settings: TrendSettings) -> pd.DataFrame:
+    """Fit every coin on the grid of knots, and those that bend once more on their own bends."""
     coins = [_Regression(*history, settings) for history in zip(series["day"], series["price"])]
-    moments = np.stack([coin.moments() for coin in coins], axis=1)
-    counts = np.array([len(coin.days) for coin in coins])
-    solutions = zip(*_most_probable(moments, counts, settings.flexibility))
-    models = pd.DataFrame([coin.model(*solution) for coin, solution in zip(coins, solutions)])
+    fits = _solve(coins, settings.evidence)
+    bending = [coin for coin in coins if coin.sharpen(fits[coin][0])]
+    if bending:
+        fits |= _solve(bending, settings.evidence)
+    models = pd.DataFrame([coin.model(*fits[coin]) for coin in coins])
     return models.assign(coin_id=series["coin_id"].to_numpy())
 
 
-def _most_probable(
-    moments: np.ndarray, counts: np.ndarray, flexibility: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _solve(
+    coins: list[_Regression], evidence: float
+) -> dict[_Regression, tuple[np.ndarray, float, float]]:
     """Per coin: the coefficients, the noise's persistence and the slope's variance per unit noise.
 
     Each iteration is a ridge regression on rows whitened by the current persistence (the
-    Prais-Winsten transform). Penalties that are inverse to each change's size converge to the
-    Laplace prior, and weekday effects are shrunk as far as they look like noise.
+    Prais-Winsten transform). Penalties that are inverse to each change's square drive the doubtful
+    ones to zero (Frommlet and Nuel, 2016). Weekday effects shrink as far as they look like noise.
     """
-    whole, neighbours, inner = moments
+    whole, neighbours, inner = np.stack([coin.moments() for coin in coins], axis=1)
+    counts = np.array([len(coin.days) for coin in coins])
     size = whole.shape[1] - 1
     penalty = np.full((len(counts), size), 1e-6)
     penalty[:, : _WEEKDAYS.start] = 0
@@ -252,14 +268,18 @@ def _most_probable(
             np.sum(to_residual * (matrix @ to_residual), axis=(1, 2)).clip(0)
             for matrix in (whole, neighbours, whitened)
         )
-        persistence = np.minimum(products / (squares + 1e-12), _MAX_PERSISTENCE)
-        noise = (innovations / np.maximum(counts - _WEEKDAYS.stop + 1, 1))[:, None]
+        sizes = np.abs(coefficients[:, _CHANGES])
 
+        # Every fitted term absorbs some slow noise, and makes the rest look less persistent.
+        terms = _FIXED_TERMS + np.sum(sizes >= _NEGLIGIBLE_CHANGE, axis=1)
+        observed = products / (squares + 1e-12)
+        persistence = np.minimum(observed + 3 * terms * (1 + observed) / counts, _MAX_PERSISTENCE)
+
+        noise = (innovations / np.maximum(counts - _WEEKDAYS.stop + 1, 1))[:, None]
         weekday_spread = np.mean(coefficients[:, _WEEKDAYS] ** 2, axis=1, keepdims=True)
         penalty[:, _WEEKDAYS] = 1e-6 + noise / (weekday_spread + 1e-18)
-        sizes = np.abs(coefficients[:, _CHANGES])
-        penalty[:, _CHANGES] = 1e-9 + noise / (flexibility * (sizes + 1e-9))
+        penalty[:, _CHANGES] = 1e-9 + noise * (evidence / 2) ** 2 / (sizes**2 + 1e-18)
         if remaining <= _PRUNING_ITERATIONS:
             penalty[:, _CHANGES][sizes < _NEGLIGIBLE_CHANGE] = 1e12
 
-    return coefficients, persistence, np.linalg.inv(system)[:, 1, 1]
+    return dict(zip(coins, zip(coefficients, persistence, np.linalg.inv(system)[:, 1, 1])))

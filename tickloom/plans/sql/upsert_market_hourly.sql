@@ -1,6 +1,6 @@
 -- The stored bars merged with those of all usable intraday calls.
 -- uses: intraday_latest, call_bars
-SELECT hour_ts, timestamp, price, market_cap, volume, coin_id, date,
+SELECT hour_ts, timestamp, price, market_cap, volume, coin_id, hour_ts::DATE AS date,
     CASE WHEN stored THEN 'kept'
          WHEN bool_or(stored) OVER (PARTITION BY coin_id, hour_ts) THEN 'updated'
          ELSE 'inserted'
