@@ -6,7 +6,7 @@ import pytest
 from pytest import approx
 
 from tests.support import assert_same_rows, day, price_table, values
-from tickloom.models import linear, trend
+from tickloom.models import comparison, linear, trend
 from tickloom.plans import forecasts, inputs
 
 WEEKDAY_OFFSETS = np.array([0, 3, -2, 0, 1, 5, -4])
@@ -152,3 +152,12 @@ def test_the_autoregression_continues_steady_growth_and_limits_an_oscillation(sp
     assert list(found) == ["steady", "swinging"]
     assert list(found["steady"]["price_pred"]) == approx([1024, 2048])
     assert (set(found["steady"]["phi"]), set(found["swinging"]["phi"])) == ({0}, {-0.99})
+
+
+def test_the_leaderboard_scores_all_models_on_the_same_days(spark):
+    prices = price_table(spark, a=line_with_weekdays(range(70)), short=range(1, 20))
+    board = comparison.leaderboard(prices)
+    assert values(board, "scored_count") == [1] * len(comparison.MODELS) * 14
+    errors = dict(values(board.where("horizon_days = 14"), "model", "median_error"))
+    assert (errors["trend"], errors["weekly_line"]) == approx((0, 0), abs=1e-6)
+    assert errors["last_price"] == approx(28 / line_with_weekdays(69))

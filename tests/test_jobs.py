@@ -192,10 +192,11 @@ def test_alerts_tell_calm_coins_from_unknown_ones(spark, warehouse):
 
 
 def test_lists_get_only_current_alerts_and_useless_lists_are_reported(spark, warehouse):
-    fact = fact_of(spark, recovered=[2.0, 1.0, 2.0], falling=[2.0, 1.0])
+    samples = daily_series("recovered", [2.0, 1.0, 2.0]) + daily_series("falling", [2.0, 1.0])
     texts = ["falling, falling,nobody", "recovered", "FALLING,nobody", None]
     lists = [(number, "coin_ids_ohlc", text) for number, text in enumerate(texts)]
     lists.append((9, "coin_ids", "falling"))
-    signals.deliver_watchlist_alerts(local_rows(spark, lists, schemas.COIN_LISTS), fact, warehouse)
+    coin_lists = local_rows(spark, lists, schemas.COIN_LISTS)
+    signals.deliver_watchlist_alerts(coin_lists, market(spark, *samples), ohlc(spark), warehouse)
     assert values(warehouse.watchlist_alerts.read(), "list_id", "coin_id") == [(0, "falling")]
     assert values(warehouse.unserved_lists.read(), "list_id", "listed_coins") == [(2, 2), (3, 0)]

@@ -9,10 +9,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, failing, response, responses, run, values
+from tickloom.functions.epoch import DAY_MS
 from tickloom.sources import scratch
 from tickloom.sources.datasets import local_rows
 from tickloom.sources.landing import CHART, Landing
-from tickloom.sources.tables import KeyedTable, StoredTable
+from tickloom.sources.tables import KeyedTable, StoredTable, TimedTable
 
 SCHEMA = "id BIGINT, text STRING"
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
@@ -30,7 +31,12 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], time_column="id", compact_after=4)
+    return KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], compact_after=4)
+
+
+@pytest.fixture
+def timed(spark, tmp_path):
+    return TimedTable(spark, str(tmp_path), SCHEMA, ["id"])
 
 
 def test_an_absent_table_reads_as_empty_with_its_schema(table):
@@ -106,14 +112,22 @@ def test_the_newest_change_of_a_key_wins_also_across_compaction(keyed, rows):
     assert values(keyed.added_since(3), "id") == [3]
 
 
-def test_reading_around_some_rows_filters_at_the_scan(keyed, rows, capsys):
-    keyed.upsert(rows(*range(10)))
-    keyed.upsert(rows(5))
-    nearby = keyed.read_around(rows(4, 6), margin=1)
+def test_reading_around_some_rows_skips_other_writes_and_filters_at_the_scan(timed, rows, capsys):
+    for ids in (range(10), [5], [-20, -10]):
+        timed.upsert(rows(*ids))
+    nearby = timed.read_around(rows(4, 6), margin=1)
+    assert len({Path(file).parent for file in nearby.inputFiles()}) == 2
     nearby.explain("formatted")
     assert "GreaterThanOrEqual(id,3), LessThanOrEqual(id,7)" in capsys.readouterr().out
     assert values(nearby, "id") == [3, 4, 5, 6, 7]
-    assert keyed.read_around(rows()).isEmpty()
+    assert timed.read_around(rows()).isEmpty()
+
+
+def test_a_very_late_row_does_not_pull_in_the_days_in_between(timed, rows):
+    timed.upsert(rows(*range(0, 500 * DAY_MS, DAY_MS)))
+    touched = {number * DAY_MS for number in (0, *range(400, 500, 2))}
+    found = set(values(timed.read_around(rows(*touched)), "id"))
+    assert touched <= found and len(found) <= 100
 
 
 def test_landed_responses_come_back_unchanged_whole_or_by_run(spark, tmp_path):

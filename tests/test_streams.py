@@ -28,7 +28,7 @@ from tickloom.functions.epoch import DAY_MS, HOUR_MS
 from tickloom.operators.bars import daily_prices
 from tickloom.operators.indicators import with_price_indicators
 from tickloom.sources.datasets import INPUT_SCHEMAS, local_rows, read_table, stream_table
-from tickloom.streaming import daily, hourly, intraday, polling
+from tickloom.streaming import closed, daily, hourly, intraday, polling
 
 STREAMS = {
     "stream_ticks": (intraday.live_ticks, "intraday_payloads"),
@@ -103,6 +103,22 @@ def test_ticks_that_arrive_in_order_are_written_once_and_bad_calls_set_aside(
     assert values(warehouse.rejected_by_tick_stream.read(), "verdict") == ["malformed"]
 
 
+def test_closed_hours_are_appended_once_across_restarts(spark, data_dir, tmp_path):
+    feed, output = Feed(spark, tmp_path, "intraday_payloads"), str(tmp_path / "bars")
+    rows = pq.read_table(f"{data_dir}/intraday_payloads.parquet").sort_by("fetched_at")
+    for part in np.array_split(np.arange(len(rows)), 3):
+        feed.deliver(rows.take(part))
+        closed.append_closed_hours(feed.stream, output).awaitTermination()
+    assert_same_rows(spark.read.parquet(output), stated_result("stream_closed_hours", data_dir))
+
+
+def test_a_tick_from_the_future_closes_no_hour(spark, tmp_path):
+    feed, output = Feed(spark, tmp_path, "intraday_payloads"), str(tmp_path / "bars")
+    feed.deliver([response(1, "a", chart_body([(0, 1), (90 * DAY_MS, 2)]))])
+    closed.append_closed_hours(feed.stream, output).awaitTermination()
+    assert spark.read.schema(schemas.TICK_BARS).parquet(output).isEmpty()
+
+
 def test_a_late_call_joins_two_sessions(spark, tmp_path, warehouse):
     feed = Feed(spark, tmp_path, "intraday_payloads")
     live = polling.live_poll_sessions(feed.stream, warehouse)
@@ -129,6 +145,20 @@ def test_a_new_day_finds_its_look_back_in_dense_and_in_sparse_histories(spark, t
     assert values(live.table.added_since(1), "date") == [day(400)] * 3
 
 
+def test_one_late_coin_among_punctual_ones_is_restated_from_its_old_rows(spark, tmp_path, warehouse):
+    feed = Feed(spark, tmp_path, "market_daily")
+    live = daily.live_daily_indicators(feed.stream, warehouse)
+    coins, prices = "abcdefghijklmnopqrst", np.random.default_rng(0).uniform(1, 2, 150).tolist()
+    history = [row for coin in coins for row in daily_series(coin, prices)]
+    today = [sample("a", 40 * DAY_MS + 1, 9.0), *(sample(coin, 150 * DAY_MS, 3.0) for coin in coins)]
+    for rows in (history, today, []):
+        feed.deliver(rows)
+        stored = live.catch_up()
+    expected = with_price_indicators(daily_prices(market(spark, *history, *today)))
+    assert_same_rows(stored.drop("timestamp"), expected)
+    assert live.table.added_since(1).count() == 30 + len(coins)
+
+
 def test_a_better_bar_withdraws_an_alert(spark, tmp_path, warehouse):
     feed = Feed(spark, tmp_path, "market_hourly")
     live = hourly.live_hourly_alerts(feed.stream, warehouse)

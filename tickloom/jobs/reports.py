@@ -1,53 +1,60 @@
 """What the stored tables held after each of some runs.
 
 Earlier states of a table stay readable, so a report can be drawn up at any later time, and one
-aggregate covers all of its runs and tables.
+aggregate covers all of its lines.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.epoch import as_utc, utc_literal
+from tickloom.functions.epoch import as_utc
 from tickloom.jobs.transform import FactCheck
 from tickloom.operators.rows import union_all
-from tickloom.sources.datasets import local_rows
-from tickloom.sources.tables import StoredTable
+from tickloom.sources.datasets import local_rows, no_rows
 from tickloom.sources.warehouse import Warehouse
 
 RAW_TABLES = ("market_daily", "ohlc")
 DAILY_TABLES = (*RAW_TABLES, "indicators", "market_history", "ohlc_history", "forecasts", "alerts")
 
-_LINE = ["run_ts", "table_name"]
-_LINE_SCHEMA = "run_ts TIMESTAMP_NTZ, table_name STRING"
+_RUN_AND_TABLE = "run_ts TIMESTAMP_NTZ, table_name STRING"
+_RUN_AND_CHECK = (
+    "run_ts TIMESTAMP_NTZ, built_rows BIGINT, null_dates BIGINT, repeated_keys BIGINT, "
+    "passed BOOLEAN"
+)
 
 
 def table_sizes(warehouse: Warehouse, runs: Sequence[datetime]) -> DataFrame:
     """The rows and coins of every daily table after each run."""
+    lines = [(as_utc(run), name) for run in runs for name in DAILY_TABLES]
+    states = [warehouse.table(name).read(run).select("coin_id") for run, name in lines]
     sizes = (
-        _states(warehouse, runs, DAILY_TABLES, lambda table, run: table.read(run).select("coin_id"))
-        .groupBy(*_LINE)
+        _by_line(warehouse.spark, states, "coin_id STRING")
+        .groupBy("line")
         .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT coin_id) AS coin_count"))
     )
-    lines = [(as_utc(run), name) for run in runs for name in DAILY_TABLES]
-    return local_rows(warehouse.spark, lines, _LINE_SCHEMA).join(sizes, _LINE, "left").fillna(0)
+    return _headed(lines, _RUN_AND_TABLE, sizes).fillna(0)
 
 
 def ingest_outcomes(warehouse: Warehouse, runs: Sequence[datetime]) -> DataFrame:
     """Whether each run replaced each raw table, what it left there and how many coins it lost."""
 
-    def before_and_after(table: StoredTable, run: datetime) -> DataFrame:
-        before = table.read(run - timedelta(microseconds=1)).select("coin_id")
-        after = table.read(run).select("coin_id", "timestamp")
+    def before_and_after(run: datetime, name: str) -> DataFrame:
+        before = warehouse.table(name).read(run - timedelta(microseconds=1)).select("coin_id")
+        after = warehouse.table(name).read(run).select("coin_id", "timestamp")
         return after.unionByName(before, allowMissingColumns=True)
 
+    lines = [
+        (as_utc(run), name, warehouse.table(name).holds(run)) for run in runs for name in RAW_TABLES
+    ]
+    states = [before_and_after(run, name) for run, name, _ in lines]
     figures = (
-        _states(warehouse, runs, RAW_TABLES, before_and_after)
-        .groupBy(*_LINE, "coin_id")
+        _by_line(warehouse.spark, states, "coin_id STRING, timestamp BIGINT")
+        .groupBy("line", "coin_id")
         .agg(F.expr("count(timestamp) AS rows_after"), F.expr("max(timestamp) AS newest"))
-        .groupBy(*_LINE)
+        .groupBy("line")
         .agg(
             F.expr("sum(rows_after) AS row_count"),
             F.expr("count_if(rows_after > 0) AS coin_count"),
@@ -55,62 +62,48 @@ def ingest_outcomes(warehouse: Warehouse, runs: Sequence[datetime]) -> DataFrame
             F.expr("count_if(rows_after = 0) AS coins_lost"),
         )
     )
-    lines = [
-        (as_utc(run), name, warehouse.table(name).holds(run)) for run in runs for name in RAW_TABLES
-    ]
-    return (
-        local_rows(warehouse.spark, lines, f"{_LINE_SCHEMA}, replaced BOOLEAN")
-        .join(figures, _LINE, "left")
-        .fillna(0, ["row_count", "coin_count", "coins_lost"])
-    )
+    report = _headed(lines, f"{_RUN_AND_TABLE}, replaced BOOLEAN", figures)
+    return report.fillna(0, ["row_count", "coin_count", "coins_lost"])
 
 
 def transform_outcomes(warehouse: Warehouse, checks: Mapping[datetime, FactCheck]) -> DataFrame:
     """Each run's check, with the size of the published fact table and both histories after it."""
 
-    def openness(table: StoredTable, run: datetime) -> DataFrame:
-        is_open = "valid_to IS NULL" if "valid_to" in table.columns else "true"
-        return table.read(run).selectExpr(f"{is_open} AS is_open")
-
-    counted = {
-        "published_rows": "table_name = 'indicators'",
-        "market_versions": "table_name = 'market_history'",
-        "market_open": "table_name = 'market_history' AND is_open",
-        "ohlc_versions": "table_name = 'ohlc_history'",
-        "ohlc_open": "table_name = 'ohlc_history' AND is_open",
-    }
-    sizes = (
-        _states(warehouse, list(checks), ["indicators", "market_history", "ohlc_history"], openness)
-        .groupBy("run_ts")
-        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counted.items()))
-    )
-    verdicts = local_rows(
-        warehouse.spark,
-        [
-            (as_utc(run), check.built_rows, check.null_dates, check.repeated_keys, check.passed)
-            for run, check in checks.items()
-        ],
-        "run_ts TIMESTAMP_NTZ, built_rows BIGINT, null_dates BIGINT, repeated_keys BIGINT, "
-        "passed BOOLEAN",
-    )
-    return verdicts.join(sizes, "run_ts", "left").fillna(0)
-
-
-def _states(
-    warehouse: Warehouse,
-    runs: Sequence[datetime],
-    names: Sequence[str],
-    read: Callable[[StoredTable, datetime], DataFrame],
-) -> DataFrame:
-    """What ``read`` gives for every run and table, labelled with both."""
-    if not runs:
-        return _states(warehouse, [datetime.max], names, read).limit(0)
-    return union_all(
-        [
-            read(warehouse.table(name), run).withColumns(
-                {"run_ts": utc_literal(run), "table_name": F.lit(name)}
-            )
-            for run in runs
-            for name in names
+    def rows_after(run: datetime) -> DataFrame:
+        tables = [
+            warehouse.indicators.read(run).selectExpr("'fact' AS kind", "NULL AS valid_to"),
+            warehouse.market_history.read(run).selectExpr("'market' AS kind", "valid_to"),
+            warehouse.ohlc_history.read(run).selectExpr("'ohlc' AS kind", "valid_to"),
         ]
+        return union_all(tables)
+
+    lines = [
+        (as_utc(run), check.built_rows, check.null_dates, check.repeated_keys, check.passed)
+        for run, check in checks.items()
+    ]
+    states = [rows_after(run) for run in checks]
+    sizes = (
+        _by_line(warehouse.spark, states, "kind STRING, valid_to TIMESTAMP_NTZ")
+        .groupBy("line")
+        .agg(
+            F.expr("count_if(kind = 'fact') AS published_rows"),
+            F.expr("count_if(kind = 'market') AS market_versions"),
+            F.expr("count_if(kind = 'market' AND valid_to IS NULL) AS market_open"),
+            F.expr("count_if(kind = 'ohlc') AS ohlc_versions"),
+            F.expr("count_if(kind = 'ohlc' AND valid_to IS NULL) AS ohlc_open"),
+        )
     )
+    return _headed(lines, _RUN_AND_CHECK, sizes).fillna(0)
+
+
+def _by_line(spark: SparkSession, states: Sequence[DataFrame], schema: str) -> DataFrame:
+    """The rows that each line of a report describes, with the number of that ``line``."""
+    numbered = [rows.selectExpr("*", f"{line} AS line") for line, rows in enumerate(states)]
+    return union_all(numbered) if numbered else no_rows(spark, f"{schema}, line INT")
+
+
+def _headed(lines: Sequence[tuple], schema: str, figures: DataFrame) -> DataFrame:
+    """Each line's own values followed by its figures, which are null if it describes no rows."""
+    numbered = [(line, *values) for line, values in enumerate(lines)]
+    heads = local_rows(figures.sparkSession, numbered, f"line INT, {schema}")
+    return heads.join(figures, "line", "left").drop("line")

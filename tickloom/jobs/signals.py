@@ -12,7 +12,7 @@ from tickloom.operators import watchlists
 from tickloom.operators.alert_log import one_row_per_alert
 from tickloom.operators.alerts import STANDARD_THRESHOLDS, Thresholds, daily_alerts
 from tickloom.operators.bars import dated
-from tickloom.operators.indicators import newest_rows
+from tickloom.operators.indicators import newest_indicators
 from tickloom.session import cached, together
 from tickloom.sources.warehouse import Warehouse
 
@@ -62,13 +62,14 @@ def compact_alert_log(alert_log: DataFrame, warehouse: Warehouse) -> None:
 
 def deliver_watchlist_alerts(
     coin_lists: DataFrame,
-    indicators: DataFrame,
+    market: DataFrame,
+    ohlc: DataFrame,
     warehouse: Warehouse,
     thresholds: Thresholds = STANDARD_THRESHOLDS,
 ) -> None:
     """Store each alert list's current alerts, and report the lists that can never get any."""
     lists = watchlists.alert_lists(coin_lists)
-    with cached(newest_rows(indicators)) as newest:
+    with cached(newest_indicators(market, ohlc)) as newest:
         alerts = watchlists.alerts_per_list(lists, newest, thresholds)
         together(
             warehouse.spark,

@@ -16,7 +16,7 @@ from tickloom.operators.merging import fact_changes
 from tickloom.operators.quality import fact_failures, repeated_keys
 from tickloom.schemas import CANDLE_MEASURES, MARKET_MEASURES, SAMPLE_KEY
 from tickloom.session import together
-from tickloom.sources.tables import APPEND, REPLACE, HistoryTable, StoredTable
+from tickloom.sources.tables import REPLACE, HistoryTable, StoredTable
 from tickloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -103,14 +103,13 @@ def _snapshot(
     run_ts: datetime,
 ) -> None:
     """Merge a run that is newer than the history, and report the keys that repeat in it."""
-
-    def merge() -> None:
-        if not history.has_reached(run_ts):
-            with history.draft(next_versions(history.open_versions(), source, measures, run_ts)) as draft:
-                draft.publish(APPEND, run_ts)
-
+    versions = next_versions(history.open_versions(), source, measures, run_ts)
     repeated = repeated_keys(source, SAMPLE_KEY).withColumn("run_ts", utc_literal(run_ts))
-    together(history.spark, merge, lambda: repeats.append(repeated, run_ts))
+    together(
+        history.spark,
+        lambda: history.advance(versions, run_ts),
+        lambda: repeats.append(repeated, run_ts),
+    )
 
 
 def build_check_snapshot(

@@ -1,6 +1,6 @@
 """What all forecasts share: which coins get one, for which days, and how wide a band is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.bars import last_samples
@@ -24,6 +24,12 @@ def with_forecast_dates(models: DataFrame, horizon: int) -> DataFrame:
     return with_steps(models, horizon).selectExpr("*", "date_add(last_date, step) AS forecast_date")
 
 
+def with_horizon_days(prices: DataFrame, horizon: int) -> DataFrame:
+    """Add the days since a cutoff ``horizon`` days before each coin's last row, for a backtest."""
+    cutoff = F.date_sub(F.max("date").over(Window.partitionBy("coin_id")), horizon)
+    return prices.withColumn("horizon_days", F.datediff("date", cutoff))
+
+
 def band(deviation: str) -> list[str]:
     """``price_pred`` and the bounds of its 80% band, given its standard deviation."""
     return [

@@ -15,10 +15,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.models.horizon import HORIZON_DAYS, MIN_PRICED_DAYS, band, with_forecast_dates
+from tickloom.models.horizon import (
+    HORIZON_DAYS,
+    MIN_PRICED_DAYS,
+    band,
+    with_forecast_dates,
+    with_horizon_days,
+)
 from tickloom.operators.bars import priced
 from tickloom.operators.smoothing import packed_series
 from tickloom.schemas import DAY_KEY
@@ -141,8 +147,7 @@ def backtest(
     prices: DataFrame, horizon: int = HORIZON_DAYS, settings: TrendSettings = STANDARD_TREND
 ) -> DataFrame:
     """Each coin's last ``horizon`` days beside a forecast that was made without them."""
-    cutoff = F.date_sub(F.max("date").over(Window.partitionBy("coin_id")), horizon)
-    split = priced(prices).withColumn("horizon_days", F.datediff("date", cutoff))
+    split = with_horizon_days(priced(prices), horizon)
     models = fit_trends(split.where("horizon_days <= 0"), settings)
     held_out = split.where("horizon_days > 0").join(models, "coin_id")
     return with_prediction(held_out.withColumn("step", F.datediff("date", "last_date"))).selectExpr(

@@ -7,7 +7,7 @@ is bounded by the calendar, however densely the coin is sampled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -97,19 +97,20 @@ def hourly_bars(ticks: DataFrame, per: Sequence[str] = ("coin_id",)) -> DataFram
 
     A tick that is repeated adds its volume again, so the ticks must be distinct within ``per``.
     """
-    bars = (
-        nan_to_null(ticks)
-        .groupBy(*per, F.expr(f"floor(timestamp / {HOUR_MS}) AS hour"))
-        .agg(
-            F.expr("max(timestamp) AS timestamp"),
-            F.expr("max_by(price, IF(price IS NULL, NULL, timestamp)) AS price"),
-            F.expr("max_by(market_cap, IF(market_cap IS NULL, NULL, timestamp)) AS market_cap"),
-            F.expr("coalesce(sum(volume), 0) AS volume"),
-            F.expr("count(*) AS tick_count"),
-        )
+    hour = F.expr(f"floor(timestamp / {HOUR_MS}) AS hour")
+    return summarize_hours(nan_to_null(ticks).groupBy(*per, hour)).drop("hour")
+
+
+def summarize_hours(hours: GroupedData) -> DataFrame:
+    """A bar for each group of ticks that lie within one UTC hour."""
+    bars = hours.agg(
+        F.expr("max(timestamp) AS timestamp"),
+        F.expr("max_by(price, IF(price IS NULL, NULL, timestamp)) AS price"),
+        F.expr("max_by(market_cap, IF(market_cap IS NULL, NULL, timestamp)) AS market_cap"),
+        F.expr("coalesce(sum(volume), 0) AS volume"),
+        F.expr("count(*) AS tick_count"),
     )
-    times = {"hour_ts": utc_hour("timestamp"), "date": utc_date("timestamp")}
-    return bars.withColumns(times).drop("hour")
+    return bars.withColumns({"hour_ts": utc_hour("timestamp"), "date": utc_date("timestamp")})
 
 
 def best_bars(hourly_log: DataFrame) -> DataFrame:

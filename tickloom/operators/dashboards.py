@@ -6,13 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.coins import Coins
-from tickloom.operators.indicators import (
-    daily_indicators,
-    newest_rows,
-    with_price_indicators,
-    with_returns,
-)
+from tickloom.functions.coins import Coins, only_coins
+from tickloom.functions.measures import nan_to_null
+from tickloom.operators.indicators import indicators_since, with_price_indicators, with_returns
 from tickloom.operators.ordering import descending_ranks
 from tickloom.operators.runs import greatest_value
 from tickloom.schemas import CANDLE_MEASURES, DAY_KEY
@@ -30,19 +26,18 @@ def chart_series(
     The coins and the end are applied at the scan. The start is applied last, because the first
     days of the range look back before it.
     """
-    until_end = F.col("date") <= end
-    rows = daily_indicators(market.where(until_end), ohlc.where(until_end), coins=coins)
-    return rows.where(F.col("date") >= start).select(*DAY_KEY, *_CHARTED)
+    market, ohlc = (only_coins(rows, coins).where(F.col("date") <= end) for rows in (market, ohlc))
+    return indicators_since(market, ohlc, start).select(*DAY_KEY, *_CHARTED)
 
 
 def preview(rows: DataFrame, key: Sequence[str], size: int = 50) -> DataFrame:
     """The first rows of a table by its key, which are the same whatever the file layout."""
-    return rows.orderBy(*key).limit(size)
+    return nan_to_null(rows).orderBy(*key).limit(size)
 
 
-def coin_screener(indicators: DataFrame) -> DataFrame:
+def coin_screener(newest_indicators: DataFrame) -> DataFrame:
     """Each coin's newest indicators, their age, and its rank by cap among the current coins."""
-    newest = materialize(newest_rows(indicators, [*DAY_KEY, *_SCREENED]), "newest")
+    newest = materialize(newest_indicators.select(*DAY_KEY, *_SCREENED), "newest")
     age = F.datediff(greatest_value(newest, "date"), "date").cast("bigint")
     aged = newest.withColumn("days_behind", age)
     contenders = aged.where("days_behind = 0 AND market_cap > 0")

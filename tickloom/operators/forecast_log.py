@@ -7,9 +7,7 @@ from tickloom.functions.epoch import epoch_hours, hour_start
 from tickloom.functions.measures import nan_to_null
 from tickloom.operators.bars import priced
 from tickloom.operators.rows import greatest_per_key
-from tickloom.schemas import DAY_KEY
-
-FORECAST_KEY = ("coin_id", "forecast_date", "forecast_run_ts")
+from tickloom.schemas import DAY_KEY, FORECAST_KEY
 
 _BOUNDS = ("price_pred_lower", "price_pred_upper")
 

@@ -4,8 +4,8 @@ Windows count rows, not days. They end at the current row and start short, and g
 calendar are not filled. All of them share one shuffle and one sort.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -93,7 +93,10 @@ def with_price_indicators(
 
 def fact_rows(inputs: DataFrame, lookbacks: Lookbacks = STANDARD_LOOKBACKS) -> DataFrame:
     """The fact table's 15 columns, from the result of ``daily_inputs``."""
-    rows = with_price_indicators(inputs, lookbacks=lookbacks)
+    return _as_fact(with_price_indicators(inputs, lookbacks=lookbacks))
+
+
+def _as_fact(rows: DataFrame) -> DataFrame:
     ranged = rows.withColumn("intraday_range_pct", candle_range())
     return ranged.selectExpr(*schemas.column_names(schemas.INDICATORS))
 
@@ -111,10 +114,25 @@ def daily_indicators(
     return fact_rows(inputs, lookbacks)
 
 
-def newest_rows(series: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """Each coin's last daily row. After other windows this needs no further shuffle or sort."""
-    followed = series.withColumn("next_date", F.lead("date").over(by_date()))
-    return followed.where("next_date IS NULL").drop("next_date").select(*columns)
+def indicators_since(
+    market: DataFrame, ohlc: DataFrame, start: date, lookbacks: Lookbacks = STANDARD_LOOKBACKS
+) -> DataFrame:
+    """The fact table from ``start`` on. Of earlier days, only those looked back on are averaged."""
+    in_range = F.col("date") >= start
+    last_influenced = F.lead("date", lookbacks.reach).over(by_date())
+    inputs = daily_inputs(dated(market), ohlc.where(in_range))
+    needed = inputs.withColumn("too_early", last_influenced < start).where("too_early IS NOT TRUE")
+    return fact_rows(needed, lookbacks).where(in_range)
+
+
+def newest_indicators(
+    market: DataFrame, ohlc: DataFrame, lookbacks: Lookbacks = STANDARD_LOOKBACKS
+) -> DataFrame:
+    """Each coin's last row of the fact table, computed from just the rows that it looks back on."""
+    newest_first = Window.partitionBy("coin_id").orderBy(F.desc("date"))
+    aged = daily_inputs(dated(market), ohlc).withColumn("age", F.row_number().over(newest_first))
+    needed = aged.where(F.col("age") <= lookbacks.reach + 1)
+    return _as_fact(with_price_indicators(needed, lookbacks=lookbacks).where("age = 1"))
 
 
 def restated_rows(

@@ -32,9 +32,10 @@ _STRICT_JSON = {
 _END_OF_TIME = 253_402_300_800_000
 
 # Series with identical timestamps pair up by position; any others through a hash of the timestamps.
-_ALIGNED_POINTS = """
+_IN_STEP = "prices_at = market_caps_at AND prices_at = total_volumes_at"
+_ALIGNED_POINTS = f"""
     IF(
-        prices_at = market_caps_at AND prices_at = total_volumes_at,
+        {_IN_STEP},
         arrays_zip(prices, market_caps, total_volumes),
         map_values(map_zip_with(
             map_zip_with(
@@ -65,12 +66,13 @@ def screen_charts(calls: DataFrame) -> DataFrame:
     fields = ", ".join(f"{name} {_SERIES_TYPE}" for name in CHART_SERIES)
     series = {name: f"document.{name}" for name in CHART_SERIES}
     shared = "array_intersect(array_intersect(prices_at, market_caps_at), total_volumes_at)"
-    return _screen(calls, f"STRUCT<{fields}>", series, 2).withColumn("row_times", F.expr(shared))
+    screened = _screen(calls, f"STRUCT<{fields}>", series, point_size=2)
+    return screened.withColumn("row_times", F.expr(f"IF({_IN_STEP}, prices_at, {shared})"))
 
 
 def screen_candles(calls: DataFrame) -> DataFrame:
     """Decode candle bodies and judge them, adding the same columns as ``screen_charts``."""
-    screened = _screen(calls, _SERIES_TYPE, {"candles": "document"}, 5)
+    screened = _screen(calls, _SERIES_TYPE, {"candles": "document"}, point_size=5)
     return screened.withColumnRenamed("candles_at", "row_times")
 
 

@@ -1,6 +1,8 @@
 """Ticks and quotes out of intraday responses, each of which repeats the whole last day."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.epoch import DAY_MS, HOUR_MS
@@ -12,11 +14,16 @@ from tickloom.schemas import MARKET_MEASURES, SAMPLE_KEY
 MAX_TICK_AGE_MS = 25 * HOUR_MS
 
 
-def first_ticks(tick_copies: DataFrame, max_age_ms: int = MAX_TICK_AGE_MS) -> DataFrame:
-    """Each tick once, from the first call that brought it at most ``max_age_ms`` late."""
+def first_ticks(
+    tick_copies: DataFrame, max_age_ms: int = MAX_TICK_AGE_MS, within: Sequence[Column] = ()
+) -> DataFrame:
+    """Each tick once, from the first call that brought it at most ``max_age_ms`` late.
+
+    A stream passes its time window as ``within``, which lets Spark release that window's state.
+    """
     first = F.min(F.struct("fetched_at", "fetch_id", *MARKET_MEASURES)).alias("first")
     timely = tick_copies.where(F.col("fetched_at") - F.col("timestamp") <= max_age_ms)
-    return timely.groupBy(*SAMPLE_KEY).agg(first).select(*SAMPLE_KEY, "first.*")
+    return timely.groupBy(*SAMPLE_KEY, *within).agg(first).select("*", "first.*").drop("first")
 
 
 def latest_quotes(screened: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.coins import Coins
 from tickloom.jobs import signals
 from tickloom.operators import alert_log, alerts, returns
-from tickloom.plans.inputs import RUN_TS, fact_table, prices
+from tickloom.plans.inputs import RUN_TS, fact_table, prices, raw_tables
 from tickloom.sources.datasets import read_table
 from tickloom.sources.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ def watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each configured alert list, the alerts of the latest day of the coins that it names."""
     warehouse = Warehouse.scratch(spark)
     coin_lists = read_table(spark, data_dir, "coin_lists")
-    signals.deliver_watchlist_alerts(coin_lists, fact_table(spark, data_dir), warehouse)
+    signals.deliver_watchlist_alerts(coin_lists, *raw_tables(spark, data_dir), warehouse)
     return warehouse.watchlist_alerts.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.coins import Coins
 from tickloom.jobs import signals
-from tickloom.models import horizon, large_moves, linear, recurrent, trend
+from tickloom.models import comparison, horizon, large_moves, linear, recurrent, trend
 from tickloom.operators import forecast_log
 from tickloom.operators.bars import best_bars
 from tickloom.plans.inputs import RUN_TS, fact_table, prices, raw_tables
@@ -69,6 +69,11 @@ def forecast_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return recurrent.recurrent_forecast(fact_table(spark, data_dir))
 
 
+def forecast_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-coin models and the last price, scored on the same held-out days, by days ahead."""
+    return comparison.leaderboard(prices(spark, data_dir))
+
+
 def large_move_classifier(
     spark: SparkSession, data_dir: str, split: date = CLASSIFIER_SPLIT
 ) -> DataFrame:

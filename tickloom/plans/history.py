@@ -1,13 +1,19 @@
 """Named queries on how the raw data changed from load to load."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import transform
 from tickloom.operators import history
+from tickloom.operators.indicators import daily_indicators
 from tickloom.operators.runs import rows_of_run, run_times
+from tickloom.session import together
 from tickloom.sources.datasets import read_table
 from tickloom.sources.warehouse import Warehouse
 
+AUDIT_TS = datetime(2025, 3, 30, 12)
+
 
 def snapshot_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every market row, after the loads were merged into a history in order."""
@@ -25,6 +31,14 @@ def snapshot_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.ohlc_history.read()
 
 
+def indicators_as_of(spark: SparkSession, data_dir: str, moment: datetime = AUDIT_TS) -> DataFrame:
+    """The fact table as it stood at a past moment, rebuilt from the two change histories."""
+    market, ohlc = together(
+        spark, lambda: snapshot_market(spark, data_dir), lambda: snapshot_ohlc(spark, data_dir)
+    )
+    return daily_indicators(history.versions_at(market, moment), history.versions_at(ohlc, moment))
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market rows that each load inserted, updated or deleted, with old and new values."""
     return history.load_changes(read_table(spark, data_dir, "market_loads"))

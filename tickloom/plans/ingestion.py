@@ -114,6 +114,16 @@ def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.call_verdicts.read()
 
 
+def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of every usable daily chart, per call, to trace a stored value to its source."""
+    return payloads.chart_samples(_screened(spark, data_dir, CHART))
+
+
+def unnest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candles of every usable response, per call, to trace a stored value to its source."""
+    return payloads.candle_points(_screened(spark, data_dir, CANDLE))
+
+
 def series_alignment_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples that are dropped because one or two of a chart's series lack their timestamp."""
     losses = {

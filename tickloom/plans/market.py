@@ -9,8 +9,9 @@ from tickloom.models.clusters import cluster_coins
 from tickloom.models.similarity import similar_coins
 from tickloom.operators import dashboards, returns
 from tickloom.operators.bars import best_bars, daily_samples
+from tickloom.operators.indicators import newest_indicators
 from tickloom.plans.inputs import LEADING_COIN, fact_table, prices, raw_tables
-from tickloom.schemas import DAY_KEY
+from tickloom.schemas import ALERT_KEY, DAY_KEY, FORECAST_KEY
 from tickloom.sources.datasets import read_table
 
 CHART_START = date(2025, 1, 1)
@@ -34,6 +35,17 @@ def preview_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.preview(fact_table(spark, data_dir), DAY_KEY)
 
 
+def preview_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 50 rows of the forecast log, with which an operator validates a run."""
+    return dashboards.preview(read_table(spark, data_dir, "forecast_log"), FORECAST_KEY)
+
+
+def preview_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 50 rows of the alert log, with which an operator validates a run."""
+    alert_log = read_table(spark, data_dir, "alert_log")
+    return dashboards.preview(alert_log, [*ALERT_KEY, "alert_run_ts"])
+
+
 def intraday_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per coin and hour from the hourly log, preferring the complete copy."""
     return best_bars(read_table(spark, data_dir, "market_hourly"))
@@ -41,7 +53,7 @@ def intraday_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coin_screener(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per coin with its newest indicators and its rank by market cap."""
-    return dashboards.coin_screener(fact_table(spark, data_dir))
+    return dashboards.coin_screener(newest_indicators(*raw_tables(spark, data_dir)))
 
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,4 @@
+-- The hourly bars that end at least 26 hours before the newest plausible tick.
+-- uses: stream_ticks=plausible_ticks, stream_hourly_bars
+SELECT * FROM stream_hourly_bars
+WHERE hour_ts + INTERVAL 27 HOUR <= (SELECT epoch_ms(max(timestamp)) FROM stream_ticks)

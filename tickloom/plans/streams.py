@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.schemas import TICK_BARS
 from tickloom.sources.datasets import read_table, stream_table
+from tickloom.sources.scratch import new_folder
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming import daily, hourly, intraday, polling
+from tickloom.streaming import closed, daily, hourly, intraday, polling
 
 
 def stream_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,14 @@ def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return intraday.live_hourly_bars(responses, Warehouse.scratch(spark)).catch_up()
 
 
+def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final hourly bars, each appended to plain Parquet files once no tick can change it."""
+    folder = new_folder(spark, "closed-hours")
+    responses = stream_table(spark, data_dir, "intraday_payloads")
+    closed.append_closed_hours(responses, folder).awaitTermination()
+    return spark.read.schema(TICK_BARS).parquet(folder)
+
+
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each coin's newest price and its change over the last day."""
     responses = stream_table(spark, data_dir, "intraday_payloads")

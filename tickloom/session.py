@@ -1,6 +1,7 @@
 """The Spark session, and the ways in which jobs share it."""
 
 import sys
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,8 +16,6 @@ TUNING = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column makes building a plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Lets small cached results take few partitions, and so few output files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Keeps streaming state off the heap and uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,16 +25,31 @@ TUNING = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A tuned session. The master and the resources come from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(name).config(map=TUNING | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map=TUNING | dict(settings or {})).getOrCreate()
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the actions of one block. Lineage is kept, so lost blocks are recomputed."""
-    rows.persist()
+    """Cache rows for the actions of one block. Lineage is kept, so lost blocks are recomputed.
+
+    The cache takes as many partitions as its size calls for. By default it would take all shuffle
+    partitions, and a small batch would be written as that many files.
+    """
+    settings = rows.sparkSession.conf
+    with _SETTINGS_LOCK:
+        before = settings.get(_ADAPT_CACHED_PARTITIONS)
+        settings.set(_ADAPT_CACHED_PARTITIONS, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_ADAPT_CACHED_PARTITIONS, before)
     try:
         yield rows
     finally:

@@ -38,7 +38,7 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 class OwnFolder:
-    """A folder under a new random name. No other kind of folder is ever removed by this library."""
+    """A folder under a new random name, which can thus hold only what this run puts there."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         self._spark = spark

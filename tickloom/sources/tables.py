@@ -13,12 +13,12 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import takewhile
+from itertools import pairwise, takewhile
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.epoch import as_utc
+from tickloom.functions.epoch import DAY_MS, as_utc
 from tickloom.schemas import column_names
 from tickloom.sources import files
 from tickloom.sources.datasets import no_rows
@@ -27,9 +27,11 @@ REPLACE = "replace"
 APPEND = "append"
 
 Mark = datetime | int | None
+Stretch = tuple[int, int]
 
-# A marker is named <version>-<random>.<mode>.<mark>.
-_MARKER_NAME = rf"\d+-[0-9a-f]+\.(?:{REPLACE}|{APPEND})\.\d+"
+# A marker is named <version>-<random>.<mode>.<mark>.<first time>.<last time>.
+_MARKER_NAME = rf"\d+-[0-9a-f]+\.(?:{REPLACE}|{APPEND})(?:\.-?\d+){{3}}"
+_MAX_STRETCHES = 16
 
 
 def _mark_number(mark: Mark) -> int:
@@ -38,11 +40,13 @@ def _mark_number(mark: Mark) -> int:
 
 @dataclass(frozen=True)
 class Write:
-    """A published folder, whether it replaces or adds to the earlier ones, and its mark or 0."""
+    """A published folder: whether it replaces earlier ones, and its mark and times, or else 0."""
 
     name: str
     mode: str
     mark: int
+    first: int
+    last: int
 
     @property
     def version(self) -> int:
@@ -57,6 +61,8 @@ class Draft:
     table: "StoredTable"
     name: str
     row_count: int = 0
+    first: int = 0
+    last: int = 0
     published: bool = False
 
     def read(self) -> DataFrame:
@@ -67,33 +73,27 @@ class Draft:
         """Make the rows part of the table, in one step."""
         # Set first: the folder must stay even if the answer to creating the marker gets lost.
         self.published = True
-        marker = f"{self.name}.{mode}.{_mark_number(mark)}"
+        marker = f"{self.name}.{mode}.{_mark_number(mark)}.{self.first}.{self.last}"
         files.touch(self.table.spark, f"{self.table.path}/published/{marker}")
 
 
 class StoredTable:
-    """A table that is replaced or appended to. It is created by its first write.
-
-    If the table has a ``time_column`` of dates or epoch milliseconds, its files are sorted by it, so
-    that reading a stretch of time skips the others.
-    """
+    """A table that is replaced or appended to. It is created by its first write."""
 
     _bookkeeping = "write STRING"
+    _time = "0"
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, time_column: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = column_names(schema)
-        self.time_column = time_column
 
     def writes(self) -> list[Write]:
         """All published writes, oldest first."""
         markers = files.names_in(self.spark, f"{self.path}/published", _MARKER_NAME)
         parts = (marker.split(".") for marker in markers)
-        return [Write(name, mode, int(mark)) for name, mode, mark in parts]
+        return [Write(name, mode, *map(int, numbers)) for name, mode, *numbers in parts]
 
     def version(self) -> int:
         """The version of the newest write; 0 for a table that is absent."""
@@ -113,26 +113,12 @@ class StoredTable:
 
     def read(self, as_of: Mark = None) -> DataFrame:
         """The table's rows, now or as they stood before any write with a later mark."""
-        return self._resolve(self._live(as_of)).select(*self.columns)
-
-    def read_around(self, rows: DataFrame, margin: int = 0) -> DataFrame:
-        """The stored rows in the stretch of time that ``rows`` cover, widened by a margin.
-
-        This is what keeps the cost of a batch independent of the table's age. A table without a
-        time column is returned whole.
-        """
-        if not self.time_column or not self.version():
-            return self.read()
-        time = F.col(self.time_column)
-        first, last = rows.agg(F.min(time), F.max(time)).first()
-        if first is None:
-            return self.read().limit(0)
-        return self.read().where(time.between(F.lit(first) - margin, F.lit(last) + margin))
+        return self._resolve(self._live(as_of)).selectExpr(*self.columns)
 
     def added_since(self, version: int) -> DataFrame:
         """The rows appended or upserted after a version."""
-        added = [w.name for w in self.writes() if w.version > version and w.mode == APPEND]
-        return self._resolve(added).select(*self.columns)
+        added = [w for w in self.writes() if w.version > version and w.mode == APPEND]
+        return self._resolve(added).selectExpr(*self.columns)
 
     def replace(self, rows: DataFrame, mark: Mark = None, *, unless_empty: bool = False) -> None:
         """Replace all rows, unless the table has reached the mark already."""
@@ -158,7 +144,7 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """Folders that only reads of earlier states need; their removal is left to the owner."""
         live = set(self._live())
-        return [self._folder(write.name) for write in self.writes() if write.name not in live]
+        return [self._folder(write.name) for write in self.writes() if write not in live]
 
     @contextmanager
     def draft(self, rows: DataFrame) -> Iterator[Draft]:
@@ -167,10 +153,14 @@ class StoredTable:
         draft = Draft(self, folder.name.removeprefix("write="))
         try:
             written = Observation()
-            if self.time_column:
-                rows = rows.sortWithinPartitions(self.time_column)
-            self._writer(rows.observe(written, F.expr("count(*) AS rows"))).parquet(folder.path)
-            draft.row_count = written.get["rows"]
+            observed = rows.observe(
+                written,
+                F.expr("count(*) AS row_count"),
+                F.expr(f"coalesce(min({self._time}), 0) AS first"),
+                F.expr(f"coalesce(max({self._time}), 0) AS last"),
+            )
+            self._writer(observed).parquet(folder.path)
+            draft = Draft(self, draft.name, **written.get)
             yield draft
         finally:
             if not draft.published:
@@ -187,19 +177,19 @@ class StoredTable:
     def _folder(self, name: str) -> str:
         return f"{self.path}/data/write={name}"
 
-    def _live(self, as_of: Mark = None) -> list[str]:
-        live: list[str] = []
+    def _live(self, as_of: Mark = None) -> list[Write]:
+        live: list[Write] = []
         for write in takewhile(lambda w: not as_of or w.mark <= _mark_number(as_of), self.writes()):
             if write.mode == REPLACE:
                 live.clear()
-            live.append(write.name)
+            live.append(write)
         return live
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.selectExpr(*self.columns).write
 
-    def _resolve(self, names: Sequence[str]) -> DataFrame:
-        return self.scan(names)
+    def _resolve(self, writes: Sequence[Write]) -> DataFrame:
+        return self.scan([write.name for write in writes])
 
 
 class KeyedTable(StoredTable):
@@ -217,13 +207,16 @@ class KeyedTable(StoredTable):
         path: str,
         schema: str,
         key: Sequence[str],
-        time_column: str | None = None,
         compact_after: int | None = None,
     ) -> None:
-        super().__init__(spark, path, schema, time_column)
+        super().__init__(spark, path, schema)
         self.key = list(key)
         self.compact_after = compact_after
 
+    def read_around(self, rows: DataFrame, margin: int = 0) -> DataFrame:
+        """The stored rows that might share a key with ``rows``; without a time in the key, all."""
+        return self.read()
+
     def upsert(self, changes: DataFrame, mark: Mark = None) -> None:
         """Store one change per key; a true ``removed`` column deletes the key.
 
@@ -241,14 +234,62 @@ class KeyedTable(StoredTable):
         removed = "removed" if "removed" in rows.columns else "false AS removed"
         return rows.selectExpr(*self.columns, removed).write
 
-    def _resolve(self, names: Sequence[str]) -> DataFrame:
-        rows = self.scan(names)
-        if len(names) > 1:
+    def _resolve(self, writes: Sequence[Write]) -> DataFrame:
+        rows = super()._resolve(writes)
+        if len(writes) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("write"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return rows.where("NOT removed")
 
 
+class TimedTable(KeyedTable):
+    """A keyed table whose key starts with a time, as a ``date`` or in epoch milliseconds.
+
+    Markers record the times that a write covers, and files are sorted by time. Reading around a
+    batch thus skips all other folders and pages, and costs the same whatever the table's age.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+        super().__init__(spark, path, schema, key)
+        self._by_date = key[0] == "date"
+        self._time = "unix_date(date)" if self._by_date else key[0]
+
+    def read_around(self, rows: DataFrame, margin: int = 0) -> DataFrame:
+        """At least the stored rows whose time is within a margin of the time of one of ``rows``."""
+        if not self.version():
+            return self.read()
+        day = F.expr(self._time if self._by_date else f"floor({self._time} / {DAY_MS})")
+        time = F.expr(self._time)
+        days = rows.groupBy(day).agg(F.min(time) - margin, F.max(time) + margin).collect()
+        return self.read_between(*_bridged(sorted((first, last) for _, first, last in days)))
+
+    def read_between(self, *stretches: Stretch) -> DataFrame:
+        """The rows within some stretches of time, given in days since 1970 or in milliseconds."""
+        overlapping = [
+            write
+            for write in self._live()
+            if any(write.first <= last and first <= write.last for first, last in stretches)
+        ]
+        bound = "date_from_unix_date({})" if self._by_date else "{}"
+        within = [
+            f"{self.key[0]} BETWEEN {bound.format(first)} AND {bound.format(last)}"
+            for first, last in stretches
+        ]
+        return self._resolve(overlapping).where(" OR ".join(within) or "false").selectExpr(*self.columns)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows.sortWithinPartitions(self.key[0]))
+
+
+def _bridged(stretches: Sequence[Stretch]) -> list[Stretch]:
+    """Ordered stretches, with all but the widest gaps bridged to keep the filter on them short."""
+    if len(stretches) <= _MAX_STRETCHES:
+        return list(stretches)
+    by_gap = sorted(range(1, len(stretches)), key=lambda at: stretches[at - 1][1] - stretches[at][0])
+    cuts = [0, *sorted(by_gap[: _MAX_STRETCHES - 1]), len(stretches)]
+    return [(stretches[start][0], stretches[end - 1][1]) for start, end in pairwise(cuts)]
+
+
 class HistoryTable(StoredTable):
     """Row versions with a ``valid_to`` that is null while they are open.
 
@@ -260,11 +301,18 @@ class HistoryTable(StoredTable):
 
     def open_versions(self) -> DataFrame:
         """The versions that are in force."""
-        return self.scan(self._live()[-1:]).where("is_open").select(*self.columns)
+        return self._resolve(self._live()[-1:]).where("is_open").selectExpr(*self.columns)
+
+    def advance(self, versions: DataFrame, mark: Mark) -> None:
+        """Store a run's open and newly closed versions, unless the table has reached its mark."""
+        if not self.has_reached(mark):
+            with self.draft(versions) as draft:
+                draft.publish(APPEND, mark)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         flagged = rows.selectExpr(*self.columns, "valid_to IS NULL AS is_open")
         return flagged.write.partitionBy("is_open")
 
-    def _resolve(self, names: Sequence[str]) -> DataFrame:
-        return self.scan(names).where(~F.col("is_open") | F.col("write").isin(list(names[-1:])))
+    def _resolve(self, writes: Sequence[Write]) -> DataFrame:
+        in_newest = F.col("write").isin([write.name for write in writes[-1:]])
+        return super()._resolve(writes).where(~F.col("is_open") | in_newest)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tickloom import schemas
 from tickloom.schemas import DAY_KEY, SAMPLE_KEY
 from tickloom.sources.scratch import new_folder
-from tickloom.sources.tables import HistoryTable, KeyedTable, StoredTable
+from tickloom.sources.tables import HistoryTable, KeyedTable, StoredTable, TimedTable
 
 # Keyed tables that every batch reads in full are rewritten once they span this many folders.
 COMPACT_AFTER = 16
@@ -46,9 +46,9 @@ def _keyed(layer: str, schema: str, key: Sequence[str]) -> _Table[KeyedTable]:
     return _Table(KeyedTable, layer, schema, key=key, compact_after=COMPACT_AFTER)
 
 
-def _timed(layer: str, schema: str, key: Sequence[str]) -> _Table[KeyedTable]:
+def _timed(layer: str, schema: str, key: Sequence[str]) -> _Table[TimedTable]:
     """A keyed table that is read by stretches of time, which is the first column of its key."""
-    return _Table(KeyedTable, layer, schema, key=key, time_column=key[0])
+    return _Table(TimedTable, layer, schema, key=key)
 
 
 class Warehouse:

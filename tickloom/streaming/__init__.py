@@ -3,4 +3,6 @@
 A stream whose result is a plain aggregate uses Spark's state store. The others keep what they have
 seen in a stored *ledger*, of which a batch reads only the stretch of time or the coins that it
 touches. No watermark discards rows, and a batch that is replayed after a stop changes nothing.
+
+The exception is ``closed``, which waits for a watermark in order never to restate a row.
 """

@@ -1,0 +1,39 @@
+"""Final hourly bars, for readers that cannot take a row back.
+
+The live bars are current but may be restated. These come a day later and never change. They need
+no stored ledger: a watermark closes each hour, Spark then forgets its ticks, and its file sink
+appends the bar exactly once. In return, responses must be delivered in the order of their arrival.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tickloom import schemas
+from tickloom.functions.epoch import HOUR_MS
+from tickloom.operators.bars import summarize_hours
+from tickloom.operators.payloads import chart_samples, screen_charts
+from tickloom.operators.ticks import MAX_TICK_AGE_MS, first_ticks
+from tickloom.streaming.live import trigger_options
+
+# A tick stamped further ahead of its response is impossible, and would close every coin's hours.
+MAX_CLOCK_LEAD_MS = HOUR_MS
+
+
+def closed_hours(responses: DataFrame, max_age_ms: int = MAX_TICK_AGE_MS) -> DataFrame:
+    """A stream of the bars of the hours for which no timely tick can come any more."""
+    copies = (
+        chart_samples(screen_charts(responses))
+        .where(F.col("timestamp") - F.col("fetched_at") <= MAX_CLOCK_LEAD_MS)
+        .withColumn("event_time", F.timestamp_millis("timestamp"))
+        .withWatermark("event_time", f"{max_age_ms + MAX_CLOCK_LEAD_MS} milliseconds")
+    )
+    ticks = first_ticks(copies, max_age_ms, within=[F.window("event_time", "1 hour")])
+    bars = summarize_hours(ticks.groupBy("coin_id", "window"))
+    return bars.select(*schemas.column_names(schemas.TICK_BARS))
+
+
+def append_closed_hours(responses: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Start or resume appending the closed hours to a folder of Parquet files."""
+    writer = closed_hours(responses).writeStream.trigger(**trigger_options(every))
+    return writer.start(folder, "parquet", "append", checkpointLocation=f"{folder}/_checkpoint")

@@ -11,6 +11,11 @@ from tickloom.session import cached
 from tickloom.sources.tables import KeyedTable, StoredTable
 
 
+def trigger_options(every: str | None) -> dict[str, str | bool]:
+    """A batch at an interval such as ``"1 minute"``; without one, stop once nothing is left."""
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A stored table, the stream that feeds it, and what to do with each batch of that stream.
@@ -23,13 +28,12 @@ class LiveTable:
     apply_batch: Callable[[DataFrame], None]
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start with a trigger such as ``"1 minute"``; without one, stop once nothing is left."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
+        """Start or resume the stream; see ``trigger_options`` for ``every``."""
         return (
             self.stream.writeStream.outputMode("update")
             .foreachBatch(lambda batch, _batch_id: self.apply_batch(batch))
             .option("checkpointLocation", f"{self.table.path}/checkpoint")
-            .trigger(**trigger)
+            .trigger(**trigger_options(every))
             .start()
         )
 

@@ -9,11 +9,17 @@ from tickloom.operators.indicators import STANDARD_LOOKBACKS
 from tickloom.operators.merging import series_changes
 from tickloom.operators.rows import broadcast_if_small
 from tickloom.session import cached
-from tickloom.sources.tables import KeyedTable
+from tickloom.sources.tables import TimedTable
+
+# The share of a batch's coins that may be late without making the others read further back.
+_LATE_SHARE = 0.1
+
+# More days from 1970, in either direction, than any date is.
+_ANY_DAY = 10_000_000
 
 
 def restate_series(
-    table: KeyedTable, arrived: DataFrame, time: str, preference: Sequence[str], usual_days: int
+    table: TimedTable, arrived: DataFrame, time: str, preference: Sequence[str], usual_days: int
 ) -> None:
     """Merge one row per coin and ``time`` into a table, and restate the rows that look back on it.
 
@@ -24,28 +30,28 @@ def restate_series(
         table.upsert(series_changes(table.read(), arrived, time, preference))
         return
     with cached(arrived):
-        stored = _with_lookback(table.read(), arrived, usual_days)
+        stored = _with_lookback(table, arrived, usual_days)
         table.upsert(series_changes(stored, arrived, time, preference))
 
 
-def _with_lookback(stored: DataFrame, arrived: DataFrame, usual_days: int) -> DataFrame:
-    """The stored rows of the arrived coins, from at least a full look-back before the arrivals.
+def _with_lookback(table: TimedTable, arrived: DataFrame, usual_days: int) -> DataFrame:
+    """The stored rows of the arrived coins, from at least a full look-back before their arrivals.
 
-    Windows count rows, so no fixed stretch of time is sure to hold one. Older rows are therefore
-    added, but only for the coins that have too few in the usual stretch.
+    A recent stretch of the table serves most coins. But windows count rows and rows can be late,
+    so no stretch is sure to suffice; the older rows are added for the coins that need them.
     """
-    first = F.lit(arrived.agg(F.min("date")).first()[0]).cast("date")
-    is_recent = F.col("date") >= F.date_sub(first, usual_days)
-    coins = arrived.select("coin_id").distinct()
+    coins = arrived.groupBy("coin_id").agg(F.min(F.unix_date("date")).alias("first_day"))
+    start = coins.agg(F.percentile_approx("first_day", _LATE_SHARE)).first()[0]
+    if start is None:
+        return table.read_between()
     covered = (
-        stored.where(is_recent & (F.col("date") < first))
+        table.read_between((start - usual_days, start - 1))
         .groupBy("coin_id")
         .count()
         .where(F.col("count") >= STANDARD_LOOKBACKS.reach)
+        .join(coins.where(F.col("first_day") >= start), "coin_id", "semi")
     )
-    recent = stored.where(is_recent).join(coins, "coin_id", "semi")
-    sparse = coins.join(covered, "coin_id", "anti")
-    if sparse.isEmpty():
-        return recent
-    older = stored.where(~is_recent).join(broadcast_if_small(sparse), "coin_id", "semi")
+    recent = table.read_between((start - usual_days, _ANY_DAY)).join(coins, "coin_id", "semi")
+    needy = broadcast_if_small(coins.join(covered, "coin_id", "anti"))
+    older = table.read_between((-_ANY_DAY, start - usual_days - 1)).join(needy, "coin_id", "semi")
     return recent.unionByName(older)
