@@ -116,7 +116,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert left.num_rows == right.num_rows
     doubles = [field.name for field in left.schema if pa.types.is_floating(field.type)]
     exact = [name for name in left.column_names if name not in doubles]
-    left, right = (t.sort_by([(name, "ascending") for name in exact + doubles]) for t in (left, right))
+    order = [(name, "ascending") for name in exact + doubles]
+    left, right = left.sort_by(order), right.sort_by(order)
     for name in exact:
         assert left[name].to_pylist() == right[name].to_pylist(), name
     for name in doubles:

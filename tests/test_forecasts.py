@@ -99,12 +99,13 @@ def test_a_forecast_depends_neither_on_other_coins_nor_on_held_out_prices(spark)
     walks = 100 + np.random.default_rng(0).normal(0, 1, (3, 120)).cumsum(axis=1)
     alone = trend.backtest(price_table(spark, a=walks[0]))
     changed = np.concatenate([walks[0, :-14], walks[1, -14:]])
-    crowded = trend.backtest(price_table(spark, z=walks[2], a=changed, b=walks[1, :50]).repartition(3))
+    others = price_table(spark, z=walks[2], a=changed, b=walks[1, :50])
+    crowded = trend.backtest(others.repartition(3))
     columns = [name for name in alone.columns if name != "price"]
     assert values(crowded.where("coin_id = 'a'"), *columns) == values(alone, *columns)
 
 
-def test_the_logged_forecast_starts_nearer_the_last_price_than_a_line(spark, data_dir, sample_prices):
+def test_the_forecast_starts_nearer_the_last_price_than_a_line(spark, data_dir, sample_prices):
     logged = forecasts.forecast_prices(spark, data_dir)
     calendar = forecasts.forecast_linear_weekly(spark, data_dir).select("coin_id", "forecast_date")
     assert_same_rows(logged.select(*calendar.columns), calendar)
@@ -135,7 +136,8 @@ def test_the_backtest_covers_every_held_out_day_and_beats_a_line(spark, data_dir
 
 
 def test_bands_never_narrow_with_the_horizon(spark, data_dir):
-    for ahead in by_coin(forecasts.forecast_trend_uncertainty(spark, data_dir), "horizon_days").values():
+    found = by_coin(forecasts.forecast_trend_uncertainty(spark, data_dir), "horizon_days")
+    for ahead in found.values():
         assert np.hypot(ahead["noise_sd"], ahead["trend_sd"]).is_monotonic_increasing
 
 
@@ -147,7 +149,7 @@ def test_changepoints_chain_their_slopes(spark, data_dir):
 
 
 def test_the_autoregression_continues_steady_growth_and_limits_an_oscillation(spark):
-    prices = price_table(spark, steady=[2.0**n for n in range(10)], swinging=[1, 2] * 6, zero=[0] * 12)
+    prices = price_table(spark, steady=2.0 ** np.arange(10), swinging=[1, 2] * 6, zero=[0] * 12)
     found = by_coin(linear.autoregressive_forecast(prices, horizon=2), "forecast_date")
     assert list(found) == ["steady", "swinging"]
     assert list(found["steady"]["price_pred"]) == approx([1024, 2048])

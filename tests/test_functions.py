@@ -30,7 +30,8 @@ def test_days_and_hours_are_utc_in_any_session_zone(spark, zone):
 
 def test_a_run_time_with_a_zone_is_stored_as_utc(spark):
     local = datetime(2025, 3, 30, 4, 30, 0, 7, timezone(timedelta(hours=2)))
-    assert spark.range(1).select(utc_literal(local)).first()[0] == datetime(2025, 3, 30, 2, 30, 0, 7)
+    stored = spark.range(1).select(utc_literal(local)).first()[0]
+    assert stored == datetime(2025, 3, 30, 2, 30, 0, 7)
 
 
 def test_exceeds_ignores_rounding_noise_at_any_scale(spark):
@@ -46,16 +47,22 @@ def test_nan_becomes_null(spark):
 
 
 def test_coin_lists_are_split_alike_in_settings_and_in_tables(spark):
-    text = " a ,\tB\r\n,, o'c ,a, d"
+    text = " a ,\tB\r\n,, o'c ,a,\xa0d"
     entries = local_rows(spark, [(text,)], "csv STRING").select(split_coin_list("csv")).first()[0]
-    assert entries == parse_coin_list(text) == ["a", "B", "o'c", "a", " d"]
+    assert entries == parse_coin_list(text) == ["a", "B", "o'c", "a", "\xa0d"]
     assert parse_coin_list(" ALL ") is None
     assert parse_coin_list(" , ") == []
 
 
 @pytest.mark.parametrize(
     ("coins", "kept"),
-    [(None, ["A", "a", "o'c"]), ("ALL", ["A", "a", "o'c"]), ("a", ["a"]), (["o'c"], ["o'c"]), ([], [])],
+    [
+        (None, ["A", "a", "o'c"]),
+        ("ALL", ["A", "a", "o'c"]),
+        ("a", ["a"]),
+        (["o'c"], ["o'c"]),
+        ([], []),
+    ],
 )
 def test_coins_are_chosen_by_exact_id(spark, coins, kept):
     rows = market(spark, *(sample(coin, 0, 1.0) for coin in ("a", "A", "o'c")))

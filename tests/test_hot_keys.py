@@ -73,7 +73,8 @@ def test_a_crowded_coin_is_thinned_in_many_tasks_without_losing_rows(spread, cap
 def test_a_salted_join_spreads_a_hot_key_and_matches_each_row_once(spread):
     many = spread.range(900).selectExpr("id", "IF(id < 890, 'hot', 'unknown') AS coin_id")
     few = local_rows(spread, [("hot", 1), ("unlisted", 2)], "coin_id STRING, days INT")
-    joined = salted_join(many, few, "coin_id", "id", "left").withColumn("task", F.spark_partition_id())
+    joined = salted_join(many, few, "coin_id", "id", "left")
+    joined = joined.withColumn("task", F.spark_partition_id())
     assert values(joined, "id", "days") == [(n, 1 if n < 890 else None) for n in range(900)]
     assert len(set(values(joined.where("days = 1"), "task"))) >= 4
 

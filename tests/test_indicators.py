@@ -47,7 +47,11 @@ def test_an_hourly_bar_skips_nulls_and_sums_volume(spark):
 
 
 def test_the_best_copy_of_a_bar_is_taken_whole(spark):
-    copies = [bar("a", 1, 9.0, volume=9.0), bar("a", 2, None, volume=5.0), bar("a", 2, 8.0, volume=NAN)]
+    copies = [
+        bar("a", 1, 9.0, volume=9.0),
+        bar("a", 2, None, volume=5.0),
+        bar("a", 2, 8.0, volume=NAN),
+    ]
     best = bars.best_bars(local_rows(spark, copies, schemas.MARKET_HOURLY))
     assert values(best, "price", "volume") == [(None, 5.0)]
 
@@ -59,7 +63,8 @@ def test_a_day_has_the_price_of_its_last_sample_even_if_that_is_missing(spark):
         *(sample("tie", 0, price) for price in (1.0, NAN, 2.0, None)),
         (T0, 5.0, 1.0, 1.0, "undated", None),
     )
-    assert values(bars.daily_prices(samples), "coin_id", "price") == [("late_null", None), ("tie", 2)]
+    prices = values(bars.daily_prices(samples), "coin_id", "price")
+    assert prices == [("late_null", None), ("tie", 2)]
 
 
 def test_a_daily_candle_spans_the_candles_of_its_day(spark):
@@ -71,13 +76,15 @@ def test_a_daily_candle_spans_the_candles_of_its_day(spark):
         candle("a", 1, 103.0, 108.0, 102.0, 107.0),
     )
     fact = daily_indicators(market(spark, sample("a", 0, 1.0)), candles)
-    assert values(fact, *schemas.CANDLE_MEASURES, "intraday_range_pct") == [(100, 108, 98, 101, 0.1)]
+    assert values(fact, *schemas.CANDLE_MEASURES) == [(100, 108, 98, 101)]
+    assert values(fact, "intraday_range_pct") == [0.1]
 
 
 @pytest.mark.parametrize("days_apart", [1, 5])
 def test_indicators_count_rows_and_start_short(spark, days_apart):
     samples = [sample("a", n * days_apart * DAY_MS, price) for n, price in enumerate(PRICES)]
-    fact = daily_indicators(market(spark, *samples), ohlc(spark)).orderBy("date").toArrow().to_pydict()
+    rows = daily_indicators(market(spark, *samples), ohlc(spark))
+    fact = rows.orderBy("date").toArrow().to_pydict()
     first_week = [100, 101, 101, 102, 102.6, 102.666667, 103.428571]
     assert fact["avg_price_7d"] == approx([*first_week, 104.857143])
     assert fact["avg_price_30d"] == approx([*first_week, 104.25])

@@ -61,7 +61,8 @@ def test_an_hourly_run_adds_its_bars_once_however_often_it_is_tried(spark, wareh
     for _ in range(2):
         ingest.load_market_hourly(second, warehouse, run(1))
     log = warehouse.market_hourly.read()
-    assert values(log, "fetch_id", "price", "volume") == [(1, 2, 2), (1, 3, 1), (2, 2, 2), (2, 3, 1)]
+    expected = [(1, 2, 2), (1, 3, 1), (2, 2, 2), (2, 3, 1)]
+    assert values(log, "fetch_id", "price", "volume") == expected
     assert values(warehouse.rejected_intraday.read(), "fetch_id") == [3]
 
 
@@ -72,7 +73,8 @@ def test_merging_charts_keeps_history_and_merging_again_writes_nothing(spark, wa
     merged = [(0, 1, "kept"), (1, 1, "kept"), (2, None, "updated"), (3, 4, "inserted")]
 
     def content():
-        return [(at - T0, *rest) for at, *rest in values(table.read(), "timestamp", "price", "outcome")]
+        rows = values(table.read(), "timestamp", "price", "outcome")
+        return [(at - T0, price, outcome) for at, price, outcome in rows]
 
     for _ in range(2):
         ingest.upsert_market_daily(first, warehouse, stored)
@@ -98,7 +100,8 @@ def test_a_stored_bar_gives_way_only_to_one_with_a_later_tick(spark, warehouse):
 
 
 def test_a_rebuild_sets_undated_rows_aside_and_may_empty_the_fact_table(spark, warehouse):
-    transform.rebuild_indicators(market(spark, sample("a", 0, 1.0), UNDATED), ohlc(spark), warehouse)
+    samples = market(spark, sample("a", 0, 1.0), UNDATED)
+    transform.rebuild_indicators(samples, ohlc(spark), warehouse)
     assert values(warehouse.indicators.read(), "coin_id") == ["a"]
     assert values(warehouse.undated_market.read(), "coin_id") == ["undated"]
     transform.rebuild_indicators(market(spark), ohlc(spark), warehouse)
@@ -163,7 +166,8 @@ def test_an_incremental_run_writes_only_the_rows_that_look_back_on_a_change(spar
         for _ in range(2):
             transform.update_indicators(source, ohlc(spark), warehouse, run(number))
         assert table.version() == version + 1
-        assert_same_rows(table.read().drop("inputs_changed_ts"), daily_indicators(source, ohlc(spark)))
+        rebuilt = daily_indicators(source, ohlc(spark))
+        assert_same_rows(table.read().drop("inputs_changed_ts"), rebuilt)
         if number:
             written = values(table.added_since(version), "coin_id", "date")
             assert written == [("a", day(n)) for n in restated]

@@ -92,7 +92,8 @@ def test_clusters_are_settled_and_do_not_depend_on_the_layout(spark, data_dir, s
 def test_copies_never_leave_a_cluster_empty(spark, distinct):
     points = np.random.default_rng(0).normal(size=(distinct, 30))
     vectors = made_up_vectors(np.vstack([points, np.repeat(points[:1], 50, axis=0)]))
-    assert_settled(cluster_coins(vector_table(spark, vectors)).toPandas(), vectors, min(distinct, 8))
+    found = cluster_coins(vector_table(spark, vectors)).toPandas()
+    assert_settled(found, vectors, min(distinct, 8))
 
 
 def test_monthly_quantiles_are_returns_of_about_the_right_rank(spark, data_dir):
@@ -129,7 +130,8 @@ def test_the_classifier_ranks_later_large_moves_above_calm_days(spark, data_dir)
         FROM (SELECT *, lead(price) OVER (PARTITION BY coin_id ORDER BY date) AS next FROM result)
         WHERE price > 0 AND next IS NOT NULL AND date >= '2025-01-01'
     """
-    assert_same_rows(scored.drop("probability"), stated_result("latest_per_day", data_dir, examples))
+    expected = stated_result("latest_per_day", data_dir, examples)
+    assert_same_rows(scored.drop("probability"), expected)
     found = scored.toPandas()
     large, calm = (found["probability"][found["large_move"] == flag] for flag in (True, False))
     assert np.mean(large.to_numpy()[:, None] > calm.to_numpy()) > 0.7
@@ -144,7 +146,8 @@ def test_the_classifier_never_looks_ahead(spark):
         for prices in (series, shocked)
     )
     on_split = f"date = '{day(60)}'"
-    assert values(first.where(on_split), "probability") == values(second.where(on_split), "probability")
+    expected = values(first.where(on_split), "coin_id", "probability")
+    assert values(second.where(on_split), "coin_id", "probability") == expected
 
 
 def test_without_both_outcomes_the_classifier_gives_a_base_rate(spark):

@@ -1,4 +1,4 @@
-"""Judging response bodies and turning them into rows."""
+"""Validating response bodies and turning them into rows."""
 
 import json
 
@@ -48,8 +48,8 @@ CANDLE_VERDICTS = {
 
 def verdicts_of(spark, screen, bodies):
     rows = responses(spark, *(response(n, "a", body) for n, body in enumerate(bodies)))
-    judged = payloads.verdicts(screen(payloads.distinct_calls(rows)))
-    return dict(zip(bodies, (verdict for _, verdict in values(judged, "fetch_id", "verdict"))))
+    assessed = payloads.verdicts(screen(payloads.distinct_calls(rows)))
+    return dict(zip(bodies, (verdict for _, verdict in values(assessed, "fetch_id", "verdict"))))
 
 
 def screened(spark, *rows):
@@ -80,7 +80,7 @@ SERIES = st.dictionaries(
 @given(charts=st.lists(st.tuples(SERIES, SERIES, SERIES), min_size=15, max_size=25))
 def test_series_meet_on_their_timestamps_and_values_survive_exactly(spark, charts):
     bodies = [
-        json.dumps({name: list(points.items()) for name, points in zip(payloads.CHART_SERIES, chart)})
+        json.dumps(dict(zip(payloads.CHART_SERIES, (list(points.items()) for points in chart))))
         for chart in charts
     ]
     calls = screened(spark, *(response(n, "a", body) for n, body in enumerate(bodies)))

@@ -49,7 +49,8 @@ def test_a_missing_value_does_not_hide_the_other_faults_of_a_candle(spark):
 
 def test_a_gap_lies_between_priced_days(spark):
     prices = price_table(spark, a=[None, 0, None, 5, None, 1, None]).where("NOT price <=> 5")
-    gaps = values(feeds.series_gaps(prices), "gap_start", "gap_end", "missing_days", "null_price_days")
+    columns = ("gap_start", "gap_end", "missing_days", "null_price_days")
+    gaps = values(feeds.series_gaps(prices), *columns)
     assert gaps == [(day(2), day(4), 3, 2)]
 
 

@@ -103,7 +103,8 @@ def test_a_failed_check_stops_all_later_stages(spark, landing, warehouse):
 def test_the_command_line_runs_a_day_with_its_settings(landing, warehouse, capsys):
     where = ["--warehouse", warehouse.root]
     settings = ["--candle-coins", " b, ", "--rows-kept", "10", "--horizon", "3"]
-    cli.main(["refresh", *where, "--landing", landing, "--run-ts", "2024-01-02T03:00+01:00", *settings])
+    which = ["--landing", landing, "--run-ts", "2024-01-02T03:00+01:00"]
+    cli.main(["refresh", *where, *which, *settings])
     assert values(warehouse.market_daily.read(), "coin_id") == ["a"] * 10 + ["b"] * 10
     assert values(warehouse.forecasts.read(), "coin_id") == ["b"] * 3
     cli.main(["show", "alerts", *where])

@@ -135,7 +135,7 @@ def test_landed_responses_come_back_unchanged_whole_or_by_run(spark, tmp_path):
     # The bodies are made up to contain what JSON Lines has to escape.
     landed = responses(
         spark,
-        response(1, "münze|币", '{"a":\r\n"\\u00e9 \\"  "}', run_ts=skipped_in_europe),
+        response(1, "münze|币", '{"a":\r\n"\\u00e9 \\" \u2028"}', run_ts=skipped_in_europe),
         response(2, "a", "", run_ts=skipped_in_europe.replace(microsecond=0)),
         response(3, "a", None, status=None),
     )

@@ -145,12 +145,13 @@ def test_a_new_day_finds_its_look_back_in_dense_and_in_sparse_histories(spark, t
     assert values(live.table.added_since(1), "date") == [day(400)] * 3
 
 
-def test_one_late_coin_among_punctual_ones_is_restated_from_its_old_rows(spark, tmp_path, warehouse):
+def test_one_late_coin_among_punctual_ones_is_restated_from_old_rows(spark, tmp_path, warehouse):
     feed = Feed(spark, tmp_path, "market_daily")
     live = daily.live_daily_indicators(feed.stream, warehouse)
     coins, prices = "abcdefghijklmnopqrst", np.random.default_rng(0).uniform(1, 2, 150).tolist()
     history = [row for coin in coins for row in daily_series(coin, prices)]
-    today = [sample("a", 40 * DAY_MS + 1, 9.0), *(sample(coin, 150 * DAY_MS, 3.0) for coin in coins)]
+    today = [sample(coin, 150 * DAY_MS, 3.0) for coin in coins]
+    today.append(sample("a", 40 * DAY_MS + 1, 9.0))
     for rows in (history, today, []):
         feed.deliver(rows)
         stored = live.catch_up()
@@ -168,7 +169,7 @@ def test_a_better_bar_withdraws_an_alert(spark, tmp_path, warehouse):
     assert live.catch_up().isEmpty()
 
 
-def test_a_breach_is_judged_by_the_run_in_force_and_can_be_withdrawn(spark, tmp_path, warehouse):
+def test_a_breach_is_decided_by_the_run_in_force_and_can_be_withdrawn(spark, tmp_path, warehouse):
     runs = [(0, 1.0, 2.0), (HOUR_MS + 1, 8.0, 9.0), (3 * HOUR_MS, None, 1.0)]
     forecasts = [("a", day(0), 1.0, low, high, moment(T0 + at)) for at, low, high in runs]
     feed = Feed(spark, tmp_path, "market_hourly")

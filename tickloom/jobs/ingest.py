@@ -27,7 +27,7 @@ def screened_calls(
     quarantine: KeyedTable,
     screen: Callable[[DataFrame], DataFrame] = payloads.screen_charts,
 ) -> Iterator[DataFrame]:
-    """The distinct calls, judged and cached, once the unusable ones are in the quarantine."""
+    """The distinct calls, screened and cached, once the unusable ones are in the quarantine."""
     with cached(screen(payloads.distinct_calls(responses))) as calls:
         quarantine.upsert(payloads.unusable(calls))
         yield calls
@@ -35,8 +35,8 @@ def screened_calls(
 
 def audit_calls(screened: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
     """Store a verdict on each screened call of some feeds, and quarantine the unusable ones."""
-    judged = {feed: payloads.verdicts(calls) for feed, calls in screened.items()}
-    with cached(union_labelled("feed", **judged)) as verdicts:
+    assessed = {feed: payloads.verdicts(calls) for feed, calls in screened.items()}
+    with cached(union_labelled("feed", **assessed)) as verdicts:
         warehouse.rejected_by_audit.replace(payloads.unusable(verdicts))
         warehouse.call_verdicts.replace(verdicts)
 

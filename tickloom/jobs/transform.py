@@ -40,7 +40,9 @@ class ChecksFailed(RuntimeError):
     """A fact table was not published, because it failed its checks."""
 
 
-def publish_if_sound(fact: DataFrame, table: StoredTable, run_ts: datetime | None = None) -> FactCheck:
+def publish_if_sound(
+    fact: DataFrame, table: StoredTable, run_ts: datetime | None = None
+) -> FactCheck:
     """Write fact rows, check what was written, and let it replace the table only if it passes."""
     with table.draft(fact) as draft:
         failures = fact_failures(draft.read()).select("not_null_date", "unique_coin_date").first()
@@ -115,7 +117,7 @@ def _snapshot(
 def build_check_snapshot(
     market: DataFrame, ohlc: DataFrame, warehouse: Warehouse, run_ts: datetime
 ) -> FactCheck:
-    """Build the fact table from all rows; only if it passes, publish it and advance the histories."""
+    """Build the fact table from all rows; only if it passes, publish it and merge the histories."""
     check = publish_if_sound(fact_rows(daily_inputs(market, ohlc)), warehouse.indicators, run_ts)
     if check.passed:
         together(

@@ -44,7 +44,8 @@ def cluster_coins(vectors: DataFrame, clusters: int = 8, unsettled: float = 0.00
             centres.append(measured.orderBy(F.desc("nearest"), "coin_id").first().vector)
             continue
         measured = measured.withColumn("distance", F.expr("distances[cluster_id]"))
-        if measured.selectExpr(f"avg(int(distance - nearest > {_NEARER_BY}))").first()[0] <= unsettled:
+        misplaced = F.expr(f"avg(int(distance - nearest > {_NEARER_BY}))")
+        if measured.agg(misplaced).first()[0] <= unsettled:
             return measured.select("coin_id", "cluster_id", "distance")
     raise RuntimeError(f"the clusters did not settle in {_MAX_PASSES} passes")
 

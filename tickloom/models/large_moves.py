@@ -56,7 +56,7 @@ def move_examples(indicators: DataFrame, threshold: float = LARGE_MOVE) -> DataF
         *DAY_KEY,
         "next_date",
         exceeds(next_move, F.lit(threshold)).alias("large_move"),
-        *(clamp(F.expr(formula), _FEATURE_LIMIT).alias(name) for name, formula in _FEATURES.items()),
+        *(clamp(F.expr(text), _FEATURE_LIMIT).alias(name) for name, text in _FEATURES.items()),
     )
 
 
@@ -68,7 +68,8 @@ def fit_probability(examples: DataFrame) -> Column:
     large, calm = examples.selectExpr("count_if(large_move)", "count_if(NOT large_move)").first()
     if large and calm:
         labelled = examples.withColumn("label", F.col("large_move").cast("double"))
-        training = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(labelled)
+        assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+        training = assembler.transform(labelled)
         model = LogisticRegression(regParam=1e-3, maxIter=25).fit(training)
         terms = [(model.intercept, "1"), *zip(model.coefficients, _FEATURES)]
     else:

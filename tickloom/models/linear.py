@@ -60,7 +60,8 @@ def weekly_line_forecast(
     """The next days of each coin from one straight trend plus weekday effects."""
     points = priced(prices).selectExpr("coin_id", "unix_date(date) AS t", "price")
     forecast = seasonal_line(points, 7, horizon, min_days).drop("seasons_seen")
-    return forecast.withColumn("t", F.date_from_unix_date("t")).withColumnRenamed("t", "forecast_date")
+    with_dates = forecast.withColumn("t", F.date_from_unix_date("t"))
+    return with_dates.withColumnRenamed("t", "forecast_date")
 
 
 def hourly_line_forecast(bars: DataFrame, horizon: int = 24, min_bars: int = 48) -> DataFrame:
@@ -85,7 +86,8 @@ def autoregressive_forecast(
         .withColumn("earlier", F.lag("change").over(by_date()))
         .where("earlier IS NOT NULL")
     )
-    slope = F.when(F.max("earlier") - F.min("earlier") >= _FLAT_SPAN, F.regr_slope("change", "earlier"))
+    span = F.max("earlier") - F.min("earlier")
+    slope = F.when(span >= _FLAT_SPAN, F.regr_slope("change", "earlier"))
     models = (
         changes.groupBy("coin_id")
         .agg(

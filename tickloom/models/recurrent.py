@@ -130,19 +130,21 @@ def sequences(indicators: DataFrame, horizon: int) -> DataFrame:
             F.count("*").over(Window.partitionBy("coin_id")).alias("history"),
         )
         .withColumn("typical_move", F.expr("greatest(coalesce(recent_move, 0.03), 1e-4)"))
-        .withColumn("x", F.array(*(clamp(F.expr(formula), _FEATURE_LIMIT) for formula in _FEATURES)))
+        .withColumn("x", F.array(*(clamp(F.expr(text), _FEATURE_LIMIT) for text in _FEATURES)))
         .withColumn("y", F.array(*(target(ahead) for ahead in range(1, horizon + 1))))
     )
     step = "struct(date, CAST(x AS ARRAY<FLOAT>) AS x, CAST(y AS ARRAY<FLOAT>) AS y)"
     return (
-        days.groupBy("coin_id", "history", F.expr(f"(history - position) DIV {SEQUENCE_LENGTH} AS age"))
+        days.withColumn("age", F.expr(f"(history - position) DIV {SEQUENCE_LENGTH}"))
+        .groupBy("coin_id", "history", "age")
         .agg(
             F.expr(f"sort_array(collect_list({step})) AS steps"),
             F.expr("max(date) AS last_date"),
             F.expr("max_by(price, date) AS last_price"),
             F.expr("max_by(typical_move, date) AS typical_move"),
         )
-        .selectExpr("* EXCEPT (steps)", "flatten(steps.x) AS features", "flatten(steps.y) AS targets")
+        .withColumns({"features": F.flatten("steps.x"), "targets": F.flatten("steps.y")})
+        .drop("steps")
     )
 
 
@@ -185,7 +187,8 @@ def recurrent_forecast(
         return pd.Series(outputs)
 
     newest = examples.where(f"age = 0 AND history >= {min_days:d}")
-    return with_forecast_dates(newest.withColumn("moves", last_outputs("features")), horizon).selectExpr(
+    predicted = newest.withColumn("moves", last_outputs("features"))
+    return with_forecast_dates(predicted, horizon).selectExpr(
         "coin_id",
         "forecast_date",
         "step AS horizon_days",
@@ -208,7 +211,7 @@ def _epoch(sharded: DataFrame, network: Network, start: np.ndarray, epoch: int)
             square = 0.999 * square + 0.001 * gradient**2
             spread = np.sqrt(square / (1 - 0.999**step)) + 1e-8
             weights -= _LEARNING_RATE * mean / (1 - 0.9**step) / spread
-        return pd.DataFrame({"position": range(len(weights)), "weight": weights, "size": len(shard)})
+        return pd.DataFrame({"weight": weights, "size": len(shard)}).reset_index(names="position")
 
     averaged = (
         sharded.groupBy("shard")

@@ -74,7 +74,9 @@ def _blocks(vectors: DataFrame, orderings: range, count: int, block_size: int) -
         return pd.Series(list(np.column_stack([(points @ plane > 0) @ bits for plane in planes])))
 
     signed = vectors.select(
-        "*", F.lit(1).alias("one"), F.posexplode(signatures("vector")).alias("ordering", "signature")
+        "*",
+        F.lit(1).alias("one"),
+        F.posexplode(signatures("vector")).alias("ordering", "signature"),
     )
     placed = with_weight_before(signed, ["ordering"], ["signature", "coin_id"], "one", "position")
     number = f"position * {math.ceil(count / block_size)} DIV {count}"

@@ -129,7 +129,8 @@ def trend_forecast(
 
 def changepoints(models: DataFrame) -> DataFrame:
     """The dates at which each trend bends, with its slopes before and after, in price per day."""
-    later = "aggregate(slice(slope_changes, position + 2, size(slope_changes)), 0D, (a, b) -> a + b)"
+    later_changes = "slice(slope_changes, position + 2, size(slope_changes))"
+    later = f"aggregate({later_changes}, 0D, (total, change) -> total + change)"
     return (
         models.selectExpr("*", "posexplode(slope_changes) AS (position, slope_change)")
         .withColumn("slope_after", F.expr(f"slope - {later}"))

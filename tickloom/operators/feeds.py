@@ -45,11 +45,8 @@ def series_gaps(prices: DataFrame) -> DataFrame:
 def feed_freshness(**tables: DataFrame) -> DataFrame:
     """Per coin and raw table, how far the coin's newest row lags behind the table's newest."""
     keys = {name: rows.select(*SAMPLE_KEY) for name, rows in tables.items()}
-    newest = (
-        union_labelled("table_name", **keys)
-        .groupBy("coin_id")
-        .agg(*(F.expr(f"max(IF(table_name = '{name}', timestamp, NULL)) AS {name}") for name in keys))
-    )
+    latest = [F.expr(f"max(IF(source = '{name}', timestamp, NULL)) AS {name}") for name in keys]
+    newest = union_labelled("source", **keys).groupBy("coin_id").agg(*latest)
     fronts = newest.select(F.struct(*(F.max(name).alias(name) for name in keys))).scalar()
     per_table = ", ".join(f"'{name}', {name}, fronts.{name}, {SCHEDULE_MS[name]}" for name in keys)
     return (
@@ -192,7 +189,7 @@ def call_spans(polls: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
 
 def merge_spans(spans: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Sessions: a coin's spans of calls, joined where they overlap or lie under ``gap_ms`` apart."""
+    """Sessions: a coin's spans of calls, joined wherever they are less than ``gap_ms`` apart."""
     in_order = Window.partitionBy("coin_id").orderBy("first_fetched_at")
     reached = F.max("last_fetched_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

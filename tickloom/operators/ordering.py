@@ -27,7 +27,8 @@ def with_weight_before(
     sliced = materialize(ranged, "slices")
 
     def total_before(partition: Sequence[str], by: Sequence[Column | str]) -> Column:
-        so_far = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
+        in_order = Window.partitionBy(*partition).orderBy(*by)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
         return F.sum(weight).over(so_far) - F.col(weight)
 
     slice_key = [*group, "slice"]

@@ -1,4 +1,4 @@
-"""Decoding and judging response bodies, and turning the usable ones into rows.
+"""Decoding and validating response bodies, and turning the usable ones into rows.
 
 A chart body is an object with three series of ``[timestamp, value]`` points, and a candle body is
 one series of ``[timestamp, open, high, low, close]`` points. A body is parsed once, and its series
@@ -53,12 +53,12 @@ _ALIGNED_POINTS = f"""
 
 def distinct_calls(responses: DataFrame) -> DataFrame:
     """One row per call, with the number of times that it was delivered in ``deliveries``."""
-    copied = [F.expr(f"first({name}) AS {name}") for name in responses.columns if name != "fetch_id"]
+    copied = [F.first(name).alias(name) for name in responses.columns if name != "fetch_id"]
     return responses.groupBy("fetch_id").agg(*copied, F.expr("count(*) AS deliveries"))
 
 
 def screen_charts(calls: DataFrame) -> DataFrame:
-    """Decode chart bodies and judge them.
+    """Decode chart bodies and validate them.
 
     Adds ``fault``, which is null for a usable call, and ``row_times``, the timestamps that all
     three series share. ``body`` is kept for unusable calls only.
@@ -71,7 +71,7 @@ def screen_charts(calls: DataFrame) -> DataFrame:
 
 
 def screen_candles(calls: DataFrame) -> DataFrame:
-    """Decode candle bodies and judge them, adding the same columns as ``screen_charts``."""
+    """Decode candle bodies and validate them, adding the same columns as ``screen_charts``."""
     screened = _screen(calls, _SERIES_TYPE, {"candles": "document"}, point_size=5)
     return screened.withColumnRenamed("candles_at", "row_times")
 

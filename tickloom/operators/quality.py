@@ -88,6 +88,7 @@ def check_summary(fact: DataFrame, **offenders: DataFrame) -> DataFrame:
     """A verdict for each fact check, and for each further check given by its offending rows."""
     counts = fact_failures(fact).unpivot([], list(FACT_CHECKS), "check_name", "failures")
     if offenders:
-        counted = {name: rows.selectExpr("count(*) AS failures") for name, rows in offenders.items()}
+        failures = F.expr("count(*) AS failures")
+        counted = {name: rows.agg(failures) for name, rows in offenders.items()}
         counts = counts.unionByName(union_labelled("check_name", **counted))
     return counts.selectExpr("*", "failures > 0 AS should_warn", "failures > 0 AS should_error")

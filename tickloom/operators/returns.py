@@ -126,7 +126,8 @@ def monthly_quantiles(prices: DataFrame, percents: Sequence[int] = PERCENTS) ->
 
 def alert_forward_returns(indicators: DataFrame, horizons: Sequence[int] = (1, 7, 14)) -> DataFrame:
     """Per alert type and horizon, what prices did that many days after the alert."""
-    ahead = {f"after_{days}": relative_change(price_after(days), F.col("price")) for days in horizons}
+    price = F.col("price")
+    ahead = {f"after_{days}": relative_change(price_after(days), price) for days in horizons}
     followed = indicators.withColumns(ahead).where("price > 0")
     alerts = apply_rules(followed, daily_rules(), list(ahead)).select("alert_type", *ahead)
     per_horizon = ", ".join(f"{days:d}, after_{days}" for days in horizons)

@@ -24,7 +24,7 @@ def packed_series(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def smoothed(values: Column, weight: float) -> Column:
-    """An array's running average: its first value, then moved towards each next one by ``weight``."""
+    """An array's running average, which moves towards each next value by the share ``weight``."""
 
     @F.arrow_udf("array<double>")
     def smooth(series: pa.Array) -> pa.Array:
@@ -65,7 +65,7 @@ def smoothed_rsi(prices: DataFrame, length: int = 14) -> DataFrame:
 
 
 def filled_panel(prices: DataFrame) -> DataFrame:
-    """Every calendar day of each coin with the last known price, its age and true daily averages."""
+    """Every calendar day of each coin with the last known price, its age and its averages."""
     days_valid = F.coalesce(F.datediff(F.lead("date").over(by_date()), "date"), F.lit(1))
     filled = (
         priced(prices)

@@ -32,7 +32,7 @@ def latest_quotes(screened: DataFrame) -> DataFrame:
     A response is reduced to one quote within its row. The single aggregate that follows also runs
     on a stream, with one row of state per coin.
     """
-    is_quote = "p.prices[1] IS NOT NULL AND p.market_caps IS NOT NULL AND p.total_volumes IS NOT NULL"
+    is_quote = "isnotnull(p.prices[1]) AND isnotnull(p.market_caps) AND isnotnull(p.total_volumes)"
     base = f"array_min(filter(quotes.prices, p -> p[0] >= newest.prices[0] - {DAY_MS}))[1]"
     quotes = (
         with_aligned_points(screened)

@@ -1,4 +1,4 @@
-"""Hand-typed coin lists set against the data. Most lists name the same coin, so joins are salted."""
+"""Hand-typed coin lists set against the data. Most lists share a coin, so joins are salted."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Named queries that raise alerts, digest the alert log and judge the rules."""
+"""Named queries that raise alerts, digest the alert log and score the rules."""
 
 from datetime import datetime
 
@@ -45,7 +45,7 @@ def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each alert rule judged by what prices did 1, 7 and 14 days after it fired."""
+    """Each alert rule scored by what prices did 1, 7 and 14 days after it fired."""
     return returns.alert_forward_returns(fact_table(spark, data_dir))
 
 

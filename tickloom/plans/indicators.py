@@ -33,7 +33,8 @@ def indicators_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     market, ohlc = load_tables(spark, data_dir)
     for run in run_times(market):
-        transform.update_indicators(rows_of_run(market, run), rows_of_run(ohlc, run), warehouse, run)
+        raw = rows_of_run(market, run), rows_of_run(ohlc, run)
+        transform.update_indicators(*raw, warehouse, run)
     return warehouse.tracked_indicators.read()
 
 

@@ -5,7 +5,7 @@ WITH yielded AS (
     FROM call_rows
     SEMI JOIN (
         SELECT DISTINCT ON (feed, run_ts, coin_id) feed, fetch_id
-        FROM judged_calls WHERE fault IS NULL ORDER BY fetched_at DESC, fetch_id DESC
+        FROM screened_calls WHERE fault IS NULL ORDER BY fetched_at DESC, fetch_id DESC
     ) USING (feed, fetch_id)
     WHERE age <= 730 AND feed != 'intraday'
 )

@@ -10,7 +10,9 @@ WITH centred AS (
     WINDOW coins AS (PARTITION BY coin_id)
 ), levels AS (
     SELECT coin_id, map(list(season), list(level)) AS levels
-    FROM (SELECT coin_id, season, avg(price + slope * (last_t - t)) AS level FROM sloped GROUP BY ALL)
+    FROM (
+        SELECT coin_id, season, avg(price + slope * (last_t - t)) AS level FROM sloped GROUP BY ALL
+    )
     GROUP BY coin_id
 ), fits AS (
     SELECT coin_id, slope, last_t, count(*) AS n, count(DISTINCT season) AS seasons,

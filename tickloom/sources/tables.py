@@ -275,7 +275,8 @@ class TimedTable(KeyedTable):
             f"{self.key[0]} BETWEEN {bound.format(first)} AND {bound.format(last)}"
             for first, last in stretches
         ]
-        return self._resolve(overlapping).where(" OR ".join(within) or "false").selectExpr(*self.columns)
+        rows = self._resolve(overlapping).where(" OR ".join(within) or "false")
+        return rows.selectExpr(*self.columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return super()._writer(rows.sortWithinPartitions(self.key[0]))
@@ -285,7 +286,8 @@ def _bridged(stretches: Sequence[Stretch]) -> list[Stretch]:
     """Ordered stretches, with all but the widest gaps bridged to keep the filter on them short."""
     if len(stretches) <= _MAX_STRETCHES:
         return list(stretches)
-    by_gap = sorted(range(1, len(stretches)), key=lambda at: stretches[at - 1][1] - stretches[at][0])
+    gap_before = {at: stretches[at][0] - stretches[at - 1][1] for at in range(1, len(stretches))}
+    by_gap = sorted(gap_before, key=gap_before.get, reverse=True)
     cuts = [0, *sorted(by_gap[: _MAX_STRETCHES - 1]), len(stretches)]
     return [(stretches[start][0], stretches[end - 1][1]) for start, end in pairwise(cuts)]
 

@@ -33,7 +33,9 @@ def closed_hours(responses: DataFrame, max_age_ms: int = MAX_TICK_AGE_MS) -> Dat
     return bars.select(*schemas.column_names(schemas.TICK_BARS))
 
 
-def append_closed_hours(responses: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def append_closed_hours(
+    responses: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Start or resume appending the closed hours to a folder of Parquet files."""
     writer = closed_hours(responses).writeStream.trigger(**trigger_options(every))
     return writer.start(folder, "parquet", "append", checkpointLocation=f"{folder}/_checkpoint")

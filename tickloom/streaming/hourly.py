@@ -1,4 +1,4 @@
-"""Live alerts and forecast breaches from a stream of hourly bars, each of which comes many times."""
+"""Live alerts and forecast breaches from a stream in which each hourly bar comes many times."""
 
 from pyspark.sql import DataFrame
 
@@ -40,7 +40,9 @@ def live_hourly_alerts(
     return LiveTable(alerts, bars, apply_batch)
 
 
-def live_forecast_breaches(bars: DataFrame, warehouse: Warehouse, forecast_log: DataFrame) -> LiveTable:
+def live_forecast_breaches(
+    bars: DataFrame, warehouse: Warehouse, forecast_log: DataFrame
+) -> LiveTable:
     """The hours whose price left the forecast band in force; a better bar may withdraw one."""
     best, breaches = warehouse.watched_bars, warehouse.forecast_breaches
 

@@ -51,7 +51,8 @@ def record_new(ledger: KeyedTable, rows: DataFrame, better: str = "false") -> No
     if not ledger.version():
         ledger.upsert(rows)
         return
-    settled = " AND ".join([*(f"new.{name} = old.{name}" for name in ledger.key), f"NOT ({better})"])
+    same_key = " AND ".join(f"new.{name} = old.{name}" for name in ledger.key)
+    settled = f"{same_key} AND NOT ({better})"
     with cached(rows):
         stored = ledger.read_around(rows).alias("old")
         ledger.upsert(rows.alias("new").join(stored, F.expr(settled), "anti"))
@@ -63,7 +64,9 @@ def compared(columns: Sequence[str], operator: str) -> str:
     return f"struct({new}) {operator} struct({old})"
 
 
-def follow(ledger: StoredTable, table: KeyedTable, changes: Callable[[DataFrame], DataFrame]) -> None:
+def follow(
+    ledger: StoredTable, table: KeyedTable, changes: Callable[[DataFrame], DataFrame]
+) -> None:
     """Upsert the ``changes`` caused by the ledger rows that a table has not yet seen.
 
     The table is marked with the ledger's version in the same write. Each ledger row is therefore
