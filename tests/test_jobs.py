@@ -24,6 +24,7 @@ from tests.support import (
     values,
 )
 from tickloom import schemas
+from tickloom.errors import NoIndicatorRows
 from tickloom.functions.epoch import DAY_MS, HOUR_MS
 from tickloom.jobs import ingest, signals, transform
 from tickloom.operators.history import versions_at
@@ -186,7 +187,7 @@ def test_forecast_runs_add_up_and_short_histories_are_skipped(spark, warehouse):
 
 def test_alerts_tell_calm_coins_from_unknown_ones(spark, warehouse):
     fact = fact_of(spark, calm=[1.0, 1.0], falling=[2.0, 1.0])
-    with pytest.raises(signals.NoIndicatorRows):
+    with pytest.raises(NoIndicatorRows):
         signals.append_alerts(fact, warehouse, run(0), coins=["unknown"])
     signals.append_alerts(fact, warehouse, run(0), coins=["calm"])
     assert warehouse.alerts.version() == 0

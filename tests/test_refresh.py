@@ -18,10 +18,10 @@ from tests.support import (
     values,
 )
 from tickloom import cli
+from tickloom.errors import ChecksFailed, RunOutOfOrder
 from tickloom.functions.epoch import DAY_MS
 from tickloom.jobs import refresh, reports
 from tickloom.jobs.refresh import refresh_daily_tables
-from tickloom.jobs.transform import ChecksFailed
 from tickloom.operators.indicators import fact_rows
 from tickloom.plans import named_queries
 from tickloom.sources.landing import CANDLE, CHART, INTRADAY, Landing
@@ -86,7 +86,7 @@ def test_a_run_that_is_stopped_at_every_table_ends_like_an_undisturbed_one(
 
 
 def test_a_missed_run_cannot_be_slipped_in_behind_later_ones(spark, landing, undisturbed):
-    with pytest.raises(ValueError, match="later than"):
+    with pytest.raises(RunOutOfOrder):
         refresh_daily_tables(spark, landing, undisturbed.root, run(-1))
 
 
@@ -111,6 +111,14 @@ def test_the_command_line_runs_a_day_with_its_settings(landing, warehouse, capsy
     assert "RSI_OVERSOLD" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("command", ["refresh", "hourly"])
+def test_a_mistyped_landing_folder_is_not_taken_for_an_outage(landing, warehouse, command):
+    where = ["--warehouse", warehouse.root, "--landing", f"{landing}-mistyped"]
+    with pytest.raises(SystemExit, match="there is no"):
+        cli.main([command, *where, "--run-ts", run(1).isoformat()])
+    assert not Path(warehouse.root).exists()
+
+
 def test_the_command_line_loads_streams_and_compacts_hourly_data(landing, warehouse, capsys):
     where = ["--warehouse", warehouse.root, "--landing", landing]
     for number in (1, 2):

@@ -89,6 +89,7 @@ def test_files_left_by_a_killed_writer_are_not_read(table, rows):
     rows(9).write.parquet(f"{table.path}/data/write=0000000002-dead")
     table.append(rows(2))
     assert values(table.read(), "id") == [1, 2]
+    assert table.superseded_folders() == [f"{table.path}/data/write=0000000002-dead"]
 
 
 def test_compacting_keeps_rows_marks_and_old_files(table, rows):

@@ -7,7 +7,8 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from tickloom.functions.coins import ALL_COINS, only_coins, parse_coin_list
+from tickloom.errors import JobError
+from tickloom.functions.coins import ALL_COINS, parse_coin_list
 from tickloom.jobs import ingest, reports
 from tickloom.jobs.refresh import refresh_daily_tables
 from tickloom.models.horizon import HORIZON_DAYS
@@ -37,7 +38,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     options = _parser().parse_args(arguments)
-    options.run(options)
+    try:
+        options.run(options)
+    except JobError as error:
+        raise SystemExit(f"tickloom {options.command}: {error}") from error
 
 
 def _spark(options: argparse.Namespace) -> SparkSession:
@@ -60,9 +64,8 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _hourly(options: argparse.Namespace) -> None:
     spark = _spark(options)
-    responses = Landing(spark, options.landing).read(INTRADAY, options.run_ts)
-    warehouse = Warehouse(spark, options.warehouse)
-    ingest.load_market_hourly(only_coins(responses, options.coins), warehouse, options.run_ts)
+    landing, warehouse = Landing(spark, options.landing), Warehouse(spark, options.warehouse)
+    ingest.ingest_hourly_run(landing, warehouse, options.run_ts, options.coins)
 
 
 def _stream(options: argparse.Namespace) -> None:

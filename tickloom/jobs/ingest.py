@@ -16,7 +16,7 @@ from tickloom.operators.retention import ROWS_KEPT
 from tickloom.operators.rows import greatest_per_key, union_labelled
 from tickloom.schemas import MARKET_MEASURES, SAMPLE_KEY
 from tickloom.session import cached, together
-from tickloom.sources.landing import CANDLE, CHART, Landing
+from tickloom.sources.landing import CANDLE, CHART, INTRADAY, Landing
 from tickloom.sources.tables import KeyedTable
 from tickloom.sources.warehouse import Warehouse
 
@@ -90,6 +90,7 @@ def ingest_daily_run(
     rows_kept: int = ROWS_KEPT,
 ) -> None:
     """Load both raw tables, side by side, from the files that one run landed."""
+    landing.require_run(run_ts, CHART, CANDLE)
     charts = only_coins(landing.read(CHART, run_ts), chart_coins)
     candles = only_coins(landing.read(CANDLE, run_ts), candle_coins)
     together(
@@ -99,6 +100,14 @@ def ingest_daily_run(
     )
 
 
+def ingest_hourly_run(
+    landing: Landing, warehouse: Warehouse, run_ts: datetime, coins: Coins = None
+) -> None:
+    """Append to the hourly log from the files that one run landed."""
+    landing.require_run(run_ts, INTRADAY)
+    load_market_hourly(only_coins(landing.read(INTRADAY, run_ts), coins), warehouse, run_ts)
+
+
 def upsert_market_daily(responses: DataFrame, warehouse: Warehouse, market: DataFrame) -> None:
     """Merge every usable chart into the merged daily table, so that old history survives.
 

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.errors import NoIndicatorRows, RunOutOfOrder
 from tickloom.functions.coins import Coins
 from tickloom.jobs import signals, transform
 from tickloom.jobs.ingest import ingest_daily_run
@@ -38,7 +39,7 @@ def refresh_daily_tables(
     warehouse = Warehouse(spark, output_root)
     if not warehouse.indicators.holds(run_ts):
         if warehouse.indicators.has_reached(run_ts):
-            raise ValueError(f"{output_root} already holds a run later than {run_ts}")
+            raise RunOutOfOrder(f"{output_root} already holds a run later than {run_ts}")
         ingest_daily_run(
             Landing(spark, landing_folder),
             warehouse,
@@ -48,9 +49,7 @@ def refresh_daily_tables(
             rows_kept=rows_kept,
         )
         inputs = daily_inputs(warehouse.market_daily.read(run_ts), warehouse.ohlc.read(run_ts))
-        check = transform.publish_if_sound(fact_rows(inputs), warehouse.indicators, run_ts)
-        if not check.passed:
-            raise transform.ChecksFailed(str(check))
+        transform.publish_if_sound(fact_rows(inputs), warehouse.indicators, run_ts).require_passed()
 
     indicators = warehouse.indicators.read(run_ts)
     together(
@@ -69,5 +68,5 @@ def _append_any_alerts(
     """An outage before the first good run leaves nothing to alert on; later runs must go on."""
     try:
         signals.append_alerts(indicators, warehouse, run_ts, coins)
-    except signals.NoIndicatorRows as problem:
+    except NoIndicatorRows as problem:
         log.warning("run %s raises no alerts: %s", run_ts, problem)

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tickloom.errors import NoIndicatorRows
 from tickloom.functions.coins import Coins, only_coins
 from tickloom.functions.epoch import utc_literal
 from tickloom.models.horizon import HORIZON_DAYS
@@ -17,10 +18,6 @@ from tickloom.session import cached, together
 from tickloom.sources.warehouse import Warehouse
 
 
-class NoIndicatorRows(RuntimeError):
-    """Alerts were asked for coins of which the fact table knows nothing."""
-
-
 def append_forecasts(
     prices: DataFrame,
     warehouse: Warehouse,

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tickloom.errors import ChecksFailed
 from tickloom.functions.coins import Coins, only_coins
 from tickloom.functions.epoch import utc_literal
 from tickloom.operators.bars import dated
@@ -35,9 +36,13 @@ class FactCheck:
         """Whether the table may be published."""
         return not self.null_dates and not self.repeated_keys
 
-
-class ChecksFailed(RuntimeError):
-    """A fact table was not published, because it failed its checks."""
+    def require_passed(self) -> None:
+        """Raise ``ChecksFailed`` unless the table may be published."""
+        if not self.passed:
+            raise ChecksFailed(
+                f"the fact table has {self.null_dates} rows without a date "
+                f"and {self.repeated_keys} repeated keys"
+            )
 
 
 def publish_if_sound(
@@ -72,8 +77,7 @@ def rebuild_indicators(
         lambda: warehouse.undated_market.replace(market.where("date IS NULL"), run_ts),
         lambda: warehouse.undated_ohlc.replace(ohlc.where("date IS NULL"), run_ts),
     )
-    if not check.passed:
-        raise ChecksFailed(str(check))
+    check.require_passed()
 
 
 def update_indicators(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.errors import NothingLanded
 from tickloom.functions.epoch import as_utc, utc_literal
 from tickloom.sources import files
 from tickloom.sources.datasets import FILES_PER_BATCH, no_rows
@@ -40,7 +41,7 @@ class Landing:
         """A feed's responses, of one run or of all; no rows if nothing has landed."""
         if run_ts is None:
             return self._read_folder(f"{self.path}/{feed}")
-        responses = self._read_folder(f"{self.path}/{feed}/run={as_utc(run_ts):%Y%m%d%H%M%S}")
+        responses = self._read_folder(self._run_folder(feed, run_ts))
         return responses.where(F.col("run_ts") == utc_literal(run_ts))
 
     def stream(self, feed: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -49,6 +50,15 @@ class Landing:
         reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.json(f"{self.path}/{feed}/run=*", mode="FAILFAST").drop("run")
 
+    def require_run(self, run_ts: datetime, *feeds: str) -> None:
+        """Raise ``NothingLanded`` unless one of the feeds has a folder for the run."""
+        folders = [self._run_folder(feed, run_ts) for feed in feeds]
+        if not any(files.exists(self.spark, folder) for folder in folders):
+            raise NothingLanded(f"there is no {' and no '.join(folders)}")
+
+    def _run_folder(self, feed: str, run_ts: datetime) -> str:
+        return f"{self.path}/{feed}/run={as_utc(run_ts):%Y%m%d%H%M%S}"
+
     def _read_folder(self, folder: str) -> DataFrame:
         if not files.exists(self.spark, folder):
             return no_rows(self.spark, schemas.RESPONSES)

@@ -30,7 +30,8 @@ Mark = datetime | int | None
 Stretch = tuple[int, int]
 
 # A marker is named <version>-<random>.<mode>.<mark>.<first time>.<last time>.
-_MARKER_NAME = rf"\d+-[0-9a-f]+\.(?:{REPLACE}|{APPEND})(?:\.-?\d+){{3}}"
+_WRITE_NAME = r"\d+-[0-9a-f]+"
+_MARKER_NAME = rf"{_WRITE_NAME}\.(?:{REPLACE}|{APPEND})(?:\.-?\d+){{3}}"
 _MAX_STRETCHES = 16
 
 
@@ -142,9 +143,10 @@ class StoredTable:
             self.replace(self.read())
 
     def superseded_folders(self) -> list[str]:
-        """Folders that only reads of earlier states need; their removal is left to the owner."""
-        live = set(self._live())
-        return [self._folder(write.name) for write in self.writes() if write not in live]
+        """Folders of earlier states and of killed writers; their removal is left to the owner."""
+        live = {f"write={write.name}" for write in self._live()}
+        found = files.names_in(self.spark, f"{self.path}/data", f"write={_WRITE_NAME}")
+        return [f"{self.path}/data/{name}" for name in found if name not in live]
 
     @contextmanager
     def draft(self, rows: DataFrame) -> Iterator[Draft]:
