@@ -48,7 +48,7 @@ CANDLE_VERDICTS = {
 
 def verdicts_of(spark, screen, bodies):
     rows = responses(spark, *(response(n, "a", body) for n, body in enumerate(bodies)))
-    assessed = payloads.verdicts(screen(payloads.distinct_calls(rows)))
+    assessed = payloads.verdicts(screen(rows))
     return dict(zip(bodies, (verdict for _, verdict in values(assessed, "fetch_id", "verdict"))))
 
 

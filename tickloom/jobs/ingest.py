@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from tickloom.functions.coins import Coins, only_coins
 from tickloom.operators import merging, payloads
 from tickloom.operators.bars import best_bars, hourly_bars
+from tickloom.operators.payloads import distinct_calls
 from tickloom.operators.retention import ROWS_KEPT
-from tickloom.operators.rows import greatest_per_key, union_labelled
+from tickloom.operators.rows import greatest_per_key, spread_if_narrow, union_labelled
 from tickloom.schemas import MARKET_MEASURES, SAMPLE_KEY
 from tickloom.session import cached, together
 from tickloom.sources.landing import CANDLE, CHART, INTRADAY, Landing
@@ -27,8 +28,8 @@ def screened_calls(
     quarantine: KeyedTable,
     screen: Callable[[DataFrame], DataFrame] = payloads.screen_charts,
 ) -> Iterator[DataFrame]:
-    """The distinct calls, screened and cached, once the unusable ones are in the quarantine."""
-    with cached(screen(payloads.distinct_calls(responses))) as calls:
+    """The responses, screened and cached, once the unusable ones are in the quarantine."""
+    with cached(screen(responses)) as calls:
         quarantine.upsert(payloads.unusable(calls))
         yield calls
 
@@ -37,7 +38,7 @@ def audit_calls(screened: Mapping[str, DataFrame], warehouse: Warehouse) -> None
     """Store a verdict on each screened call of some feeds, and quarantine the unusable ones."""
     assessed = {feed: payloads.verdicts(calls) for feed, calls in screened.items()}
     with cached(union_labelled("feed", **assessed)) as verdicts:
-        warehouse.rejected_by_audit.replace(payloads.unusable(verdicts))
+        warehouse.rejected_by_audit.replace(verdicts.where("row_count IS NULL"))
         warehouse.call_verdicts.replace(verdicts)
 
 
@@ -50,7 +51,7 @@ def load_market_daily(
     """Replace the market table by each coin's latest usable chart, unless that yields no rows."""
     if warehouse.market_daily.has_reached(run_ts):
         return
-    with screened_calls(responses, warehouse.rejected_charts) as calls:
+    with screened_calls(distinct_calls(responses), warehouse.rejected_charts) as calls:
         samples = payloads.chart_samples(payloads.latest_usable(calls), rows_kept)
         warehouse.market_daily.replace(samples, run_ts, unless_empty=True)
 
@@ -64,7 +65,8 @@ def load_ohlc(
     """Replace the candle table by each coin's latest usable candles, unless there are none."""
     if warehouse.ohlc.has_reached(run_ts):
         return
-    with screened_calls(responses, warehouse.rejected_candles, payloads.screen_candles) as calls:
+    distinct = distinct_calls(responses)
+    with screened_calls(distinct, warehouse.rejected_candles, payloads.screen_candles) as calls:
         candles = payloads.candle_points(payloads.latest_usable(calls), rows_kept)
         warehouse.ohlc.replace(candles, run_ts, unless_empty=True)
 
@@ -75,7 +77,7 @@ def load_market_hourly(
     """Append the hourly bars of every usable intraday call to the log, once per ``run_ts``."""
     if warehouse.market_hourly.holds(run_ts):
         return
-    with screened_calls(responses, warehouse.rejected_intraday) as calls:
+    with screened_calls(distinct_calls(responses), warehouse.rejected_intraday) as calls:
         bars = hourly_bars(payloads.chart_samples(calls), per=["fetch_id", "coin_id"])
         warehouse.market_hourly.append(bars, run_ts)
 
@@ -114,7 +116,7 @@ def upsert_market_daily(responses: DataFrame, warehouse: Warehouse, market: Data
     The table starts from the distinct samples of ``market``, which is itself never changed.
     """
     start = greatest_per_key(market, SAMPLE_KEY, MARKET_MEASURES)
-    with screened_calls(responses, warehouse.rejected_by_daily_merge) as calls:
+    with screened_calls(spread_if_narrow(responses), warehouse.rejected_by_daily_merge) as calls:
         incoming = merging.newest_samples(payloads.chart_samples(calls))
         _merge_into(warehouse.merged_daily, start, incoming, merging.merge_samples)
 
@@ -124,7 +126,7 @@ def upsert_market_hourly(responses: DataFrame, warehouse: Warehouse, hourly_log:
 
     The table starts from the best bars of ``hourly_log``, which is itself never changed.
     """
-    with screened_calls(responses, warehouse.rejected_by_hourly_merge) as calls:
+    with screened_calls(distinct_calls(responses), warehouse.rejected_by_hourly_merge) as calls:
         incoming = merging.fullest_bars(payloads.chart_samples(calls))
         _merge_into(warehouse.merged_hourly, best_bars(hourly_log), incoming, merging.merge_bars)
 

@@ -38,7 +38,8 @@ def refresh_daily_tables(
     """
     warehouse = Warehouse(spark, output_root)
     if not warehouse.indicators.holds(run_ts):
-        if warehouse.indicators.has_reached(run_ts):
+        replaced = (warehouse.market_daily, warehouse.ohlc, warehouse.indicators)
+        if any(table.has_passed(run_ts) for table in replaced):
             raise RunOutOfOrder(f"{output_root} already holds a run later than {run_ts}")
         ingest_daily_run(
             Landing(spark, landing_folder),

@@ -2,8 +2,8 @@
 
 A chart body is an object with three series of ``[timestamp, value]`` points, and a candle body is
 one series of ``[timestamp, open, high, low, close]`` points. A body is parsed once, and its series
-are aligned inside its own row: points are never shuffled just to meet their partners, and apart
-from ``distinct_calls`` and ``latest_usable`` everything here also runs on a stream.
+are aligned inside its own row. Points are thus never shuffled just to meet their partners, and
+screening and expanding also run on a stream.
 """
 
 from collections.abc import Mapping
@@ -20,6 +20,7 @@ HTTP_OK = 200
 # The series of a chart body, and the column that each one fills.
 CHART_SERIES = {"prices": "price", "market_caps": "market_cap", "total_volumes": "volume"}
 
+_RESPONSE = schemas.column_names(schemas.RESPONSES)
 _CALL = ("fetch_id", "coin_id", "fetched_at")
 _SERIES_TYPE = "ARRAY<ARRAY<DOUBLE>>"
 _STRICT_JSON = {
@@ -52,7 +53,10 @@ _ALIGNED_POINTS = f"""
 
 
 def distinct_calls(responses: DataFrame) -> DataFrame:
-    """One row per call, with the number of times that it was delivered in ``deliveries``."""
+    """One row per call, with the number of times that it was delivered in ``deliveries``.
+
+    Before parsing, this shuffles the bodies. That is worth it only where copies would be counted.
+    """
     copied = [F.first(name).alias(name) for name in responses.columns if name != "fetch_id"]
     return responses.groupBy("fetch_id").agg(*copied, F.expr("count(*) AS deliveries"))
 
@@ -80,9 +84,13 @@ def _screen(
     calls: DataFrame, document_type: str, series: Mapping[str, str], point_size: int
 ) -> DataFrame:
     """Add each series as a column, its timestamps as ``<series>_at``, and the call's fault."""
-    valid = f"size(p) = {point_size} AND abs(p[0]) < {_END_OF_TIME} AND p[0] = rint(p[0])"
-    times = f"p -> IF({valid}, bigint(p[0]), {_END_OF_TIME})"
-    bad_point = " OR ".join(f"array_contains({name}_at, {_END_OF_TIME})" for name in series)
+    # Spark interprets lambdas but compiles array functions, so the lambda does as little as it can.
+    times = f"p -> coalesce(IF(size(p) = {point_size}, p[0], NULL), {_END_OF_TIME}D)"
+    bad_point = " OR ".join(
+        f"greatest(array_max({name}_raw), -array_min({name}_raw)) >= {_END_OF_TIME} "
+        f"OR {name}_raw != {name}_at"
+        for name in series
+    )
     repeat = " OR ".join(f"size(array_distinct({name}_at)) < size({name}_at)" for name in series)
     fault = f"""
         CASE WHEN NOT http_status <=> {HTTP_OK} THEN 'failed_call'
@@ -93,10 +101,11 @@ def _screen(
     return (
         _decode(calls, document_type)
         .selectExpr("*", *(f"coalesce({path}, array()) AS {name}" for name, path in series.items()))
-        .selectExpr("*", *(f"transform({name}, {times}) AS {name}_at" for name in series))
+        .selectExpr("*", *(f"transform({name}, {times}) AS {name}_raw" for name in series))
+        .selectExpr("*", *(f"TRY_CAST({name}_raw AS ARRAY<LONG>) AS {name}_at" for name in series))
         .selectExpr("*", evaluated_once(fault, "fault"))
         .withColumn("body", F.expr("IF(fault IS NULL, NULL, body)"))
-        .drop("document")
+        .drop("document", *(f"{name}_raw" for name in series))
     )
 
 
@@ -111,19 +120,19 @@ def _decode(calls: DataFrame, document_type: str) -> DataFrame:
 
 
 def unusable(screened: DataFrame) -> DataFrame:
-    """The calls to set aside, with their original body and the reason in ``verdict``."""
-    return screened.where("fault IS NOT NULL").withColumn("verdict", F.col("fault"))
+    """The calls to set aside, each once, with the original body and the reason in ``verdict``."""
+    rejected = screened.where("fault IS NOT NULL")
+    return rejected.selectExpr(*_RESPONSE, "fault AS verdict").distinct()
 
 
 def verdicts(screened: DataFrame) -> DataFrame:
-    """Distinct calls without their series: a verdict, and the rows that a usable one yields."""
-    return screened.selectExpr(
-        *schemas.column_names(schemas.RESPONSES),
-        "deliveries",
-        "fault",
+    """Each call once, with its deliveries, a verdict, and the rows it yields if it is usable."""
+    assessed = screened.selectExpr(
+        *_RESPONSE,
         "coalesce(fault, IF(size(row_times) = 0, 'no_rows', 'ok')) AS verdict",
         "IF(fault IS NULL, bigint(size(row_times)), NULL) AS row_count",
     )
+    return distinct_calls(assessed)
 
 
 def latest_usable(screened: DataFrame) -> DataFrame:
@@ -174,6 +183,7 @@ def alignment_losses(screened: DataFrame) -> DataFrame:
             *(f"{name} IS NOT NULL AS has_{measure}" for name, measure in CHART_SERIES.items()),
         )
         .where("timestamp IS NOT NULL")
+        .distinct()
     )
 
 

@@ -63,6 +63,12 @@ def salted_join(
     return spread.join(repeated, [key, "salt"], how).drop("salt")
 
 
+def spread_if_narrow(rows: DataFrame) -> DataFrame:
+    """Spread a scan that is too small to occupy half of the cores; a larger one is not moved."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < rows.rdd.getNumPartitions() < cores / 2 else rows
+
+
 def evaluated_once(expression: str, name: str) -> str:
     """A costly column for ``selectExpr``, in a form that Spark cannot copy into later filters."""
     return f"explode(array({expression})) AS {name}"

@@ -11,7 +11,7 @@ from tickloom.jobs import ingest, reports
 from tickloom.jobs.refresh import refresh_daily_tables
 from tickloom.operators import feeds, payloads
 from tickloom.operators.retention import keep_latest
-from tickloom.operators.rows import union_labelled
+from tickloom.operators.rows import spread_if_narrow, union_labelled
 from tickloom.operators.runs import run_times
 from tickloom.session import together
 from tickloom.sources.datasets import read_table
@@ -19,14 +19,23 @@ from tickloom.sources.landing import CANDLE, CHART, INTRADAY, Landing
 from tickloom.sources.scratch import temporary_folder
 from tickloom.sources.warehouse import Warehouse
 
+_SCREENS = {
+    CHART: payloads.screen_charts,
+    CANDLE: payloads.screen_candles,
+    INTRADAY: payloads.screen_charts,
+}
+
 
 def _responses(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return read_table(spark, data_dir, f"{feed}_payloads")
 
 
-def _screened(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    screen = payloads.screen_candles if feed == CANDLE else payloads.screen_charts
-    return screen(payloads.distinct_calls(_responses(spark, data_dir, feed)))
+def _screened_deliveries(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    return _SCREENS[feed](spread_if_narrow(_responses(spark, data_dir, feed)))
+
+
+def _screened_calls(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    return _SCREENS[feed](payloads.distinct_calls(_responses(spark, data_dir, feed)))
 
 
 def _daily_runs(spark: SparkSession, data_dir: str) -> list[datetime]:
@@ -109,25 +118,25 @@ def retain_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every call of the three feeds; the unusable ones go to a quarantine."""
     warehouse = Warehouse.scratch(spark)
-    screened = {feed: _screened(spark, data_dir, feed) for feed in (CHART, CANDLE, INTRADAY)}
+    screened = {feed: _screened_deliveries(spark, data_dir, feed) for feed in _SCREENS}
     ingest.audit_calls(screened, warehouse)
     return warehouse.call_verdicts.read()
 
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of every usable daily chart, per call, to trace a stored value to its source."""
-    return payloads.chart_samples(_screened(spark, data_dir, CHART))
+    return payloads.chart_samples(_screened_calls(spark, data_dir, CHART))
 
 
 def unnest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles of every usable response, per call, to trace a stored value to its source."""
-    return payloads.candle_points(_screened(spark, data_dir, CANDLE))
+    return payloads.candle_points(_screened_calls(spark, data_dir, CANDLE))
 
 
 def series_alignment_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples that are dropped because one or two of a chart's series lack their timestamp."""
     losses = {
-        feed: payloads.alignment_losses(_screened(spark, data_dir, feed))
+        feed: payloads.alignment_losses(_screened_deliveries(spark, data_dir, feed))
         for feed in (CHART, INTRADAY)
     }
     return union_labelled("feed", **losses)
@@ -135,4 +144,4 @@ def series_alignment_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late ticks first arrive and how often they are corrected, by whole hours of delay."""
-    return feeds.arrival_delays(payloads.chart_samples(_screened(spark, data_dir, INTRADAY)))
+    return feeds.arrival_delays(payloads.chart_samples(_screened_calls(spark, data_dir, INTRADAY)))

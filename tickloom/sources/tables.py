@@ -112,6 +112,10 @@ class StoredTable:
         """Whether a write with this mark or a later one is published."""
         return bool(mark) and self.last_mark() >= _mark_number(mark)
 
+    def has_passed(self, mark: Mark) -> bool:
+        """Whether a write with a later mark is published."""
+        return self.last_mark() > _mark_number(mark)
+
     def read(self, as_of: Mark = None) -> DataFrame:
         """The table's rows, now or as they stood before any write with a later mark."""
         return self._resolve(self._live(as_of)).selectExpr(*self.columns)
@@ -157,12 +161,13 @@ class StoredTable:
             written = Observation()
             observed = rows.observe(
                 written,
-                F.expr("count(*) AS row_count"),
+                F.expr("count(*) AS rows"),
                 F.expr(f"coalesce(min({self._time}), 0) AS first"),
                 F.expr(f"coalesce(max({self._time}), 0) AS last"),
             )
             self._writer(observed).parquet(folder.path)
-            draft = Draft(self, draft.name, **written.get)
+            seen = written.get
+            draft.row_count, draft.first, draft.last = seen["rows"], seen["first"], seen["last"]
             yield draft
         finally:
             if not draft.published:

@@ -6,6 +6,7 @@ from tickloom.functions.epoch import HOUR_MS, utc_hour
 from tickloom.jobs.ingest import screened_calls
 from tickloom.operators.bars import hourly_bars
 from tickloom.operators.payloads import chart_samples, screen_charts
+from tickloom.operators.rows import spread_if_narrow
 from tickloom.operators.ticks import MAX_TICK_AGE_MS, first_ticks, latest_quotes
 from tickloom.schemas import HOUR_KEY
 from tickloom.sources.tables import KeyedTable
@@ -55,6 +56,6 @@ def live_quotes(responses: DataFrame, warehouse: Warehouse) -> LiveTable:
 def _record_ticks(
     batch: DataFrame, ticks: KeyedTable, quarantine: KeyedTable, max_age_ms: int
 ) -> None:
-    with screened_calls(batch, quarantine) as calls:
+    with screened_calls(spread_if_narrow(batch), quarantine) as calls:
         arrived = first_ticks(chart_samples(calls), max_age_ms)
         record_new(ticks, arrived, compared(["fetched_at", "fetch_id"], "<"))

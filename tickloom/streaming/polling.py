@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.epoch import HOUR_MS, utc_hour
 from tickloom.operators import feeds
-from tickloom.operators.payloads import HTTP_OK, distinct_calls, screen_charts
+from tickloom.operators.payloads import HTTP_OK, screen_charts
+from tickloom.operators.rows import spread_if_narrow
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.live import LiveTable, follow, record_new, with_removals
 
@@ -24,7 +25,7 @@ def live_feed_health(responses: DataFrame, warehouse: Warehouse) -> LiveTable:
         return feeds.hourly_health(nearby).join(touched, "hour_ts", "semi")
 
     def apply_batch(batch: DataFrame) -> None:
-        record_new(calls, feeds.call_outcomes(screen_charts(distinct_calls(batch))))
+        record_new(calls, feeds.call_outcomes(screen_charts(spread_if_narrow(batch))).distinct())
         follow(calls, health, touched_hours)
 
     return LiveTable(health, responses, apply_batch)
