@@ -1,7 +1,7 @@
 """One recurrent network, trained on the indicator histories of all coins, that forecasts each.
 
-Spark derives features and targets with windows, and cuts every history into sequences of equal
-length. An epoch is one Spark job: each shard of sequences improves its own copy of the weights, and
+Spark derives features with windows, and cuts every history into sequences of equal length.
+An epoch is one Spark job: each shard of sequences improves its own copy of the weights, and
 an aggregate averages the copies (McMahan et al., 2017). Only the averaged weights reach the
 application, and a lost task repeats its shard with the same result.
 
@@ -14,13 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.measures import clamp
 from tickloom.models.horizon import HORIZON_DAYS, MIN_PRICED_DAYS, with_forecast_dates
 from tickloom.operators.indicators import by_date
-from tickloom.operators.returns import price_after
 from tickloom.session import cached, ship_with_tasks
 from tickloom.sources.scratch import materialize
 
@@ -28,17 +27,21 @@ ship_with_tasks(__name__)
 
 SEQUENCE_LENGTH = 48
 
-_FEATURES = (
-    "change / typical_move",
-    "ln(try_divide(price, avg_price_7d)) / (2 * typical_move)",
-    "ln(try_divide(price, avg_price_30d)) / (4 * typical_move)",
-    "ln(1 + price_return_7d_pct) / (3 * typical_move)",
-    "(rsi_strength_14d - 50) / 25",
-    "intraday_range_pct / (3 * typical_move)",
-)
+_FEATURES = {
+    "day_move": "change / typical_move",
+    "above_short_average": "ln(try_divide(price, avg_price_7d)) / (2 * typical_move)",
+    "above_long_average": "ln(try_divide(price, avg_price_30d)) / (4 * typical_move)",
+    "week_move": "ln(1 + price_return_7d_pct) / (3 * typical_move)",
+    "strength": "(rsi_strength_14d - 50) / 25",
+    "day_range": "intraday_range_pct / (3 * typical_move)",
+}
 _FEATURE_LIMIT = 4.0
-_SEQUENCES_PER_SHARD = 512
-_SEQUENCES_PER_STEP = 32
+
+# Shards are sized by the number of sequences, never by the cluster, so results do not depend on it.
+_PREFERRED_SHARDS = 8
+_SMALLEST_SHARD = 512
+_LARGEST_SHARD = 2048
+_STEPS_PER_EPOCH = 16
 _LEARNING_RATE = 0.01
 
 
@@ -108,21 +111,18 @@ class Network:
         return gradient
 
 
-def sequences(indicators: DataFrame, horizon: int) -> DataFrame:
+def sequences(indicators: DataFrame) -> DataFrame:
     """Each coin's positive-price days in sequences, counted back from its newest (``age`` 0).
 
-    ``features`` and ``targets`` are flat arrays with a stretch per day. A target is the log return
-    until some days ahead, in typical moves per square root of those days, or NaN if unknown.
+    ``features`` holds one feature after the other. ``day`` and ``log_price`` go on into the
+    following sequence, because that is where the outcomes of the last days lie.
     """
-
-    def target(days: int) -> Column:
-        scaled = F.log(price_after(days) / F.col("price")) / (F.col("typical_move") * days**0.5)
-        return F.coalesce(scaled, F.lit(math.nan))
-
     recent_move = F.avg(F.expr("IF(abs(change) > 0.5, 0.5, abs(change))"))
+    features = {name: clamp(F.expr(text), _FEATURE_LIMIT) for name, text in _FEATURES.items()}
     days = (
         indicators.where("price > 0")
-        .withColumn("change", F.log(F.col("price") / F.lag("price").over(by_date())))
+        .selectExpr("*", "unix_date(date) AS day", "ln(price) AS log_price")
+        .withColumn("change", F.col("log_price") - F.lag("log_price").over(by_date()))
         .select(
             "*",
             recent_move.over(by_date().rowsBetween(-29, 0)).alias("recent_move"),
@@ -130,35 +130,34 @@ def sequences(indicators: DataFrame, horizon: int) -> DataFrame:
             F.count("*").over(Window.partitionBy("coin_id")).alias("history"),
         )
         .withColumn("typical_move", F.expr("greatest(coalesce(recent_move, 0.03), 1e-4)"))
-        .withColumn("x", F.array(*(clamp(F.expr(text), _FEATURE_LIMIT) for text in _FEATURES)))
-        .withColumn("y", F.array(*(target(ahead) for ahead in range(1, horizon + 1))))
+        .withColumn("age", F.expr(f"(history - position) DIV {SEQUENCE_LENGTH}"))
+        .withColumns(features)
     )
-    step = "struct(date, CAST(x AS ARRAY<FLOAT>) AS x, CAST(y AS ARRAY<FLOAT>) AS y)"
+    step = F.struct("day", "log_price", "typical_move", *features)
     return (
-        days.withColumn("age", F.expr(f"(history - position) DIV {SEQUENCE_LENGTH}"))
-        .groupBy("coin_id", "history", "age")
-        .agg(
-            F.expr(f"sort_array(collect_list({step})) AS steps"),
-            F.expr("max(date) AS last_date"),
-            F.expr("max_by(price, date) AS last_price"),
-            F.expr("max_by(typical_move, date) AS typical_move"),
+        days.groupBy("coin_id", "history", "age")
+        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+        .withColumn("following", F.lag("steps").over(Window.partitionBy("coin_id").orderBy("age")))
+        .selectExpr(
+            "coin_id",
+            "history",
+            "age",
+            f"concat({', '.join(f'steps.{name}' for name in features)}) AS features",
+            "steps.typical_move AS typical_move",
+            "concat(steps.day, coalesce(following.day, array())) AS day",
+            "concat(steps.log_price, coalesce(following.log_price, array())) AS log_price",
         )
-        .withColumns({"features": F.flatten("steps.x"), "targets": F.flatten("steps.y")})
-        .drop("steps")
     )
 
 
 def train(examples: DataFrame, network: Network, epochs: int) -> np.ndarray:
     """The network's weights after some passes over all sequences."""
-    weights = network.initial_weights()
-    shards = math.ceil(examples.count() / _SEQUENCES_PER_SHARD)
-    if not shards:
+    weights, count = network.initial_weights(), examples.count()
+    if not count:
         return weights
-    sharded = examples.selectExpr(
-        "features",
-        "targets",
-        "xxhash64(coin_id, age) AS id",
-        f"pmod(xxhash64(coin_id, age), {shards}) AS shard",
+    shards = math.ceil(count / np.clip(count / _PREFERRED_SHARDS, _SMALLEST_SHARD, _LARGEST_SHARD))
+    sharded = examples.withColumn("id", F.xxhash64("coin_id", "age")).selectExpr(
+        "*", f"pmod(id, {shards}) AS shard"
     )
     with cached(sharded.repartition("shard")) as sharded:
         for epoch in range(epochs):
@@ -174,20 +173,26 @@ def recurrent_forecast(
 ) -> DataFrame:
     """The days after the last positive price of each coin that has enough of them."""
     network = Network(len(_FEATURES), horizon)
-    examples = materialize(sequences(indicators, horizon), "sequences")
+    examples = materialize(sequences(indicators), "sequences")
     weights = train(examples, network, epochs)
 
     @F.pandas_udf("array<double>")
     def last_outputs(features: pd.Series) -> pd.Series:
         outputs = []
-        for batch in _batches(features, _SEQUENCES_PER_SHARD):
-            every_day, _ = network.run(weights, _padded(batch, network.inputs, 0))
+        for batch in _batches(features, _SMALLEST_SHARD):
+            every_day, _ = network.run(weights, _inputs(batch))
             last_day = batch.map(len).to_numpy() // network.inputs - 1
             outputs.extend(every_day[last_day, np.arange(len(batch))])
         return pd.Series(outputs)
 
     newest = examples.where(f"age = 0 AND history >= {min_days:d}")
-    predicted = newest.withColumn("moves", last_outputs("features"))
+    predicted = newest.withColumn("moves", last_outputs("features")).selectExpr(
+        "coin_id",
+        "moves",
+        "date_from_unix_date(element_at(day, -1)) AS last_date",
+        "exp(element_at(log_price, -1)) AS last_price",
+        "element_at(typical_move, -1) AS typical_move",
+    )
     return with_forecast_dates(predicted, horizon).selectExpr(
         "coin_id",
         "forecast_date",
@@ -203,9 +208,9 @@ def _epoch(sharded: DataFrame, network: Network, start: np.ndarray, epoch: int)
     def descend(shard: pd.DataFrame) -> pd.DataFrame:
         weights, mean, square = start.copy(), 0.0, 0.0
         shuffled = shard.sort_values("id").sample(frac=1, random_state=epoch)
-        for step, batch in enumerate(_batches(shuffled, _SEQUENCES_PER_STEP), start=1):
-            inputs = _padded(batch["features"], network.inputs, 0)
-            targets = _padded(batch["targets"], network.outputs, np.nan)
+        batch_size = math.ceil(max(len(shard), _SMALLEST_SHARD) / _STEPS_PER_EPOCH)
+        for step, batch in enumerate(_batches(shuffled, batch_size), start=1):
+            inputs, targets = _inputs(batch["features"]), _targets(batch, network.outputs)
             gradient = network.gradient(weights, inputs, targets)
             mean = 0.9 * mean + 0.1 * gradient
             square = 0.999 * square + 0.001 * gradient**2
@@ -227,9 +232,23 @@ def _batches(rows: pd.Series | pd.DataFrame, size: int) -> Iterator[pd.Series |
     return (rows.iloc[start : start + size] for start in range(0, len(rows), size))
 
 
-def _padded(flat: pd.Series, width: int, filler: float) -> np.ndarray:
-    """Flat sequences as one array shaped (time, sequence, width), filled up after their ends."""
-    padded = np.full((SEQUENCE_LENGTH, len(flat), width), filler, dtype=float)
-    for number, values in enumerate(flat):
-        padded[: len(values) // width, number] = values.reshape(-1, width)
-    return padded
+def _inputs(features: pd.Series) -> np.ndarray:
+    """Sequences of features as one array shaped (time, sequence, feature), padded with zeros."""
+    inputs = np.zeros((SEQUENCE_LENGTH, len(features), len(_FEATURES)))
+    for number, flat in enumerate(features):
+        steps = flat.reshape(len(_FEATURES), -1).T
+        inputs[: len(steps), number] = steps
+    return inputs
+
+
+def _targets(batch: pd.DataFrame, horizon: int) -> np.ndarray:
+    """Log returns until each day ahead, in typical moves per root of the days; NaN if unknown."""
+    targets = np.full((SEQUENCE_LENGTH, len(batch), horizon), np.nan)
+    ahead = np.arange(1, horizon + 1)
+    for number, sequence in enumerate(batch.itertuples()):
+        day, log_price, length = sequence.day, sequence.log_price, len(sequence.typical_move)
+        wanted = day[:length, None] + ahead
+        found = np.minimum(day.searchsorted(wanted), len(day) - 1)
+        moves = np.where(day[found] == wanted, log_price[found] - log_price[:length, None], np.nan)
+        targets[:length, number] = moves / (sequence.typical_move[:, None] * np.sqrt(ahead))
+    return targets

@@ -100,12 +100,14 @@ def with_prediction(models: DataFrame) -> DataFrame:
 
     ``noise_sd`` is how far prices stray from the trend. ``trend_sd`` is how far the trend itself
     may be off: through its uncertain slope, and through future changes as frequent and as large as
-    the past ones, whose variance grows with the cube of the horizon.
+    the past ones, whose variance grows with the cube of the horizon. A doubtful slope is damped:
+    one of two standard errors counts half.
     """
+    trust = "coalesce(try_divide(slope * slope, slope * slope + 4 * slope_variance), 0)"
     return models.selectExpr(
         "*",
-        """
-        level + slope * step + weekday_effects[pmod(last_day + step, 7)]
+        f"""
+        level + {trust} * slope * step + weekday_effects[pmod(last_day + step, 7)]
             + last_residual * pow(persistence, step) AS price_pred
         """,
         "sqrt(noise_variance + noise_growth * (step - 1)) AS noise_sd",
