@@ -129,13 +129,12 @@ def test_row_order_copies_and_other_coins_change_nothing(spark, data_dir):
 def test_the_fact_table_filters_at_the_scans_and_combines_before_three_shuffles(
     spark, data_dir, capsys
 ):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    daily_indicators(*raw_tables(session, data_dir), coins="zorvaquin").explain("formatted")
+    daily_indicators(*raw_tables(spark, data_dir), coins="zorvaquin").explain("formatted")
     plan = capsys.readouterr().out
     assert plan.count("EqualTo(coin_id,zorvaquin)") == 2
     assert plan.count("[partial_max(") == 2
     assert plan.count("hashpartitioning(") == 3
+    assert "Broadcast" not in plan
 
 
 def test_alerts_need_a_value_strictly_beyond_its_threshold(spark):

@@ -18,7 +18,7 @@ from tickloom.session import build_session
 from tickloom.sources.datasets import read_table, stream_table
 from tickloom.sources.landing import INTRADAY, Landing
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming import daily, hourly, intraday, polling
+from tickloom.streaming import closed, daily, hourly, intraday, polling
 
 # Each stream, and the input table that feeds it.
 STREAMS = {
@@ -83,6 +83,11 @@ def _stream(options: argparse.Namespace) -> None:
     define(*arguments).start(options.every).awaitTermination()
 
 
+def _close_hours(options: argparse.Namespace) -> None:
+    responses = Landing(_spark(options), options.landing).stream(INTRADAY)
+    closed.append_closed_hours(responses, options.output, options.every).awaitTermination()
+
+
 def _show(options: argparse.Namespace) -> None:
     table = Warehouse(_spark(options), options.warehouse).table(options.table)
     table.read(options.as_of).show(options.rows, truncate=False)
@@ -127,6 +132,9 @@ def _parser() -> argparse.ArgumentParser:
         "--coins", default=ALL_COINS, type=parse_coin_list, help="coins whose charts are loaded"
     )
 
+    streamed = argparse.ArgumentParser(add_help=False)
+    streamed.add_argument("--every", help='for example "1 minute"; without it, catch up and end')
+
     one_table = argparse.ArgumentParser(add_help=False, parents=[stored])
     one_table.add_argument("table", choices=Warehouse.table_names(), metavar="table")
 
@@ -147,14 +155,22 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("hourly", parents=[scheduled], help="append an hourly run's bars")
     command.set_defaults(run=_hourly)
 
-    command = commands.add_parser("stream", parents=[stored], help="keep a live table current")
+    command = commands.add_parser(
+        "stream", parents=[stored, streamed], help="keep a live table current"
+    )
     command.add_argument("name", choices=STREAMS)
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder of the input tables")
     source.add_argument("--landing", help="folder of the landed responses")
-    command.add_argument("--every", help='for example "1 minute"; without it, catch up and end')
     command.set_defaults(run=_stream)
 
+    command = commands.add_parser(
+        "close-hours", parents=[streamed], help="append final hourly bars to plain Parquet files"
+    )
+    command.add_argument("--landing", required=True, help="folder of the landed responses")
+    command.add_argument("--output", required=True, help="folder of the bars")
+    command.set_defaults(run=_close_hours)
+
     command = commands.add_parser("show", parents=[one_table], help="print rows of a stored table")
     command.add_argument("--as-of", type=datetime.fromisoformat, help="the state after that run")
     command.add_argument("--rows", default=50, type=_positive)

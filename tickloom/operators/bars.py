@@ -46,20 +46,30 @@ def priced(rows: DataFrame) -> DataFrame:
 
 
 def daily_candles(ohlc: DataFrame) -> DataFrame:
-    """One candle per coin and day: first open, highest high, lowest low and last close.
+    """One candle per coin and day: first open, highest high, lowest low and last close."""
+    return merge_candles(candle_parts(ohlc)).drop("opened_at", "closed_at")
 
-    Of rows with the same timestamp the greatest open and close count. This is a single aggregate,
-    so it also runs on a stream.
+
+def candle_parts(ohlc: DataFrame) -> DataFrame:
+    """Dated raw candles in the shape that ``merge_candles`` takes and returns."""
+    times = ("timestamp AS opened_at", "timestamp AS closed_at")
+    return nan_to_null(dated(ohlc)).selectExpr(*DAY_KEY, *schemas.CANDLE_MEASURES, *times)
+
+
+def merge_candles(parts: DataFrame) -> DataFrame:
+    """The parts of each coin's day as one candle, which can be merged with further parts later.
+
+    Of parts that open or close at the same moment, the greatest open or close counts.
     """
-    return (
-        nan_to_null(dated(ohlc))
-        .groupBy(*DAY_KEY)
-        .agg(
-            F.expr("max(struct(-timestamp AS earliness, open)).open AS open"),
-            F.expr("max(high) AS high"),
-            F.expr("min(low) AS low"),
-            F.expr("max(struct(timestamp, close)).close AS close"),
-        )
+    first = "max(struct(-opened_at AS earliness, open))"
+    last = "max(struct(closed_at, close))"
+    return parts.groupBy(*DAY_KEY).agg(
+        F.expr(f"{first}.open AS open"),
+        F.expr("max(high) AS high"),
+        F.expr("min(low) AS low"),
+        F.expr(f"{last}.close AS close"),
+        F.expr(f"-{first}.earliness AS opened_at"),
+        F.expr(f"{last}.closed_at AS closed_at"),
     )
 
 

@@ -44,9 +44,10 @@ def daily_inputs(market: DataFrame, ohlc: DataFrame, how: str = "left") -> DataF
     """Each coin's last sample per day beside that day's candle.
 
     ``how="left"`` keeps days without a candle, and ``"inner"`` drops them. Both sides are already
-    partitioned by coin and date, so the join adds no shuffle.
+    partitioned and sorted by coin and date, so a merge join costs less than any broadcast.
     """
-    return last_samples(market).drop("timestamp").join(daily_candles(ohlc), list(DAY_KEY), how)
+    candles = daily_candles(ohlc).hint("merge")
+    return last_samples(market).drop("timestamp").join(candles, list(DAY_KEY), how)
 
 
 def with_returns(series: DataFrame, window: WindowSpec | None = None) -> DataFrame:

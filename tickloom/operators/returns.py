@@ -16,6 +16,7 @@ from tickloom.operators.runs import greatest_value
 from tickloom.sources.scratch import materialize
 
 MIN_SHARED_DAYS = 10
+MAX_HEAT_MAP_COINS = 200
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 # A quantile's rank is off by at most the number of returns divided by this.
@@ -61,9 +62,11 @@ def largest_coins(market: DataFrame, count: int) -> list[str]:
 def correlation_matrix(market: DataFrame, coins: Sequence[str]) -> DataFrame:
     """The upper half of a heat map: the correlation of daily returns between the given coins.
 
-    The map has a cell for any two of the coins, so it is meant for a few dozen of them. Only their
-    rows are read, and a day's returns travel as one map with an entry per coin.
+    The map has a cell for any two of the coins, so it takes only as many as can be drawn; for the
+    whole market there is ``similar_coins``. Only the rows of the given coins are read.
     """
+    if len(coins) > MAX_HEAT_MAP_COINS:
+        raise ValueError(f"a heat map takes at most {MAX_HEAT_MAP_COINS} coins, not {len(coins)}")
     cells = (
         market.sparkSession.range(1)
         .select(F.lit(sorted(coins)).cast("array<string>").alias("coins"))

@@ -50,7 +50,8 @@ def stream_poll_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily candles and their volatility flag, kept current as finer candles arrive."""
     candles = stream_table(spark, data_dir, "ohlc")
-    return daily.live_daily_candles(candles, Warehouse.scratch(spark)).catch_up()
+    days = daily.live_daily_candles(candles, Warehouse.scratch(spark))
+    return days.catch_up().drop("opened_at", "closed_at")
 
 
 def stream_daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,8 @@ TICKS = f"coin_id STRING, timestamp BIGINT, {_MARKET}, fetched_at BIGINT, fetch_
 TICK_BARS = f"{MARKET_HOURLY}, tick_count BIGINT"
 QUOTES = f"coin_id STRING, timestamp BIGINT, {_MARKET}, change_24h DOUBLE"
 LIVE_CANDLES = (
-    f"coin_id STRING, date DATE, {_CANDLE}, intraday_range_pct DOUBLE, high_volatility BOOLEAN"
+    f"coin_id STRING, date DATE, {_CANDLE}, intraday_range_pct DOUBLE, high_volatility BOOLEAN, "
+    "opened_at BIGINT, closed_at BIGINT"
 )
 LIVE_INDICATORS = (
     f"coin_id STRING, date DATE, timestamp BIGINT, price DOUBLE, {_AVERAGES}, {_MOMENTUM}"

@@ -1,8 +1,7 @@
 """Streams that keep the live tables current, whatever the order in which rows arrive.
 
-A stream whose result is a plain aggregate uses Spark's state store. The others keep what they have
-seen in a stored *ledger*, of which a batch reads only the stretch of time or the coins that it
-touches. No watermark discards rows, and a batch that is replayed after a stop changes nothing.
-
-The exception is ``closed``, which waits for a watermark in order never to restate a row.
+Spark's state store is used where state is bounded: one quote per coin, or the hours that a
+watermark has not yet closed. Where no row is too late, state would grow for ever. Those streams
+keep what they have seen in their own table or in a stored *ledger*, of which a batch reads only the
+times that it touches. A batch that is replayed after a stop changes nothing.
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.measures import candle_range
 from tickloom.operators.alerts import STANDARD_THRESHOLDS, Thresholds, volatility_rule
-from tickloom.operators.bars import daily_candles, dated, last_samples
+from tickloom.operators.bars import candle_parts, dated, last_samples, merge_candles
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.live import LiveTable
 from tickloom.streaming.series import restate_series
@@ -17,14 +17,22 @@ def live_daily_candles(
 ) -> LiveTable:
     """One candle per coin and day with its volatility flag; a batch upserts the days it touches.
 
-    The state store holds one small row per coin and day.
+    No day is ever final, so a state store could never forget one. The stored candle itself is the
+    state instead, and merging the same rows into it twice changes nothing.
     """
-    days = (
-        daily_candles(candles)
-        .withColumn("intraday_range_pct", candle_range())
-        .withColumn("high_volatility", volatility_rule(thresholds).isNotNull())
-    )
-    return LiveTable(warehouse.daily_candles, days, warehouse.daily_candles.upsert)
+    table = warehouse.daily_candles
+
+    def apply_batch(batch: DataFrame) -> None:
+        arrived = candle_parts(batch)
+        touched = arrived.select(*table.key).distinct()
+        stored = table.read_around(touched).join(touched, table.key, "semi")
+        table.upsert(
+            merge_candles(arrived.union(stored.select(*arrived.columns)))
+            .withColumn("intraday_range_pct", candle_range())
+            .withColumn("high_volatility", volatility_rule(thresholds).isNotNull())
+        )
+
+    return LiveTable(table, candles, apply_batch)
 
 
 def live_daily_indicators(samples: DataFrame, warehouse: Warehouse) -> LiveTable:
