@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.jobs import transform
 from tickloom.operators import history
 from tickloom.operators.indicators import daily_indicators
-from tickloom.operators.runs import rows_of_run, run_times
+from tickloom.plans.inputs import daily_loads
 from tickloom.session import together
 from tickloom.sources.datasets import read_table
 from tickloom.sources.warehouse import Warehouse
@@ -17,17 +17,17 @@ AUDIT_TS = datetime(2025, 3, 30, 12)
 
 def snapshot_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every market row, after the loads were merged into a history in order."""
-    warehouse, loads = Warehouse.scratch(spark), read_table(spark, data_dir, "market_loads")
-    for run_ts in run_times(loads):
-        transform.snapshot_market(rows_of_run(loads, run_ts), warehouse, run_ts)
+    warehouse = Warehouse.scratch(spark)
+    for run_ts, market in daily_loads(spark, data_dir, "market_loads"):
+        transform.snapshot_market(market, warehouse, run_ts)
     return warehouse.market_history.read()
 
 
 def snapshot_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every candle, after the loads were merged into a history in order."""
-    warehouse, loads = Warehouse.scratch(spark), read_table(spark, data_dir, "ohlc_loads")
-    for run_ts in run_times(loads):
-        transform.snapshot_ohlc(rows_of_run(loads, run_ts), warehouse, run_ts)
+    warehouse = Warehouse.scratch(spark)
+    for run_ts, ohlc in daily_loads(spark, data_dir, "ohlc_loads"):
+        transform.snapshot_ohlc(ohlc, warehouse, run_ts)
     return warehouse.ohlc_history.read()
 
 

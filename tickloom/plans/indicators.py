@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.jobs import reports, transform
 from tickloom.operators import bars, smoothing
 from tickloom.operators.indicators import daily_indicators, daily_inputs, with_returns
-from tickloom.operators.runs import rows_of_run, run_times
-from tickloom.plans.inputs import LEADING_COIN, load_tables, prices, raw_tables
+from tickloom.plans.inputs import LEADING_COIN, daily_loads, prices, raw_tables
 from tickloom.sources.datasets import read_table
 from tickloom.sources.warehouse import Warehouse
 
@@ -31,22 +30,17 @@ def indicators_one_coin(spark: SparkSession, data_dir: str, coin: str = LEADING_
 def indicators_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table kept current load by load, with the run at which each day last changed."""
     warehouse = Warehouse.scratch(spark)
-    market, ohlc = load_tables(spark, data_dir)
-    for run in run_times(market):
-        raw = rows_of_run(market, run), rows_of_run(ohlc, run)
-        transform.update_indicators(*raw, warehouse, run)
+    for run_ts, market, ohlc in daily_loads(spark, data_dir, "market_loads", "ohlc_loads"):
+        transform.update_indicators(market, ohlc, warehouse, run_ts)
     return warehouse.tracked_indicators.read()
 
 
 def build_check_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load: whether its fact table passed the checks, and what was published and snapshot."""
     warehouse = Warehouse.scratch(spark)
-    market, ohlc = load_tables(spark, data_dir)
     checks = {
-        run: transform.build_check_snapshot(
-            rows_of_run(market, run), rows_of_run(ohlc, run), warehouse, run
-        )
-        for run in run_times(market)
+        run_ts: transform.build_check_snapshot(market, ohlc, warehouse, run_ts)
+        for run_ts, market, ohlc in daily_loads(spark, data_dir, "market_loads", "ohlc_loads")
     }
     return reports.transform_outcomes(warehouse, checks)
 

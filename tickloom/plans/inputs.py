@@ -1,12 +1,16 @@
 """The inputs and default arguments that several named queries share."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.bars import daily_prices
 from tickloom.operators.indicators import daily_indicators
+from tickloom.operators.runs import rows_of_run, run_times
 from tickloom.sources.datasets import read_table
+from tickloom.sources.scratch import partitioned_copy
 
 LEADING_COIN = "zorvaquin"
 RUN_TS = datetime(2025, 4, 1, 3)
@@ -17,9 +21,21 @@ def raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return read_table(spark, data_dir, "market_daily"), read_table(spark, data_dir, "ohlc")
 
 
-def load_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The market samples and the candles as each daily run saw them."""
-    return read_table(spark, data_dir, "market_loads"), read_table(spark, data_dir, "ohlc_loads")
+def daily_loads(
+    spark: SparkSession, data_dir: str, *names: str
+) -> Iterator[tuple[datetime, *tuple[DataFrame, ...]]]:
+    """Each run of the first of some tables of loads, in order, with every table's rows in it.
+
+    The tables are split by run once, or each run would scan the rows of all the others. The rows
+    can be used only until the iteration ends.
+    """
+    with ExitStack() as copies:
+        tables = [
+            copies.enter_context(partitioned_copy(read_table(spark, data_dir, name), "run_ts"))
+            for name in names
+        ]
+        for run_ts in run_times(tables[0]):
+            yield run_ts, *(rows_of_run(table, run_ts) for table in tables)
 
 
 def prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,3 +48,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def partitioned_copy(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """For one block, the rows in a folder per value of a column, which filters can then skip."""
+    spark = rows.sparkSession
+    with temporary_folder(spark, "partitioned") as folder:
+        rows.write.partitionBy(column).parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
