@@ -67,6 +67,13 @@ def test_an_hourly_run_adds_its_bars_once_however_often_it_is_tried(spark, wareh
     assert values(warehouse.rejected_intraday.read(), "fetch_id") == [3]
 
 
+def test_running_an_hour_again_picks_up_an_answer_that_landed_late(spark, warehouse):
+    punctual, late = (response(number, "a", chart_body([(0, number)])) for number in (1, 2))
+    ingest.load_market_hourly(responses(spark, punctual), warehouse, run(0))
+    ingest.load_market_hourly(responses(spark, punctual, late), warehouse, run(0))
+    assert values(warehouse.market_hourly.read(), "fetch_id") == [1, 2]
+
+
 def test_merging_charts_keeps_history_and_merging_again_writes_nothing(spark, warehouse):
     table = warehouse.merged_daily
     stored = market(spark, *(sample("a", at, 1.0, 10.0) for at in range(3)))

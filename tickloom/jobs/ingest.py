@@ -74,12 +74,16 @@ def load_ohlc(
 def load_market_hourly(
     responses: DataFrame, warehouse: Warehouse, run_ts: datetime | None = None
 ) -> None:
-    """Append the hourly bars of every usable intraday call to the log, once per ``run_ts``."""
-    if warehouse.market_hourly.holds(run_ts):
-        return
-    with screened_calls(distinct_calls(responses), warehouse.rejected_intraday) as calls:
+    """Append the hourly bars of every usable intraday call to the log.
+
+    Calls that the run has appended before are passed over. Running it again thus adds no bar twice,
+    and picks up the answers that landed late.
+    """
+    loaded = warehouse.market_hourly.added_by(run_ts).select("fetch_id").distinct()
+    unseen = distinct_calls(responses).join(loaded, "fetch_id", "anti")
+    with screened_calls(unseen, warehouse.rejected_intraday) as calls:
         bars = hourly_bars(payloads.chart_samples(calls), per=["fetch_id", "coin_id"])
-        warehouse.market_hourly.append(bars, run_ts)
+        warehouse.market_hourly.append(bars, run_ts, once=False)
 
 
 def ingest_daily_run(

@@ -46,14 +46,19 @@ _BAND = band("hypot(noise_sd, trend_sd)")
 _WEEKDAYS = slice(2, 9)
 _CHANGES = slice(9, None)
 
+# A bend needs a week of rows, and must move the trend by 1% of the top price over the history.
 _ROWS_PER_CHANGEPOINT = 7
-_FIXED_TERMS = 3
 _NEGLIGIBLE_CHANGE = 0.01
 _ONE_WAY_SHARE = 0.75
+
+# Noise is measured on the last two months. Level, slope and the weekdays cost about three terms.
+_RECENT_ROWS = 60
+_FIXED_TERMS = 3
+_MAX_PERSISTENCE = 0.999
+
+# Every coin gets the same iterations, so its model cannot depend on the coins solved beside it.
 _ITERATIONS = 14
 _PRUNING_ITERATIONS = 3
-_MAX_PERSISTENCE = 0.999
-_RECENT_ROWS = 60
 _COINS_PER_SOLVE = 128
 
 

@@ -18,7 +18,7 @@ def raise_alerts(
     """The RSI, trend and volatility alerts that one run appends to the alert log."""
     warehouse = Warehouse.scratch(spark)
     signals.append_alerts(fact_table(spark, data_dir), warehouse, run_ts, coins)
-    return warehouse.alerts.read()
+    return warehouse.alerts.added_by(run_ts)
 
 
 def watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

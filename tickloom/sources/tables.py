@@ -125,6 +125,11 @@ class StoredTable:
         added = [w for w in self.writes() if w.version > version and w.mode == APPEND]
         return self._resolve(added).selectExpr(*self.columns)
 
+    def added_by(self, mark: Mark) -> DataFrame:
+        """The rows appended under exactly this mark, or without one."""
+        added = [w for w in self.writes() if w.mark == _mark_number(mark) and w.mode == APPEND]
+        return self._resolve(added).selectExpr(*self.columns)
+
     def replace(self, rows: DataFrame, mark: Mark = None, *, unless_empty: bool = False) -> None:
         """Replace all rows, unless the table has reached the mark already."""
         if self.has_reached(mark):
@@ -133,9 +138,9 @@ class StoredTable:
             if draft.row_count or not unless_empty:
                 draft.publish(REPLACE, mark)
 
-    def append(self, rows: DataFrame, mark: Mark = None) -> None:
-        """Add rows, unless there are none or the table holds the mark already."""
-        if self.holds(mark):
+    def append(self, rows: DataFrame, mark: Mark = None, *, once: bool = True) -> None:
+        """Add rows if there are any; with ``once``, only if the table does not hold the mark."""
+        if once and self.holds(mark):
             return
         with self.draft(rows) as draft:
             if draft.row_count:
