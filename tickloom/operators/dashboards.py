@@ -40,9 +40,11 @@ def coin_screener(newest_indicators: DataFrame) -> DataFrame:
     newest = materialize(newest_indicators.select(*DAY_KEY, *_SCREENED), "newest")
     age = F.datediff(greatest_value(newest, "date"), "date").cast("bigint")
     aged = newest.withColumn("days_behind", age)
-    contenders = aged.where("days_behind = 0 AND market_cap > 0")
-    ranks = descending_ranks(contenders, ["date"], "market_cap", "cap_rank")
-    return aged.join(ranks, ["date", "market_cap"], "left").select(*aged.columns, "cap_rank")
+    # Unranked coins stay out of the join, where all those with an unknown cap would share a key.
+    contends = F.expr("days_behind = 0 AND coalesce(market_cap, 0) > 0")
+    ranks = descending_ranks(aged.where(contends), ["date"], "market_cap", "cap_rank")
+    ranked = aged.where(contends).join(ranks, ["date", "market_cap"])
+    return aged.where(~contends).unionByName(ranked, allowMissingColumns=True)
 
 
 def market_overview(samples: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tickloom.operators.runs import rows_of_run, run_times
 from tickloom.sources.datasets import read_table
 from tickloom.sources.scratch import partitioned_copy
 
+# Defaults: the coin that others are measured against, and the stamp of a run that names no time.
 LEADING_COIN = "zorvaquin"
 RUN_TS = datetime(2025, 4, 1, 3)
 
