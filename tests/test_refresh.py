@@ -130,6 +130,15 @@ def test_the_command_line_loads_streams_and_compacts_hourly_data(landing, wareho
     assert values(warehouse.quotes.read(), "coin_id", "price") == [("a", 89), ("b", 89)]
 
 
+def test_the_command_line_merges_runs_and_an_old_one_undoes_no_revision(landing, warehouse):
+    where = ["--warehouse", warehouse.root, "--landing", landing]
+    for feed, number in [(CHART, 1), (CHART, 2), (CHART, 1), (INTRADAY, 1)]:
+        cli.main(["merge", feed, *where, "--run-ts", run(number).isoformat()])
+    first_day = warehouse.merged_daily.read().where(f"timestamp = {T0}")
+    assert values(first_day, "coin_id", "price") == [("a", 200), ("b", 100)]
+    assert warehouse.merged_hourly.read().count() == 24
+
+
 def test_the_command_line_writes_closed_hours_as_plain_parquet(spark, tmp_path):
     landing, output = Landing(spark, str(tmp_path / "landing")), str(tmp_path / "bars")
     polls = [response(n, "a", chart_body([(n * DAY_MS, n)]), at=n * DAY_MS) for n in range(4)]

@@ -16,7 +16,7 @@ from tickloom.operators.retention import ROWS_KEPT
 from tickloom.plans import named_queries
 from tickloom.session import build_session
 from tickloom.sources.datasets import read_table, stream_table
-from tickloom.sources.landing import INTRADAY, Landing
+from tickloom.sources.landing import CHART, INTRADAY, Landing
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import closed, daily, hourly, intraday, polling
 
@@ -68,6 +68,12 @@ def _hourly(options: argparse.Namespace) -> None:
     ingest.ingest_hourly_run(landing, warehouse, options.run_ts, options.coins)
 
 
+def _merge(options: argparse.Namespace) -> None:
+    spark = _spark(options)
+    landing, warehouse = Landing(spark, options.landing), Warehouse(spark, options.warehouse)
+    ingest.merge_run(landing, warehouse, options.feed, options.run_ts, options.coins)
+
+
 def _stream(options: argparse.Namespace) -> None:
     define, source = STREAMS[options.name]
     if options.landing and source != "intraday_payloads":
@@ -155,6 +161,12 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("hourly", parents=[scheduled], help="append an hourly run's bars")
     command.set_defaults(run=_hourly)
 
+    command = commands.add_parser(
+        "merge", parents=[scheduled], help="merge a run into a table that keeps all history"
+    )
+    command.add_argument("feed", choices=(CHART, INTRADAY))
+    command.set_defaults(run=_merge)
+
     command = commands.add_parser(
         "stream", parents=[stored, streamed], help="keep a live table current"
     )

@@ -6,6 +6,7 @@ Every job parses its responses once, and sets the unusable ones aside before it
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -114,15 +115,18 @@ def ingest_hourly_run(
     load_market_hourly(only_coins(landing.read(INTRADAY, run_ts), coins), warehouse, run_ts)
 
 
-def upsert_market_daily(responses: DataFrame, warehouse: Warehouse, market: DataFrame) -> None:
+def upsert_market_daily(
+    responses: DataFrame, warehouse: Warehouse, market: DataFrame, run_ts: datetime | None = None
+) -> None:
     """Merge every usable chart into the merged daily table, so that old history survives.
 
-    The table starts from the distinct samples of ``market``, which is itself never changed.
+    The table starts from the distinct samples of ``market``, which is itself never changed. Given
+    a ``run_ts``, a run that is not newer than the table is passed over, as it would undo revisions.
     """
     start = greatest_per_key(market, SAMPLE_KEY, MARKET_MEASURES)
     with screened_calls(spread_if_narrow(responses), warehouse.rejected_by_daily_merge) as calls:
         incoming = merging.newest_samples(payloads.chart_samples(calls))
-        _merge_into(warehouse.merged_daily, start, incoming, merging.merge_samples)
+        _merge_into(warehouse.merged_daily, start, incoming, merging.merge_samples, run_ts)
 
 
 def upsert_market_hourly(responses: DataFrame, warehouse: Warehouse, hourly_log: DataFrame) -> None:
@@ -135,15 +139,29 @@ def upsert_market_hourly(responses: DataFrame, warehouse: Warehouse, hourly_log:
         _merge_into(warehouse.merged_hourly, best_bars(hourly_log), incoming, merging.merge_bars)
 
 
+def merge_run(
+    landing: Landing, warehouse: Warehouse, feed: str, run_ts: datetime, coins: Coins = None
+) -> None:
+    """Merge what one run of the chart or intraday feed landed, starting from its raw table."""
+    upsert, raw = {
+        CHART: (partial(upsert_market_daily, run_ts=run_ts), warehouse.market_daily),
+        INTRADAY: (upsert_market_hourly, warehouse.market_hourly),
+    }[feed]
+    landing.require_run(run_ts, feed)
+    upsert(only_coins(landing.read(feed, run_ts), coins), warehouse, raw.read())
+
+
 def _merge_into(
     table: KeyedTable,
     start: DataFrame,
     incoming: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
+    run_ts: datetime | None = None,
 ) -> None:
     """The first merge writes every row; later ones write only the rows that they change."""
     if not table.version():
-        table.replace(merge(start, incoming))
+        table.replace(merge(start, incoming), run_ts)
         return
     with cached(incoming):
-        table.upsert(merge(table.read_around(incoming), incoming).where("outcome != 'kept'"))
+        merged = merge(table.read_around(incoming), incoming)
+        table.upsert(merged.where("outcome != 'kept'"), run_ts)
