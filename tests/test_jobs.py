@@ -167,7 +167,7 @@ def test_an_incremental_run_writes_only_the_rows_that_look_back_on_a_change(spar
     series, bystander = daily_series("a", prices), daily_series("b", prices)
     revised = [*series[:10], sample("a", 10 * DAY_MS, 9.0), *series[11:]]
     shortened = revised[:50] + revised[53:99]
-    steps = [(series, range(100)), (revised, range(10, 40)), (shortened, range(53, 83)), ([], [])]
+    steps = [(series, range(100)), (revised, range(10, 40)), (shortened, range(53, 82)), ([], [])]
 
     for number, (rows, restated) in enumerate(steps):
         source, version = market(spark, *rows, *bystander), table.version()

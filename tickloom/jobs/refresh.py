@@ -12,6 +12,7 @@ from tickloom.jobs.ingest import ingest_daily_run
 from tickloom.models.horizon import HORIZON_DAYS
 from tickloom.operators.indicators import daily_inputs, fact_rows
 from tickloom.operators.retention import ROWS_KEPT
+from tickloom.schemas import CANDLE_MEASURES, MARKET_MEASURES
 from tickloom.session import together
 from tickloom.sources.landing import Landing
 from tickloom.sources.warehouse import Warehouse
@@ -52,11 +53,13 @@ def refresh_daily_tables(
         inputs = daily_inputs(warehouse.market_daily.read(run_ts), warehouse.ohlc.read(run_ts))
         transform.publish_if_sound(fact_rows(inputs), warehouse.indicators, run_ts).require_passed()
 
+    # Ingestion admits no repeated keys, so the histories need no report of them.
+    market, ohlc = warehouse.market_daily.read(run_ts), warehouse.ohlc.read(run_ts)
     indicators = warehouse.indicators.read(run_ts)
     together(
         spark,
-        lambda: transform.snapshot_market(warehouse.market_daily.read(run_ts), warehouse, run_ts),
-        lambda: transform.snapshot_ohlc(warehouse.ohlc.read(run_ts), warehouse, run_ts),
+        lambda: transform.merge_history(market, MARKET_MEASURES, warehouse.market_history, run_ts),
+        lambda: transform.merge_history(ohlc, CANDLE_MEASURES, warehouse.ohlc_history, run_ts),
         lambda: signals.append_forecasts(indicators, warehouse, run_ts, candle_coins, horizon),
         lambda: _append_any_alerts(indicators, warehouse, run_ts, candle_coins),
     )

@@ -89,35 +89,36 @@ def update_indicators(
         table.upsert(fact_changes(table.read(), daily_inputs(dated(market), ohlc), run_ts), run_ts)
 
 
+def merge_history(
+    source: DataFrame, measures: Sequence[str], history: HistoryTable, run_ts: datetime
+) -> None:
+    """Merge the whole raw table of one run into its history, unless that is as new already."""
+    history.advance(next_versions(history.open_versions(), source, measures, run_ts), run_ts)
+
+
 def snapshot_market(market: DataFrame, warehouse: Warehouse, run_ts: datetime) -> None:
-    """Merge the whole market table of one run into its history."""
-    _snapshot(
-        market, MARKET_MEASURES, warehouse.market_history, warehouse.repeated_market_keys, run_ts
+    """Merge one run's market table into its history, and report the keys that repeat in it."""
+    together(
+        warehouse.spark,
+        lambda: merge_history(market, MARKET_MEASURES, warehouse.market_history, run_ts),
+        lambda: _report_repeats(market, warehouse.repeated_market_keys, run_ts),
     )
 
 
 def snapshot_ohlc(ohlc: DataFrame, warehouse: Warehouse, run_ts: datetime) -> None:
-    """Merge the whole candle table of one run into its history."""
-    _snapshot(ohlc, CANDLE_MEASURES, warehouse.ohlc_history, warehouse.repeated_ohlc_keys, run_ts)
-
-
-def _snapshot(
-    source: DataFrame,
-    measures: Sequence[str],
-    history: HistoryTable,
-    repeats: StoredTable,
-    run_ts: datetime,
-) -> None:
-    """Merge a run that is newer than the history, and report the keys that repeat in it."""
-    versions = next_versions(history.open_versions(), source, measures, run_ts)
-    repeated = repeated_keys(source, SAMPLE_KEY).withColumn("run_ts", utc_literal(run_ts))
+    """Merge one run's candle table into its history, and report the keys that repeat in it."""
     together(
-        history.spark,
-        lambda: history.advance(versions, run_ts),
-        lambda: repeats.append(repeated, run_ts),
+        warehouse.spark,
+        lambda: merge_history(ohlc, CANDLE_MEASURES, warehouse.ohlc_history, run_ts),
+        lambda: _report_repeats(ohlc, warehouse.repeated_ohlc_keys, run_ts),
     )
 
 
+def _report_repeats(source: DataFrame, report: StoredTable, run_ts: datetime) -> None:
+    repeated = repeated_keys(source, SAMPLE_KEY)
+    report.append(repeated.withColumn("run_ts", utc_literal(run_ts)), run_ts)
+
+
 def build_check_snapshot(
     market: DataFrame, ohlc: DataFrame, warehouse: Warehouse, run_ts: datetime
 ) -> FactCheck:

@@ -70,7 +70,7 @@ def fit_probability(examples: DataFrame) -> Column:
         labelled = examples.withColumn("label", F.col("large_move").cast("double"))
         assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
         training = assembler.transform(labelled)
-        model = LogisticRegression(regParam=1e-3, maxIter=25).fit(training)
+        model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
         terms = [(model.intercept, "1"), *zip(model.coefficients, _FEATURES)]
     else:
         terms = [(math.log((large + 1) / (calm + 1)), "1")]

@@ -69,7 +69,8 @@ def reconcile_closes(ohlc: DataFrame, market: DataFrame, tolerance_ms: int = DAY
 
     This as-of join never pairs rows. Both feeds go on one time line, which is cut into stretches
     as long as the tolerance, and the last sample is carried forward within each. A sample also
-    appears in the following stretch, the only other one from which it can be seen.
+    appears in the following stretch, the only other one from which it can be seen. Rows are merged
+    by millisecond first, so a stretch's length bounds its rows however hot the coin is.
     """
     candles = nan_to_null(ohlc).selectExpr(*SAMPLE_KEY, "close", "true AS is_candle")
     samples = priced(market).selectExpr(*SAMPLE_KEY, "price", "false AS is_candle")

@@ -146,19 +146,21 @@ def restated_rows(
     upserted as it is. Rows too early to matter are dropped before any average is taken.
     """
     in_order = Window.partitionBy("coin_id").orderBy(time)
-    located = series.select(
-        "*",
-        (F.col("changed") | F.lag("removed", 1, False).over(in_order)).alias("edited"),
-        F.count_if(~F.col("removed")).over(in_order).alias("position"),
-    )
-    first_edit = F.expr("min(IF(edited OR removed, position, NULL)) OVER (PARTITION BY coin_id)")
-    relevant = located.withColumn("first_edit", first_edit).where(
-        f"position >= first_edit - {lookbacks.reach}"
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    edit = F.expr("IF(changed OR removed, position, NULL)")
+    relevant = (
+        series.withColumn("position", F.count_if(~F.col("removed")).over(so_far))
+        .select(
+            "*",
+            F.min(edit).over(throughout).alias("first_edit"),
+            F.max(edit).over(so_far).alias("last_edit"),
+        )
+        .where(f"position >= first_edit - {lookbacks.reach}")
     )
     survivors = Window.partitionBy("coin_id", "removed").orderBy(time)
     return (
         with_price_indicators(relevant, survivors, lookbacks)
-        .withColumn("stale", F.max("edited").over(survivors.rowsBetween(-lookbacks.reach, 0)))
-        .where("stale OR removed")
-        .drop("changed", "edited", "position", "first_edit", "stale")
+        .where(f"position <= last_edit + {lookbacks.reach}")
+        .drop("changed", "position", "first_edit", "last_edit")
     )
