@@ -181,6 +181,22 @@ def test_an_incremental_run_writes_only_the_rows_that_look_back_on_a_change(spar
             assert written == [("a", day(n)) for n in restated]
 
 
+def test_random_edits_keep_the_tracked_table_equal_to_a_rebuild(spark, warehouse):
+    random = np.random.default_rng(0)
+    prices, present = random.uniform(1, 2, (40, 120)), random.random((40, 120)) < 0.8
+    for number in range(4):
+        present ^= random.random(prices.shape) < 0.01
+        revised = random.random(prices.shape) < 0.005
+        prices[revised] = random.choice([NAN, 0.0, 3.0], revised.sum())
+        rows = [
+            sample(f"coin{coin}", on * DAY_MS, prices[coin, on])
+            for coin, on in np.argwhere(present).tolist()
+        ]
+        transform.update_indicators(market(spark, *rows), ohlc(spark), warehouse, run(number))
+        tracked = warehouse.tracked_indicators.read().drop("inputs_changed_ts")
+        assert_same_rows(tracked, daily_indicators(market(spark, *rows), ohlc(spark)))
+
+
 def test_forecast_runs_add_up_and_short_histories_are_skipped(spark, warehouse):
     prices = price_table(spark, a=range(10), other=range(10), short=[None, *range(9)])
     signals.append_forecasts(prices, warehouse, run(0), coins=["short"])
