@@ -27,6 +27,8 @@ TUNING = {
 
 _ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTINGS_LOCK = threading.Lock()
+# Per session and setting: how many blocks have it switched on, and its value before the first.
+_SWITCHED: dict[tuple[int, str], tuple[int, str]] = {}
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,6 +37,25 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map=TUNING | dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Make a setting true for one block. Blocks may overlap; the last to end restores it."""
+    key = id(spark), setting
+    with _SETTINGS_LOCK:
+        blocks, before = _SWITCHED.get(key) or (0, spark.conf.get(setting))
+        _SWITCHED[key] = blocks + 1, before
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            blocks, before = _SWITCHED.pop(key)
+            if blocks > 1:
+                _SWITCHED[key] = blocks - 1, before
+            else:
+                spark.conf.set(setting, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions of one block. Lineage is kept, so lost blocks are recomputed.
@@ -42,14 +63,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     The cache takes as many partitions as its size calls for. By default it would take all shuffle
     partitions, and a small batch would be written as that many files.
     """
-    settings = rows.sparkSession.conf
-    with _SETTINGS_LOCK:
-        before = settings.get(_ADAPT_CACHED_PARTITIONS)
-        settings.set(_ADAPT_CACHED_PARTITIONS, "true")
-        try:
-            rows.persist()
-        finally:
-            settings.set(_ADAPT_CACHED_PARTITIONS, before)
+    with switched_on(rows.sparkSession, _ADAPT_CACHED_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,14 +1,20 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import switched_on
 from tickloom.sources.files import OwnFolder
 
+Store = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
@@ -44,10 +50,22 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a shared table, which cuts lineage and outlives lost executors."""
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """For one block, a function like ``materialize`` whose tables are removed when it ends."""
+    with temporary_folder(spark, purpose) as folder:
+        numbers = count()
+        yield lambda rows: _stored(rows, f"{folder}/{next(numbers)}")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    # Once the table is written nothing reads its shuffles again, so they need not fill the disks.
+    with switched_on(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
