@@ -63,11 +63,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFr
     without a repeat stays as it is, also if its text is null or empty.
     """
     spans = unused_name(docs, "spans")
-    first = F.col(spans)[0]
-    is_all = (first["start"] == 0) & (first["stop"] == F.octet_length("text"))
-    found = _with_spans(docs, spans, min_bytes).where(F.isnull(spans) | ~is_all)
-    text = _kept_bytes(spans, whole_characters=True).cast("string")
-    return found.withColumn("text", text).drop(spans)
+    # As a generator, the cut is not computed again for the filter.
+    text = F.explode(F.array(_kept_bytes(spans, whole_characters=True).cast("string")))
+    cut = _with_spans(docs, spans, min_bytes).withColumn("text", text)
+    return cut.where(F.isnull(spans) | (F.col("text") != "")).drop(spans)
 
 
 def _with_spans(docs: DataFrame, name: str, min_bytes: int) -> DataFrame:
