@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import as_lists, as_structs, distinct, ranges, run_starts
 from tickloom.llm.documents import document_key, hinted_if_small, join_findings
 from tickloom.llm.suffix_array import Matches, SuffixArray
-from tickloom.llm.texts import Words, per_text, split_words, text_portions
+from tickloom.llm.texts import NOT_ALPHANUMERIC, Words, per_text, split_words, text_portions
 from tickloom.operators.rows import union_all
 from tickloom.sources.scratch import materialize
 
@@ -29,7 +29,6 @@ MIN_HIT_PERCENT = 5
 SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 16 << 20
 
-_SEPARATORS = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
 _ROW_BYTES = 32
 _MATCH = "length BIGINT, item_id STRING, item_word BIGINT, doc_word BIGINT"
 _FINDINGS = (
@@ -118,7 +117,7 @@ def _over_blocks(benchmark: DataFrame, search: Callable[[Broadcast], DataFrame])
     """The stored results of searching for each block, of which executors hold one at a time."""
     results = []
     for rows in _blocks(benchmark):
-        words = split_words(pa.array([text for _, text in rows], pa.large_binary()), _SEPARATORS)
+        words = split_words(pa.array([text for _, text in rows], pa.large_binary()), NOT_ALPHANUMERIC)
         item_ids = pa.array([item_id for item_id, _ in rows], pa.string())
         block = benchmark.sparkSession.sparkContext.broadcast((item_ids, *words))
         results.append(materialize(search(block), "benchmark-matches"))
@@ -159,7 +158,7 @@ class _Items:
 
 
 def _search_shard(block: Broadcast, window: int, texts: pa.Array) -> pa.Array:
-    items, shard = _Items(block), SuffixArray(split_words(texts, _SEPARATORS))
+    items, shard = _Items(block), SuffixArray(split_words(texts, NOT_ALPHANUMERIC))
     needed = items.window_lengths(window)
     # Per word of the shard: the longest hit that starts there, and the suffix that it quotes.
     length, source = np.zeros((2, len(shard.symbols)), np.int64)
@@ -214,7 +213,7 @@ def _longest_per_shard(
     for batch in batches:
         for rows in text_portions(batch["text"], SHARD_BYTES):
             docs = batch[rows].sort_by("doc_id", null_placement="at_start")
-            shard = SuffixArray(split_words(docs["text"], _SEPARATORS))
+            shard = SuffixArray(split_words(docs["text"], NOT_ALPHANUMERIC))
             length, low, high = np.zeros((3, len(items.item)), np.int64)
             for found in shard.search(items.words):
                 length[found.query] = found.length

@@ -13,6 +13,7 @@ from tickloom.llm.arrays import as_buffer, as_strings, portions
 
 PORTION_BYTES = 2 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
+NOT_ALPHANUMERIC = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
 
 
 class Words(NamedTuple):
