@@ -7,7 +7,10 @@ Where an operator returns texts or token ids, its query reports their sizes and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import decontamination, packing, repeats, sharding, simhash
+from tickloom.llm import decontamination, packing, quality, repeats, sharding, simhash, toxicity
+from tickloom.llm.documents import hinted_if_small
+from tickloom.llm.extraction import extract_main_text
+from tickloom.llm.language_model import LanguageModel
 from tickloom.llm.tokenizing import tokenizer_path
 from tickloom.operators.rows import spread_if_narrow
 
@@ -37,6 +40,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts of the fixed rules, its likeness to those labelled good, a verdict."""
+    docs = corpus_table(spark, data_dir, "documents")
+    good = corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    trusted = docs.join(hinted_if_small(good), "doc_id", "left_semi")
+    return quality.assess_quality(docs, quality.LikelihoodRatio.fit(trusted, docs))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, and a checksum of it."""
     return packing.pack(_documents(spark, data_dir), tokenizer_path(TOKENIZER)).select(
@@ -50,6 +61,44 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(spread_if_narrow(pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def toxicity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it is toxic, and the probability of each category of the chain."""
+    docs = _documents(spark, data_dir)
+    found = toxicity.category_probabilities(docs, labelled_chain(docs, data_dir))
+    is_toxic = F.col("p_toxic") > toxicity.MAX_PROBABILITY
+    return found.select("doc_id", is_toxic.alias("toxic"), "p_toxic", "p_spam")
+
+
+def labelled_chain(docs: DataFrame, data_dir: str) -> toxicity.ClassifierChain:
+    """The chain of the two categories that the labels tell: spam, which is low quality, and toxic."""
+    labels = corpus_table(docs.sparkSession, data_dir, "labels")
+    labels = labels.selectExpr("doc_id", "1 - quality AS spam", "toxic")
+    return toxicity.ClassifierChain.fit(docs, labels, ["spam", "toxic"])
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document, under a model that has not seen a fifth of them."""
+    docs = _documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = LanguageModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its fingerprint and the smallest id among its direct and indirect copies."""
     groups = simhash.near_duplicate_groups(_documents(spark, data_dir))
