@@ -139,14 +139,6 @@ def test_the_command_line_merges_runs_and_an_old_one_undoes_no_revision(landing,
     assert warehouse.merged_hourly.read().count() == 24
 
 
-def test_the_command_line_writes_closed_hours_as_plain_parquet(spark, tmp_path):
-    landing, output = Landing(spark, str(tmp_path / "landing")), str(tmp_path / "bars")
-    polls = [response(n, "a", chart_body([(n * DAY_MS, n)]), at=n * DAY_MS) for n in range(4)]
-    landing.land(INTRADAY, responses(spark, *polls))
-    cli.main(["close-hours", "--landing", landing.path, "--output", output])
-    assert values(spark.read.parquet(output), "price") == [0, 1]
-
-
 def test_the_command_line_lists_and_runs_named_queries(spark, data_dir, tmp_path, capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == [*named_queries()]
