@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results."""
 
 import json
+import shutil
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -142,15 +143,28 @@ def stopping_before_publishing(*tables: StoredTable) -> Iterator[None]:
     """Within the block, a write to these tables dies between writing its files and publishing."""
     publish = Draft.publish
 
-    def publish_others(draft: Draft, *arguments) -> None:
+    def publish_others(draft: Draft, *arguments, **options) -> None:
         if any(draft.table.path == table.path for table in tables):
             raise Stopped(draft.table.path)
-        publish(draft, *arguments)
+        publish(draft, *arguments, **options)
 
     with mock.patch.object(Draft, "publish", publish_others):
         yield
 
 
+def last_written(table: StoredTable) -> DataFrame:
+    """The rows in the files that a table's newest write made."""
+    state = table.state()
+    folders = state.folders(state.partitions)
+    return table.scan(name for name in folders if name.startswith(f"write-{state.version:010}"))
+
+
+def remove_superseded(table: StoredTable) -> None:
+    """Do what the owner of a test's own table may do at any time."""
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The rows in one task, beside another task that fails."""
     return rows.coalesce(1).union(rows.repartition(1).where("assert_true(rand() > 2) IS NULL"))

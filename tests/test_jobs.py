@@ -1,5 +1,7 @@
 """What the batch jobs store, and how they behave when they fail or run again."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -13,9 +15,11 @@ from tests.support import (
     chart_body,
     daily_series,
     day,
+    last_written,
     market,
     ohlc,
     price_table,
+    remove_superseded,
     response,
     responses,
     run,
@@ -28,8 +32,10 @@ from tickloom.errors import NoIndicatorRows
 from tickloom.functions.epoch import DAY_MS, HOUR_MS
 from tickloom.jobs import ingest, signals, transform
 from tickloom.operators.history import versions_at
-from tickloom.operators.indicators import daily_indicators
+from tickloom.operators.indicators import daily_indicators, daily_inputs
+from tickloom.operators.merging import differing_coins, fact_changes, input_checksums
 from tickloom.sources.datasets import local_rows
+from tickloom.sources.tables import MONTH
 
 UNDATED = (T0, 1.0, 1.0, 1.0, "undated", None)
 
@@ -74,6 +80,14 @@ def test_running_an_hour_again_picks_up_an_answer_that_landed_late(spark, wareho
     assert values(warehouse.market_hourly.read(), "fetch_id") == [1, 2]
 
 
+def test_an_hour_can_be_retried_after_the_owner_has_tidied_up(spark, warehouse):
+    polls = [responses(spark, response(n, "a", chart_body([(0, n)]))) for n in range(3)]
+    for number in (0, 2, 1, 0):
+        ingest.load_market_hourly(polls[number], warehouse, run(number))
+        remove_superseded(warehouse.market_hourly)
+    assert values(warehouse.market_hourly.read(), "fetch_id") == [0, 1, 2]
+
+
 def test_merging_charts_keeps_history_and_merging_again_writes_nothing(spark, warehouse):
     table = warehouse.merged_daily
     stored = market(spark, *(sample("a", at, 1.0, 10.0) for at in range(3)))
@@ -161,7 +175,23 @@ def test_a_snapshot_survives_a_stop_ignores_a_rerun_and_reports_repeated_keys(sp
     assert values(warehouse.repeated_market_keys.read(), "run_ts", "cnt") == [(run(1), 2)]
 
 
-def test_an_incremental_run_writes_only_the_rows_that_look_back_on_a_change(spark, warehouse):
+def test_a_history_merge_writes_only_the_months_that_change(spark, warehouse):
+    history, rows = warehouse.market_history, daily_series("a", [1.0] * 300)
+    for number in (0, 1):
+        transform.snapshot_market(market(spark, *rows), warehouse, run(number))
+    assert history.holds(run(1)) and len(list(Path(history.path, "data").iterdir())) == 1
+
+    rows[100] = sample("a", 100 * DAY_MS, 2.0)
+    transform.snapshot_market(market(spark, *rows), warehouse, run(2))
+    assert last_written(history).count() == MONTH + 1
+    assert len(history.superseded_folders()) == 1
+    remove_superseded(history)
+    on_disk = spark.read.parquet(f"{history.path}/data", recursiveFileLookup=True)
+    assert on_disk.count() == history.read().count() == 301
+    assert history.open_versions().count() == 300
+
+
+def test_an_incremental_run_restates_only_the_rows_that_look_back_on_a_change(spark, warehouse):
     table = warehouse.tracked_indicators
     prices = np.random.default_rng(0).uniform(1, 2, 100).tolist()
     series, bystander = daily_series("a", prices), daily_series("b", prices)
@@ -171,14 +201,41 @@ def test_an_incremental_run_writes_only_the_rows_that_look_back_on_a_change(spar
 
     for number, (rows, restated) in enumerate(steps):
         source, version = market(spark, *rows, *bystander), table.version()
+        changes = fact_changes(table.read(), daily_inputs(source, ohlc(spark)), run(number))
         for _ in range(2):
             transform.update_indicators(source, ohlc(spark), warehouse, run(number))
         assert table.version() == version + 1
         rebuilt = daily_indicators(source, ohlc(spark))
         assert_same_rows(table.read().drop("inputs_changed_ts"), rebuilt)
         if number:
-            written = values(table.added_since(version), "coin_id", "date")
+            written = values(changes.where("NOT removed"), "coin_id", "date")
             assert written == [("a", day(n)) for n in restated]
+        if number and restated:
+            months = values(last_written(table).select(table.partition).distinct(), "part")
+            edited = [*restated, *([50, 99] if rows is shortened else [])]
+            assert months == sorted({(T0 // DAY_MS + n) // MONTH for n in edited})
+
+
+def test_checksums_single_out_the_coins_whose_rows_changed(spark):
+    same = [sample("same", 0, 1.0), sample("same", 1, NAN)]
+    before = [*same, sample("moved", 0, 1.0, None), sample("copied", 0, 1.0), sample("gone", 0, 1.0)]
+    now = [sample("moved", 0, None, 1.0), *[sample("copied", 0, 1.0)] * 3, *same[::-1]]
+    checksums = (
+        input_checksums(market(spark, *before), ohlc(spark)),
+        input_checksums(market(spark, *now), ohlc(spark, candle("new", 0, 1.0, 1.0, 1.0, 1.0))),
+    )
+    assert values(differing_coins(*checksums), "coin_id") == ["copied", "gone", "moved", "new"]
+
+
+def test_a_change_that_is_undone_after_a_stop_is_not_overlooked(spark, warehouse):
+    def update(number, *rows):
+        transform.update_indicators(market(spark, *rows), ohlc(spark), warehouse, run(number))
+
+    update(0, sample("a", 0, 1.0))
+    with stopping_before_publishing(warehouse.tracked_inputs), pytest.raises(Stopped):
+        update(1, sample("a", 0, 2.0), sample("b", 0, 2.0))
+    update(2, sample("a", 0, 1.0))
+    assert values(warehouse.tracked_indicators.read(), "coin_id", "price") == [("a", 1)]
 
 
 def test_random_edits_keep_the_tracked_table_equal_to_a_rebuild(spark, warehouse):

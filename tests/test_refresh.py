@@ -119,17 +119,23 @@ def test_a_mistyped_landing_folder_is_not_taken_for_an_outage(landing, warehouse
     assert not Path(warehouse.root).exists()
 
 
-def test_the_command_line_loads_streams_and_compacts_hourly_data(landing, warehouse, capsys):
+def test_the_command_line_loads_and_streams_hourly_data(landing, warehouse, capsys):
     where = ["--warehouse", warehouse.root, "--landing", landing]
     for number in (1, 2):
         cli.main(["hourly", *where, "--run-ts", run(number).isoformat(), "--coins", "a"])
-    cli.main(["compact", "market_hourly", "--warehouse", warehouse.root])
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    cli.main(["superseded", "market_hourly", "--warehouse", warehouse.root])
+    assert not capsys.readouterr().out
     assert warehouse.market_hourly.read().count() == 24
     cli.main(["stream", "quotes", *where])
     assert values(warehouse.quotes.read(), "coin_id", "price") == [("a", 89), ("b", 89)]
 
 
+def test_the_command_line_lists_the_folders_of_replaced_states(undisturbed, capsys):
+    cli.main(["superseded", "market_daily", "--warehouse", undisturbed.root])
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert all(folder in file for file in undisturbed.market_daily.read(run(1)).inputFiles())
+
+
 def test_the_command_line_merges_runs_and_an_old_one_undoes_no_revision(landing, warehouse):
     where = ["--warehouse", warehouse.root, "--landing", landing]
     for feed, number in [(CHART, 1), (CHART, 2), (CHART, 1), (INTRADAY, 1)]:

@@ -1,5 +1,6 @@
 """Stored tables, the landing folder and the shared working folder."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -8,12 +9,20 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, failing, response, responses, run, values
-from tickloom.functions.epoch import DAY_MS
-from tickloom.sources import scratch
+from tests.support import (
+    assert_same_rows,
+    failing,
+    last_written,
+    remove_superseded,
+    response,
+    responses,
+    run,
+    values,
+)
+from tickloom.sources import files, scratch, tables
 from tickloom.sources.datasets import local_rows
 from tickloom.sources.landing import CHART, Landing
-from tickloom.sources.tables import KeyedTable, StoredTable, TimedTable
+from tickloom.sources.tables import KeyedTable, LogTable, StoredTable
 
 SCHEMA = "id BIGINT, text STRING"
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
@@ -30,13 +39,18 @@ def table(spark, tmp_path):
 
 
 @pytest.fixture
-def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], compact_after=4)
+def log(spark, tmp_path):
+    return LogTable(spark, str(tmp_path), SCHEMA)
+
+
+def by_tens(spark, folder):
+    """A table whose ids stand for days, in partitions of ten."""
+    return KeyedTable(spark, str(folder), SCHEMA, ["id"], day="id", days=10)
 
 
 @pytest.fixture
-def timed(spark, tmp_path):
-    return TimedTable(spark, str(tmp_path), SCHEMA, ["id"])
+def keyed(spark, tmp_path):
+    return by_tens(spark, tmp_path / "a table, with odd=name")
 
 
 def test_an_absent_table_reads_as_empty_with_its_schema(table):
@@ -60,11 +74,17 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(table, rows):
     assert values(earlier, "id") == [1, 2]
 
 
-def test_a_run_is_appended_once_in_any_order(table, rows):
+def test_a_run_is_appended_once_in_any_order(log, rows):
     for number in (2, 1, 2, 1):
-        table.append(rows(number), run(number))
-    table.append(rows(1))
-    assert values(table.read(), "id") == [1, 1, 2]
+        log.append(rows(number), run(number))
+    log.append(rows(1))
+    assert values(log.read(), "id") == [1, 1, 2]
+
+
+def test_reading_as_of_a_backfilled_run_includes_it(log, rows):
+    for number in (0, 2, 1):
+        log.append(rows(number), run(number))
+    assert [values(log.read(run(n)), "id") for n in range(-1, 3)] == [[], [0], [0, 1], [0, 1, 2]]
 
 
 def test_an_old_run_does_not_replace_a_newer_one_and_stays_readable(table, rows):
@@ -73,62 +93,78 @@ def test_an_old_run_does_not_replace_a_newer_one_and_stays_readable(table, rows)
     assert [values(table.read(run(n)), "id") for n in range(4)] == [[], [1], [1], [3]]
 
 
-@pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.append])
-def test_a_failed_write_leaves_no_trace_and_can_be_retried(table, rows, write):
-    table.append(rows(1), run(1))
+@pytest.mark.parametrize("write", [LogTable.replace, LogTable.append])
+def test_a_failed_write_leaves_no_trace_and_can_be_retried(log, rows, write):
+    log.append(rows(1), run(1))
     with pytest.raises(SPARK_FAILURES):
-        write(table, failing(rows(2)), run(2))
-    assert values(table.read(), "id") == [1]
-    assert len(list(Path(table.path, "data").iterdir())) == 1
-    write(table, rows(2), run(2))
-    assert values(table.read(), "id").count(2) == 1
-
-
-def test_files_left_by_a_killed_writer_are_not_read(table, rows):
-    table.append(rows(1))
-    rows(9).write.parquet(f"{table.path}/data/write=0000000002-dead")
-    table.append(rows(2))
-    assert values(table.read(), "id") == [1, 2]
-    assert table.superseded_folders() == [f"{table.path}/data/write=0000000002-dead"]
-
-
-def test_compacting_keeps_rows_marks_and_old_files(table, rows):
-    table.append(rows(1), run(1))
-    table.append(rows(2), run(2))
-    table.compact()
-    table.append(rows(1), run(1))
-    assert values(table.read(), "id") == [1, 2]
-    assert values(table.read(run(1)), "id") == [1]
-    assert [Path(folder).exists() for folder in table.superseded_folders()] == [True, True]
-
-
-def test_the_newest_change_of_a_key_wins_also_across_compaction(keyed, rows):
-    keyed.upsert(rows(1, 2, 3, text="old"))
-    keyed.upsert(rows(2, 4, text="new"))
-    keyed.upsert(rows(1, 3).selectExpr("*", "true AS removed"))
-    assert values(keyed.read(), "id", "text") == [(2, "new"), (4, "new")]
-    keyed.upsert(rows(3, text="back"))
-    assert len(keyed.superseded_folders()) == 4
-    assert values(keyed.read(), "id", "text") == [(2, "new"), (3, "back"), (4, "new")]
-    assert values(keyed.added_since(3), "id") == [3]
-
-
-def test_reading_around_some_rows_skips_other_writes_and_filters_at_the_scan(timed, rows, capsys):
-    for ids in (range(10), [5], [-20, -10]):
-        timed.upsert(rows(*ids))
-    nearby = timed.read_around(rows(4, 6), margin=1)
-    assert len({Path(file).parent for file in nearby.inputFiles()}) == 2
-    nearby.explain("formatted")
-    assert "GreaterThanOrEqual(id,3), LessThanOrEqual(id,7)" in capsys.readouterr().out
-    assert values(nearby, "id") == [3, 4, 5, 6, 7]
-    assert timed.read_around(rows()).isEmpty()
-
-
-def test_a_very_late_row_does_not_pull_in_the_days_in_between(timed, rows):
-    timed.upsert(rows(*range(0, 500 * DAY_MS, DAY_MS)))
-    touched = {number * DAY_MS for number in (0, *range(400, 500, 2))}
-    found = set(values(timed.read_around(rows(*touched)), "id"))
-    assert touched <= found and len(found) <= 100
+        write(log, failing(rows(2)), run(2))
+    assert values(log.read(), "id") == [1]
+    assert len(list(Path(log.path, "data").iterdir())) == 1
+    write(log, rows(2), run(2))
+    assert values(log.read(), "id").count(2) == 1
+
+
+def test_files_left_by_a_killed_writer_are_not_read(log, rows):
+    log.append(rows(1))
+    rows(9).write.parquet(f"{log.path}/data/write-0000000002-dead")
+    # A made-up record that is cut off.
+    Path(f"{log.record_path(2)}.dead.unfinished").write_text('{"mark": 0, "parti')
+    log.append(rows(2))
+    assert values(log.read(), "id") == [1, 2]
+    assert log.superseded_folders() == [f"{log.path}/data/write-0000000002-dead"]
+
+
+def test_a_published_record_is_never_overwritten(spark, table, rows):
+    table.replace(rows(1))
+    with pytest.raises(FileExistsError):
+        files.create(spark, table.record_path(1), "{}")
+
+
+def test_an_upsert_writes_anew_only_the_partitions_in_which_a_stored_row_changes(keyed, rows):
+    keyed.upsert(rows(-5, 1, 2, 11, 12, 21, 31, text="old"))
+    keyed.upsert(rows(2, 13, 41, text="new"), removed=rows(2, 21, 32))
+    assert values(last_written(keyed), "id") == [1, 2, 13, 41]
+    assert [Path(folder).name for folder in keyed.superseded_folders()] == ["part=0", "part=2"]
+    remove_superseded(keyed)
+    assert values(keyed.read().where("text = 'old'"), "id") == [-5, 1, 11, 12, 31]
+    assert values(keyed.read().where("text = 'new'"), "id") == [2, 13, 41]
+
+
+def test_reads_are_plain_scans_of_the_partitions_that_they_need(keyed, rows, capsys):
+    keyed.upsert(rows(*range(-20, 200)))
+    keyed.upsert(rows(5, 300))
+    keyed.read().explain()
+    assert not re.search("Window|Exchange|Join", capsys.readouterr().out)
+    assert values(keyed.read_around(rows(-11, 195)), "id") == [*range(-20, -10), *range(190, 200)]
+    assert keyed.read_around(rows()).isEmpty()
+    stretch = keyed.read_between(8, 11)
+    assert (values(stretch, "id"), len(stretch.inputFiles())) == ([8, 9, 10, 11], 2)
+
+
+def test_the_record_does_not_grow_with_the_number_of_batches(keyed, rows, monkeypatch):
+    monkeypatch.setattr(tables, "_FOLDERS_PER_PARTITION", 3)
+    sizes = []
+    for number in range(7):
+        keyed.upsert(rows(number))
+        sizes.append(len(keyed.state().folders([0])))
+    assert sizes == [1, 2, 3, 1, 2, 3, 1]
+    assert values(keyed.read(), "id") == list(range(7))
+
+
+def test_thousands_of_earlier_writes_cost_a_few_probes_and_no_listing(spark, tmp_path, rows):
+    first = by_tens(spark, tmp_path)
+    first.upsert(rows(1))
+    for version in range(2, 5001):
+        Path(first.record_path(version)).write_text(Path(first.record_path(1)).read_text())
+
+    restarted = by_tens(spark, tmp_path)
+    with mock.patch.object(tables, "files", mock.Mock(wraps=files)) as calls:
+        restarted.upsert(rows(1, 2))
+        assert values(restarted.read(), "id") == [1, 2]
+    assert restarted.version() == 5001
+    assert calls.exists.call_count < 40 and calls.read_text.call_count == 2
+    (listing,) = calls.names_in.call_args_list
+    assert "/data/write-0000005001-" in listing.args[1]
 
 
 def test_landed_responses_come_back_unchanged_whole_or_by_run(spark, tmp_path):

@@ -15,6 +15,7 @@ from tests.support import (
     chart_body,
     daily_series,
     day,
+    last_written,
     market,
     moment,
     response,
@@ -28,6 +29,7 @@ from tickloom.functions.epoch import DAY_MS, HOUR_MS
 from tickloom.operators.bars import daily_prices
 from tickloom.operators.indicators import with_price_indicators
 from tickloom.sources.datasets import INPUT_SCHEMAS, local_rows, read_table, stream_table
+from tickloom.sources.tables import MONTH
 from tickloom.streaming import daily, hourly, intraday, polling
 
 STREAMS = {
@@ -41,6 +43,13 @@ STREAMS = {
     "stream_hourly_alerts": (hourly.live_hourly_alerts, "market_hourly"),
     "stream_forecast_breaches": (hourly.live_forecast_breaches, "market_hourly"),
 }
+LEDGERS = {
+    "stream_hourly_bars": "bar_ticks",
+    "stream_feed_health": "call_outcomes",
+    "stream_poll_sessions": "polls",
+    "stream_hourly_alerts": "hourly_indicators",
+    "stream_forecast_breaches": "watched_bars",
+}
 
 
 class Feed:
@@ -76,6 +85,11 @@ def test_shuffled_and_repeated_rows_with_a_stop_and_a_replay_give_the_batch_resu
     with stopping_before_publishing(live.table), pytest.raises(StreamingQueryException):
         live.catch_up()
 
+    if name in LEDGERS:
+        ledger = warehouse.table(LEDGERS[name])
+        with stopping_before_publishing(ledger), pytest.raises(StreamingQueryException):
+            live.catch_up()
+
     def apply_and_die(batch):
         live.apply_batch(batch)
         raise RuntimeError("stopped before Spark recorded the batch")
@@ -99,7 +113,7 @@ def test_ticks_that_arrive_in_order_are_written_once_and_bad_calls_set_aside(
     feed.deliver([response(2, "a", '{"pri', at=2)])
     feed.deliver([response(3, "a", chart_body([(1, 9), (2, 3)]), at=3)])
     assert values(live.catch_up(), "price") == [1, 2, 3]
-    assert values(live.table.added_since(1), "price") == [3]
+    assert values(last_written(live.table), "price") == [3]
     assert values(warehouse.rejected_by_tick_stream.read(), "verdict") == ["malformed"]
 
 
@@ -126,7 +140,7 @@ def test_a_new_day_finds_its_look_back_in_dense_and_in_sparse_histories(spark, t
     feed.deliver(today)
     expected = with_price_indicators(daily_prices(market(spark, *history, *today)))
     assert_same_rows(live.catch_up().drop("timestamp"), expected)
-    assert values(live.table.added_since(1), "date") == [day(400)] * 3
+    assert values(last_written(live.table), "date") == [day(400)] * 3
 
 
 def test_one_late_coin_among_punctual_ones_is_restated_from_old_rows(spark, tmp_path, warehouse):
@@ -141,7 +155,8 @@ def test_one_late_coin_among_punctual_ones_is_restated_from_old_rows(spark, tmp_
         stored = live.catch_up()
     expected = with_price_indicators(daily_prices(market(spark, *history, *today)))
     assert_same_rows(stored.drop("timestamp"), expected)
-    assert live.table.added_since(1).count() == 30 + len(coins)
+    # The 30 restated days lie in two partitions, and today's rows are added to a third.
+    assert last_written(live.table).count() == (2 * MONTH + 1) * len(coins)
 
 
 def test_a_better_bar_withdraws_an_alert(spark, tmp_path, warehouse):

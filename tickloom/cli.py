@@ -94,9 +94,8 @@ def _show(options: argparse.Namespace) -> None:
     table.read(options.as_of).show(options.rows, truncate=False)
 
 
-def _compact(options: argparse.Namespace) -> None:
+def _superseded(options: argparse.Namespace) -> None:
     table = Warehouse(_spark(options), options.warehouse).table(options.table)
-    table.compact()
     for folder in table.superseded_folders():
         print(folder)
 
@@ -177,9 +176,9 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(run=_show)
 
     command = commands.add_parser(
-        "compact", parents=[one_table], help="rewrite a table and list the folders it has outgrown"
+        "superseded", parents=[one_table], help="list the folders that only past states read"
     )
-    command.set_defaults(run=_compact)
+    command.set_defaults(run=_superseded)
 
     command = commands.add_parser("query", help="run a named query")
     command.add_argument("name", choices=named_queries(), metavar="name")

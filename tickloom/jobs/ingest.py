@@ -158,7 +158,7 @@ def _merge_into(
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     run_ts: datetime | None = None,
 ) -> None:
-    """The first merge writes every row; later ones write only the rows that they change."""
+    """The first merge writes every row; later ones write only the partitions that they change."""
     if not table.version():
         table.replace(merge(start, incoming), run_ts)
         return

@@ -13,11 +13,12 @@ from tickloom.functions.epoch import utc_literal
 from tickloom.operators.bars import dated
 from tickloom.operators.history import next_versions
 from tickloom.operators.indicators import daily_indicators, daily_inputs, fact_rows
-from tickloom.operators.merging import fact_changes
+from tickloom.operators.merging import differing_coins, fact_changes, input_checksums
 from tickloom.operators.quality import fact_failures, repeated_keys
+from tickloom.operators.rows import broadcast_if_small
 from tickloom.schemas import CANDLE_MEASURES, MARKET_MEASURES, SAMPLE_KEY
-from tickloom.session import together
-from tickloom.sources.tables import REPLACE, HistoryTable, StoredTable
+from tickloom.session import cached, together
+from tickloom.sources.tables import HistoryTable, LogTable, StoredTable
 from tickloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,7 +56,7 @@ def publish_if_sound(
         if not check.passed:
             log.error("%s stays as it is: %s", table.path, check)
         elif not table.has_reached(run_ts):
-            draft.publish(REPLACE, run_ts)
+            draft.publish(run_ts)
     return check
 
 
@@ -83,10 +84,25 @@ def rebuild_indicators(
 def update_indicators(
     market: DataFrame, ohlc: DataFrame, warehouse: Warehouse, run_ts: datetime
 ) -> None:
-    """Bring the tracked fact table up to a run's raw tables, writing only the affected rows."""
-    table = warehouse.tracked_indicators
-    if not table.has_reached(run_ts):
-        table.upsert(fact_changes(table.read(), daily_inputs(dated(market), ohlc), run_ts), run_ts)
+    """Bring the tracked fact table up to a run's raw tables.
+
+    A checksum per coin, which takes one scan and no shuffle of rows, tells which coins changed.
+    Only those are compared day by day, and only the months that they change are written.
+    """
+    table, known = warehouse.tracked_indicators, warehouse.tracked_inputs
+    if table.has_reached(run_ts):
+        return
+    with known.draft(input_checksums(market, ohlc)) as current:
+        # After a stop between the two writes the checksums are out of date, and no coin is skipped.
+        in_step = known.last_mark() == table.last_mark()
+        before = known.read() if in_step else table.read().select("coin_id").distinct()
+        coins = broadcast_if_small(differing_coins(before, current.read()))
+        stored, market, ohlc = (
+            rows.join(coins, "coin_id", "semi") for rows in (table.read(), dated(market), ohlc)
+        )
+        with cached(fact_changes(stored, daily_inputs(market, ohlc), run_ts)) as changes:
+            table.upsert(changes.where("NOT removed"), run_ts, removed=changes.where("removed"))
+        current.publish(run_ts)
 
 
 def merge_history(
@@ -114,7 +130,7 @@ def snapshot_ohlc(ohlc: DataFrame, warehouse: Warehouse, run_ts: datetime) -> No
     )
 
 
-def _report_repeats(source: DataFrame, report: StoredTable, run_ts: datetime) -> None:
+def _report_repeats(source: DataFrame, report: LogTable, run_ts: datetime) -> None:
     repeated = repeated_keys(source, SAMPLE_KEY)
     report.append(repeated.withColumn("run_ts", utc_literal(run_ts)), run_ts)
 

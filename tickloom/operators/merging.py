@@ -10,7 +10,7 @@ from tickloom.functions.epoch import utc_date, utc_literal
 from tickloom.functions.measures import candle_range
 from tickloom.operators.bars import hourly_bars
 from tickloom.operators.indicators import restated_rows
-from tickloom.operators.rows import greatest_per_key, pair_differs, pair_up
+from tickloom.operators.rows import greatest_per_key, pair_differs, pair_up, union_all
 from tickloom.schemas import CANDLE_MEASURES, DAY_KEY, HOUR_KEY, MARKET_MEASURES, SAMPLE_KEY
 
 _ARRIVAL = ("fetched_at", "fetch_id")
@@ -58,6 +58,25 @@ def _merge(
     )
 
 
+def input_checksums(*tables: DataFrame) -> DataFrame:
+    """Per coin, two sums over the hashes of its rows, which any edit changes and no reordering."""
+    # A hash passes over nulls, so whether each value is one is hashed with it.
+    parts = [[f"{name}, isnull({name})" for name in rows.columns] for rows in tables]
+    hashed = [
+        rows.selectExpr("coin_id", f"xxhash64({', '.join(values)}) AS digest")
+        for rows, values in zip(tables, parts)
+    ]
+    low, high = "sum(shiftright(shiftleft(digest, 32), 32))", "sum(shiftright(digest, 32))"
+    sums = F.expr(f"{low} AS low_bits"), F.expr(f"{high} AS high_bits")
+    return union_all(hashed).groupBy("coin_id").agg(*sums)
+
+
+def differing_coins(before: DataFrame, now: DataFrame) -> DataFrame:
+    """The coins that do not have the same checksums in two tables, or lack them in the first."""
+    both = now.unionByName(before, allowMissingColumns=True)
+    return both.groupBy(*now.columns).count().where("count = 1").select("coin_id").distinct()
+
+
 def fact_changes(stored: DataFrame, inputs: DataFrame, run_ts: datetime) -> DataFrame:
     """The upserts and removals that turn a stored fact table into that of today's daily inputs.
 

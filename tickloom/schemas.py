@@ -47,6 +47,7 @@ INDICATORS = (
     f"intraday_range_pct DOUBLE, {_MOMENTUM}"
 )
 TRACKED_INDICATORS = f"{INDICATORS}, inputs_changed_ts TIMESTAMP_NTZ"
+INPUT_CHECKSUMS = "coin_id STRING, low_bits BIGINT, high_bits BIGINT"
 FORECASTS = f"coin_id STRING, forecast_date DATE, price_pred DOUBLE, {_BAND}"
 ALERTS = f"coin_id STRING, {_ALERT}, alert_date DATE, alert_run_ts TIMESTAMP_NTZ"
 COMPACT_ALERTS = (

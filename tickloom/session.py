@@ -61,8 +61,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions of one block. Lineage is kept, so lost blocks are recomputed.
 
     The cache takes as many partitions as its size calls for. By default it would take all shuffle
-    partitions, and a small batch would be written as that many files.
+    partitions, and a small batch would be written as that many files. Rows that are cached already
+    stay so.
     """
+    if rows.storageLevel.useMemory:
+        yield rows
+        return
     with switched_on(rows.sparkSession, _ADAPT_CACHED_PARTITIONS):
         rows.persist()
     try:

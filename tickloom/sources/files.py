@@ -18,10 +18,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file. Having no content, it appears whole or not at all."""
+def create(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which gets its name only once it is whole. It must not exist yet."""
     system, location = _locate(spark, path)
-    system.create(location, False).close()
+    unfinished = location.suffix(f".{uuid.uuid4().hex}.unfinished")
+    stream = system.create(unfinished, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(unfinished, location):
+        raise FileExistsError(f"another writer has created {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -1,58 +1,62 @@
-"""Parquet tables that change wholly or not at all.
+"""Partitioned Parquet tables that change wholly or not at all.
 
-Spark's own overwrite removes a table before it writes the new one, and its append can stop
-half-way. Here every write goes to a new folder under ``data/`` and counts only once an empty
-marker under ``published/`` names it. Published folders never change, so a DataFrame read from a
-table stays valid while the table moves on. A table has one writer at a time.
+Spark's own overwrite removes a partition before it writes the new one, and its append can stop
+half-way. Here every write goes to a new folder under ``data/``, and counts only once the next
+numbered record under ``state/`` says which folders make up each partition. Reading is a plain scan
+of those folders. They never change, so a DataFrame stays valid while its table moves on. A table
+has one writer at a time.
 
-A write may carry a *mark*: the time of the run that made it, or the version of the table that it
-follows. Marks are how a restarted job knows what is done already.
+A write may carry a *mark*: the time of the run that made it, or the number of its batch. Marks are
+how a restarted job knows what is done already.
 """
 
-from collections.abc import Iterator, Sequence
+import json
+from bisect import bisect_left, bisect_right
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import datetime
-from itertools import pairwise, takewhile
+from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.epoch import DAY_MS, as_utc
+from tickloom.functions.epoch import DAY_MS, as_utc, utc_literal
 from tickloom.schemas import column_names
+from tickloom.session import cached
 from tickloom.sources import files
 from tickloom.sources.datasets import no_rows
 
-REPLACE = "replace"
-APPEND = "append"
-
 Mark = datetime | int | None
-Stretch = tuple[int, int]
 
-# A marker is named <version>-<random>.<mode>.<mark>.<first time>.<last time>.
-_WRITE_NAME = r"\d+-[0-9a-f]+"
-_MARKER_NAME = rf"{_WRITE_NAME}\.(?:{REPLACE}|{APPEND})(?:\.-?\d+){{3}}"
-_MAX_STRETCHES = 16
+# The days in a partition of a table that has about one row per coin and day.
+MONTH = 31
+
+# New keys are added to a partition as one more folder, until it has this many and is written anew.
+_FOLDERS_PER_PARTITION = 16
 
 
 def _mark_number(mark: Mark) -> int:
-    return int(f"{as_utc(mark):%Y%m%d%H%M%S%f}") if isinstance(mark, datetime) else mark or 0
+    if isinstance(mark, datetime):
+        return (as_utc(mark) - datetime.min) // timedelta(microseconds=1)
+    return mark or 0
+
+
+def _distinct(rows: DataFrame, partition: Column) -> set[int]:
+    """The partitions that some rows lie in, whose number the calendar bounds."""
+    return {number for (number,) in rows.select(partition).distinct().collect()}
 
 
 @dataclass(frozen=True)
-class Write:
-    """A published folder: whether it replaces earlier ones, and its mark and times, or else 0."""
+class State:
+    """A table after a number of writes: their greatest mark, and each partition's folders."""
 
-    name: str
-    mode: str
-    mark: int
-    first: int
-    last: int
+    version: int = 0
+    mark: int = 0
+    partitions: dict[int, list[str]] = field(default_factory=dict)
 
-    @property
-    def version(self) -> int:
-        """The write's place in the table's life, counted from 1."""
-        return int(self.name.partition("-")[0])
+    def folders(self, partitions: Iterable[int]) -> list[str]:
+        """The folders of those of some partitions that exist."""
+        return [name for number in sorted(partitions) for name in self.partitions.get(number, [])]
 
 
 @dataclass
@@ -60,53 +64,63 @@ class Draft:
     """Rows that are written but not yet part of their table, so that they can be checked."""
 
     table: "StoredTable"
-    name: str
     row_count: int = 0
-    first: int = 0
-    last: int = 0
+    folders: dict[int, str] = field(default_factory=dict)
     published: bool = False
 
     def read(self) -> DataFrame:
         """The rows as they were written."""
-        return self.table.scan([self.name]).select(*self.table.columns)
-
-    def publish(self, mode: str, mark: Mark = None) -> None:
-        """Make the rows part of the table, in one step."""
-        # Set first: the folder must stay even if the answer to creating the marker gets lost.
+        return self.table.scan(self.folders.values())
+
+    def publish(self, mark: Mark = None, replacing: Collection[int] | None = None) -> None:
+        """In one step, add the rows and drop some partitions' old ones; by default, all."""
+        before = self.table.state()
+        kept = () if replacing is None else before.partitions.keys() - set(replacing)
+        partitions = {number: before.partitions[number] for number in kept}
+        for number, name in self.folders.items():
+            partitions[number] = [*partitions.get(number, []), name]
+        record = {"mark": max(before.mark, _mark_number(mark)), "partitions": partitions}
+        # Set first: the folder must stay even if the answer to creating the record gets lost.
         self.published = True
-        marker = f"{self.name}.{mode}.{_mark_number(mark)}.{self.first}.{self.last}"
-        files.touch(self.table.spark, f"{self.table.path}/published/{marker}")
+        files.create(self.table.spark, self.table.record_path(before.version + 1), json.dumps(record))
 
 
 class StoredTable:
-    """A table that is replaced or appended to. It is created by its first write."""
-
-    _bookkeeping = "write STRING"
-    _time = "0"
+    """A table that is replaced as a whole. It is created by its first write."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = column_names(schema)
+        self.partition: Column | int = 0
+        self._seen = State()
+
+    def state(self) -> State:
+        """The newest record. It is sought from the last one seen, and no folder is listed."""
+
+        def is_absent(version: int) -> bool:
+            return not files.exists(self.spark, self.record_path(version))
 
-    def writes(self) -> list[Write]:
-        """All published writes, oldest first."""
-        markers = files.names_in(self.spark, f"{self.path}/published", _MARKER_NAME)
-        parts = (marker.split(".") for marker in markers)
-        return [Write(name, mode, *map(int, numbers)) for name, mode, *numbers in parts]
+        seen, leap = self._seen.version, 1
+        while not is_absent(seen + leap):
+            leap *= 2
+        if leap > 1:
+            absent = bisect_left(range(seen + leap), True, seen + leap // 2 + 1, key=is_absent)
+            self._seen = self._record(absent - 1)
+        return self._seen
 
     def version(self) -> int:
-        """The version of the newest write; 0 for a table that is absent."""
-        return max((write.version for write in self.writes()), default=0)
+        """The number of writes; 0 for a table that is absent."""
+        return self.state().version
 
     def last_mark(self) -> int:
         """The greatest mark of any write; 0 if there is none."""
-        return max((write.mark for write in self.writes()), default=0)
+        return self.state().mark
 
     def holds(self, mark: Mark) -> bool:
         """Whether a write with exactly this mark is published."""
-        return bool(mark) and any(write.mark == _mark_number(mark) for write in self.writes())
+        return bool(mark) and self._state_at(mark).mark == _mark_number(mark)
 
     def has_reached(self, mark: Mark) -> bool:
         """Whether a write with this mark or a later one is published."""
@@ -117,216 +131,173 @@ class StoredTable:
         return self.last_mark() > _mark_number(mark)
 
     def read(self, as_of: Mark = None) -> DataFrame:
-        """The table's rows, now or as they stood before any write with a later mark."""
-        return self._resolve(self._live(as_of)).selectExpr(*self.columns)
-
-    def added_since(self, version: int) -> DataFrame:
-        """The rows appended or upserted after a version."""
-        added = [w for w in self.writes() if w.version > version and w.mode == APPEND]
-        return self._resolve(added).selectExpr(*self.columns)
-
-    def added_by(self, mark: Mark) -> DataFrame:
-        """The rows appended under exactly this mark, or without one."""
-        added = [w for w in self.writes() if w.mark == _mark_number(mark) and w.mode == APPEND]
-        return self._resolve(added).selectExpr(*self.columns)
+        """The table's rows, now or without the writes that have a later mark."""
+        state = self.state() if as_of is None else self._state_at(as_of)
+        return self.scan(state.folders(state.partitions))
 
     def replace(self, rows: DataFrame, mark: Mark = None, *, unless_empty: bool = False) -> None:
         """Replace all rows, unless the table has reached the mark already."""
         if self.has_reached(mark):
             return
-        with self.draft(rows) as draft:
+        with self.draft(rows, self.partition) as draft:
             if draft.row_count or not unless_empty:
-                draft.publish(REPLACE, mark)
-
-    def append(self, rows: DataFrame, mark: Mark = None, *, once: bool = True) -> None:
-        """Add rows if there are any; with ``once``, only if the table does not hold the mark."""
-        if once and self.holds(mark):
-            return
-        with self.draft(rows) as draft:
-            if draft.row_count:
-                draft.publish(APPEND, mark)
-
-    def compact(self) -> None:
-        """Rewrite a table that is spread over several folders into one."""
-        if len(self._live()) > 1:
-            self.replace(self.read())
+                draft.publish(mark)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier states and of killed writers; their removal is left to the owner."""
-        live = {f"write={write.name}" for write in self._live()}
-        found = files.names_in(self.spark, f"{self.path}/data", f"write={_WRITE_NAME}")
-        return [f"{self.path}/data/{name}" for name in found if name not in live]
+        state, data = self.state(), f"{self.path}/data"
+        live, found = set(state.folders(state.partitions)), []
+        partly_live = {name.partition("/")[0] for name in live}
+        for write in files.names_in(self.spark, data, r"write-\d+-[0-9a-f]+"):
+            found += self._partition_folders(write).values() if write in partly_live else [write]
+        return [f"{data}/{name}" for name in found if name not in live]
 
     @contextmanager
-    def draft(self, rows: DataFrame) -> Iterator[Draft]:
-        """Write rows to a new folder, which is dropped unless the block publishes it."""
-        folder = files.OwnFolder(self.spark, f"{self.path}/data", f"write={self.version() + 1:010}")
-        draft = Draft(self, folder.name.removeprefix("write="))
+    def draft(self, rows: DataFrame, partition: Column | int = 0) -> Iterator[Draft]:
+        """Write rows to a new folder, which is dropped unless the block publishes some."""
+        folder = files.OwnFolder(self.spark, f"{self.path}/data", f"write-{self.version() + 1:010}")
+        draft, written = Draft(self), Observation()
+        rows, counted = rows.selectExpr(*self.columns), F.expr("count(*) AS rows")
         try:
-            written = Observation()
-            observed = rows.observe(
-                written,
-                F.expr("count(*) AS rows"),
-                F.expr(f"coalesce(min({self._time}), 0) AS first"),
-                F.expr(f"coalesce(max({self._time}), 0) AS last"),
-            )
-            self._writer(observed).parquet(folder.path)
-            seen = written.get
-            draft.row_count, draft.first, draft.last = seen["rows"], seen["first"], seen["last"]
+            if isinstance(partition, int):
+                rows.observe(written, counted).write.parquet(folder.path)
+                draft.folders = {partition: folder.name} if written.get["rows"] else {}
+            else:
+                arranged = rows.withColumn("part", partition).hint("rebalance", "part")
+                arranged.observe(written, counted).write.partitionBy("part").parquet(folder.path)
+                draft.folders = self._partition_folders(folder.name)
+            draft.row_count = written.get["rows"] if draft.folders else 0
             yield draft
         finally:
-            if not draft.published:
+            if not (draft.published and draft.folders):
                 folder.remove()
 
-    def scan(self, names: Sequence[str]) -> DataFrame:
-        """The raw rows of some writes, each with the name of its write in ``write``."""
-        schema = f"{self.schema}, {self._bookkeeping}"
-        if not names:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*map(self._folder, names))
+    def scan(self, folders: Iterable[str]) -> DataFrame:
+        """The rows of some of the table's folders."""
+        if paths := [f"{self.path}/data/{name}" for name in folders]:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        return no_rows(self.spark, self.schema)
+
+    def record_path(self, version: int) -> str:
+        """Where the state after a number of writes is kept."""
+        return f"{self.path}/state/{version:010}.json"
 
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/data/write={name}"
+    def _record(self, version: int) -> State:
+        if not version:
+            return State()
+        record = json.loads(files.read_text(self.spark, self.record_path(version)))
+        partitions = {int(number): names for number, names in record["partitions"].items()}
+        return State(version, record["mark"], partitions)
 
-    def _live(self, as_of: Mark = None) -> list[Write]:
-        live: list[Write] = []
-        for write in takewhile(lambda w: not as_of or w.mark <= _mark_number(as_of), self.writes()):
-            if write.mode == REPLACE:
-                live.clear()
-            live.append(write)
-        return live
+    def _state_at(self, mark: Mark) -> State:
+        state, number = self.state(), _mark_number(mark)
+        if state.mark <= number:
+            return state
+        versions = range(1, state.version)
+        return self._record(bisect_right(versions, number, key=lambda at: self._record(at).mark))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.selectExpr(*self.columns).write
+    def _partition_folders(self, write: str) -> dict[int, str]:
+        names = files.names_in(self.spark, f"{self.path}/data/{write}", r"part=-?\d+")
+        return {int(name.removeprefix("part=")): f"{write}/{name}" for name in names}
 
-    def _resolve(self, writes: Sequence[Write]) -> DataFrame:
-        return self.scan([write.name for write in writes])
+
+class LogTable(StoredTable):
+    """A table that is appended to, with a partition for each run. Runs may come in any order."""
+
+    def append(self, rows: DataFrame, mark: Mark = None, *, once: bool = True) -> None:
+        """Add rows if there are any; with ``once``, only if the table does not hold the mark."""
+        if once and self.holds(mark):
+            return
+        with self.draft(rows, _mark_number(mark)) as draft:
+            if draft.row_count:
+                draft.publish(mark, replacing=())
+
+    def added_by(self, mark: Mark) -> DataFrame:
+        """The rows appended under exactly this mark, or without one."""
+        return self.scan(self.state().folders([_mark_number(mark)]))
+
+    def _state_at(self, mark: Mark) -> State:
+        state = self.state()
+        runs = {run: names for run, names in state.partitions.items() if run <= _mark_number(mark)}
+        return State(state.version, max(runs, default=0), runs)
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per key. An upsert stores only its rows, and the newest wins on read.
+    """A table with one row per key, partitioned into stretches of ``days`` by each row's ``day``.
 
-    Filters on key columns reach the files. A table that is read whole in every batch should set
-    ``compact_after``, the number of folders at which it is rewritten into one.
+    ``day`` is an SQL expression that counts days since 1970. A write reads only the partitions that
+    its rows lie in, and writes anew only those in which it changes a stored row.
     """
 
-    _bookkeeping = "removed BOOLEAN, write STRING"
-
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        compact_after: int | None = None,
+        self, spark: SparkSession, path: str, schema: str, key: Iterable[str], day: str, days: int
     ) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self.compact_after = compact_after
+        self.partition = F.expr(f"floor({day} / {days:d}) AS part")
+        self._day, self._days = F.expr(day), days
 
-    def read_around(self, rows: DataFrame, margin: int = 0) -> DataFrame:
-        """The stored rows that might share a key with ``rows``; without a time in the key, all."""
-        return self.read()
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that some rows lie in."""
+        state = self.state()
+        return self.scan(state.folders(_distinct(rows, self.partition) if state.partitions else ()))
 
-    def upsert(self, changes: DataFrame, mark: Mark = None) -> None:
-        """Store one change per key; a true ``removed`` column deletes the key.
+    def read_between(self, first_day: int, last_day: int) -> DataFrame:
+        """The rows from one day since 1970 to another."""
+        state, stretch = self.state(), range(first_day // self._days, last_day // self._days + 1)
+        rows = self.scan(state.folders(number for number in state.partitions if number in stretch))
+        return rows.where(self._day.between(first_day, last_day))
+
+    def upsert(self, rows: DataFrame, mark: Mark = None, removed: DataFrame | None = None) -> None:
+        """Store one row per key, and delete the keys of the ``removed`` rows that they lack.
 
         Nothing happens if the table has reached the mark. A new mark is recorded even without rows.
         """
         if self.has_reached(mark):
             return
-        with self.draft(changes) as draft:
-            if draft.row_count or mark:
-                draft.publish(APPEND, mark)
-        if self.compact_after and len(self._live()) >= self.compact_after:
-            self.compact()
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        removed = "removed" if "removed" in rows.columns else "false AS removed"
-        return rows.selectExpr(*self.columns, removed).write
-
-    def _resolve(self, writes: Sequence[Write]) -> DataFrame:
-        rows = super()._resolve(writes)
-        if len(writes) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("write"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows.where("NOT removed")
-
-
-class TimedTable(KeyedTable):
-    """A keyed table whose key starts with a time, as a ``date`` or in epoch milliseconds.
-
-    Markers record the times that a write covers, and files are sorted by time. Reading around a
-    batch thus skips all other folders and pages, and costs the same whatever the table's age.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
-        super().__init__(spark, path, schema, key)
-        self._by_date = key[0] == "date"
-        self._time = "unix_date(date)" if self._by_date else key[0]
-
-    def read_around(self, rows: DataFrame, margin: int = 0) -> DataFrame:
-        """At least the stored rows whose time is within a margin of the time of one of ``rows``."""
-        if not self.version():
-            return self.read()
-        day = F.expr(self._time if self._by_date else f"floor({self._time} / {DAY_MS})")
-        time = F.expr(self._time)
-        days = rows.groupBy(day).agg(F.min(time) - margin, F.max(time) + margin).collect()
-        return self.read_between(*_bridged(sorted((first, last) for _, first, last in days)))
-
-    def read_between(self, *stretches: Stretch) -> DataFrame:
-        """The rows within some stretches of time, given in days since 1970 or in milliseconds."""
-        overlapping = [
-            write
-            for write in self._live()
-            if any(write.first <= last and first <= write.last for first, last in stretches)
-        ]
-        bound = "date_from_unix_date({})" if self._by_date else "{}"
-        within = [
-            f"{self.key[0]} BETWEEN {bound.format(first)} AND {bound.format(last)}"
-            for first, last in stretches
-        ]
-        rows = self._resolve(overlapping).where(" OR ".join(within) or "false")
-        return rows.selectExpr(*self.columns)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows.sortWithinPartitions(self.key[0]))
-
-
-def _bridged(stretches: Sequence[Stretch]) -> list[Stretch]:
-    """Ordered stretches, with all but the widest gaps bridged to keep the filter on them short."""
-    if len(stretches) <= _MAX_STRETCHES:
-        return list(stretches)
-    gap_before = {at: stretches[at][0] - stretches[at - 1][1] for at in range(1, len(stretches))}
-    by_gap = sorted(gap_before, key=gap_before.get, reverse=True)
-    cuts = [0, *sorted(by_gap[: _MAX_STRETCHES - 1]), len(stretches)]
-    return [(stretches[start][0], stretches[end - 1][1]) for start, end in pairwise(cuts)]
+        state = self.state()
+        if not state.partitions:
+            self.replace(rows, mark, unless_empty=not mark)
+            return
+        with cached(rows.selectExpr(*self.columns)) as rows:
+            keys = rows.select(*self.key, self.partition)
+            if removed is not None:
+                keys = keys.union(removed.select(*self.key, self.partition))
+            touched = _distinct(keys, F.col("part"))
+            if not touched and not mark:
+                return
+            stale = {at for at in touched if len(state.folders([at])) >= _FOLDERS_PER_PARTITION}
+            if others := state.folders(touched - stale):
+                stale |= _distinct(self.scan(others).join(keys, self.key, "semi"), self.partition)
+            survivors = self.scan(state.folders(stale)).join(keys, self.key, "anti")
+            with self.draft(rows.unionByName(survivors), self.partition) as draft:
+                draft.publish(mark, replacing=stale)
 
 
 class HistoryTable(StoredTable):
     """Row versions with a ``valid_to`` that is null while they are open.
 
-    Each write holds all open versions and those that it closed. Closed versions are thus written
-    once, and a merge neither reads nor rewrites them.
+    Open versions are partitioned by the month of their ``timestamp``. Closed ones are written once,
+    to a partition of the run that closed them, and no merge reads them.
     """
 
-    _bookkeeping = "write STRING, is_open BOOLEAN"
-
     def open_versions(self) -> DataFrame:
         """The versions that are in force."""
-        return self._resolve(self._live()[-1:]).where("is_open").selectExpr(*self.columns)
-
-    def advance(self, versions: DataFrame, mark: Mark) -> None:
-        """Store a run's open and newly closed versions, unless the table has reached its mark."""
-        if not self.has_reached(mark):
-            with self.draft(versions) as draft:
-                draft.publish(APPEND, mark)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        flagged = rows.selectExpr(*self.columns, "valid_to IS NULL AS is_open")
-        return flagged.write.partitionBy("is_open")
+        state, first_run = self.state(), _mark_number(datetime(2, 1, 1))
+        return self.scan(state.folders(number for number in state.partitions if number < first_run))
 
-    def _resolve(self, writes: Sequence[Write]) -> DataFrame:
-        in_newest = F.col("write").isin([write.name for write in writes[-1:]])
-        return super()._resolve(writes).where(~F.col("is_open") | in_newest)
+    def advance(self, versions: DataFrame, run_ts: datetime) -> None:
+        """Given a run's open and newly closed versions, write the months in which any changed."""
+        if self.has_reached(run_ts):
+            return
+        month = F.expr(f"floor(timestamp / {MONTH * DAY_MS})")
+        partition = F.when(F.isnull("valid_to"), month).otherwise(_mark_number(run_ts))
+        if not self.state().partitions:
+            with self.draft(versions, partition) as draft:
+                draft.publish(run_ts)
+            return
+        with cached(versions):
+            is_change = F.coalesce("valid_to", "valid_from") == utc_literal(run_ts)
+            changed = _distinct(versions.where(is_change), month)
+            with self.draft(versions.where(month.isin(*changed)), partition) as draft:
+                draft.publish(run_ts, replacing=changed)

@@ -7,17 +7,10 @@ from typing import Any, Generic, TypeVar
 from pyspark.sql import SparkSession
 
 from tickloom import schemas
-from tickloom.schemas import DAY_KEY, SAMPLE_KEY
+from tickloom.functions.epoch import DAY_MS
+from tickloom.schemas import DAY_KEY, HOUR_KEY, SAMPLE_KEY
 from tickloom.sources.scratch import new_folder
-from tickloom.sources.tables import HistoryTable, KeyedTable, StoredTable, TimedTable
-
-# Keyed tables that every batch reads in full are rewritten once they span this many folders.
-COMPACT_AFTER = 16
-
-_CALL = ("fetched_at", "fetch_id")
-_TICK = ("timestamp", "coin_id")
-_DAY = ("date", "coin_id")
-_HOUR = ("date", "coin_id", "hour_ts")
+from tickloom.sources.tables import MONTH, HistoryTable, KeyedTable, LogTable, StoredTable
 
 Kind = TypeVar("Kind", bound=StoredTable)
 
@@ -37,18 +30,29 @@ class _Table(Generic[Kind]):
 
 
 def _plain(layer: str, schema: str) -> _Table[StoredTable]:
-    """A table that is replaced or appended to."""
+    """A table that is replaced as a whole."""
     return _Table(StoredTable, layer, schema)
 
 
-def _keyed(layer: str, schema: str, key: Sequence[str]) -> _Table[KeyedTable]:
-    """A keyed table that its job reads in full, and which therefore compacts itself."""
-    return _Table(KeyedTable, layer, schema, key=key, compact_after=COMPACT_AFTER)
+def _log(layer: str, schema: str) -> _Table[LogTable]:
+    """A table that each run appends to."""
+    return _Table(LogTable, layer, schema)
+
+
+def _keyed(
+    layer: str, schema: str, key: Sequence[str], day: str = "unix_date(date)", days: int = 1
+) -> _Table[KeyedTable]:
+    """A table with one row per key, in partitions of some days."""
+    return _Table(KeyedTable, layer, schema, key=key, day=day, days=days)
+
+
+def _day_of(millis: str) -> str:
+    return f"floor({millis} / {DAY_MS})"
 
 
-def _timed(layer: str, schema: str, key: Sequence[str]) -> _Table[TimedTable]:
-    """A keyed table that is read by stretches of time, which is the first column of its key."""
-    return _Table(TimedTable, layer, schema, key=key)
+def _calls(layer: str, schema: str) -> _Table[KeyedTable]:
+    """A table with one row per call, by the day of its answer."""
+    return _keyed(layer, schema, ["fetched_at", "fetch_id"], _day_of("fetched_at"))
 
 
 class Warehouse:
@@ -57,15 +61,15 @@ class Warehouse:
     # What the source sent.
     market_daily = _plain("raw", schemas.MARKET_DAILY)
     ohlc = _plain("raw", schemas.OHLC)
-    market_hourly = _plain("raw", schemas.HOURLY_LOG)
-    merged_daily = _keyed("raw", schemas.MERGED_DAILY, SAMPLE_KEY)
-    merged_hourly = _timed("raw", schemas.MERGED_HOURLY, _HOUR)
+    market_hourly = _log("raw", schemas.HOURLY_LOG)
+    merged_daily = _keyed("raw", schemas.MERGED_DAILY, SAMPLE_KEY, _day_of("timestamp"), MONTH)
+    merged_hourly = _keyed("raw", schemas.MERGED_HOURLY, HOUR_KEY)
 
     # What the batch jobs compute from it.
     indicators = _plain("analytics", schemas.INDICATORS)
-    tracked_indicators = _keyed("analytics", schemas.TRACKED_INDICATORS, DAY_KEY)
-    forecasts = _plain("analytics", schemas.FORECASTS)
-    alerts = _plain("analytics", schemas.ALERTS)
+    tracked_indicators = _keyed("analytics", schemas.TRACKED_INDICATORS, DAY_KEY, days=MONTH)
+    forecasts = _log("analytics", schemas.FORECASTS)
+    alerts = _log("analytics", schemas.ALERTS)
     compact_alerts = _plain("analytics", schemas.COMPACT_ALERTS)
     watchlist_alerts = _plain("analytics", schemas.WATCHLIST_ALERTS)
 
@@ -74,39 +78,42 @@ class Warehouse:
     ohlc_history = _Table(HistoryTable, "snapshot", schemas.OHLC_HISTORY)
 
     # What the streams keep current.
-    ticks = _timed("live", schemas.TICKS, _TICK)
-    hourly_bars = _timed("live", schemas.TICK_BARS, _HOUR)
-    quotes = _keyed("live", schemas.QUOTES, ["coin_id"])
-    feed_health = _keyed("live", schemas.FEED_HEALTH, ["hour_ts"])
-    poll_sessions = _keyed("live", schemas.POLL_SESSIONS, ["coin_id", "first_fetched_at"])
-    daily_candles = _timed("live", schemas.LIVE_CANDLES, _DAY)
-    daily_indicators = _timed("live", schemas.LIVE_INDICATORS, _DAY)
-    hourly_alerts = _timed("live", schemas.HOURLY_ALERTS, [*_HOUR, "alert_type"])
-    forecast_breaches = _timed("live", schemas.BREACHES, _HOUR)
-
-    # What the streams have seen, where their own table does not tell.
-    bar_ticks = _timed("ledger", schemas.TICKS, _TICK)
-    call_outcomes = _timed("ledger", schemas.CALL_OUTCOMES, _CALL)
-    polls = _timed("ledger", schemas.POLLS, _CALL)
-    hourly_indicators = _timed("ledger", schemas.HOURLY_INDICATORS, _HOUR)
-    watched_bars = _timed("ledger", schemas.WATCHED_BARS, _HOUR)
+    ticks = _keyed("live", schemas.TICKS, SAMPLE_KEY, _day_of("timestamp"))
+    hourly_bars = _keyed("live", schemas.TICK_BARS, HOUR_KEY)
+    quotes = _keyed("live", schemas.QUOTES, ["coin_id"], day="0")
+    feed_health = _keyed("live", schemas.FEED_HEALTH, ["hour_ts"], "unix_date(date(hour_ts))", MONTH)
+    poll_sessions = _keyed(
+        "live", schemas.POLL_SESSIONS, ["coin_id", "last_fetched_at"], _day_of("last_fetched_at")
+    )
+    daily_candles = _keyed("live", schemas.LIVE_CANDLES, DAY_KEY, days=MONTH)
+    daily_indicators = _keyed("live", schemas.LIVE_INDICATORS, DAY_KEY, days=MONTH)
+    hourly_alerts = _keyed("live", schemas.HOURLY_ALERTS, [*HOUR_KEY, "alert_type"])
+    forecast_breaches = _keyed("live", schemas.BREACHES, HOUR_KEY)
+
+    # What the jobs and streams have seen, where their own table does not tell.
+    tracked_inputs = _plain("ledger", schemas.INPUT_CHECKSUMS)
+    bar_ticks = _keyed("ledger", schemas.TICKS, SAMPLE_KEY, _day_of("timestamp"))
+    call_outcomes = _calls("ledger", schemas.CALL_OUTCOMES)
+    polls = _calls("ledger", schemas.POLLS)
+    hourly_indicators = _keyed("ledger", schemas.HOURLY_INDICATORS, HOUR_KEY)
+    watched_bars = _keyed("ledger", schemas.WATCHED_BARS, HOUR_KEY)
 
     # The responses that a job could not use; each job has a table of its own.
-    rejected_charts = _timed("quarantine", schemas.QUARANTINE, _CALL)
-    rejected_candles = _timed("quarantine", schemas.QUARANTINE, _CALL)
-    rejected_intraday = _timed("quarantine", schemas.QUARANTINE, _CALL)
-    rejected_by_daily_merge = _timed("quarantine", schemas.QUARANTINE, _CALL)
-    rejected_by_hourly_merge = _timed("quarantine", schemas.QUARANTINE, _CALL)
-    rejected_by_tick_stream = _timed("quarantine", schemas.QUARANTINE, _CALL)
-    rejected_by_bar_stream = _timed("quarantine", schemas.QUARANTINE, _CALL)
+    rejected_charts = _calls("quarantine", schemas.QUARANTINE)
+    rejected_candles = _calls("quarantine", schemas.QUARANTINE)
+    rejected_intraday = _calls("quarantine", schemas.QUARANTINE)
+    rejected_by_daily_merge = _calls("quarantine", schemas.QUARANTINE)
+    rejected_by_hourly_merge = _calls("quarantine", schemas.QUARANTINE)
+    rejected_by_tick_stream = _calls("quarantine", schemas.QUARANTINE)
+    rejected_by_bar_stream = _calls("quarantine", schemas.QUARANTINE)
     rejected_by_audit = _plain("quarantine", f"feed STRING, {schemas.QUARANTINE}")
 
     # Other findings.
     call_verdicts = _plain("audit", schemas.CALL_VERDICTS)
     undated_market = _plain("audit", schemas.MARKET_DAILY)
     undated_ohlc = _plain("audit", schemas.OHLC)
-    repeated_market_keys = _plain("audit", schemas.REPEATED_KEYS)
-    repeated_ohlc_keys = _plain("audit", schemas.REPEATED_KEYS)
+    repeated_market_keys = _log("audit", schemas.REPEATED_KEYS)
+    repeated_ohlc_keys = _log("audit", schemas.REPEATED_KEYS)
     unserved_lists = _plain("audit", schemas.UNSERVED_LISTS)
 
     def __init__(self, spark: SparkSession, root: str) -> None:

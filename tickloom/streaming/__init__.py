@@ -1,7 +1,7 @@
 """Streams that keep the live tables current, whatever the order in which rows arrive.
 
-Spark's state store is used where state is bounded: one quote per coin, or the hours that a
-watermark has not yet closed. Where no row is too late, state would grow for ever. Those streams
-keep what they have seen in their own table or in a stored *ledger*, of which a batch reads only the
-times that it touches. A batch that is replayed after a stop changes nothing.
+Spark's state store is used where state is bounded: one quote per coin. Where no row is too late,
+state would grow for ever, and a watermark would lose rows. Those streams keep what they have seen
+in their own table or in a stored *ledger*, of which a batch reads only the partitions that it
+touches. A batch that is replayed after a stop changes nothing.
 """

@@ -15,7 +15,7 @@ from tickloom.operators.forecast_log import band_breaches, bands_in_force
 from tickloom.operators.rows import broadcast_if_small
 from tickloom.sources.tables import KeyedTable
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.live import LiveTable, compared, follow, record_new, with_removals
+from tickloom.streaming.live import LiveTable, compared, record_new
 from tickloom.streaming.series import restate_series
 
 _BAR_KEY = ("date", *schemas.HOUR_KEY)
@@ -28,14 +28,13 @@ def live_hourly_alerts(
     """RSI and trend alerts per hour, restated or withdrawn when a late or better bar arrives."""
     series, alerts = warehouse.hourly_indicators, warehouse.hourly_alerts
 
-    def alert_changes(restated: DataFrame) -> DataFrame:
+    def restate_alerts(restated: DataFrame) -> None:
         raised = apply_rules(restated, [rsi_rule(thresholds), trend_rule()], _BAR_KEY)
-        return _replacing_hours(alerts, restated, raised)
+        _replace_hours(alerts, restated, raised)
 
     def apply_batch(batch: DataFrame) -> None:
-        preference = [*BAR_PREFERENCE, "date"]
-        restate_series(series, _arrived_bars(batch), "hour_ts", preference, _USUAL_LOOKBACK_DAYS)
-        follow(series, alerts, alert_changes)
+        arrived, preference = _arrived_bars(batch), [*BAR_PREFERENCE, "date"]
+        restate_series(series, arrived, "hour_ts", preference, _USUAL_LOOKBACK_DAYS, restate_alerts)
 
     return LiveTable(alerts, bars, apply_batch)
 
@@ -46,14 +45,13 @@ def live_forecast_breaches(
     """The hours whose price left the forecast band in force; a better bar may withdraw one."""
     best, breaches = warehouse.watched_bars, warehouse.forecast_breaches
 
-    def breach_changes(new_bars: DataFrame) -> DataFrame:
+    def restate_breaches(new_bars: DataFrame) -> None:
         days = broadcast_if_small(new_bars.select("forecast_date").distinct())
         bands = bands_in_force(forecast_log.join(days, "forecast_date", "semi"))
-        return _replacing_hours(breaches, new_bars, band_breaches(new_bars, bands))
+        _replace_hours(breaches, new_bars, band_breaches(new_bars, bands))
 
     def apply_batch(batch: DataFrame) -> None:
-        record_new(best, _arrived_bars(batch), compared(BAR_PREFERENCE, ">"))
-        follow(best, breaches, breach_changes)
+        record_new(best, _arrived_bars(batch), compared(BAR_PREFERENCE, ">"), restate_breaches)
 
     return LiveTable(breaches, bars, apply_batch)
 
@@ -64,7 +62,6 @@ def _arrived_bars(batch: DataFrame) -> DataFrame:
     return bars.selectExpr("*", "to_date(hour_ts) AS date")
 
 
-def _replacing_hours(table: KeyedTable, hours: DataFrame, rows: DataFrame) -> DataFrame:
-    """The changes after which a table holds exactly ``rows`` for some coins' ``hours``."""
-    replaced = table.read_around(hours).join(hours, list(_BAR_KEY), "semi")
-    return with_removals(rows, replaced, table.key)
+def _replace_hours(table: KeyedTable, hours: DataFrame, rows: DataFrame) -> None:
+    """Make a table hold exactly ``rows`` for some coins' ``hours``."""
+    table.upsert(rows, removed=table.read_around(hours).join(hours, list(_BAR_KEY), "semi"))

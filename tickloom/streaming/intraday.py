@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.epoch import HOUR_MS, utc_hour
+from tickloom.functions.epoch import utc_hour
 from tickloom.jobs.ingest import screened_calls
 from tickloom.operators.bars import hourly_bars
 from tickloom.operators.payloads import chart_samples, screen_charts
 from tickloom.operators.rows import spread_if_narrow
 from tickloom.operators.ticks import MAX_TICK_AGE_MS, first_ticks, latest_quotes
-from tickloom.schemas import HOUR_KEY
 from tickloom.sources.tables import KeyedTable
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.live import LiveTable, compared, follow, record_new
+from tickloom.streaming.live import Derive, LiveTable, compared, record_new, with_stored
 
 
 def live_ticks(
@@ -35,27 +34,34 @@ def live_hourly_bars(
     """One bar per coin and hour, rebuilt from the distinct ticks whenever the hour gains one."""
     ticks, bars = warehouse.bar_ticks, warehouse.hourly_bars
 
-    def touched_bars(new_ticks: DataFrame) -> DataFrame:
+    def rebuild_bars(new_ticks: DataFrame) -> None:
         touched = new_ticks.select("coin_id", utc_hour("timestamp").alias("hour_ts")).distinct()
-        nearby = ticks.read_around(new_ticks, HOUR_MS)
-        return hourly_bars(nearby).join(touched, list(HOUR_KEY), "semi")
+        bars.upsert(hourly_bars(with_stored(ticks, new_ticks)).join(touched, bars.key, "semi"))
 
     def apply_batch(batch: DataFrame) -> None:
-        _record_ticks(batch, ticks, warehouse.rejected_by_bar_stream, max_age_ms)
-        follow(ticks, bars, touched_bars)
+        _record_ticks(batch, ticks, warehouse.rejected_by_bar_stream, max_age_ms, rebuild_bars)
 
     return LiveTable(bars, responses, apply_batch)
 
 
 def live_quotes(responses: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Each coin's newest quote and its change over a day; a late response never sets it back."""
-    quotes = latest_quotes(screen_charts(responses))
-    return LiveTable(warehouse.quotes, quotes, warehouse.quotes.upsert)
+    quotes = warehouse.quotes
+
+    def apply_batch(batch: DataFrame) -> None:
+        # Spark cannot cache a batch that still carries the sort order of a streaming aggregate.
+        quotes.upsert(batch.repartition("coin_id"))
+
+    return LiveTable(quotes, latest_quotes(screen_charts(responses)), apply_batch)
 
 
 def _record_ticks(
-    batch: DataFrame, ticks: KeyedTable, quarantine: KeyedTable, max_age_ms: int
+    batch: DataFrame,
+    ticks: KeyedTable,
+    quarantine: KeyedTable,
+    max_age_ms: int,
+    derive: Derive | None = None,
 ) -> None:
     with screened_calls(spread_if_narrow(batch), quarantine) as calls:
         arrived = first_ticks(chart_samples(calls), max_age_ms)
-        record_new(ticks, arrived, compared(["fetched_at", "fetch_id"], "<"))
+        record_new(ticks, arrived, compared(["fetched_at", "fetch_id"], "<"), derive)

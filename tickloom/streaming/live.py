@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.session import cached
-from tickloom.sources.tables import KeyedTable, StoredTable
+from tickloom.sources.tables import KeyedTable
 
+Derive = Callable[[DataFrame], None]
 
-def trigger_options(every: str | None) -> dict[str, str | bool]:
-    """A batch at an interval such as ``"1 minute"``; without one, stop once nothing is left."""
-    return {"processingTime": every} if every else {"availableNow": True}
+# More days from 1970, in either direction, than any date is.
+ANY_DAY = 2**31
 
 
 @dataclass(frozen=True)
@@ -28,12 +28,13 @@ class LiveTable:
     apply_batch: Callable[[DataFrame], None]
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume the stream; see ``trigger_options`` for ``every``."""
+        """Start or resume, at an interval such as ``"1 minute"`` or until nothing is left."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode("update")
             .foreachBatch(lambda batch, _batch_id: self.apply_batch(batch))
             .option("checkpointLocation", f"{self.table.path}/checkpoint")
-            .trigger(**trigger_options(every))
+            .trigger(**trigger)
             .start()
         )
 
@@ -43,41 +44,44 @@ class LiveTable:
         return self.table.read()
 
 
-def record_new(ledger: KeyedTable, rows: DataFrame, better: str = "false") -> None:
-    """Store the rows, one per key, whose key is new or that are ``better`` than the stored row.
+def record_new(
+    ledger: KeyedTable, rows: DataFrame, better: str = "false", derive: Derive | None = None
+) -> None:
+    """``record`` the rows, one per key, whose key is new or that are ``better`` than the stored.
 
     ``better`` is a condition on the columns of ``new`` and ``old``.
     """
     if not ledger.version():
-        ledger.upsert(rows)
+        record(ledger, rows, derive)
         return
     same_key = " AND ".join(f"new.{name} = old.{name}" for name in ledger.key)
     settled = f"{same_key} AND NOT ({better})"
     with cached(rows):
         stored = ledger.read_around(rows).alias("old")
-        ledger.upsert(rows.alias("new").join(stored, F.expr(settled), "anti"))
+        record(ledger, rows.alias("new").join(stored, F.expr(settled), "anti"), derive)
 
 
-def compared(columns: Sequence[str], operator: str) -> str:
-    """A ``better`` condition that compares ``new`` with ``old`` by some columns in turn."""
-    new, old = (", ".join(f"{side}.{name}" for name in columns) for side in ("new", "old"))
-    return f"struct({new}) {operator} struct({old})"
+def record(ledger: KeyedTable, changes: DataFrame, derive: Derive | None = None) -> None:
+    """Store changes in a ledger, after ``derive`` has applied them to a table that depends on it.
 
+    In this order, a batch that is replayed after a stop between the two writes finds the same
+    changes again, and one that is replayed after both finds none.
+    """
+    if derive is None:
+        ledger.upsert(changes)
+        return
+    with cached(changes.selectExpr(*ledger.columns)) as changes:
+        if not changes.isEmpty():
+            derive(changes)
+            ledger.upsert(changes)
 
-def follow(
-    ledger: StoredTable, table: KeyedTable, changes: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Upsert the ``changes`` caused by the ledger rows that a table has not yet seen.
 
-    The table is marked with the ledger's version in the same write. Each ledger row is therefore
-    applied exactly once, even if the stream stopped between writing the two tables.
-    """
-    version = ledger.version()
-    if version > table.last_mark():
-        table.upsert(changes(ledger.added_since(table.last_mark())), version)
+def with_stored(ledger: KeyedTable, changes: DataFrame) -> DataFrame:
+    """What the partitions of a ledger that some changes lie in will hold once they are recorded."""
+    return ledger.read_around(changes).join(changes, ledger.key, "anti").unionByName(changes)
 
 
-def with_removals(rows: DataFrame, replaced: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Changes that store ``rows`` and remove those of the ``replaced`` rows that they lack."""
-    gone = replaced.select(*key).join(rows, list(key), "anti").withColumn("removed", F.lit(True))
-    return rows.withColumn("removed", F.lit(False)).unionByName(gone, allowMissingColumns=True)
+def compared(columns: Sequence[str], operator: str) -> str:
+    """A ``better`` condition that compares ``new`` with ``old`` by some columns in turn."""
+    new, old = (", ".join(f"{side}.{name}" for name in columns) for side in ("new", "old"))
+    return f"struct({new}) {operator} struct({old})"

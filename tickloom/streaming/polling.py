@@ -7,26 +7,26 @@ in the ledger is enough to recognise it, so no executor has to remember every ca
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.epoch import HOUR_MS, utc_hour
+from tickloom.functions.epoch import DAY_MS, utc_hour
 from tickloom.operators import feeds
 from tickloom.operators.payloads import HTTP_OK, screen_charts
 from tickloom.operators.rows import spread_if_narrow
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.live import LiveTable, follow, record_new, with_removals
+from tickloom.streaming.live import ANY_DAY, LiveTable, record_new, with_stored
 
 
 def live_feed_health(responses: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Per hour: calls, rate limits, failures, bad bodies, and coins left without data."""
     calls, health = warehouse.call_outcomes, warehouse.feed_health
 
-    def touched_hours(new_calls: DataFrame) -> DataFrame:
+    def recount_hours(new_calls: DataFrame) -> None:
         touched = new_calls.select(utc_hour("fetched_at").alias("hour_ts")).distinct()
-        nearby = calls.read_around(new_calls, HOUR_MS)
-        return feeds.hourly_health(nearby).join(touched, "hour_ts", "semi")
+        hours = feeds.hourly_health(with_stored(calls, new_calls))
+        health.upsert(hours.join(touched, "hour_ts", "semi"))
 
     def apply_batch(batch: DataFrame) -> None:
-        record_new(calls, feeds.call_outcomes(screen_charts(spread_if_narrow(batch))).distinct())
-        follow(calls, health, touched_hours)
+        outcomes = feeds.call_outcomes(screen_charts(spread_if_narrow(batch)))
+        record_new(calls, outcomes.distinct(), derive=recount_hours)
 
     return LiveTable(health, responses, apply_batch)
 
@@ -37,21 +37,22 @@ def live_poll_sessions(
     """Each coin's sessions of successful calls, open ones included; a late call may join two."""
     polls, sessions = warehouse.polls, warehouse.poll_sessions
 
-    def touched_sessions(new_polls: DataFrame) -> DataFrame:
+    def extend_sessions(new_polls: DataFrame) -> None:
         spans = feeds.call_spans(new_polls, gap_ms)
         starts = spans.groupBy("coin_id").agg(F.min("first_fetched_at").alias("earliest"))
+        first_day = (new_polls.agg(F.min("fetched_at")).first()[0] - gap_ms) // DAY_MS
         within_reach = (
-            sessions.read()
+            sessions.read_between(first_day, ANY_DAY)
             .join(starts, "coin_id")
             .where(F.col("earliest") - F.col("last_fetched_at") < gap_ms)
             .drop("earliest")
         )
         merged = feeds.merge_spans(spans.unionByName(within_reach), gap_ms)
-        return with_removals(merged, within_reach, sessions.key)
+        # Counts add up, so a replay must be passed over: the mark is the ledger's coming version.
+        sessions.upsert(merged, polls.version() + 1, removed=within_reach)
 
     def apply_batch(batch: DataFrame) -> None:
-        record_new(polls, batch.distinct())
-        follow(polls, sessions, touched_sessions)
+        record_new(polls, batch.distinct(), derive=extend_sessions)
 
     successful = responses.where(F.col("http_status") == HTTP_OK).select(*polls.columns)
     return LiveTable(sessions, successful, apply_batch)

@@ -9,32 +9,35 @@ from tickloom.operators.indicators import STANDARD_LOOKBACKS
 from tickloom.operators.merging import series_changes
 from tickloom.operators.rows import broadcast_if_small
 from tickloom.session import cached
-from tickloom.sources.tables import TimedTable
+from tickloom.sources.tables import KeyedTable
+from tickloom.streaming.live import ANY_DAY, Derive, record
 
 # The share of a batch's coins that may be late without making the others read further back.
 _LATE_SHARE = 0.1
 
-# More days from 1970, in either direction, than any date is.
-_ANY_DAY = 10_000_000
-
 
 def restate_series(
-    table: TimedTable, arrived: DataFrame, time: str, preference: Sequence[str], usual_days: int
+    table: KeyedTable,
+    arrived: DataFrame,
+    time: str,
+    preference: Sequence[str],
+    usual_days: int,
+    derive: Derive | None = None,
 ) -> None:
     """Merge one row per coin and ``time`` into a table, and restate the rows that look back on it.
 
     ``usual_days`` is a number of days that normally holds a full look-back. It decides only how
-    much of the table is read, never the result.
+    much of the table is read, never the result. For ``derive``, see ``record``.
     """
     if not table.version():
-        table.upsert(series_changes(table.read(), arrived, time, preference))
+        record(table, series_changes(table.read(), arrived, time, preference), derive)
         return
     with cached(arrived):
         stored = _with_lookback(table, arrived, usual_days)
-        table.upsert(series_changes(stored, arrived, time, preference))
+        record(table, series_changes(stored, arrived, time, preference), derive)
 
 
-def _with_lookback(table: TimedTable, arrived: DataFrame, usual_days: int) -> DataFrame:
+def _with_lookback(table: KeyedTable, arrived: DataFrame, usual_days: int) -> DataFrame:
     """The stored rows of the arrived coins, from at least a full look-back before their arrivals.
 
     A recent stretch of the table serves most coins. But windows count rows and rows can be late,
@@ -43,15 +46,15 @@ def _with_lookback(table: TimedTable, arrived: DataFrame, usual_days: int) -> Da
     coins = arrived.groupBy("coin_id").agg(F.min(F.unix_date("date")).alias("first_day"))
     start = coins.agg(F.percentile_approx("first_day", _LATE_SHARE)).first()[0]
     if start is None:
-        return table.read_between()
+        return table.scan([])
     covered = (
-        table.read_between((start - usual_days, start - 1))
+        table.read_between(start - usual_days, start - 1)
         .groupBy("coin_id")
         .count()
         .where(F.col("count") >= STANDARD_LOOKBACKS.reach)
         .join(coins.where(F.col("first_day") >= start), "coin_id", "semi")
     )
-    recent = table.read_between((start - usual_days, _ANY_DAY)).join(coins, "coin_id", "semi")
+    recent = table.read_between(start - usual_days, ANY_DAY).join(coins, "coin_id", "semi")
     needy = broadcast_if_small(coins.join(covered, "coin_id", "anti"))
-    older = table.read_between((-_ANY_DAY, start - usual_days - 1)).join(needy, "coin_id", "semi")
+    older = table.read_between(-ANY_DAY, start - usual_days - 1).join(needy, "coin_id", "semi")
     return recent.unionByName(older)
