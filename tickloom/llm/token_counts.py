@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickloom.errors import ChecksFailed, RunOutOfOrder
 from tickloom.llm.texts import per_text
 from tickloom.llm.tokenizing import Encoder
-from tickloom.sources.tables import REPLACE, StoredTable
+from tickloom.sources.tables import StoredTable
 
 GROUP = ("source", "lang", "tokenizer_version")
 TOTALS = (
@@ -90,7 +90,7 @@ class TokenRollup:
         with self._table.draft(summed.where("n_docs != 0 OR n_bytes != 0 OR n_tokens != 0")) as draft:
             if wrong := draft.read().where("n_docs <= 0 OR n_bytes < 0 OR n_tokens < 0").first():
                 raise ChecksFailed(f"batch {batch} would leave {wrong}")
-            draft.publish(REPLACE, batch)
+            draft.publish(batch)
         return True
 
 
