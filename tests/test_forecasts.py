@@ -8,6 +8,7 @@ from pytest import approx
 from tests.support import assert_same_rows, day, price_table, values
 from tickloom.models import comparison, linear, trend
 from tickloom.plans import forecasts, inputs
+from tickloom.sources.datasets import read_table
 
 WEEKDAY_OFFSETS = np.array([0, 3, -2, 0, 1, 5, -4])
 
@@ -84,6 +85,57 @@ def test_a_bend_is_found_and_followed_but_noise_is_no_bend(spark):
     assert ahead["bent"]["trend_sd"].iloc[-1] > 10 * ahead["straight"]["trend_sd"].iloc[-1]
 
 
+def test_bends_late_in_a_history_are_found_and_followed(spark):
+    days, noise = np.arange(744), np.random.default_rng(0).normal(0, 1, 730)
+    truths = {str(bend): 1000 + days - 4 * np.maximum(days - bend, 0) for bend in (620, 657, 701)}
+    prices = price_table(spark, **{bend: truth[:730] + noise for bend, truth in truths.items()})
+    bends = by_coin(trend.changepoints(trend.fit_trends(prices)), "changepoint_date")
+    ahead = by_coin(trend.trend_forecast(prices), "forecast_date")
+    for bend, truth in truths.items():
+        (found,) = bends[bend].itertuples()
+        assert abs((found.changepoint_date - day(bend)).days) <= 10
+        assert (found.slope_before, found.slope_after) == approx((1, -3), abs=0.2)
+        np.testing.assert_allclose(ahead[bend]["price_pred"], truth[730:], atol=5)
+
+
+def test_old_noise_widens_the_band_less_than_recent_noise(spark):
+    noise, calm = np.random.default_rng(0).normal(0, 3, 150), np.zeros(150)
+    line = line_with_weekdays(range(300))
+    prices = price_table(spark, old=line + np.r_[noise, calm], recent=line + np.r_[calm, noise])
+    found = dict(values(trend.trend_forecast(prices, horizon=1), "coin_id", "noise_sd"))
+    assert 0.4 < found["old"] < 1 and found["recent"] == approx(3, rel=0.2)
+
+
+def test_components_have_a_yearly_part_from_two_years_on(spark):
+    days = np.arange(745)
+    cycle = 30 * np.sin(2 * np.pi * days / 365.25 + 1)
+    whole = line_with_weekdays(days) + cycle
+    prices = price_table(spark, long=whole[:731], short=whole[:730], skipped=whole[:9])
+    found = by_coin(trend.components(prices), "date")
+    assert list(found) == ["long", "short"]
+    assert not found["short"]["has_yearly"].any() and not found["short"]["yearly"].any()
+
+    long, offsets = found["long"], WEEKDAY_OFFSETS[days % 7] - WEEKDAY_OFFSETS.mean()
+    assert list(long["date"]) == [day(n) for n in days] and long["has_yearly"].all()
+    np.testing.assert_allclose(long["price"], np.where(days < 731, whole, np.nan))
+    for column, part in {"yearly": cycle, "weekly": offsets, "price_pred": whole}.items():
+        np.testing.assert_allclose(long[column], part, atol=0.01)
+
+
+def test_components_fit_the_sample_coins_that_follow_a_trend(spark, data_dir):
+    trending = read_table(spark, data_dir, "market_trends").select("coin_id").distinct()
+    found = forecasts.forecast_components(spark, data_dir).join(trending, "coin_id")
+    is_close = []
+    for days in by_coin(found, "date").values():
+        parts = days["trend"] + days["weekly"] + days["yearly"]
+        np.testing.assert_allclose(parts, days["price_pred"])
+        assert days["weekly"].iloc[-7:].sum() == approx(0, abs=1e-9 * days["price"].max())
+        if days["price"].count() >= 100:
+            error = (days["price_pred"] - days["price"]).abs().median()
+            is_close.append(error < days["price"].diff().abs().median())
+    assert len(is_close) >= 30 and np.mean(is_close) >= 0.95
+
+
 @pytest.mark.parametrize("persistence", [0.0, 0.7, 1.0])
 def test_the_band_holds_about_four_fifths_of_held_out_prices(spark, persistence):
     shocks = np.random.default_rng(0).normal(0, 1, (150, 300))
@@ -163,3 +215,20 @@ def test_the_leaderboard_scores_all_models_on_the_same_days(spark):
     errors = dict(values(board.where("horizon_days = 14"), "model", "median_error"))
     assert (errors["trend"], errors["weekly_line"]) == approx((0, 0), abs=1e-6)
     assert errors["last_price"] == approx(28 / line_with_weekdays(69))
+
+
+def test_the_sample_leaderboard_ranks_the_trend_above_a_line(spark, data_dir):
+    board = forecasts.forecast_leaderboard(spark, data_dir).toPandas()
+    counts, errors = (
+        board.pivot(index="horizon_days", columns="model", values=name)
+        for name in ("scored_count", "median_error")
+    )
+    assert errors.shape == (14, len(comparison.MODELS))
+    assert (counts.nunique(axis=1) == 1).all() and counts.min(axis=None) > 50
+    assert (errors["trend"] < errors["weekly_line"]).all()
+
+
+@pytest.mark.parametrize(("name", "scans"), [("forecast_backtest", 1), ("forecast_leaderboard", 0)])
+def test_prices_are_split_for_a_test_only_once(spark, data_dir, capsys, name, scans):
+    getattr(forecasts, name)(spark, data_dir).explain()
+    assert capsys.readouterr().out.count("market_daily.parquet") == scans

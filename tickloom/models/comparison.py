@@ -14,6 +14,7 @@ from tickloom.models.trend import trend_forecast
 from tickloom.operators.bars import priced
 from tickloom.operators.rows import union_labelled
 from tickloom.schemas import DAY_KEY
+from tickloom.sources.scratch import materialize
 
 
 def last_price_forecast(prices: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -45,7 +46,7 @@ def leaderboard(prices: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     All models see only positive prices, so that they are scored on the same coins and days.
     Percentiles stand in for means, which a single misplaced decimal point would decide.
     """
-    split = with_horizon_days(priced(prices).where("price > 0"), horizon)
+    split = materialize(with_horizon_days(priced(prices).where("price > 0"), horizon), "split")
     training = split.where("horizon_days <= 0").drop("horizon_days")
     predictions = {
         name: model(training, horizon).selectExpr("coin_id", "forecast_date AS date", "price_pred")

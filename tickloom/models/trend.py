@@ -1,16 +1,16 @@
 """The production forecast: a piecewise-linear trend plus weekday effects, per coin.
 
 The model is the additive one of Taylor and Letham, "Forecasting at Scale" (2018): the slope may
-change at a grid of dates, and a sparse prior keeps most of those changes at zero. Its noise is
-autoregressive instead of independent, because a price that strays from its trend stays away for
-days. Forecasts therefore start near the last price, and a mere drift is not taken for a new trend.
+change at a grid of dates over the whole history, and a sparse prior keeps most of those changes at
+zero. A yearly cycle is optional. The noise is autoregressive instead of independent, because a
+price that strays from its trend stays away for days. Forecasts therefore start near the last price,
+and a mere drift is not taken for a new trend.
 
 Spark reduces the samples to one series per coin, whose length the calendar bounds. Tasks fit
 batches of series and return one small model row each; forecasts, bands and changepoints are then
 expressions over those rows.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,13 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.models.horizon import (
-    HORIZON_DAYS,
-    MIN_PRICED_DAYS,
-    band,
-    with_forecast_dates,
-    with_horizon_days,
-)
+from tickloom.models.horizon import HORIZON_DAYS, MIN_PRICED_DAYS, band, with_forecast_dates
 from tickloom.operators.bars import priced
 from tickloom.operators.smoothing import packed_series
 from tickloom.schemas import DAY_KEY
@@ -33,8 +27,8 @@ from tickloom.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 MODEL_SCHEMA = """
-    coin_id STRING, last_day INT, last_price DOUBLE,
-    level DOUBLE, slope DOUBLE, weekday_effects ARRAY<DOUBLE>,
+    last_day INT, last_price DOUBLE, level DOUBLE, slope DOUBLE, weekday_effects ARRAY<DOUBLE>,
+    has_yearly BOOLEAN, yearly_terms ARRAY<DOUBLE>,
     change_days ARRAY<INT>, slope_changes ARRAY<DOUBLE>,
     last_residual DOUBLE, persistence DOUBLE,
     noise_variance DOUBLE, noise_growth DOUBLE, slope_variance DOUBLE, change_variance DOUBLE
@@ -42,17 +36,26 @@ MODEL_SCHEMA = """
 
 _BAND = band("hypot(noise_sd, trend_sd)")
 
-# Coefficients are laid out as level, slope, seven weekday effects, and then the slope changes.
+# A doubtful slope is damped in forecasts: one of two standard errors counts half.
+_TRUST = "coalesce(try_divide(slope * slope, slope * slope + 4 * slope_variance), 0)"
+
+# A yearly cycle is a few sines and cosines, and takes two years to tell from bends of the trend.
+_YEARLY_SPEEDS = 2 * np.pi * np.arange(1, 4) / 365.25
+_YEARLY_SPAN_DAYS = 730
+
+# Coefficients are laid out as level, slope, weekday effects, yearly terms and slope changes.
 _WEEKDAYS = slice(2, 9)
-_CHANGES = slice(9, None)
+_YEARLY = slice(9, 9 + 2 * len(_YEARLY_SPEEDS))
+_CHANGES = slice(_YEARLY.stop, None)
 
 # A bend needs a week of rows, and must move the trend by 1% of the top price over the history.
 _ROWS_PER_CHANGEPOINT = 7
 _NEGLIGIBLE_CHANGE = 0.01
-_ONE_WAY_SHARE = 0.75
+_ONE_WAY_SHARE = 0.6
 
-# Noise is measured on the last two months. Level, slope and the weekdays cost about three terms.
-_RECENT_ROWS = 60
+# All residuals measure the noise, but the weight of one halves with every so many rows of age.
+_NOISE_HALF_LIFE = 30
+# Level, slope and the weekdays cost about three terms.
 _FIXED_TERMS = 3
 _MAX_PERSISTENCE = 0.999
 
@@ -66,14 +69,15 @@ _COINS_PER_SOLVE = 128
 class TrendSettings:
     """How freely the trend may bend, and how much history a coin needs.
 
-    Up to ``changepoints`` candidate dates are spread over the first ``changepoint_range`` of a
-    history. A change of slope survives if it is at least ``evidence`` standard errors large.
+    Up to ``changepoints`` candidate dates are spread over a history. A change of slope survives if
+    it is at least ``evidence`` standard errors large. With ``yearly``, histories of two years or
+    more get a yearly cycle.
     """
 
-    changepoints: int = 25
-    changepoint_range: float = 0.8
+    changepoints: int = 32
     evidence: float = 2.5
     min_days: int = MIN_PRICED_DAYS
+    yearly: bool = False
 
     def __post_init__(self) -> None:
         if self.min_days < 4:
@@ -81,40 +85,67 @@ class TrendSettings:
 
 
 STANDARD_TREND = TrendSettings()
+YEARLY_TREND = TrendSettings(yearly=True)
 
 
-def fit_trends(prices: DataFrame, settings: TrendSettings = STANDARD_TREND) -> DataFrame:
-    """One model row per coin that has enough priced days, in prices and days."""
+def fit_trends(
+    prices: DataFrame, settings: TrendSettings = STANDARD_TREND, held_out_days: int = 0
+) -> DataFrame:
+    """One model row per coin that has enough priced days before its last ``held_out_days``.
+
+    The model is in prices and days. The arrays ``date`` and ``price`` hold the whole series, of
+    which the model has seen the first ``known``.
+    """
 
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), _COINS_PER_SOLVE):
-                yield _fit_coins(batch.iloc[start : start + _COINS_PER_SOLVE], settings)
+    @F.pandas_udf(MODEL_SCHEMA)
+    def fit(days: pd.Series, values: pd.Series) -> pd.DataFrame:
+        series = list(zip(days, values))
+        starts = range(0, len(series), _COINS_PER_SOLVE)
+        batches = (_fit_coins(series[at : at + _COINS_PER_SOLVE], settings) for at in starts)
+        return pd.DataFrame([model for batch in batches for model in batch])
 
+    known = f"size(filter(day, each -> each <= element_at(day, -1) - {held_out_days:d}))"
+    # Being marked as not deterministic keeps the fit from being copied into later filters.
+    model = fit.asNondeterministic()(*(F.slice(name, 1, "known") for name in ("day", "price")))
     return (
         packed_series(priced(prices).withColumn("day", F.unix_date("date")), ["day", "price"])
-        .where(F.size("day") >= settings.min_days)
-        .select("coin_id", "day", "price")
-        .mapInPandas(fit, MODEL_SCHEMA)
+        .withColumn("known", F.expr(known))
+        .where(F.col("known") >= settings.min_days)
+        .withColumn("model", model)
+        .select("coin_id", "date", "price", "known", "model.*")
         .withColumn("last_date", F.date_from_unix_date("last_day"))
     )
 
 
+def _parts() -> dict[str, str]:
+    """The trend and the cycles ``step`` days from a model's last date, in either direction."""
+    day = "(last_day + step)"
+    bend = f"(at, change) -> change * greatest(at - {day}, 0)"
+    bends = f"zip_with(change_days, slope_changes, {bend})"
+    waves = [f"{wave}({speed}D * {day})" for wave in ("sin", "cos") for speed in _YEARLY_SPEEDS]
+    return {
+        "trend": f"""
+            level + IF(
+                step >= 0,
+                {_TRUST} * slope * step,
+                aggregate({bends}, slope * step, (total, bend) -> total + bend)
+            )
+        """,
+        "weekly": f"weekday_effects[pmod({day}, 7)]",
+        "yearly": " + ".join(f"yearly_terms[{at}] * {wave}" for at, wave in enumerate(waves)),
+    }
+
+
 def with_prediction(models: DataFrame) -> DataFrame:
     """Add ``price_pred`` and its uncertainty, ``step`` days after each model's last date.
 
     ``noise_sd`` is how far prices stray from the trend. ``trend_sd`` is how far the trend itself
     may be off: through its uncertain slope, and through future changes as frequent and as large as
-    the past ones, whose variance grows with the cube of the horizon. A doubtful slope is damped:
-    one of two standard errors counts half.
+    the past ones, whose variance grows with the cube of the horizon.
     """
-    trust = "coalesce(try_divide(slope * slope, slope * slope + 4 * slope_variance), 0)"
     return models.selectExpr(
         "*",
-        f"""
-        level + {trust} * slope * step + weekday_effects[pmod(last_day + step, 7)]
-            + last_residual * pow(persistence, step) AS price_pred
-        """,
+        f"{' + '.join(_parts().values())} + last_residual * pow(persistence, step) AS price_pred",
         "sqrt(noise_variance + noise_growth * (step - 1)) AS noise_sd",
         "sqrt(slope_variance * pow(step, 2) + change_variance * pow(step, 3) / 3) AS trend_sd",
     )
@@ -134,6 +165,22 @@ def trend_forecast(
     )
 
 
+def components(
+    prices: DataFrame, horizon: int = HORIZON_DAYS, settings: TrendSettings = YEARLY_TREND
+) -> DataFrame:
+    """Each coin's priced days and its next ones, split into trend, weekly and yearly parts."""
+    ahead = f"transform(sequence(1, {horizon:d}), step -> date_add(last_date, step))"
+    days = (
+        fit_trends(prices, settings)
+        .withColumn("days", F.expr(f"arrays_zip(concat(date, {ahead}), price)"))
+        .selectExpr("* EXCEPT (date, price, days)", "inline_outer(days) AS (date, price)")
+        .withColumn("step", F.datediff("date", "last_date"))
+    )
+    parts = (f"{part} AS {name}" for name, part in _parts().items())
+    split = days.selectExpr(*DAY_KEY, "price", "has_yearly", *parts)
+    return split.selectExpr("*", "trend + weekly + yearly AS price_pred")
+
+
 def changepoints(models: DataFrame) -> DataFrame:
     """The dates at which each trend bends, with its slopes before and after, in price per day."""
     later_changes = "slice(slope_changes, position + 2, size(slope_changes))"
@@ -155,9 +202,13 @@ def backtest(
     prices: DataFrame, horizon: int = HORIZON_DAYS, settings: TrendSettings = STANDARD_TREND
 ) -> DataFrame:
     """Each coin's last ``horizon`` days beside a forecast that was made without them."""
-    split = with_horizon_days(priced(prices), horizon)
-    models = fit_trends(split.where("horizon_days <= 0"), settings)
-    held_out = split.where("horizon_days > 0").join(models, "coin_id")
+    held_out = (
+        fit_trends(prices, settings, horizon)
+        .withColumn("cutoff", F.date_sub(F.element_at("date", -1), horizon))
+        .withColumn("days", F.expr("slice(arrays_zip(date, price), known + 1, size(date))"))
+        .selectExpr("* EXCEPT (date, price, days)", "inline_outer(days)")
+        .withColumn("horizon_days", F.datediff("date", "cutoff"))
+    )
     return with_prediction(held_out.withColumn("step", F.datediff("date", "last_date"))).selectExpr(
         *DAY_KEY, "horizon_days", "price", "last_price AS naive_pred", *_BAND
     )
@@ -173,9 +224,12 @@ class _Regression:
         time = (days - days[-1]) / self.span
         hinges = np.zeros((len(days), settings.changepoints))
         target = (prices - prices[-1]) / self.scale
-        self.rows = np.column_stack([np.ones_like(time), time, np.eye(7)[days % 7], hinges, target])
+        self.has_yearly = settings.yearly and self.span >= _YEARLY_SPAN_DAYS
+        angles = np.outer(days, _YEARLY_SPEEDS)
+        cycles = np.eye(7)[days % 7], *(self.has_yearly * wave(angles) for wave in (np.sin, np.cos))
+        self.rows = np.column_stack([np.ones_like(time), time, *cycles, hinges, target])
 
-        last_knot = int((len(days) - 1) * settings.changepoint_range)
+        last_knot = max(len(days) - 1 - _ROWS_PER_CHANGEPOINT, 0)
         knot_count = min(settings.changepoints, last_knot // _ROWS_PER_CHANGEPOINT)
         self.allow_bends_at(np.linspace(0, last_knot, knot_count + 1)[1:])
 
@@ -204,8 +258,20 @@ class _Regression:
             else:
                 positions.extend(self.knots[run])
         self.allow_bends_at(np.array(positions))
+        self._settle()
         return True
 
+    def _settle(self) -> None:
+        """Move each knot to where the lines would meet if they could jump at it (Muggeo, 2003)."""
+        count, time = len(self.knots), self.rows[:, 1]
+        fitted = self.rows[:, 1 : _CHANGES.start + count]
+        terms = np.column_stack([fitted, time[:, None] < time[self.knots]])
+        solution = np.linalg.lstsq(terms.T @ terms, terms.T @ self.rows[:, -1], rcond=None)[0]
+        changes, jumps = solution[-2 * count :].reshape(2, -1)
+        shifts = len(time) * jumps * changes / (changes**2 + 1e-18)
+        moved = self.knots + shifts.clip(-_ROWS_PER_CHANGEPOINT, _ROWS_PER_CHANGEPOINT)
+        self.allow_bends_at(np.unique(moved.round().clip(2, len(time) - 3)))
+
     def moments(self) -> np.ndarray:
         """Cross-products of all rows, of neighbouring rows and of the inner rows."""
         neighbours = self.rows[1:].T @ self.rows[:-1]
@@ -213,25 +279,28 @@ class _Regression:
         return np.stack([self.rows.T @ self.rows, (neighbours + neighbours.T) / 2, inner.T @ inner])
 
     def model(self, coefficients: np.ndarray, persistence: float, slope_leverage: float) -> dict:
-        """The fitted model in prices and days, with its noise measured on the recent rows."""
+        """The fitted model in prices and days, with weekday effects that average zero."""
         count, per_day = len(self.days), self.scale / self.span
-        changes = coefficients[_CHANGES][: len(self.knots)]
+        changes, weekdays = coefficients[_CHANGES][: len(self.knots)], coefficients[_WEEKDAYS]
         bends = np.abs(changes) >= _NEGLIGIBLE_CHANGE
         residuals = (self.rows[:, -1] - self.rows[:, :-1] @ coefficients) * self.scale
         terms = _FIXED_TERMS + bends.sum()
 
         def error_variance(ahead: int) -> float:
             errors = residuals[ahead:] - persistence**ahead * residuals[:-ahead]
-            return np.mean(errors[-_RECENT_ROWS:] ** 2) * count / (count - terms)
+            recency = 0.5 ** (np.arange(len(errors))[::-1] / _NOISE_HALF_LIFE)
+            return np.average(errors**2, weights=recency) * count / (count - terms)
 
         far = min(7, count // 2)
         next_day = error_variance(1)
         return {
             "last_day": self.days[-1],
             "last_price": self.prices[-1],
-            "level": self.prices[-1] + coefficients[0] * self.scale,
+            "level": self.prices[-1] + (coefficients[0] + weekdays.mean()) * self.scale,
             "slope": coefficients[1] * per_day,
-            "weekday_effects": coefficients[_WEEKDAYS] * self.scale,
+            "weekday_effects": (weekdays - weekdays.mean()) * self.scale,
+            "has_yearly": self.has_yearly,
+            "yearly_terms": coefficients[_YEARLY] * self.scale,
             "change_days": self.days[self.knots[bends]],
             "slope_changes": changes[bends] * per_day,
             "last_residual": residuals[-1],
@@ -243,15 +312,14 @@ class _Regression:
         }
 
 
-def _fit_coins(series: pd.DataFrame, settings: TrendSettings) -> pd.DataFrame:
+def _fit_coins(series: list[tuple[np.ndarray, np.ndarray]], settings: TrendSettings) -> list[dict]:
     """Fit every coin on the grid of knots, and those that bend once more on their own bends."""
-    coins = [_Regression(*history, settings) for history in zip(series["day"], series["price"])]
+    coins = [_Regression(*history, settings) for history in series]
     fits = _solve(coins, settings.evidence)
     bending = [coin for coin in coins if coin.sharpen(fits[coin][0])]
     if bending:
         fits |= _solve(bending, settings.evidence)
-    models = pd.DataFrame([coin.model(*fits[coin]) for coin in coins])
-    return models.assign(coin_id=series["coin_id"].to_numpy())
+    return [coin.model(*fits[coin]) for coin in coins]
 
 
 def _solve(
@@ -261,7 +329,7 @@ def _solve(
 
     Each iteration is a ridge regression on rows whitened by the current persistence (the
     Prais-Winsten transform). Penalties that are inverse to each change's square drive the doubtful
-    ones to zero (Frommlet and Nuel, 2016). Weekday effects shrink as far as they look like noise.
+    ones to zero (Frommlet and Nuel, 2016). Cycles shrink as far as they look like noise.
     """
     whole, neighbours, inner = np.stack([coin.moments() for coin in coins], axis=1)
     counts = np.array([len(coin.days) for coin in coins])
@@ -291,6 +359,8 @@ def _solve(
         noise = (innovations / np.maximum(counts - _WEEKDAYS.stop + 1, 1))[:, None]
         weekday_spread = np.mean(coefficients[:, _WEEKDAYS] ** 2, axis=1, keepdims=True)
         penalty[:, _WEEKDAYS] = 1e-6 + noise / (weekday_spread + 1e-18)
+        wave_spread = np.mean(coefficients[:, _YEARLY].reshape(len(counts), 2, -1) ** 2, axis=1)
+        penalty[:, _YEARLY] = 1e-9 + noise / (np.tile(wave_spread, 2) + 1e-18)
         penalty[:, _CHANGES] = 1e-9 + noise * (evidence / 2) ** 2 / (sizes**2 + 1e-18)
         if remaining <= _PRUNING_ITERATIONS:
             penalty[:, _CHANGES][sizes < _NEGLIGIBLE_CHANGE] = 1e12

@@ -8,7 +8,8 @@ from tickloom.functions.coins import Coins
 from tickloom.jobs import signals
 from tickloom.models import comparison, horizon, large_moves, linear, recurrent, trend
 from tickloom.operators import forecast_log
-from tickloom.operators.bars import best_bars
+from tickloom.operators.bars import best_bars, daily_prices
+from tickloom.operators.rows import union_all
 from tickloom.plans.inputs import RUN_TS, fact_table, prices, raw_tables
 from tickloom.sources.datasets import read_table
 from tickloom.sources.warehouse import Warehouse
@@ -44,6 +45,12 @@ def trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.changepoints(trend.fit_trends(prices(spark, data_dir)))
 
 
+def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's history and forecast, split into trend, weekly and yearly parts."""
+    tables = [read_table(spark, data_dir, name) for name in ("market_daily", "market_trends")]
+    return trend.components(daily_prices(union_all(tables)))
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production forecast tried on each coin's last 14 days, held out from training."""
     return trend.backtest(prices(spark, data_dir))

@@ -12,6 +12,7 @@ INPUT_SCHEMAS = {
     "candle_payloads": schemas.RESPONSES,
     "intraday_payloads": schemas.RESPONSES,
     "market_daily": schemas.MARKET_DAILY,
+    "market_trends": schemas.MARKET_DAILY,
     "ohlc": schemas.OHLC,
     "market_hourly": schemas.MARKET_HOURLY,
     "market_loads": schemas.MARKET_LOADS,
