@@ -1,5 +1,7 @@
 """The building blocks that split large groups must give what a single task would."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -61,7 +63,7 @@ def test_a_crowded_coin_is_thinned_in_many_tasks_without_losing_rows(spread, cap
     stored = materialize(market(spread, *crowd, *copies, sample("quiet", 0, None)), "market")
     kept = keep_latest(stored, rows_kept=3)
     kept.explain()
-    assert "pmod(hash(" in capsys.readouterr().out
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*, 3, Partial", capsys.readouterr().out)
     assert values(kept, "coin_id", "timestamp", "price") == [
         ("hot", T0 + 398, 2.0),
         ("hot", T0 + 399, 1.0),

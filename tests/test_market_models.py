@@ -1,5 +1,8 @@
 """Estimates and models over all coins, against brute force and on held-out data."""
 
+from pathlib import Path
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -7,7 +10,8 @@ import pytest
 from pytest import approx
 
 from tests.support import assert_same_rows, daily_series, day, market, ohlc, stated_result, values
-from tickloom.models import large_moves, recurrent
+from tickloom.errors import NotConverged
+from tickloom.models import large_moves, recurrent, similarity
 from tickloom.models.clusters import cluster_coins
 from tickloom.models.similarity import similar_coins
 from tickloom.operators.indicators import daily_indicators
@@ -65,9 +69,15 @@ def assert_settled(found: pd.DataFrame, vectors: pd.DataFrame, clusters: int) ->
     assert np.mean(own - distances.min(axis=1) > 1e-6) <= 0.01
 
 
-def test_few_coins_get_their_exact_neighbours(spark, data_dir, sample_vectors):
-    found = market_plans.approx_similar_coins(spark, data_dir).toPandas()
-    assert shortfall_of(found, sample_vectors) == approx(0, abs=1e-9)
+def test_few_coins_are_searched_in_blocks_too(spark, data_dir, sample_vectors):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with mock.patch.object(similarity, "_blocks", wraps=similarity._blocks) as blocks:
+        found = market_plans.approx_similar_coins(spark, data_dir).toPandas()
+    assert blocks.call_args.args[3] > 1
+    assert shortfall_of(found, sample_vectors) <= 0.015
+    (left_behind,) = set(shared.iterdir()) - before
+    assert left_behind.name.startswith("neighbours")
     three = sample_vectors.iloc[:3]
     assert shortfall_of(similar_coins(vector_table(spark, three)).toPandas(), three) < 1e-9
 
@@ -80,6 +90,12 @@ def test_a_search_in_blocks_meets_its_tolerance_despite_a_crowd_of_copies(spark)
     assert shortfall_of(found, vectors) <= 0.02
 
 
+def test_a_search_that_misses_its_tolerance_returns_nothing(spark):
+    vectors = made_up_vectors(np.random.default_rng(0).normal(size=(400, 30)))
+    with pytest.raises(NotConverged):
+        similar_coins(vector_table(spark, vectors), block_size=12, max_orderings=8)
+
+
 def test_clusters_are_settled_and_do_not_depend_on_the_layout(spark, data_dir, sample_vectors):
     assert_settled(market_plans.coin_clusters(spark, data_dir).toPandas(), sample_vectors, 8)
     vectors = made_up_vectors(np.random.default_rng(0).normal(size=(600, 30)))
@@ -180,3 +196,45 @@ def test_the_network_learns_a_cycle_that_coins_share_at_different_phases(spark):
     found = [price for *_, price in values(forecast, "coin_id", "forecast_date", "price_pred")]
     error = np.abs(np.reshape(found, held_out.shape) / held_out - 1).mean()
     assert error < 0.5 * np.abs(known[:, -1:] / held_out - 1).mean()
+
+
+def test_training_keeps_the_weights_with_the_lowest_held_out_loss(spark):
+    examples = recurrent.sequences(fact_of(spark, [[1.0, 2.0]] * 30))
+    losses, shards = [9, 7, 8, 5, 6, 7, 1], []
+
+    def epoch(sharded, _network, _start, number):
+        shards.append(sharded.select("shard").distinct().count())
+        return losses[number], np.array([number + 1])
+
+    with mock.patch.object(recurrent, "_epoch", epoch):
+        assert recurrent.train(examples, recurrent.Network(6, 14)).tolist() == [3]
+    assert len(shards) == 6 and min(shards) > 4
+
+
+def test_a_forecast_remembers_the_start_of_a_long_history(spark):
+    def slow_to_forget(_examples, network):
+        weights = network.initial_weights()
+        _, _, bias, read_out = network._split(weights)
+        bias[0, : network.hidden], read_out[:] = 5, 0.1
+        return weights
+
+    later = [1.0, 1.1] * 75
+    indicators = fact_of(spark, [[1.0, 1.1] * 10 + later, np.linspace(9, 1, 20).tolist() + later])
+    with mock.patch.object(recurrent, "train", slow_to_forget):
+        first, second = values(recurrent.recurrent_forecast(indicators, horizon=1), "price_pred")
+    assert second - first > 1e-5
+
+
+def test_the_sample_coins_each_get_two_weeks_near_their_last_price(spark, data_dir):
+    found = forecasts.forecast_sequence_model(spark, data_dir)
+    calendar = """
+        SELECT coin_id, last + unnest(range(1, 15))::INT AS forecast_date, last_price
+        FROM (
+            SELECT coin_id, max(date) AS last, arg_max(price, date) AS last_price
+            FROM result WHERE price > 0 GROUP BY coin_id HAVING count(*) >= 10
+        )
+    """
+    expected = stated_result("latest_per_day", data_dir, calendar)
+    assert_same_rows(found.select(*expected.column_names), expected)
+    moves = np.abs(values(found.selectExpr("ln(price_pred / last_price) AS move"), "move"))
+    assert 0 < np.median(moves) < 0.05

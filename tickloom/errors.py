@@ -19,3 +19,7 @@ class ChecksFailed(JobError):
 
 class NoIndicatorRows(JobError):
     """Alerts were asked for coins of which the fact table knows nothing."""
+
+
+class NotConverged(JobError):
+    """An iteration ended without reaching the quality that its result promises."""

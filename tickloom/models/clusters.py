@@ -4,35 +4,38 @@ MLlib finds the centres. It promises neither that every cluster has members nor
 to rest, so further passes follow until both hold. Only the centres ever reach the application.
 """
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.errors import NotConverged
 from tickloom.sources.scratch import materialize
 
 Centres = list[list[float]]
 
-_COINS_PER_PARTITION = 50_000
 _MAX_PASSES = 100
 _NEARER_BY = 1e-7
 _SEED = 7
 
 
-def cluster_coins(vectors: DataFrame, clusters: int = 8, unsettled: float = 0.005) -> DataFrame:
+def cluster_coins(
+    vectors: DataFrame, clusters: int = 8, unsettled: float = 0.005, partitions: int = 32
+) -> DataFrame:
     """Each coin's ``cluster_id`` and its ``distance`` from the mean vector of that cluster.
 
     There are ``clusters`` non-empty clusters, or one per distinct vector if those are fewer. At
-    most the share ``unsettled`` of the coins is nearer to the mean of another cluster.
+    most the share ``unsettled`` of the coins is nearer to the mean of another cluster. The fit runs
+    on ``partitions`` tasks, and reruns with the same number agree.
     """
     vectors = materialize(vectors, "vectors")
     centres = sorted(row.vector for row in vectors.select("vector").distinct().take(clusters + 1))
     if not centres:
         return vectors.selectExpr("coin_id", "0 AS cluster_id", "0D AS distance")
     wanted = min(clusters, len(centres))
-    centres = _kmeans(vectors, wanted) if len(centres) > wanted > 1 else centres[:wanted]
+    if len(centres) > wanted > 1:
+        centres = _kmeans(vectors, wanted, partitions)
+    centres = centres[:wanted]
 
     for _ in range(_MAX_PASSES):
         assigned = _with_distances(vectors, centres).selectExpr(
@@ -47,12 +50,11 @@ def cluster_coins(vectors: DataFrame, clusters: int = 8, unsettled: float = 0.00
         misplaced = F.expr(f"avg(int(distance - nearest > {_NEARER_BY}))")
         if measured.agg(misplaced).first()[0] <= unsettled:
             return measured.select("coin_id", "cluster_id", "distance")
-    raise RuntimeError(f"the clusters did not settle in {_MAX_PASSES} passes")
+    raise NotConverged(f"the clusters did not settle in {_MAX_PASSES} passes")
 
 
-def _kmeans(vectors: DataFrame, clusters: int) -> Centres:
+def _kmeans(vectors: DataFrame, clusters: int, partitions: int) -> Centres:
     # MLlib draws its start partition by partition; a layout set by the ids makes reruns agree.
-    partitions = math.ceil(vectors.count() / _COINS_PER_PARTITION)
     arranged = vectors.repartition(partitions, "coin_id").sortWithinPartitions("coin_id")
     points = arranged.select(array_to_vector("vector").alias("features"))
     model = KMeans(k=clusters, seed=_SEED, maxIter=_MAX_PASSES, tol=1e-3).fit(points)

@@ -3,7 +3,8 @@
 Spark derives features with windows, and cuts every history into sequences of equal length.
 An epoch is one Spark job: each shard of sequences improves its own copy of the weights, and
 an aggregate averages the copies (McMahan et al., 2017). Only the averaged weights reach the
-application, and a lost task repeats its shard with the same result.
+application, and a lost task repeats its shard with the same result. Training ends when the loss on
+held-out sequences stops falling. A forecast carries the state through the coin's whole history.
 
 Moves are measured in the coin's recent typical move, so one network serves every coin.
 """
@@ -11,6 +12,7 @@ Moves are measured in the coin's recent typical move, so one network serves ever
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -38,12 +40,18 @@ _FEATURES = {
 _FEATURE_LIMIT = 4.0
 
 # Shards are sized by the number of sequences, never by the cluster, so results do not depend on it.
-_PREFERRED_SHARDS = 8
-_SMALLEST_SHARD = 512
+_LEAST_SHARDS = 8
 _LARGEST_SHARD = 2048
-_STEPS_PER_EPOCH = 16
+_SEQUENCES_PER_STEP = 16
 _LEARNING_RATE = 0.01
 
+_HELD_OUT_ONE_IN = 8
+# Training ends after so many epochs in a row that lower the held-out loss by less than this share.
+_PATIENCE = 2
+_LEAST_GAIN = 0.005
+
+_HISTORIES_PER_RUN = 64
+
 
 @dataclass(frozen=True)
 class Network:
@@ -86,6 +94,11 @@ class Network:
             trace.append((before, keep, reset, memory, candidate, state))
         return np.stack([step[-1] for step in trace]) @ read_out, trace
 
+    def loss(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> float:
+        """The sum of the Huber losses over the targets that are not NaN."""
+        errors = np.abs(self.run(weights, inputs)[0] - targets)
+        return np.nansum(np.where(errors < 1, errors**2 / 2, errors - 0.5))
+
     def gradient(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean Huber loss over the targets that are not NaN."""
         _, from_state, _, read_out = self._split(weights)
@@ -114,7 +127,7 @@ class Network:
 def sequences(indicators: DataFrame) -> DataFrame:
     """Each coin's positive-price days in sequences, counted back from its newest (``age`` 0).
 
-    ``features`` holds one feature after the other. ``day`` and ``log_price`` go on into the
+    ``features`` holds one day after the other. ``day`` and ``log_price`` go on into the
     following sequence, because that is where the outcomes of the last days lie.
     """
     recent_move = F.avg(F.expr("IF(abs(change) > 0.5, 0.5, abs(change))"))
@@ -133,7 +146,7 @@ def sequences(indicators: DataFrame) -> DataFrame:
         .withColumn("age", F.expr(f"(history - position) DIV {SEQUENCE_LENGTH}"))
         .withColumns(features)
     )
-    step = F.struct("day", "log_price", "typical_move", *features)
+    step = F.struct("day", "log_price", "typical_move", F.array(*features).alias("features"))
     return (
         days.groupBy("coin_id", "history", "age")
         .agg(F.sort_array(F.collect_list(step)).alias("steps"))
@@ -142,7 +155,7 @@ def sequences(indicators: DataFrame) -> DataFrame:
             "coin_id",
             "history",
             "age",
-            f"concat({', '.join(f'steps.{name}' for name in features)}) AS features",
+            "flatten(steps.features) AS features",
             "steps.typical_move AS typical_move",
             "concat(steps.day, coalesce(following.day, array())) AS day",
             "concat(steps.log_price, coalesce(following.log_price, array())) AS log_price",
@@ -150,49 +163,57 @@ def sequences(indicators: DataFrame) -> DataFrame:
     )
 
 
-def train(examples: DataFrame, network: Network, epochs: int) -> np.ndarray:
-    """The network's weights after some passes over all sequences."""
-    weights, count = network.initial_weights(), examples.count()
-    if not count:
-        return weights
-    shards = math.ceil(count / np.clip(count / _PREFERRED_SHARDS, _SMALLEST_SHARD, _LARGEST_SHARD))
+def train(examples: DataFrame, network: Network) -> np.ndarray:
+    """The weights with the lowest held-out loss; the initial ones if nothing is held out."""
+    best = weights = network.initial_weights()
+    if not (size := examples.count()):
+        return best
+    shards = max(math.ceil(size / _LARGEST_SHARD), _LEAST_SHARDS)
     sharded = examples.withColumn("id", F.xxhash64("coin_id", "age")).selectExpr(
-        "*", f"pmod(id, {shards}) AS shard"
+        "*", f"pmod(id, {shards}) AS shard", f"pmod(hash(id), {_HELD_OUT_ONE_IN}) = 0 AS held_out"
     )
-    with cached(sharded.repartition("shard")) as sharded:
-        for epoch in range(epochs):
-            weights = _epoch(sharded, network, weights, epoch)
-    return weights
+    lowest, idle_epochs = math.inf, 0
+    with cached(sharded.repartition(shards, "shard")) as sharded:
+        for epoch in count():
+            loss, improved = _epoch(sharded, network, weights, epoch)
+            idle_epochs = 0 if loss < lowest * (1 - _LEAST_GAIN) else idle_epochs + 1
+            if loss < lowest:
+                best, lowest = weights, loss
+            if idle_epochs == _PATIENCE:
+                break
+            weights = improved
+    return best
 
 
 def recurrent_forecast(
-    indicators: DataFrame,
-    horizon: int = HORIZON_DAYS,
-    epochs: int = 4,
-    min_days: int = MIN_PRICED_DAYS,
+    indicators: DataFrame, horizon: int = HORIZON_DAYS, min_days: int = MIN_PRICED_DAYS
 ) -> DataFrame:
     """The days after the last positive price of each coin that has enough of them."""
     network = Network(len(_FEATURES), horizon)
     examples = materialize(sequences(indicators), "sequences")
-    weights = train(examples, network, epochs)
+    weights = train(examples, network)
 
     @F.pandas_udf("array<double>")
     def last_outputs(features: pd.Series) -> pd.Series:
         outputs = []
-        for batch in _batches(features, _SMALLEST_SHARD):
+        for batch in _batches(features, _HISTORIES_PER_RUN):
             every_day, _ = network.run(weights, _inputs(batch))
             last_day = batch.map(len).to_numpy() // network.inputs - 1
             outputs.extend(every_day[last_day, np.arange(len(batch))])
         return pd.Series(outputs)
 
-    newest = examples.where(f"age = 0 AND history >= {min_days:d}")
-    predicted = newest.withColumn("moves", last_outputs("features")).selectExpr(
-        "coin_id",
-        "moves",
-        "date_from_unix_date(element_at(day, -1)) AS last_date",
-        "exp(element_at(log_price, -1)) AS last_price",
-        "element_at(typical_move, -1) AS typical_move",
+    oldest_first = "sort_array(collect_list(struct(-age, features)))"
+    histories = (
+        examples.where(F.col("history") >= min_days)
+        .groupBy("coin_id")
+        .agg(
+            F.expr(f"flatten({oldest_first}.features) AS features"),
+            F.expr("date_from_unix_date(max(element_at(day, -1))) AS last_date"),
+            F.expr("exp(min_by(element_at(log_price, -1), age)) AS last_price"),
+            F.expr("min_by(element_at(typical_move, -1), age) AS typical_move"),
+        )
     )
+    predicted = histories.withColumn("moves", last_outputs("features"))
     return with_forecast_dates(predicted, horizon).selectExpr(
         "coin_id",
         "forecast_date",
@@ -202,30 +223,39 @@ def recurrent_forecast(
     )
 
 
-def _epoch(sharded: DataFrame, network: Network, start: np.ndarray, epoch: int) -> np.ndarray:
-    """Let every shard descend from ``start`` with Adam, and average by the shards' sizes."""
+def _epoch(
+    sharded: DataFrame, network: Network, start: np.ndarray, epoch: int
+) -> tuple[float, np.ndarray]:
+    """The held-out loss at ``start``, and the mean of where the shards descend to with Adam."""
+
+    def examples_of(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in _batches(rows, _SEQUENCES_PER_STEP):
+            inputs = _inputs(batch["features"])
+            yield inputs, _targets(batch, network.outputs)[: len(inputs)]
 
     def descend(shard: pd.DataFrame) -> pd.DataFrame:
         weights, mean, square = start.copy(), 0.0, 0.0
         shuffled = shard.sort_values("id").sample(frac=1, random_state=epoch)
-        batch_size = math.ceil(max(len(shard), _SMALLEST_SHARD) / _STEPS_PER_EPOCH)
-        for step, batch in enumerate(_batches(shuffled, batch_size), start=1):
-            inputs, targets = _inputs(batch["features"]), _targets(batch, network.outputs)
-            gradient = network.gradient(weights, inputs, targets)
+        held_out, training = shuffled[shuffled["held_out"]], shuffled[~shuffled["held_out"]]
+        loss = sum(network.loss(start, *batch) for batch in examples_of(held_out))
+        for step, batch in enumerate(examples_of(training), start=1):
+            gradient = network.gradient(weights, *batch)
             mean = 0.9 * mean + 0.1 * gradient
             square = 0.999 * square + 0.001 * gradient**2
             spread = np.sqrt(square / (1 - 0.999**step)) + 1e-8
             weights -= _LEARNING_RATE * mean / (1 - 0.9**step) / spread
-        return pd.DataFrame({"weight": weights, "size": len(shard)}).reset_index(names="position")
+        result = pd.DataFrame({"weight": weights, "size": len(shard), "loss": float(loss)})
+        return result.reset_index(names="position")
 
     averaged = (
         sharded.groupBy("shard")
-        .applyInPandas(descend, "position INT, weight DOUBLE, size INT")
+        .applyInPandas(descend, "position INT, weight DOUBLE, size INT, loss DOUBLE")
         .groupBy("position")
-        .agg(F.expr("sum(weight * size) / sum(size)"))
+        .agg(F.expr("sum(weight * size) / sum(size)"), F.sum("loss"))
     )
-    # Single precision absorbs the varying order of the sum, so that reruns agree.
-    return np.array([weight for _, weight in sorted(averaged.collect())], np.float32).astype(float)
+    # Single precision absorbs the varying order of the sums, so that reruns agree.
+    _, weights, loss = np.array(sorted(averaged.collect()), np.float32).astype(float).T
+    return loss[0], weights.copy()
 
 
 def _batches(rows: pd.Series | pd.DataFrame, size: int) -> Iterator[pd.Series | pd.DataFrame]:
@@ -234,9 +264,10 @@ def _batches(rows: pd.Series | pd.DataFrame, size: int) -> Iterator[pd.Series |
 
 def _inputs(features: pd.Series) -> np.ndarray:
     """Sequences of features as one array shaped (time, sequence, feature), padded with zeros."""
-    inputs = np.zeros((SEQUENCE_LENGTH, len(features), len(_FEATURES)))
+    longest = features.map(len).max() // len(_FEATURES)
+    inputs = np.zeros((longest, len(features), len(_FEATURES)))
     for number, flat in enumerate(features):
-        steps = flat.reshape(len(_FEATURES), -1).T
+        steps = flat.reshape(-1, len(_FEATURES))
         inputs[: len(steps), number] = steps
     return inputs
 

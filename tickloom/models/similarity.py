@@ -7,7 +7,6 @@ orderings are added until a panel of coins, whose exact neighbours are known, sh
 is close enough.
 """
 
-import logging
 import math
 from collections.abc import Iterator
 
@@ -16,53 +15,64 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.errors import NotConverged
 from tickloom.operators.ordering import with_weight_before
 from tickloom.session import ship_with_tasks
 from tickloom.sources.datasets import no_rows
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import Store, materialize, workspace
 
 ship_with_tasks(__name__)
-log = logging.getLogger(__name__)
 
 _PAIRS = "coin_id STRING, similar_coin_id STRING, correlation DOUBLE"
 _SIGNATURE_BITS = 48
 _FIRST_ORDERINGS = 8
-_MAX_DOUBLINGS = 6
-_PANEL_SIZE = 256
+_LEAST_BLOCKS = 4
 
 
 def similar_coins(
-    vectors: DataFrame, neighbours: int = 5, tolerance: float = 0.015, block_size: int = 512
+    vectors: DataFrame,
+    neighbours: int = 5,
+    tolerance: float = 0.015,
+    block_size: int = 512,
+    panel_size: int = 256,
+    max_orderings: int = 512,
 ) -> DataFrame:
     """Per coin of the unit ``vectors``, its nearest others by ``place``, with true correlations.
 
-    ``tolerance`` is how far the mean correlation may fall short of an exact search's.
+    ``tolerance`` is how far the mean correlation may fall short of an exact search's. The shortfall
+    is estimated on a random panel, and must stay within it by two standard errors. Raises
+    ``NotConverged`` if it does not after ``max_orderings``.
     """
-    if block_size < 2 * (neighbours + 1):
+    smallest_block = neighbours + 1
+    if block_size < 2 * smallest_block:
         raise ValueError("half a block must hold a coin and all of its neighbours")
-    vectors = materialize(vectors, "vectors")
-    count = vectors.count()
-    if count <= block_size:
-        return _best(_search(vectors.withColumn("block", F.lit("only")), neighbours), neighbours)
-
-    panel = vectors.orderBy(F.xxhash64("coin_id"), "coin_id").limit(_PANEL_SIZE).toPandas()
-    attainable = _mean_correlation(_exact_neighbours(panel, vectors, neighbours))
-    in_panel = F.col("coin_id").isin(panel["coin_id"].tolist())
-
-    found, orderings = no_rows(vectors.sparkSession, _PAIRS), range(_FIRST_ORDERINGS)
-    for _ in range(_MAX_DOUBLINGS + 1):
-        candidates = _search(_blocks(vectors, orderings, count, block_size), neighbours)
-        found = materialize(_best(found.drop("place").union(candidates), neighbours), "neighbours")
-        shortfall = attainable - _mean_correlation(found.where(in_panel))
-        if shortfall <= tolerance:
-            break
-        orderings = range(orderings.stop, 2 * orderings.stop)
-    else:
-        log.warning("similar coins stay %.3f below the exact mean correlation", shortfall)
-    return found
-
-
-def _blocks(vectors: DataFrame, orderings: range, count: int, block_size: int) -> DataFrame:
+    found = _best(no_rows(vectors.sparkSession, _PAIRS), neighbours)
+    with workspace(vectors.sparkSession, "similar-coins") as store:
+        vectors = store(vectors)
+        count = vectors.count()
+        if count < 2:
+            return found
+        n_blocks = max(math.ceil(count / block_size), min(_LEAST_BLOCKS, count // smallest_block))
+        panel = vectors.orderBy(F.xxhash64("coin_id"), "coin_id").limit(panel_size).toPandas()
+        attainable = _mean_correlations(_exact_neighbours(panel, vectors, neighbours))
+        in_panel = F.col("coin_id").isin(panel["coin_id"].tolist())
+
+        orderings = range(_FIRST_ORDERINGS)
+        while True:
+            candidates = _search(_blocks(vectors, orderings, count, n_blocks, store), neighbours)
+            found = store(_best(found.drop("place").union(candidates), neighbours))
+            missed = attainable - _mean_correlations(found.where(in_panel))
+            shortfall = missed.mean() + 2 * missed.sem() * math.sqrt(1 - len(panel) / count)
+            if shortfall <= tolerance:
+                return materialize(found, "neighbours")
+            if orderings.stop >= max_orderings:
+                raise NotConverged(f"similar coins stay {shortfall:.3f} below the best correlation")
+            orderings = range(orderings.stop, 2 * orderings.stop)
+
+
+def _blocks(
+    vectors: DataFrame, orderings: range, count: int, n_blocks: int, store: Store
+) -> DataFrame:
     """Every coin once per ordering, with the ``block`` of that ordering into which it falls."""
 
     @F.pandas_udf("array<bigint>")
@@ -78,8 +88,9 @@ def _blocks(vectors: DataFrame, orderings: range, count: int, block_size: int) -
         F.lit(1).alias("one"),
         F.posexplode(signatures("vector")).alias("ordering", "signature"),
     )
-    placed = with_weight_before(signed, ["ordering"], ["signature", "coin_id"], "one", "position")
-    number = f"position * {math.ceil(count / block_size)} DIV {count}"
+    order = ["signature", "coin_id"]
+    placed = with_weight_before(signed, ["ordering"], order, "one", "position", store)
+    number = f"position * {n_blocks} DIV {count}"
     return placed.selectExpr("coin_id", "vector", f"concat(ordering, '/', {number}) AS block")
 
 
@@ -133,5 +144,5 @@ def _best(pairs: DataFrame, neighbours: int) -> DataFrame:
     )
 
 
-def _mean_correlation(pairs: DataFrame) -> float:
-    return pairs.agg(F.avg("correlation")).first()[0]
+def _mean_correlations(pairs: DataFrame) -> pd.Series:
+    return pd.Series(dict(pairs.groupBy("coin_id").avg("correlation").collect()))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.rows import broadcast_if_small
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import Store, materialize
 
 # A median is first located in a histogram with this many bins for each doubling of the value.
 # Doubles span about 2,100 doublings, which bounds the histogram whatever the number of values.
@@ -15,7 +15,12 @@ _LEAST_EXPONENT = -1075
 
 
 def with_weight_before(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], weight: str, name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    weight: str,
+    name: str,
+    store: Store | None = None,
 ) -> DataFrame:
     """Add the total ``weight`` of the rows that precede each row in its group.
 
@@ -24,7 +29,7 @@ def with_weight_before(
     are written out, because their boundaries come from a sample and must not be drawn twice.
     """
     ranged = rows.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id())
-    sliced = materialize(ranged, "slices")
+    sliced = store(ranged) if store else materialize(ranged, "slices")
 
     def total_before(partition: Sequence[str], by: Sequence[Column | str]) -> Column:
         in_order = Window.partitionBy(*partition).orderBy(*by)

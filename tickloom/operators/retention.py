@@ -1,35 +1,21 @@
 """Keeping each coin's latest rows."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.measures import nan_to_null
 
 ROWS_KEPT = 730
 
-_SALTS = 64
-_MOST_SALTED_COINS = 1000
-
 
 def keep_latest(rows: DataFrame, rows_kept: int = ROWS_KEPT) -> DataFrame:
     """Each coin's last ``rows_kept`` rows of a raw table; repeated rows each count.
 
     Rows are ordered by timestamp and then by their other columns, so the cut is reproducible.
-    The most crowded coins are first thinned out in many tasks. Each of those keeps its own latest
-    ``rows_kept``, which cannot lose a row that the final cut would keep.
+    Spark applies the cut in every task before the shuffle as well, so however crowded a coin is,
+    at most ``rows_kept`` of its rows leave each task.
     """
-    rows = nan_to_null(rows)
     order = ["timestamp", *(name for name in rows.columns if name not in ("coin_id", "timestamp"))]
-
-    def cut(candidates: DataFrame, *partition: Column | str) -> DataFrame:
-        newest_first = Window.partitionBy(*partition).orderBy(*map(F.desc, order))
-        numbered = candidates.withColumn("age", F.row_number().over(newest_first))
-        return numbered.where(F.col("age") <= rows_kept).drop("age")
-
-    sizes = rows.groupBy("coin_id").count().where(F.col("count") > rows_kept * _SALTS)
-    crowded = [size.coin_id for size in sizes.orderBy(F.desc("count")).take(_MOST_SALTED_COINS)]
-    if crowded:
-        is_crowded = F.col("coin_id").isin(crowded)
-        thinned = cut(rows.where(is_crowded), "coin_id", F.pmod(F.hash(*order), F.lit(_SALTS)))
-        rows = rows.where(~is_crowded).unionByName(thinned)
-    return cut(rows, "coin_id")
+    newest_first = Window.partitionBy("coin_id").orderBy(*map(F.desc, order))
+    numbered = nan_to_null(rows).withColumn("age", F.row_number().over(newest_first))
+    return numbered.where(F.col("age") <= rows_kept).drop("age")
