@@ -7,7 +7,9 @@ from hypothesis import strategies as st
 
 from tests.support import T0, chart_body, response, responses, values
 from tickloom.functions.epoch import DAY_MS
+from tickloom.jobs.ingest import audit_calls
 from tickloom.operators import payloads
+from tickloom.operators.bars import hourly_bars
 from tickloom.operators.ticks import MAX_TICK_AGE_MS, first_ticks, latest_quotes
 
 # The bodies below, broken ones included, are made up for these tests.
@@ -19,6 +21,11 @@ CHART_VERDICTS = {
     '{"prices": [[1, 1]], "market_caps": [[2, 1]], "total_volumes": [[1, 1]]}': "no_rows",
     '{"market_caps": [[1, 1], [2, 1], [1, 1]]}': "repeated_timestamp",
     '{"prices": [[1, 1], [1, 1]], "total_volumes": [[1]]}': "malformed",
+    chart_body([(999 * T0, 1)]): "ok",
+    **dict.fromkeys(
+        ['{}],"x":[1', '{}],"documents":[{}', '{}],"documents":[{},{}', '{},{}]}', '{},{}],"x":[1'],
+        "malformed",
+    ),
     **dict.fromkeys(
         [None, "", "null", "[]", "[{}]", "7", "<html>", "{} x", "{},{}", "{}]}", "{'prices': []}"],
         "malformed",
@@ -38,6 +45,7 @@ CHART_VERDICTS = {
 CANDLE_VERDICTS = {
     "[[1, 2, 3, 1, null]]": "ok",
     "[]": "no_rows",
+    '[[1, 2, 3, 1, 2]]],"x":[1': "malformed",
     "[[1, 2, 3, 1, 2], [1, 2, 3, 1, 2]]": "repeated_timestamp",
     **dict.fromkeys(
         ["null", "{}", "[[1, 2, 3, 1]]", '[[1, 2, 3, 1, "n/a"]]', "[1, 2, 3, 1, 2]", "[][]"],
@@ -71,6 +79,33 @@ def test_a_failed_call_is_set_aside_with_its_body_however_good_that_looks(spark)
     assert payloads.chart_samples(calls).isEmpty()
 
 
+def test_a_far_timestamp_is_kept_and_a_number_beyond_doubles_is_missing(spark):
+    body = chart_body([(0, 3), (999 * T0, 7.5)]).replace("7.5", "-1e400")
+    calls = screened(spark, response(1, "a", body))
+    samples = payloads.chart_samples(calls)
+    assert values(samples, "timestamp", "price") == [(T0, 3), (1000 * T0, None)]
+    assert hourly_bars(samples).where("year(hour_ts) > 50000").count() == 1
+    assert values(latest_quotes(calls), "price") == [3]
+    candles = payloads.screen_candles(responses(spark, response(1, "a", "[[1, 2, 1e400, 1, 2]]")))
+    assert values(payloads.candle_points(candles), "open", "high") == [(2, None)]
+
+
+def test_an_audit_quarantines_each_unusable_call_once_with_its_body(spark, warehouse):
+    twice = '{"prices": [[1, 1], [1, 1]]}'
+    delivered = [response(1, "a", "{}"), response(2, "a", "{}", status=429)]
+    delivered += [response(3, "a", twice)] * 2
+    feeds = {
+        "chart": payloads.screen_charts(responses(spark, *delivered)),
+        "candle": payloads.screen_candles(responses(spark, delivered[0])),
+    }
+    audit_calls(feeds, warehouse)
+    assert values(warehouse.rejected_by_audit.read(), "feed", "fetch_id", "verdict", "body") == [
+        ("candle", 1, "malformed", "{}"),
+        ("chart", 2, "failed_call", "{}"),
+        ("chart", 3, "repeated_timestamp", twice),
+    ]
+
+
 SERIES = st.dictionaries(
     st.integers(T0, T0 + 12), st.none() | st.floats(allow_nan=False, allow_infinity=False)
 )
@@ -106,7 +141,7 @@ def test_retention_counts_aligned_samples_whatever_the_point_order(spark):
 
 
 def test_the_latest_usable_call_wins_even_if_it_is_empty(spark):
-    calls = screened(
+    delivered = responses(
         spark,
         response(9, "a", chart_body([(0, 1)]), at=1),
         response(2, "a", chart_body([(0, 2)]), at=2),
@@ -115,6 +150,7 @@ def test_the_latest_usable_call_wins_even_if_it_is_empty(spark):
         response(5, "b", chart_body([(0, 5)]), at=1),
         response(6, "b", "{}", at=2),
     )
+    calls = payloads.screen_charts(delivered)
     assert values(payloads.chart_samples(payloads.latest_usable(calls)), "price") == [3]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.epoch import utc_date
-from tickloom.operators.rows import evaluated_once, greatest_per_key
+from tickloom.operators.rows import broadcast_if_small, evaluated_once, greatest_per_key
 
 HTTP_OK = 200
 
@@ -29,8 +29,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
-# The first millisecond of the year 10000. No valid point gets this far, so it stands for a bad one.
-_END_OF_TIME = 253_402_300_800_000
+# JSON integers are exact only below this (RFC 7493), so it also stands for a bad timestamp.
+_END_OF_TIME = 2**53
 
 # Series with identical timestamps pair up by position; any others through a hash of the timestamps.
 _IN_STEP = "prices_at = market_caps_at AND prices_at = total_volumes_at"
@@ -70,19 +70,17 @@ def screen_charts(calls: DataFrame) -> DataFrame:
     fields = ", ".join(f"{name} {_SERIES_TYPE}" for name in CHART_SERIES)
     series = {name: f"document.{name}" for name in CHART_SERIES}
     shared = "array_intersect(array_intersect(prices_at, market_caps_at), total_volumes_at)"
-    screened = _screen(calls, f"STRUCT<{fields}>", series, point_size=2)
+    screened = _screen(_decode(calls, f"STRUCT<{fields}>", "prices"), series, point_size=2)
     return screened.withColumn("row_times", F.expr(f"IF({_IN_STEP}, prices_at, {shared})"))
 
 
 def screen_candles(calls: DataFrame) -> DataFrame:
     """Decode candle bodies and validate them, adding the same columns as ``screen_charts``."""
-    screened = _screen(calls, _SERIES_TYPE, {"candles": "document"}, point_size=5)
+    screened = _screen(_decode(calls, _SERIES_TYPE), {"candles": "document"}, point_size=5)
     return screened.withColumnRenamed("candles_at", "row_times")
 
 
-def _screen(
-    calls: DataFrame, document_type: str, series: Mapping[str, str], point_size: int
-) -> DataFrame:
+def _screen(decoded: DataFrame, series: Mapping[str, str], point_size: int) -> DataFrame:
     """Add each series as a column, its timestamps as ``<series>_at``, and the call's fault."""
     # Spark interprets lambdas but compiles array functions, so the lambda does as little as it can.
     times = f"p -> coalesce(IF(size(p) = {point_size}, p[0], NULL), {_END_OF_TIME}D)"
@@ -99,7 +97,7 @@ def _screen(
         END
     """
     return (
-        _decode(calls, document_type)
+        decoded
         .selectExpr("*", *(f"coalesce({path}, array()) AS {name}" for name, path in series.items()))
         .selectExpr("*", *(f"transform({name}, {times}) AS {name}_raw" for name in series))
         .selectExpr("*", *(f"TRY_CAST({name}_raw AS ARRAY<LONG>) AS {name}_at" for name in series))
@@ -109,14 +107,27 @@ def _screen(
     )
 
 
-def _decode(calls: DataFrame, document_type: str) -> DataFrame:
-    """Add ``document``: the body if it is exactly one JSON value of the given type, else null."""
-    # The parser ignores what follows a complete value. Inside a wrapper, such text is an error.
-    wrapped = F.concat(F.lit('{"documents":['), "body", F.lit('],"complete":true}'))
-    wrapper_type = f"documents ARRAY<{document_type}>, complete BOOLEAN, unparsed STRING"
+def _decode(calls: DataFrame, document_type: str, field: str | None = None) -> DataFrame:
+    """Add ``document``: the body if it is exactly one JSON value of the given type, else null.
+
+    The parser ignores what follows a complete value, so the body is read as the middle of a list of
+    three. Its neighbours carry its own hash, as a series or in the series ``field``. A body cannot
+    contain that, and so cannot end the list or start another unnoticed.
+    """
+    seal = F.shiftrightunsigned(F.xxhash64("body"), 12)
+    guard = F.format_string(f'{{"{field}":[[%d]]}}' if field else "[[%d]]", seal)
+    wrapped = F.concat(F.lit('{"documents":['), F.concat_ws(",", guard, "body", guard), F.lit("]}"))
+    wrapper_type = f"documents ARRAY<{document_type}>, unparsed STRING"
     parsed = calls.select("*", F.inline(F.array(F.from_json(wrapped, wrapper_type, _STRICT_JSON))))
-    whole = "unparsed IS NULL AND complete AND size(documents) = 1"
-    return parsed.selectExpr(*calls.columns, f"IF({whole}, documents[0], NULL) AS document")
+    series = f".{field}" if field else ""
+    first, last = (F.expr(f"get(get(get(documents, {at}){series}, 0), 0)") for at in (0, 2))
+    whole = F.expr("unparsed IS NULL AND size(documents) = 3") & (first == seal) & (last == seal)
+    return parsed.select(*calls.columns, F.when(whole, F.get("documents", 1)).alias("document"))
+
+
+def value_of(point: str, position: int = 1) -> str:
+    """One of a point's values. A number too large for a double, such as 1e400, is missing."""
+    return f"IF(abs({point}[{position}]) < double('inf'), {point}[{position}], NULL)"
 
 
 def unusable(screened: DataFrame) -> DataFrame:
@@ -136,10 +147,16 @@ def verdicts(screened: DataFrame) -> DataFrame:
 
 
 def latest_usable(screened: DataFrame) -> DataFrame:
-    """Of distinct calls, each coin's latest usable one. Only ids are shuffled by coin."""
+    """Each coin's latest usable call, once.
+
+    The ids alone tell which that is and how often it came, so only redelivered ones are regrouped.
+    """
     usable = screened.where("fault IS NULL")
-    latest = greatest_per_key(usable, ["coin_id"], ["fetched_at", "fetch_id"])
-    return usable.join(latest.select("fetch_id"), "fetch_id", "semi")
+    delivered = usable.groupBy(*_CALL).agg(F.expr("count(*) AS copies"))
+    latest = greatest_per_key(delivered, ["coin_id"], ["fetched_at", "fetch_id", "copies"])
+    chosen = usable.join(broadcast_if_small(latest.select("fetch_id", "copies")), "fetch_id")
+    redelivered = chosen.where("copies > 1").dropDuplicates(["fetch_id"])
+    return chosen.where("copies = 1").unionByName(redelivered).drop("copies")
 
 
 def with_aligned_points(screened: DataFrame) -> DataFrame:
@@ -153,7 +170,7 @@ def chart_samples(screened: DataFrame, rows_kept: int | None = None) -> DataFram
     samples = points.where(" AND ".join(f"{name} IS NOT NULL" for name in CHART_SERIES)).selectExpr(
         *_CALL,
         "bigint(prices[0]) AS timestamp",
-        *(f"{name}[1] AS {measure}" for name, measure in CHART_SERIES.items()),
+        *(f"{value_of(name)} AS {measure}" for name, measure in CHART_SERIES.items()),
     )
     return samples.withColumn("date", utc_date("timestamp"))
 
@@ -162,10 +179,11 @@ def candle_points(screened: DataFrame, rows_kept: int | None = None) -> DataFram
     """A row per usable call and candle, or its latest few."""
     usable = screened.where("fault IS NULL")
     points = _unnest(usable, "explode_outer(candles) AS point", "point[0]", rows_kept)
+    measures = enumerate(schemas.CANDLE_MEASURES, start=1)
     candles = points.where("point IS NOT NULL").selectExpr(
         *_CALL,
         "bigint(point[0]) AS timestamp",
-        *(f"point[{at}] AS {name}" for at, name in enumerate(schemas.CANDLE_MEASURES, start=1)),
+        *(f"{value_of('point', at)} AS {name}" for at, name in measures),
     )
     return candles.withColumn("date", utc_date("timestamp"))
 

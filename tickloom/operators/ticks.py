@@ -1,12 +1,10 @@
 """Ticks and quotes out of intraday responses, each of which repeats the whole last day."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.epoch import DAY_MS, HOUR_MS
-from tickloom.operators.payloads import with_aligned_points
+from tickloom.operators.payloads import value_of, with_aligned_points
 from tickloom.operators.rows import evaluated_once, greatest_per_key
 from tickloom.schemas import MARKET_MEASURES, SAMPLE_KEY
 
@@ -14,16 +12,11 @@ from tickloom.schemas import MARKET_MEASURES, SAMPLE_KEY
 MAX_TICK_AGE_MS = 25 * HOUR_MS
 
 
-def first_ticks(
-    tick_copies: DataFrame, max_age_ms: int = MAX_TICK_AGE_MS, within: Sequence[Column] = ()
-) -> DataFrame:
-    """Each tick once, from the first call that brought it at most ``max_age_ms`` late.
-
-    A stream passes its time window as ``within``, which lets Spark release that window's state.
-    """
+def first_ticks(tick_copies: DataFrame, max_age_ms: int = MAX_TICK_AGE_MS) -> DataFrame:
+    """Each tick once, from the first call that brought it at most ``max_age_ms`` late."""
     first = F.min(F.struct("fetched_at", "fetch_id", *MARKET_MEASURES)).alias("first")
     timely = tick_copies.where(F.col("fetched_at") - F.col("timestamp") <= max_age_ms)
-    return timely.groupBy(*SAMPLE_KEY, *within).agg(first).select("*", "first.*").drop("first")
+    return timely.groupBy(*SAMPLE_KEY).agg(first).select("*", "first.*").drop("first")
 
 
 def latest_quotes(screened: DataFrame) -> DataFrame:
@@ -32,7 +25,8 @@ def latest_quotes(screened: DataFrame) -> DataFrame:
     A response is reduced to one quote within its row. The single aggregate that follows also runs
     on a stream, with one row of state per coin.
     """
-    is_quote = "isnotnull(p.prices[1]) AND isnotnull(p.market_caps) AND isnotnull(p.total_volumes)"
+    needed = value_of("p.prices"), "p.market_caps", "p.total_volumes"
+    is_quote = " AND ".join(f"isnotnull({part})" for part in needed)
     base = f"array_min(filter(quotes.prices, p -> p[0] >= newest.prices[0] - {DAY_MS}))[1]"
     quotes = (
         with_aligned_points(screened)
@@ -46,8 +40,8 @@ def latest_quotes(screened: DataFrame) -> DataFrame:
             "fetch_id",
             "bigint(newest.prices[0]) AS timestamp",
             "newest.prices[1] AS price",
-            "newest.market_caps[1] AS market_cap",
-            "newest.total_volumes[1] AS volume",
+            f"{value_of('newest.market_caps')} AS market_cap",
+            f"{value_of('newest.total_volumes')} AS volume",
             "try_divide(newest.prices[1] - base, base) AS change_24h",
         )
     )
