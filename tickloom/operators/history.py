@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.coins import business_key
-from tickloom.functions.epoch import utc_date, utc_literal
+from tickloom.functions.epoch import utc_literal
 from tickloom.operators.bars import daily_prices, dated
 from tickloom.operators.rows import greatest_per_key, pair_differs, pair_up
 from tickloom.operators.runs import greatest_value, transitions, with_run_in_force
@@ -44,14 +44,10 @@ def next_versions(
 
 
 def versions_at(history: DataFrame, moment: datetime) -> DataFrame:
-    """The versions that were in force at a moment: the raw table as it was known then.
-
-    A repaired ``date`` opens no version, so the date is taken from the timestamp.
-    """
+    """The versions that were in force at a moment, each with the date that it was opened with."""
     then = utc_literal(moment)
     unclosed = F.col("valid_to").isNull() | (F.col("valid_to") > then)
-    in_force = history.where((F.col("valid_from") <= then) & unclosed)
-    return in_force.withColumn("date", utc_date("timestamp"))
+    return history.where((F.col("valid_from") <= then) & unclosed)
 
 
 def load_changes(loads: DataFrame, measures: Sequence[str] = MARKET_MEASURES) -> DataFrame:

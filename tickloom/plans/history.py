@@ -3,12 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.functions.epoch import utc_literal
 from tickloom.jobs import transform
 from tickloom.operators import history
 from tickloom.operators.indicators import daily_indicators
+from tickloom.operators.runs import rows_of_run, run_times
 from tickloom.plans.inputs import daily_loads
-from tickloom.session import together
 from tickloom.sources.datasets import read_table
 from tickloom.sources.warehouse import Warehouse
 
@@ -32,11 +34,11 @@ def snapshot_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicators_as_of(spark: SparkSession, data_dir: str, moment: datetime = AUDIT_TS) -> DataFrame:
-    """The fact table as it stood at a past moment, rebuilt from the two change histories."""
-    market, ohlc = together(
-        spark, lambda: snapshot_market(spark, data_dir), lambda: snapshot_ohlc(spark, data_dir)
-    )
-    return daily_indicators(history.versions_at(market, moment), history.versions_at(ohlc, moment))
+    """The fact table as it stood at a past moment, built from the load that was in force."""
+    market, ohlc = (read_table(spark, data_dir, name) for name in ("market_loads", "ohlc_loads"))
+    earlier = run_times(market.where(F.col("run_ts") <= utc_literal(moment)))
+    in_force = max(earlier, default=datetime.min)
+    return daily_indicators(rows_of_run(market, in_force), rows_of_run(ohlc, in_force))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- The candle load in force at noon on 2025-03-30, one row per key.
--- uses: candle_states
-SELECT timestamp, measures.*, coin_id, epoch_ms(timestamp)::DATE AS date FROM candle_states
-WHERE run_ts = (SELECT max(run_ts) FROM ohlc_loads WHERE run_ts <= '2025-03-30 12:00:00')
+-- The candles of the load in force at noon on 2025-03-30.
+-- uses: clean_candle_loads
+SELECT * EXCLUDE (run_ts) FROM clean_candle_loads
+WHERE run_ts = (SELECT max(run_ts) FROM market_loads WHERE run_ts <= '2025-03-30 12:00:00')

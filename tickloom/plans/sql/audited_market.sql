@@ -1,4 +1,4 @@
--- The market load in force at noon on 2025-03-30, one row per key.
--- uses: market_states
-SELECT timestamp, measures.*, coin_id, epoch_ms(timestamp)::DATE AS date FROM market_states
+-- The market load in force at noon on 2025-03-30.
+-- uses: clean_market_loads
+SELECT * EXCLUDE (run_ts) FROM clean_market_loads
 WHERE run_ts = (SELECT max(run_ts) FROM market_loads WHERE run_ts <= '2025-03-30 12:00:00')
