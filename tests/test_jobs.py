@@ -218,7 +218,8 @@ def test_an_incremental_run_restates_only_the_rows_that_look_back_on_a_change(sp
 
 def test_checksums_single_out_the_coins_whose_rows_changed(spark):
     same = [sample("same", 0, 1.0), sample("same", 1, NAN)]
-    before = [*same, sample("moved", 0, 1.0, None), sample("copied", 0, 1.0), sample("gone", 0, 1.0)]
+    before = [*same, sample("moved", 0, 1.0, None), sample("copied", 0, 1.0)]
+    before.append(sample("gone", 0, 1.0))
     now = [sample("moved", 0, None, 1.0), *[sample("copied", 0, 1.0)] * 3, *same[::-1]]
     checksums = (
         input_checksums(market(spark, *before), ohlc(spark)),

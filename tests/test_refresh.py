@@ -1,6 +1,7 @@
 """The daily run from landed files to every table, and its command line."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
@@ -10,20 +11,25 @@ from tests.support import (
     T0,
     Stopped,
     assert_same_rows,
+    bar,
     chart_body,
+    day,
     response,
     responses,
     run,
+    stated_result,
     stopping_before_publishing,
     values,
 )
-from tickloom import cli
+from tickloom import cli, schemas
 from tickloom.errors import ChecksFailed, RunOutOfOrder
 from tickloom.functions.epoch import DAY_MS
-from tickloom.jobs import refresh, reports
+from tickloom.jobs import refresh, reports, serving
+from tickloom.jobs.ingest import ingest_daily_run
 from tickloom.jobs.refresh import refresh_daily_tables
 from tickloom.operators.indicators import fact_rows
 from tickloom.plans import named_queries
+from tickloom.sources.datasets import local_rows
 from tickloom.sources.landing import CANDLE, CHART, INTRADAY, Landing
 
 
@@ -111,6 +117,80 @@ def test_the_command_line_runs_a_day_with_its_settings(landing, warehouse, capsy
     assert "RSI_OVERSOLD" in capsys.readouterr().out
 
 
+def test_dashboards_are_served_from_what_the_runs_stored(spark, landing, warehouse, tmp_path):
+    where = ["--warehouse", warehouse.root]
+    for number in (1, 2):
+        for command in ("refresh", "hourly"):
+            cli.main([command, *where, "--landing", landing, "--run-ts", run(number).isoformat()])
+
+    def served(name, coins, *columns):
+        days = ["--start", day(10).isoformat(), "--end", day(12).isoformat()]
+        output = str(tmp_path / f"{name}-{coins}")
+        cli.main(["dashboard", name, *where, "--coins", coins, *days, "--output", output])
+        return values(spark.read.parquet(output), *columns)
+
+    assert served("chart_series", "a", "date", "avg_price_7d") == [(day(10), 93), (day(11), 92)]
+    first_forecast = warehouse.forecasts.added_by(run(2)).sort("forecast_date").first()
+    assert served("forecast_overlay", "a", "date", "kind", "price", "forecast_run_ts") == [
+        (day(10), "actual", 90, None),
+        (day(11), "actual", 89, None),
+        (day(12), "forecast", first_forecast.price_pred, run(2)),
+    ]
+    assert served("forecast_overlay", "b", "kind", "forecast_run_ts") == [("forecast", run(1))]
+    alerts = served("alert_monitor", "a", "alert_type", "alert_count", "alert_run_ts")
+    assert alerts == [("BEARISH_TREND", 2, run(2)), ("RSI_OVERSOLD", 2, run(2))]
+    assert served("alert_monitor", "b", "alert_type") == []
+    assert served("intraday_latest", "a", "date", "price") == [(day(10), 90), (day(11), 89)]
+
+
+def test_served_bars_whose_volumes_differ_by_rounding_are_decided_by_price(spark, warehouse):
+    copies = [(1.0, 0.1 + 0.2), (2.0, 0.3), (3.0, 0.2), (4.0, None)]
+    bars = [(1, *bar("a", 0, price, volume=volume)) for price, volume in copies]
+    warehouse.market_hourly.append(local_rows(spark, bars, schemas.HOURLY_LOG))
+    assert values(serving.intraday_latest(warehouse), "price") == [2]
+
+
+def test_the_sample_dashboards_agree_with_the_loads(spark, data_dir):
+    points = named_queries()["warehouse_dashboards"](spark, data_dir)
+    best_bars = """
+        SELECT DISTINCT ON (coin_id, hour_ts) coin_id, hour_ts AS point_ts, price, volume
+        FROM result
+        ORDER BY timestamp DESC, volume::FLOAT DESC, price DESC NULLS LAST
+    """
+    expected = stated_result("load_market_hourly", data_dir, best_bars)
+    assert_same_rows(points.where("series = 'hourly'").select(*expected.column_names), expected)
+    priced = points.where("price IS NOT NULL")
+    daily, actual = (
+        priced.where(f"series = '{name}'").select("coin_id", "point_ts", "price")
+        for name in ("daily", "actual")
+    )
+    assert_same_rows(daily, actual)
+    assert min(values(daily, "point_ts")) == datetime(2025, 1, 1)
+    assert set(values(points.where("run_ts IS NOT NULL AND price IS NULL"), "dataset")) == {
+        "forecast_overlay",
+        "alert_monitor",
+    }
+
+
+def test_each_stage_runs_alone_and_starts_no_other(spark, landing, warehouse):
+    def start(stage, number, *options):
+        when = run(number).isoformat()
+        cli.main(["stage", stage, "--warehouse", warehouse.root, "--run-ts", when, *options])
+        return [name for name in reports.DAILY_TABLES[2:] if warehouse.table(name).version()]
+
+    ingest_daily_run(Landing(spark, landing), warehouse, run(1))
+    with pytest.raises(SystemExit, match="no indicator rows"):
+        start("alerts", 1)
+    transformed = ["indicators", "market_history", "ohlc_history"]
+    assert start("transform", 2) == transformed
+    assert start("alerts", 3, "--coins", "a") == [*transformed, "alerts"]
+    assert start("forecast", 3, "--coins", "b") == [*transformed, "forecasts", "alerts"]
+    assert values(warehouse.alerts.read(), "coin_id") == ["a"] * 16
+    assert values(warehouse.forecasts.read(), "coin_id") == ["b"] * 14
+    with pytest.raises(SystemExit, match="later than"):
+        start("transform", 1)
+
+
 @pytest.mark.parametrize("command", ["refresh", "hourly"])
 def test_a_mistyped_landing_folder_is_not_taken_for_an_outage(landing, warehouse, command):
     where = ["--warehouse", warehouse.root, "--landing", f"{landing}-mistyped"]
@@ -150,3 +230,11 @@ def test_the_command_line_lists_and_runs_named_queries(spark, data_dir, tmp_path
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == [*named_queries()]
     cli.main(["query", "check_summary", "--data", data_dir, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 6
+
+
+def test_the_command_line_passes_coins_and_dates_to_a_query(spark, data_dir, tmp_path):
+    choices = ["--data", data_dir, "--coins", "zorvaquin", "--end", "2025-01-02"]
+    cli.main(["query", "chart_series", *choices, "--output", str(tmp_path / "out")])
+    assert values(spark.read.parquet(str(tmp_path / "out")), "coin_id") == ["zorvaquin"] * 2
+    with pytest.raises(SystemExit, match="takes no --coins"):
+        cli.main(["query", "check_summary", *choices])

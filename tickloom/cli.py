@@ -1,16 +1,19 @@
 """The command line: one command for each thing that a scheduler or an operator starts."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.errors import JobError
 from tickloom.functions.coins import ALL_COINS, parse_coin_list
 from tickloom.jobs import ingest, reports
 from tickloom.jobs.refresh import refresh_daily_tables
+from tickloom.jobs.serving import DATASETS
+from tickloom.jobs.stages import STAGES
 from tickloom.models.horizon import HORIZON_DAYS
 from tickloom.operators.retention import ROWS_KEPT
 from tickloom.plans import named_queries
@@ -62,6 +65,16 @@ def _refresh(options: argparse.Namespace) -> None:
     reports.table_sizes(warehouse, [options.run_ts]).show()
 
 
+def _stage(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(_spark(options), options.warehouse)
+    STAGES[options.name](warehouse, options.run_ts, options.coins)
+
+
+def _dashboard(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(_spark(options), options.warehouse)
+    _deliver(DATASETS[options.name](warehouse, options.coins, options.start, options.end), options)
+
+
 def _hourly(options: argparse.Namespace) -> None:
     spark = _spark(options)
     landing, warehouse = Landing(spark, options.landing), Warehouse(spark, options.warehouse)
@@ -101,7 +114,15 @@ def _superseded(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](_spark(options), options.data)
+    query = named_queries()[options.name]
+    choices = {name: vars(options)[name] for name in ("coins", "start", "end")}
+    choices = {name: value for name, value in choices.items() if value is not None}
+    if unknown := sorted(choices.keys() - inspect.signature(query).parameters.keys()):
+        raise SystemExit(f"{options.name} takes no --{unknown[0]}")
+    _deliver(query(_spark(options), options.data, **choices), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -123,15 +144,25 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="root folder of the stored tables")
 
-    scheduled = argparse.ArgumentParser(add_help=False, parents=[stored])
-    scheduled.add_argument("--landing", required=True, help="folder of the landed responses")
-    scheduled.add_argument(
-        "--run-ts", required=True, type=datetime.fromisoformat, help="the run's time, in UTC"
+    some_coins = argparse.ArgumentParser(add_help=False)
+    some_coins.add_argument(
+        "--coins", default=ALL_COINS, type=parse_coin_list, help="coin ids, separated by commas"
     )
-    scheduled.add_argument(
-        "--coins", default=ALL_COINS, type=parse_coin_list, help="coins whose charts are loaded"
+
+    one_run = argparse.ArgumentParser(add_help=False, parents=[stored, some_coins])
+    one_run.add_argument(
+        "--run-ts", required=True, type=datetime.fromisoformat, help="the run's time, in UTC"
     )
 
+    scheduled = argparse.ArgumentParser(add_help=False, parents=[one_run])
+    scheduled.add_argument("--landing", required=True, help="folder of the landed responses")
+
+    served = argparse.ArgumentParser(add_help=False, parents=[some_coins])
+    served.add_argument("--start", type=date.fromisoformat, help="the first day")
+    served.add_argument("--end", type=date.fromisoformat, help="the last day")
+    served.add_argument("--output", help="new folder for the result, which is otherwise printed")
+    served.add_argument("--rows", default=50, type=_positive)
+
     streamed = argparse.ArgumentParser(add_help=False)
     streamed.add_argument("--every", help='for example "1 minute"; without it, catch up and end')
 
@@ -152,6 +183,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--horizon", default=HORIZON_DAYS, type=_positive, help="days to forecast")
     command.set_defaults(run=_refresh)
 
+    command = commands.add_parser("stage", parents=[one_run], help="run one daily stage alone")
+    command.add_argument("name", choices=STAGES)
+    command.set_defaults(run=_stage)
+
+    command = commands.add_parser(
+        "dashboard", parents=[stored, served], help="serve a dataset from the stored tables"
+    )
+    command.add_argument("name", choices=DATASETS)
+    command.set_defaults(run=_dashboard)
+
     command = commands.add_parser("hourly", parents=[scheduled], help="append an hourly run's bars")
     command.set_defaults(run=_hourly)
 
@@ -180,11 +221,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     command.set_defaults(run=_superseded)
 
-    command = commands.add_parser("query", help="run a named query")
+    command = commands.add_parser("query", parents=[served], help="run a named query")
     command.add_argument("name", choices=named_queries(), metavar="name")
     command.add_argument("--data", required=True, help="folder of the input tables")
-    command.add_argument("--output", help="new folder for the result, which is otherwise printed")
-    command.add_argument("--rows", default=50, type=_positive)
     command.set_defaults(run=_query)
 
     commands.add_parser("list", help="describe the named queries").set_defaults(run=_list)

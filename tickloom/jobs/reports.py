@@ -19,6 +19,16 @@ from tickloom.sources.warehouse import Warehouse
 RAW_TABLES = ("market_daily", "ohlc")
 DAILY_TABLES = (*RAW_TABLES, "indicators", "market_history", "ohlc_history", "forecasts", "alerts")
 
+# The tables that the stages derive, and what tells the run of each of their rows.
+_STAMPS = {
+    "indicators": "NULL",
+    "market_history": "valid_from",
+    "ohlc_history": "valid_from",
+    "forecasts": "forecast_run_ts",
+    "alerts": "alert_run_ts",
+}
+
+_STEP_AND_TABLE = "step INT, stage STRING, succeeded BOOLEAN, table_name STRING"
 _RUN_AND_TABLE = "run_ts TIMESTAMP_NTZ, table_name STRING"
 _RUN_AND_CHECK = (
     "run_ts TIMESTAMP_NTZ, built_rows BIGINT, null_dates BIGINT, repeated_keys BIGINT, "
@@ -96,6 +106,28 @@ def transform_outcomes(warehouse: Warehouse, checks: Mapping[datetime, FactCheck
     return _headed(lines, _RUN_AND_CHECK, sizes).fillna(0)
 
 
+def stage_outcomes(
+    warehouse: Warehouse, steps: Mapping[datetime, tuple[int, str, bool]]
+) -> DataFrame:
+    """Each run's step, stage and success, with the size and newest stamp of each derived table."""
+    lines = [(*step, name) for step in steps.values() for name in _STAMPS]
+    states = [
+        warehouse.table(name).read(run).selectExpr("coin_id", f"{stamp} AS stamp")
+        for run in steps
+        for name, stamp in _STAMPS.items()
+    ]
+    figures = (
+        _by_line(warehouse.spark, states, "coin_id STRING, stamp TIMESTAMP_NTZ")
+        .groupBy("line")
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("count(DISTINCT coin_id) AS coin_count"),
+            F.expr("max(stamp) AS latest_run_ts"),
+        )
+    )
+    return _headed(lines, _STEP_AND_TABLE, figures).fillna(0)
+
+
 def _by_line(spark: SparkSession, states: Sequence[DataFrame], schema: str) -> DataFrame:
     """The rows that each line of a report describes, with the number of that ``line``."""
     numbered = [rows.selectExpr("*", f"{line} AS line") for line, rows in enumerate(states)]

@@ -15,15 +15,16 @@ def latest_alerts(alert_log: DataFrame) -> DataFrame:
 
 def alert_monitor(alert_log: DataFrame) -> DataFrame:
     """Per coin, type and level, the number of alerts in the latest run and the newest of them."""
-    return (
-        latest_alerts(alert_log)
-        .groupBy("coin_id", "alert_type", "alert_level")
-        .agg(
-            F.expr("count(*) AS alert_count"),
-            F.expr("max(alert_date) AS latest_alert_date"),
-            F.expr("max_by(alert_value, alert_date) AS latest_alert_value"),
-            F.expr("max(alert_run_ts) AS alert_run_ts"),
-        )
+    return alert_summary(latest_alerts(alert_log))
+
+
+def alert_summary(alerts: DataFrame) -> DataFrame:
+    """Per coin, type and level, the number and the newest of one run's distinct alerts."""
+    return alerts.groupBy("coin_id", "alert_type", "alert_level").agg(
+        F.expr("count(*) AS alert_count"),
+        F.expr("max(alert_date) AS latest_alert_date"),
+        F.expr("max_by(alert_value, alert_date) AS latest_alert_value"),
+        F.expr("max(alert_run_ts) AS alert_run_ts"),
     )
 
 

@@ -7,12 +7,12 @@ is bounded by the calendar, however densely the coin is sampled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.epoch import HOUR_MS, utc_date, utc_hour
-from tickloom.functions.measures import candle_range, nan_to_null
+from tickloom.functions.measures import candle_range, exceeds, nan_to_null
 from tickloom.operators.rows import greatest_per_key, union_labelled
 from tickloom.schemas import DAY_KEY, HOUR_KEY, MARKET_MEASURES
 
@@ -108,19 +108,15 @@ def hourly_bars(ticks: DataFrame, per: Sequence[str] = ("coin_id",)) -> DataFram
     A tick that is repeated adds its volume again, so the ticks must be distinct within ``per``.
     """
     hour = F.expr(f"floor(timestamp / {HOUR_MS}) AS hour")
-    return summarize_hours(nan_to_null(ticks).groupBy(*per, hour)).drop("hour")
-
-
-def summarize_hours(hours: GroupedData) -> DataFrame:
-    """A bar for each group of ticks that lie within one UTC hour."""
-    bars = hours.agg(
+    bars = nan_to_null(ticks).groupBy(*per, hour).agg(
         F.expr("max(timestamp) AS timestamp"),
         F.expr("max_by(price, IF(price IS NULL, NULL, timestamp)) AS price"),
         F.expr("max_by(market_cap, IF(market_cap IS NULL, NULL, timestamp)) AS market_cap"),
         F.expr("coalesce(sum(volume), 0) AS volume"),
         F.expr("count(*) AS tick_count"),
     )
-    return bars.withColumns({"hour_ts": utc_hour("timestamp"), "date": utc_date("timestamp")})
+    times = {"hour_ts": utc_hour("timestamp"), "date": utc_date("timestamp")}
+    return bars.withColumns(times).drop("hour")
 
 
 def best_bars(hourly_log: DataFrame) -> DataFrame:
@@ -129,6 +125,18 @@ def best_bars(hourly_log: DataFrame) -> DataFrame:
     return best.select(*schemas.column_names(schemas.MARKET_HOURLY))
 
 
+def best_summed_bars(hourly_log: DataFrame) -> DataFrame:
+    """Like ``best_bars``, but volumes that differ only by the rounding of their sums tie."""
+    fullest = greatest_per_key(hourly_log, HOUR_KEY, ["timestamp", "volume"])
+    is_as_full = F.coalesce(~exceeds(F.col("most"), F.col("volume")), F.isnull("most"))
+    rivals = nan_to_null(hourly_log).join(
+        fullest.withColumnRenamed("volume", "most"), [*HOUR_KEY, "timestamp"]
+    )
+    order = ["timestamp", "price", "market_cap", "volume", "date"]
+    best = greatest_per_key(rivals.where(is_as_full), HOUR_KEY, order)
+    return best.select(*schemas.column_names(schemas.MARKET_HOURLY))
+
+
 def candles_from_hourly(hourly_log: DataFrame, ohlc: DataFrame) -> DataFrame:
     """Daily candles made of hourly prices, and whether the candle feed covers that day too."""
     candles = (

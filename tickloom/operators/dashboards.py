@@ -14,7 +14,7 @@ from tickloom.operators.runs import greatest_value
 from tickloom.schemas import CANDLE_MEASURES, DAY_KEY
 from tickloom.sources.scratch import materialize
 
-_CHARTED = ("price", "avg_price_7d", "avg_price_30d", "rsi_strength_14d", *CANDLE_MEASURES)
+CHARTED = ("price", "avg_price_7d", "avg_price_30d", "rsi_strength_14d", *CANDLE_MEASURES)
 _SCREENED = ("price", "market_cap", "rsi_strength_14d", "intraday_range_pct", "price_return_7d_pct")
 
 
@@ -27,7 +27,7 @@ def chart_series(
     days of the range look back before it.
     """
     market, ohlc = (only_coins(rows, coins).where(F.col("date") <= end) for rows in (market, ohlc))
-    return indicators_since(market, ohlc, start).select(*DAY_KEY, *_CHARTED)
+    return indicators_since(market, ohlc, start).select(*DAY_KEY, *CHARTED)
 
 
 def preview(rows: DataFrame, key: Sequence[str], size: int = 50) -> DataFrame:

@@ -16,13 +16,14 @@ from tickloom.plans import (
     indicators,
     ingestion,
     market,
+    operations,
     quality,
     streams,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_AREAS = (ingestion, indicators, history, quality, alerts, forecasts, market, streams)
+_AREAS = (ingestion, indicators, history, quality, alerts, forecasts, market, operations, streams)
 
 
 def named_queries() -> dict[str, Query]:

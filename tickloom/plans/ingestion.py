@@ -1,10 +1,5 @@
 """Named queries that load, merge, trim and audit the raw data."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import datetime
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import ingest, reports
@@ -12,11 +7,9 @@ from tickloom.jobs.refresh import refresh_daily_tables
 from tickloom.operators import feeds, payloads
 from tickloom.operators.retention import keep_latest
 from tickloom.operators.rows import spread_if_narrow, union_labelled
-from tickloom.operators.runs import run_times
-from tickloom.session import together
+from tickloom.plans.inputs import daily_runs, landed, responses
 from tickloom.sources.datasets import read_table
-from tickloom.sources.landing import CANDLE, CHART, INTRADAY, Landing
-from tickloom.sources.scratch import temporary_folder
+from tickloom.sources.landing import CANDLE, CHART, INTRADAY
 from tickloom.sources.warehouse import Warehouse
 
 _SCREENS = {
@@ -26,36 +19,18 @@ _SCREENS = {
 }
 
 
-def _responses(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return read_table(spark, data_dir, f"{feed}_payloads")
-
-
 def _screened_deliveries(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return _SCREENS[feed](spread_if_narrow(_responses(spark, data_dir, feed)))
+    return _SCREENS[feed](spread_if_narrow(responses(spark, data_dir, feed)))
 
 
 def _screened_calls(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return _SCREENS[feed](payloads.distinct_calls(_responses(spark, data_dir, feed)))
-
-
-def _daily_runs(spark: SparkSession, data_dir: str) -> list[datetime]:
-    return run_times(_responses(spark, data_dir, CHART), _responses(spark, data_dir, CANDLE))
-
-
-@contextmanager
-def _landed(spark: SparkSession, data_dir: str, *names: str) -> Iterator[Landing]:
-    """A landing folder that holds the responses of some feeds for the length of a block."""
-    with temporary_folder(spark, "landing") as folder:
-        landing = Landing(spark, folder)
-        steps = [partial(landing.land, feed, _responses(spark, data_dir, feed)) for feed in names]
-        together(spark, *steps)
-        yield landing
+    return _SCREENS[feed](payloads.distinct_calls(responses(spark, data_dir, feed)))
 
 
 def load_market_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw market table, loaded with the last 730 samples of each coin's latest usable chart."""
     warehouse = Warehouse.scratch(spark)
-    with _landed(spark, data_dir, CHART) as landing:
+    with landed(spark, data_dir, CHART) as landing:
         ingest.load_market_daily(landing.read(CHART), warehouse)
     return warehouse.market_daily.read()
 
@@ -63,7 +38,7 @@ def load_market_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw candle table, loaded with the last 730 of each coin's latest usable candles."""
     warehouse = Warehouse.scratch(spark)
-    with _landed(spark, data_dir, CANDLE) as landing:
+    with landed(spark, data_dir, CANDLE) as landing:
         ingest.load_ohlc(landing.read(CANDLE), warehouse)
     return warehouse.ohlc.read()
 
@@ -71,15 +46,15 @@ def load_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_market_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly log after the bars of every usable intraday response were appended to it."""
     warehouse = Warehouse.scratch(spark)
-    with _landed(spark, data_dir, INTRADAY) as landing:
+    with landed(spark, data_dir, INTRADAY) as landing:
         ingest.load_market_hourly(landing.read(INTRADAY), warehouse)
     return warehouse.market_hourly.read()
 
 
 def daily_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each daily run, applied in order, left in both raw tables, outages included."""
-    warehouse, runs = Warehouse.scratch(spark), _daily_runs(spark, data_dir)
-    with _landed(spark, data_dir, CHART, CANDLE) as landing:
+    warehouse, runs = Warehouse.scratch(spark), daily_runs(spark, data_dir)
+    with landed(spark, data_dir, CHART, CANDLE) as landing:
         for run_ts in runs:
             ingest.ingest_daily_run(landing, warehouse, run_ts)
     return reports.ingest_outcomes(warehouse, runs)
@@ -87,8 +62,8 @@ def daily_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every daily table after each run of the whole chain, from responses to alerts."""
-    warehouse, runs = Warehouse.scratch(spark), _daily_runs(spark, data_dir)
-    with _landed(spark, data_dir, CHART, CANDLE) as landing:
+    warehouse, runs = Warehouse.scratch(spark), daily_runs(spark, data_dir)
+    with landed(spark, data_dir, CHART, CANDLE) as landing:
         for run_ts in runs:
             refresh_daily_tables(spark, landing.path, warehouse.root, run_ts)
     return reports.table_sizes(warehouse, runs)
@@ -98,7 +73,7 @@ def upsert_market_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market table with all usable charts merged in, so that old history is not lost."""
     warehouse = Warehouse.scratch(spark)
     market = read_table(spark, data_dir, "market_daily")
-    ingest.upsert_market_daily(_responses(spark, data_dir, CHART), warehouse, market)
+    ingest.upsert_market_daily(responses(spark, data_dir, CHART), warehouse, market)
     return warehouse.merged_daily.read()
 
 
@@ -106,7 +81,7 @@ def upsert_market_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly log cut to one bar per coin and hour, with new intraday responses merged in."""
     warehouse = Warehouse.scratch(spark)
     hourly_log = read_table(spark, data_dir, "market_hourly")
-    ingest.upsert_market_hourly(_responses(spark, data_dir, INTRADAY), warehouse, hourly_log)
+    ingest.upsert_market_hourly(responses(spark, data_dir, INTRADAY), warehouse, hourly_log)
     return warehouse.merged_hourly.read()
 
 

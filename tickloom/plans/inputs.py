@@ -1,22 +1,45 @@
 """The inputs and default arguments that several named queries share."""
 
 from collections.abc import Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.bars import daily_prices
 from tickloom.operators.indicators import daily_indicators
 from tickloom.operators.runs import rows_of_run, run_times
+from tickloom.session import together
 from tickloom.sources.datasets import read_table
-from tickloom.sources.scratch import partitioned_copy
+from tickloom.sources.landing import CANDLE, CHART, Landing
+from tickloom.sources.scratch import partitioned_copy, temporary_folder
 
 # Defaults: the coin that others are measured against, and the stamp of a run that names no time.
 LEADING_COIN = "zorvaquin"
 RUN_TS = datetime(2025, 4, 1, 3)
 
 
+def responses(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The delivered responses of a feed."""
+    return read_table(spark, data_dir, f"{feed}_payloads")
+
+
+def daily_runs(spark: SparkSession, data_dir: str) -> list[datetime]:
+    """The runs of either daily feed, in order."""
+    return run_times(responses(spark, data_dir, CHART), responses(spark, data_dir, CANDLE))
+
+
+@contextmanager
+def landed(spark: SparkSession, data_dir: str, *feeds: str) -> Iterator[Landing]:
+    """A landing folder that holds the responses of some feeds for the length of a block."""
+    with temporary_folder(spark, "landing") as folder:
+        landing = Landing(spark, folder)
+        steps = [partial(landing.land, feed, responses(spark, data_dir, feed)) for feed in feeds]
+        together(spark, *steps)
+        yield landing
+
+
 def raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The market samples and the candles."""
     return read_table(spark, data_dir, "market_daily"), read_table(spark, data_dir, "ohlc")

@@ -58,6 +58,11 @@ WATCHLIST_ALERTS = (
     "list_id BIGINT, coin_id STRING, alert_type STRING, alert_date DATE, "
     "alert_value DOUBLE, alert_level STRING"
 )
+DASHBOARD_POINTS = (
+    f"coin_id STRING, series STRING, point_ts TIMESTAMP_NTZ, {_MARKET}, {_AVERAGES}, {_CANDLE}, "
+    "price_pred DOUBLE, price_pred_lower DOUBLE, price_pred_upper DOUBLE, alert_level STRING, "
+    "alert_count BIGINT, latest_alert_value DOUBLE, run_ts TIMESTAMP_NTZ"
+)
 
 # Snapshot layer.
 MARKET_HISTORY = f"{MARKET_DAILY}, {_VERSION}"

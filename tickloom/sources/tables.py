@@ -79,10 +79,11 @@ class Draft:
         partitions = {number: before.partitions[number] for number in kept}
         for number, name in self.folders.items():
             partitions[number] = [*partitions.get(number, []), name]
-        record = {"mark": max(before.mark, _mark_number(mark)), "partitions": partitions}
+        reached = max(before.mark, _mark_number(mark))
+        record = json.dumps({"mark": reached, "partitions": partitions})
         # Set first: the folder must stay even if the answer to creating the record gets lost.
         self.published = True
-        files.create(self.table.spark, self.table.record_path(before.version + 1), json.dumps(record))
+        files.create(self.table.spark, self.table.record_path(before.version + 1), record)
 
 
 class StoredTable:

@@ -81,7 +81,9 @@ class Warehouse:
     ticks = _keyed("live", schemas.TICKS, SAMPLE_KEY, _day_of("timestamp"))
     hourly_bars = _keyed("live", schemas.TICK_BARS, HOUR_KEY)
     quotes = _keyed("live", schemas.QUOTES, ["coin_id"], day="0")
-    feed_health = _keyed("live", schemas.FEED_HEALTH, ["hour_ts"], "unix_date(date(hour_ts))", MONTH)
+    feed_health = _keyed(
+        "live", schemas.FEED_HEALTH, ["hour_ts"], "unix_date(to_date(hour_ts))", MONTH
+    )
     poll_sessions = _keyed(
         "live", schemas.POLL_SESSIONS, ["coin_id", "last_fetched_at"], _day_of("last_fetched_at")
     )
