@@ -28,7 +28,8 @@ def ids_of(text):
 def test_remembered_pieces_give_the_ids_of_whole_texts(spark, name):
     path = tokenizer_path(name)
     encoder, plain = Encoder.load(spark, path), Tokenizer.from_file(path)
-    parts = st.sampled_from([*"aS's 1.\n\t\r  ́Σé東\x1c\x85", "  ", "<|endoftext|>"])
+    assert encoder.by_piece
+    parts = st.sampled_from([*"aS's 1.,\x01\n\t\r  ́Σé東\x1c\x85", "  ", "<|endoftext|>"])
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(parts, max_size=12).map("".join), min_size=1, max_size=4))

@@ -6,11 +6,13 @@ those of its pieces in a row. A file that fails a probe of this property is give
 
 import hashlib
 import os
+import secrets
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -22,7 +24,8 @@ MAX_FILE_BYTES = 64 << 20
 
 _REMEMBERED_PIECES = 600_000
 _REMEMBERED_PIECE_BYTES = 48
-_PROBE = "It's  a probe:\n\n\tTwo 12 ÉTÉS, x  y  z ;\n (done) \r\n"
+_PIECES_PER_CALL = 256
+_PROBE = "It's  a probe:\n\n\tTwo 12 ÉTÉS, x,y  z... e.g.,\n (done) ;\r\nthe end. Yes, so."
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -32,7 +35,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 @dataclass(frozen=True)
 class Encoder:
-    """A tokenizer that tasks can use. Its version is its file's name and a digest of its content."""
+    """A tokenizer that tasks can use. Its version is its file's name and a digest of the file."""
 
     version: str
     vocabulary_size: int
@@ -48,14 +51,18 @@ class Encoder:
         tokenizer = Tokenizer.from_buffer(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        probe = pa.array([_PROBE])
-        whole, pieced = (_encode(probe, tokenizer, {}, by_piece)[0] for by_piece in (False, True))
+        size, added = tokenizer.get_vocab_size(), tokenizer.get_added_tokens_decoder().values()
+        # What stands between special tokens is encoded on its own, and no text can foresee this one.
+        divider = f"\x01{secrets.token_urlsafe(9)}"
+        tokenizer.add_special_tokens([divider])
+        probe = pa.array([_PROBE, *(f"a {token.content} b" for token in added)])
+        whole, pieced = (_encode(probe, tokenizer, divider, {}, cut)[0] for cut in (False, True))
         return cls(
             f"{Path(path).stem}@{hashlib.sha256(content).hexdigest()[:12]}",
-            tokenizer.get_vocab_size(),
+            size,
             np.array_equal(whole, pieced),
             # Every worker fills its own copy of the empty dictionary, and keeps it between tasks.
-            spark.sparkContext.broadcast((tokenizer, {})),
+            spark.sparkContext.broadcast((tokenizer, divider, {})),
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,15 +71,8 @@ class Encoder:
 
 
 def _encode(
-    texts: pa.Array, tokenizer: Tokenizer, known: dict[bytes, bytes], by_piece: bool
+    texts: pa.Array, tokenizer: Tokenizer, divider: str, known: dict[bytes, bytes], by_piece: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    def ids_of_new(piece: bytes) -> bytes:
-        encoding = tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        if len(piece) <= _REMEMBERED_PIECE_BYTES:
-            known[piece] = ids
-        return ids
-
     data, bounds = as_buffer(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     if by_piece:
@@ -81,17 +81,37 @@ def _encode(
     cuts = np.flatnonzero(is_cut)
     pieces = as_strings(data, cuts).dictionary_encode()
     spelled = pieces.dictionary.to_numpy(zero_copy_only=False)
-    encoded = pa.array([known.get(piece) or ids_of_new(piece) for piece in spelled], pa.large_binary())
-    # Frequent pieces are met early, so the newest are the ones to forget.
-    while len(known) > _REMEMBERED_PIECES:
-        known.popitem()
+    encoded = pa.array(list(map(known.get, spelled)), pa.large_binary())
+
+    new = spelled[encoded.is_null().to_numpy(zero_copy_only=False)]
+    fresh = _ids_of_each(new, tokenizer, divider)
+    # Frequent pieces are met early, so a full memory keeps what it has.
+    if len(known) < _REMEMBERED_PIECES:
+        is_short = np.fromiter(map(len, new), int, len(new)) <= _REMEMBERED_PIECE_BYTES
+        known.update(zip(new[is_short], fresh.filter(is_short).to_numpy(zero_copy_only=False)))
+    encoded = pc.replace_with_mask(encoded, encoded.is_null(), fresh)
     ids, piece_bounds = as_buffer(encoded.take(pieces.indices))
     return ids.view(ID_TYPE), piece_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
 
+def _ids_of_each(pieces: np.ndarray, tokenizer: Tokenizer, divider: str) -> pa.Array:
+    """The ids of each piece as bytes. A call costs as much as a word, so many pieces share one."""
+    ids = []
+    for first in range(0, len(pieces), _PIECES_PER_CALL):
+        joined = divider.encode().join([*pieces[first : first + _PIECES_PER_CALL], b""])
+        texts = [joined.decode(errors="replace")]
+        ids += tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
+    ids = np.array(ids, ID_TYPE)
+    ends = np.flatnonzero(ids == tokenizer.token_to_id(divider))
+    bounds = np.append(0, ends - np.arange(len(pieces)))
+    return as_strings(np.delete(ids, ends), bounds * ID_TYPE.itemsize)
+
+
 def _starts_piece(before: np.ndarray, byte: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Where white space follows a visible ASCII character, or a space precedes a visible one."""
+    """Where white space borders on a visible character, or a stop or comma follows a letter."""
     after_visible = (before > 0x20) & (before < 0x7F)
     # In UTF-8, white space beyond ASCII starts with C2 or with E1 to E3.
     before_visible = (after > 0x20) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
-    return (byte == 0x20) & (after_visible | before_visible) | (byte == 0x0A) & after_visible
+    at_gap = (byte == 0x20) & (after_visible | before_visible) | (byte == 0x0A) & after_visible
+    after_letter = (before >= ord("a")) & (before <= ord("z"))
+    return at_gap | after_letter & ((byte == ord(".")) | (byte == ord(",")))
