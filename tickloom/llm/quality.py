@@ -25,7 +25,8 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space and punctuation are those of ASCII.
+_WORD = r"\S+"
 _SYMBOL = r"[#*$%&|<>]"
 _TOKEN = r"[^\p{Punct}\s]+|\p{Punct}+"
 
@@ -120,10 +121,12 @@ def _verdict(ratio: LikelihoodRatio, min_score: float) -> Column:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice; only texts with equal hashes are sorted."""
     n_windows = F.size(words) - REPEAT_WINDOW + 1
-    starts = F.sequence(F.lit(1), n_windows)
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, REPEAT_WINDOW)
+    def window_hashes(hashes: Column) -> Column:
+        def from_here(first: Column, at: Column) -> Column:
+            return F.xxhash64(first, *(F.get(hashes, at + n) for n in range(1, REPEAT_WINDOW)))
+
+        return F.transform(hashes, from_here)
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(each: Column, at: Column) -> Column:
@@ -138,11 +141,12 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(F.transform(found, added), F.lit(0), lambda total, more: total + more)
 
     def spelled(start: Column) -> Column:
-        return F.struct(F.array_join(window(start), " ").alias("words"), start.alias("start"))
+        window = F.array_join(F.slice(words, start, REPEAT_WINDOW), " ")
+        return F.struct(window.alias("words"), start.alias("start"))
 
-    ordered = F.sort_array(F.transform(starts, spelled))
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    all_differ = (n_windows < 2) | (F.size(F.array_distinct(hashes)) == n_windows)
+    hashed = _with_value(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
+    all_differ = (n_windows < 2) | (F.size(F.array_distinct(hashed)) == F.size(words))
+    ordered = F.sort_array(F.transform(F.sequence(F.lit(1), n_windows), spelled))
     exactly = _with_value(_with_value(ordered, repeated_starts), covered)
     return F.when(all_differ, 0).otherwise(exactly)
 
