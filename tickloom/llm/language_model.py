@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -41,8 +42,8 @@ _SMOOTHING = 0.5
 # Rarer words stand in for unknown ones during training.
 _LEAST_SYMBOL_COUNT = 3
 _END = pa.array([b""], pa.large_binary())
-_PORTION_BYTES = 6 << 20
-_TOKENS_PER_REPLICA = 1_500_000
+_PORTION_BYTES = 4 << 20
+_TOKENS_PER_REPLICA = 3_000_000
 _MAX_REPLICAS = 4096
 _BLOCK_ROWS = 1024
 _CHANGES = "block INT, rows BINARY, visits BINARY, change BINARY"
@@ -51,7 +52,7 @@ _CHANGES = "block INT, rows BINARY, visits BINARY, change BINARY"
 class _Vocabulary(NamedTuple):
     """The frequent words by falling count. Each array has a last entry for any other word."""
 
-    words: pa.Array
+    words: dict[bytes, int]
     symbols: np.ndarray
     base_scores: np.ndarray
     # The log10 of a word's share of its symbol.
@@ -60,7 +61,8 @@ class _Vocabulary(NamedTuple):
 
     def numbers(self, words: pa.Array) -> np.ndarray:
         """Each word's entry."""
-        return pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
+        spelled = words.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(self.words.get, spelled, repeat(len(self.words))), np.int64)
 
 
 @dataclass(frozen=True)
@@ -170,7 +172,8 @@ def _vocabulary(counts: DataFrame, mass: float, symbols: int) -> _Vocabulary:
     # Words that start alike tend to be of one language and kind, and so make predictable classes.
     tree = ClassTree.build(masses, np.append(pc.sort_indices(words[:n_own]).cast("int64"), n_own))
     shares = np.log10(smoothed / masses[symbol])
-    return _Vocabulary(words, symbol, np.log10(smoothed) - math.log10(mass), shares, tree)
+    numbered = {word: number for number, word in enumerate(words.to_pylist())}
+    return _Vocabulary(numbered, symbol, np.log10(smoothed) - math.log10(mass), shares, tree)
 
 
 def _train_step(texts: DataFrame, vocabulary: Broadcast, weights: Weights) -> None:

@@ -24,7 +24,7 @@ _PRIOR_VISITS = 10
 # A row that a batch uses very often moves by at most this many times its mean gradient.
 _LARGEST_STEP = 1.0
 _MIXER = np.uint32(0x9E3779B1)
-_LOWEST_LOGIT = -60.0
+_LOGIT_RANGE = (-60.0, 20.0)
 
 
 class ClassTree(NamedTuple):
@@ -49,7 +49,8 @@ class ClassTree(NamedTuple):
             n_below = -(-(n_below + len(leaves)) // FAN_OUT)
             n_classes += n_below
             place //= FAN_OUT
-        mass = np.bincount(choices, masses[owners(bounds)], n_classes * FAN_OUT).reshape(-1, FAN_OUT)
+        mass = np.bincount(choices, masses[owners(bounds)], n_classes * FAN_OUT)
+        mass = mass.reshape(n_classes, FAN_OUT)
         with np.errstate(divide="ignore"):
             priors = np.log(mass / mass.sum(axis=1, keepdims=True))
         return cls(choices, bounds, priors.astype(np.float32))
@@ -68,52 +69,68 @@ class Weights(NamedTuple):
         return cls(np.zeros((size, FAN_OUT), np.float32), np.zeros(size, np.int64))
 
 
+class _Batch(NamedTuple):
+    """The choices on the way to some tokens."""
+
+    # Per token, its first choice.
+    firsts: np.ndarray
+    # Per kind of feature, the row of weights of each choice.
+    feature_rows: np.ndarray
+    # Per choice and branch, a probability that is not yet divided by the choice's total.
+    odds: np.ndarray
+    totals: np.ndarray
+    # Where the branch that is taken lies in the flattened odds.
+    taken: np.ndarray
+
+
 def log_probabilities(
     tree: ClassTree, weights: Weights, symbols: np.ndarray, bounds: np.ndarray
 ) -> np.ndarray:
     """The log10 probability of every symbol of some texts, given those before it in its text."""
-    result = np.empty(len(symbols))
-    for tokens, firsts, _, taken, odds, totals in _forward(tree, weights, symbols, bounds):
-        shares = odds.ravel()[taken] / totals
-        result[tokens] = np.add.reduceat(np.log10(shares, dtype=np.float64), firsts)
-    return result
+    scores = [np.zeros(0)]
+    for batch in _forward(tree, weights, symbols, bounds):
+        shares = batch.odds.take(batch.taken) / batch.totals
+        scores.append(np.add.reduceat(np.log10(shares), batch.firsts, dtype=np.float64))
+    return np.concatenate(scores)
 
 
 def descend(tree: ClassTree, weights: Weights, symbols: np.ndarray, bounds: np.ndarray) -> None:
     """Take a gradient step per batch of some texts, in place. A row's steps shrink with its use."""
     # Two floats that are added as one complex number halve the cost of scattering them.
-    cells, lanes = weights.rows.view(np.complex64).ravel(), np.arange(FAN_OUT // 2)
-    for _, _, feature_rows, taken, odds, totals in _forward(tree, weights, symbols, bounds):
-        gradient = odds * (-1 / totals)[:, None]
-        gradient.ravel()[taken] += 1
-        for rows in feature_rows:
-            before = weights.visits[rows]
+    lanes = weights.rows.view(np.complex64).T
+    for batch in _forward(tree, weights, symbols, bounds):
+        batch.odds.ravel()[batch.taken] -= batch.totals
+        excess = np.ascontiguousarray(batch.odds.view(np.complex64).T)
+        for rows in batch.feature_rows:
+            before = weights.visits.take(rows)
             np.add.at(weights.visits, rows, 1)
-            after = weights.visits[rows]
-            rate = _LEARNING_RATE / np.sqrt(after + _PRIOR_VISITS)
-            rate = np.minimum(rate, _LARGEST_STEP / (after - before)).astype(np.float32)
-            steps = (gradient * rate[:, None]).view(np.complex64)
-            np.add.at(cells, ((rows * len(lanes))[:, None] + lanes).ravel(), steps.ravel())
+            after = weights.visits.take(rows)
+            rate = _LEARNING_RATE / np.sqrt(after.astype(np.float32) + _PRIOR_VISITS)
+            rate = np.minimum(rate, _LARGEST_STEP / (after - before).astype(np.float32))
+            scale = (-rate / batch.totals).astype(np.complex64)
+            for lane, lane_excess in zip(lanes, excess):
+                np.add.at(lane, rows, lane_excess * scale)
 
 
 def _forward(
     tree: ClassTree, weights: Weights, symbols: np.ndarray, bounds: np.ndarray
-) -> Iterator[tuple]:
-    """Per batch: its tokens, their first choices, and the choices' rows, outcomes and odds."""
+) -> Iterator[_Batch]:
     bits = (len(weights.rows) // len(CONTEXTS)).bit_length() - 1
     contexts, depths = _context_hashes(symbols, bounds), np.diff(tree.bounds)
+    first_rows = (np.arange(len(CONTEXTS)) << bits)[:, None]
     for start in range(0, len(symbols), _BATCH_TOKENS):
         tokens = slice(start, start + _BATCH_TOKENS)
-        depth = depths[symbols[tokens]]
-        within, branch = np.divmod(tree.choices[ranges(tree.bounds[symbols[tokens]], depth)], FAN_OUT)
-        hashed = (np.repeat(contexts[:, tokens], depth, axis=1) + within) * _MIXER >> 32 - bits
-        feature_rows = hashed + (np.arange(len(CONTEXTS)) << bits)[:, None]
+        depth = depths.take(symbols[tokens])
+        choices = tree.choices.take(ranges(tree.bounds.take(symbols[tokens]), depth))
+        within = choices // FAN_OUT
+        keys = np.repeat(contexts[:, tokens], depth, axis=1) + within
+        feature_rows = (keys * _MIXER >> 32 - bits) + first_rows
         logits = tree.priors.take(within, axis=0)
         for rows in feature_rows:
             logits += weights.rows.take(rows, axis=0)
-        odds = np.exp(logits.clip(_LOWEST_LOGIT, -_LOWEST_LOGIT / 3, out=logits), out=logits)
-        taken = np.arange(0, odds.size, FAN_OUT) + branch
-        yield tokens, bounds_of(depth)[:-1], feature_rows, taken, odds, np.einsum("ij->i", odds)
+        odds = np.exp(logits.clip(*_LOGIT_RANGE, out=logits), out=logits)
+        taken = np.arange(0, odds.size, FAN_OUT) + (choices - within * FAN_OUT)
+        yield _Batch(bounds_of(depth)[:-1], feature_rows, odds, np.einsum("ij->i", odds), taken)
 
 
 def _context_hashes(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
