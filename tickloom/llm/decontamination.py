@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import as_lists, as_structs, distinct, ranges, run_starts
 from tickloom.llm.documents import document_key, hinted_if_small, join_findings
 from tickloom.llm.suffix_array import Matches, SuffixArray
-from tickloom.llm.texts import NOT_ALPHANUMERIC, Words, per_text, split_words, text_portions
+from tickloom.llm.texts import NOT_ALPHANUMERIC, Words, map_portions, per_text, split_words
 from tickloom.operators.rows import union_all
 from tickloom.sources.scratch import materialize
 
@@ -80,7 +80,8 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, min_words: int = 1) -
     schema = f"{_MATCH}, doc_id {texts.schema['doc_id'].dataType.simpleString()}"
 
     def search(block: Broadcast) -> DataFrame:
-        found = texts.mapInArrow(partial(_longest_per_shard, block, min_words), schema)
+        per_shard = partial(_longest_per_shard, block, min_words)
+        found = map_portions(texts, per_shard, schema, SHARD_BYTES)
         place = F.struct((-F.col("length")).alias("shortness"), "doc_id", "doc_word")
         return found.groupBy("item_id", "item_word").agg(F.min(place).alias("best"))
 
@@ -95,7 +96,7 @@ def _verdicts(docs: DataFrame, benchmark: DataFrame, window: int, percent: int)
         raise ValueError("a window needs a word")
 
     def search(block: Broadcast) -> DataFrame:
-        found = per_text(partial(_search_shard, block, window), _FINDINGS, SHARD_BYTES)
+        found = per_text(docs, partial(_search_shard, block, window), _FINDINGS, SHARD_BYTES)
         keyed = docs.select(document_key().alias("key"), found.alias("found"))
         return keyed.select("key", "found.*")
 
@@ -211,22 +212,21 @@ def _longest_per_shard(
 ) -> Iterator[pa.RecordBatch]:
     items = _Items(block)
     for batch in batches:
-        for rows in text_portions(batch["text"], SHARD_BYTES):
-            docs = batch[rows].sort_by("doc_id", null_placement="at_start")
-            shard = SuffixArray(split_words(docs["text"], NOT_ALPHANUMERIC))
-            length, low, high = np.zeros((3, len(items.item)), np.int64)
-            for found in shard.search(items.words):
-                length[found.query] = found.length
-                low[found.query], high[found.query] = found.low, found.high
-            query = np.flatnonzero(length >= max(min_words, 1))
-            spans, span_of = np.unique(np.column_stack([low, high])[query], False, True, axis=0)
-            first = np.minimum.reduceat(np.append(shard.order, 0), spans.ravel())[::2][span_of]
-            text = shard.text_of(first)
-            yield pa.record_batch(
-                {
-                    "length": length[query],
-                    **items.describe(query),
-                    "doc_word": first - shard.bounds[text],
-                    "doc_id": docs["doc_id"].take(text),
-                }
-            )
+        docs = batch.sort_by("doc_id", null_placement="at_start")
+        shard = SuffixArray(split_words(docs["text"], NOT_ALPHANUMERIC))
+        length, low, high = np.zeros((3, len(items.item)), np.int64)
+        for found in shard.search(items.words):
+            length[found.query] = found.length
+            low[found.query], high[found.query] = found.low, found.high
+        query = np.flatnonzero(length >= max(min_words, 1))
+        spans, span_of = np.unique(np.column_stack([low, high])[query], False, True, axis=0)
+        first = np.minimum.reduceat(np.append(shard.order, 0), spans.ravel())[::2][span_of]
+        text = shard.text_of(first)
+        yield pa.record_batch(
+            {
+                "length": length[query],
+                **items.describe(query),
+                "doc_word": first - shard.bounds[text],
+                "doc_id": docs["doc_id"].take(text),
+            }
+        )

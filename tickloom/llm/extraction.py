@@ -18,9 +18,9 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.llm.markup import CONTAINERS, Page
+from tickloom.llm.texts import per_text
 
 # The tags, the ARIA roles and the words in a class or id by which pages mark what is no article.
 _SIDE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
@@ -75,7 +75,7 @@ def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
         decoded = ((markup.as_py() or b"").decode("utf-8-sig", "replace") for markup in markups)
         return pa.array([main_text(markup) for markup in decoded], pa.string())
 
-    text = F.arrow_udf(extracted, "STRING")(F.col(column).cast("binary"))
+    text = per_text(pages, extracted, "STRING", column=column)
     return pages.withColumn("text", text).drop(*{column} - {"text"})
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import as_lists, as_structs, sums
 from tickloom.llm.maxent import FAN_OUT, ClassTree, Weights, descend, log_probabilities
-from tickloom.llm.texts import per_text, split_words, text_portions
+from tickloom.llm.texts import map_portions, per_text, split_words
 from tickloom.sources.scratch import materialize, workspace
 
 SYMBOLS = 1 << 16
@@ -87,7 +87,7 @@ class LanguageModel:
             raise ValueError(f"features must be hashed to between 8 and {MAX_HASH_BITS} bits")
         context = docs.sparkSession.sparkContext
         texts = docs.select("doc_id", F.col("text").cast("binary"))
-        counted = texts.select("text").mapInArrow(_count_tokens, "word BINARY, count BIGINT")
+        counted = map_portions(texts, _count_tokens, "word BINARY, count BIGINT", _PORTION_BYTES)
         counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "words")
         n_tokens, n_words = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
         mass = n_tokens + _SMOOTHING * (n_words + 1)
@@ -110,6 +110,7 @@ class LanguageModel:
         ids each come back. Other columns are ignored, and an empty table gives no rows.
         """
         found = per_text(
+            docs,
             partial(_score_portion, self.vocabulary, self.weights),
             "STRUCT<n_tokens BIGINT, base_score DOUBLE, score DOUBLE, others ARRAY<BINARY>>",
             _PORTION_BYTES,
@@ -145,13 +146,8 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return codes, words.bounds + np.arange(len(words.bounds)), pa.concat_arrays([distinct, _END])
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
-    for batch in batches:
-        yield from (batch["text"][rows] for rows in text_portions(batch["text"], _PORTION_BYTES))
-
-
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for codes, _, words in map(_tokens, _portions(batches)):
+    for codes, _, words in (_tokens(batch["text"]) for batch in batches):
         yield pa.record_batch({"word": words.cast(pa.binary()), "count": np.bincount(codes)})
 
 
@@ -179,7 +175,8 @@ def _vocabulary(counts: DataFrame, mass: float, symbols: int) -> _Vocabulary:
 def _train_step(texts: DataFrame, vocabulary: Broadcast, weights: Weights) -> None:
     """Add to the weights the mean change of replicas that each train on one partition."""
     start = texts.sparkSession.sparkContext.broadcast(weights)
-    changes = texts.mapInArrow(partial(_train_replica, vocabulary, start), _CHANGES)
+    replica = partial(_train_replica, vocabulary, start)
+    changes = map_portions(texts, replica, _CHANGES, _PORTION_BYTES)
     means = changes.repartition("block").mapInArrow(partial(_average, len(weights.rows)), _CHANGES)
     with workspace(texts.sparkSession, "gradients") as store:
         for rows, visits, change in _unpacked(store(means).toArrow().to_batches()):
@@ -192,7 +189,7 @@ def _train_replica(
     vocabulary: Broadcast, start: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     known, own = vocabulary.value, Weights(*map(np.copy, start.value))
-    for codes, bounds, words in map(_tokens, _portions(batches)):
+    for codes, bounds, words in (_tokens(batch["text"]) for batch in batches):
         descend(known.tree, own, known.symbols[known.numbers(words)][codes], bounds)
     yield from _packed(own.visits - start.value.visits, own.rows - start.value.rows)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import as_buffer, as_strings, bounds_of, owners, ranges
-from tickloom.llm.texts import text_portions
+from tickloom.llm.texts import map_portions
 from tickloom.llm.tokenizing import ID_TYPE, Encoder
 from tickloom.sources.scratch import materialize
 
@@ -44,16 +44,19 @@ def pack(
     encoder = Encoder.load(spark, tokenizer)
     stored_type = np.min_scalar_type(max(encoder.vocabulary_size, end_id))
     doc_id = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
-    tokenized = docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
+    tokenized = map_portions(
+        docs.select("doc_id", F.col("text").cast("binary")),
         partial(_tokenize_partition, encoder, end_id, stored_type),
         f"{doc_id}, part INT, preceding BIGINT, doc_tokens BIGINT, ids BINARY",
     )
     tokenized = materialize(tokenized, "tokens")
     part_starts = spark.sparkContext.broadcast(_partition_starts(tokenized))
-    return tokenized.mapInArrow(
+    return map_portions(
+        tokenized,
         partial(_cut, part_starts, length, stored_type),
         f"{doc_id}, start BIGINT, length BIGINT, doc_tokens BIGINT, "
         "sequence_id BIGINT, offset BIGINT, ids BINARY",
+        column="ids",
     )
 
 
@@ -81,20 +84,19 @@ def _tokenize_partition(
 ) -> Iterator[pa.RecordBatch]:
     part, preceding = TaskContext.get().partitionId(), 0
     for batch in batches:
-        for rows in text_portions(batch["text"]):
-            ids, bounds = encoder.encode(batch["text"][rows])
-            ids = np.insert(ids.astype(stored_type), bounds[1:], end_id)
-            bounds = bounds + np.arange(len(bounds))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][rows],
-                    "part": np.full(len(bounds) - 1, part, np.int32),
-                    "preceding": preceding + bounds[:-1],
-                    "doc_tokens": np.diff(bounds),
-                    "ids": as_strings(ids, bounds * ids.itemsize).cast(pa.binary()),
-                }
-            )
-            preceding += len(ids)
+        ids, bounds = encoder.encode(batch["text"])
+        ids = np.insert(ids.astype(stored_type), bounds[1:], end_id)
+        bounds = bounds + np.arange(len(bounds))
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "part": np.full(len(bounds) - 1, part, np.int32),
+                "preceding": preceding + bounds[:-1],
+                "doc_tokens": np.diff(bounds),
+                "ids": as_strings(ids, bounds * ids.itemsize).cast(pa.binary()),
+            }
+        )
+        preceding += len(ids)
 
 
 def _partition_starts(tokenized: DataFrame) -> dict[int, int]:
@@ -106,26 +108,24 @@ def _partition_starts(tokenized: DataFrame) -> dict[int, int]:
 def _cut(
     part_starts: Broadcast, length: int, stored_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for rows in text_portions(whole["ids"]):
-            batch = whole[rows]
-            doc_tokens = batch["doc_tokens"].to_numpy()
-            part_start = [part_starts.value[part] for part in batch["part"].to_pylist()]
-            first = batch["preceding"].to_numpy() + part_start
-            stop = first + doc_tokens
-            n_pieces = (stop - 1) // length - first // length + 1
-            doc, sequence = owners(bounds_of(n_pieces)), ranges(first // length, n_pieces)
-            piece_first = np.maximum(first[doc], sequence * length)
-            lengths = np.minimum(stop[doc], (sequence + 1) * length) - piece_first
-            ids = as_buffer(batch["ids"])[0].view(stored_type).astype(ID_TYPE)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(doc),
-                    "start": piece_first - first[doc],
-                    "length": lengths,
-                    "doc_tokens": doc_tokens[doc],
-                    "sequence_id": sequence,
-                    "offset": piece_first - sequence * length,
-                    "ids": as_strings(ids, bounds_of(lengths) * ids.itemsize).cast(pa.binary()),
-                }
-            )
+    for batch in batches:
+        doc_tokens = batch["doc_tokens"].to_numpy()
+        part_start = [part_starts.value[part] for part in batch["part"].to_pylist()]
+        first = batch["preceding"].to_numpy() + part_start
+        stop = first + doc_tokens
+        n_pieces = (stop - 1) // length - first // length + 1
+        doc, sequence = owners(bounds_of(n_pieces)), ranges(first // length, n_pieces)
+        piece_first = np.maximum(first[doc], sequence * length)
+        lengths = np.minimum(stop[doc], (sequence + 1) * length) - piece_first
+        ids = as_buffer(batch["ids"])[0].view(stored_type).astype(ID_TYPE)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(doc),
+                "start": piece_first - first[doc],
+                "length": lengths,
+                "doc_tokens": doc_tokens[doc],
+                "sequence_id": sequence,
+                "offset": piece_first - sequence * length,
+                "ids": as_strings(ids, bounds_of(lengths) * ids.itemsize).cast(pa.binary()),
+            }
+        )

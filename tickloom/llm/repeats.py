@@ -25,7 +25,7 @@ from tickloom.llm.arrays import bounds_of, owners, ranges, run_starts, span_hash
 from tickloom.llm.documents import document_key, hinted_if_small, join_findings, unused_name
 from tickloom.llm.phrases import Windows, find_anchors
 from tickloom.llm.prefix_doubling import shared_prefixes
-from tickloom.llm.texts import text_portions
+from tickloom.llm.texts import map_portions
 from tickloom.sources.scratch import Store, materialize, workspace
 
 MIN_REPEAT_BYTES = 400
@@ -78,7 +78,7 @@ def _with_spans(docs: DataFrame, name: str, min_bytes: int) -> DataFrame:
     with workspace(docs.sparkSession, "repeats") as store:
         key = f"key {texts.schema['key'].dataType.simpleString()}"
         phrases = "phrases ARRAY<STRUCT<symbol: BIGINT, reach: INT>>"
-        parsed = texts.mapInArrow(partial(_parse, windows), f"{key}, origin BIGINT, {phrases}")
+        parsed = map_portions(texts, partial(_parse, windows), f"{key}, origin BIGINT, {phrases}")
         parsed = store(parsed)
         origins = parsed.select("key", "origin")
         suffixes = parsed.select("origin", F.posexplode("phrases").alias("place", "phrase"))
@@ -89,7 +89,8 @@ def _with_spans(docs: DataFrame, name: str, min_bytes: int) -> DataFrame:
         shared = store(shared.join(origins, "origin"))
         affected = texts.join(hinted_if_small(shared.select("key")), "key", "left_semi")
         cores = affected.join(shared, "key").select("origin", "text", "suffixes")
-        cores = cores.mapInArrow(
+        cores = map_portions(
+            cores,
             partial(_cores, windows),
             "rank BIGINT, span INT, rest BIGINT, origin BIGINT, start INT, depth INT, around BINARY",
         )
@@ -103,22 +104,21 @@ def _parse(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     """Per text, a number for its first anchor, and the hash and reach of each anchor's phrase."""
     origin = TaskContext.get().partitionId() << _TASK_BITS
     for batch in batches:
-        for rows in text_portions(batch["text"]):
-            data, bounds = arrays.as_buffer(batch["text"][rows])
-            anchors = find_anchors(data, bounds, windows)
-            stops = np.where(anchors.reach > 0, np.roll(anchors.position, -1), anchors.position)
-            phrases = arrays.as_structs(
-                symbol=span_hashes(data, anchors.position, stops),
-                reach=anchors.reach.astype(np.int32),
-            )
-            yield pa.record_batch(
-                {
-                    "key": batch["key"][rows],
-                    "origin": origin + anchors.bounds[:-1],
-                    "phrases": arrays.as_lists(phrases, anchors.bounds),
-                }
-            )
-            origin += len(phrases)
+        data, bounds = arrays.as_buffer(batch["text"])
+        anchors = find_anchors(data, bounds, windows)
+        stops = np.where(anchors.reach > 0, np.roll(anchors.position, -1), anchors.position)
+        phrases = arrays.as_structs(
+            symbol=span_hashes(data, anchors.position, stops),
+            reach=anchors.reach.astype(np.int32),
+        )
+        yield pa.record_batch(
+            {
+                "key": batch["key"],
+                "origin": origin + anchors.bounds[:-1],
+                "phrases": arrays.as_lists(phrases, anchors.bounds),
+            }
+        )
+        origin += len(phrases)
 
 
 def _cores(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,35 +127,33 @@ def _cores(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     ``rest`` is the hash of the core beyond the ranked phrases. The first window is at ``start`` and
     has the anchor ``depth`` bytes in. ``around`` is the text under all windows, less the core.
     """
-    for whole in batches:
-        for rows in text_portions(whole["text"]):
-            batch = whole[rows]
-            data, bounds = arrays.as_buffer(batch["text"])
-            anchors = find_anchors(data, bounds, windows)
-            suffixes = batch["suffixes"].flatten()
-            text = owners(bounds_of(batch["suffixes"].value_lengths().to_numpy()))
-            anchor = anchors.bounds[text] + suffixes.field("place").to_numpy()
-            has_windows = anchors.n_windows[anchor] > 0
-            suffixes, text, anchor = suffixes.filter(has_windows), text[has_windows], anchor[has_windows]
-
-            core_start, start = anchors.position[anchor], anchors.first_window[anchor]
-            core_stop = core_start + windows.core
-            ranked_stop = anchors.position[anchor + suffixes.field("span").to_numpy()]
-            before = core_start - start
-            after = start + anchors.n_windows[anchor] - 1 + windows.length - core_stop
-            sides = np.column_stack([start, core_stop]), np.column_stack([before, after])
-            around = data[ranges(*(side.ravel() for side in sides))]
-            yield pa.record_batch(
-                {
-                    "rank": suffixes.field("rank"),
-                    "span": suffixes.field("span"),
-                    "rest": span_hashes(data, ranked_stop, core_stop),
-                    "origin": batch["origin"].take(text),
-                    "start": (start - bounds[text]).astype(np.int32),
-                    "depth": before.astype(np.int32),
-                    "around": arrays.as_strings(around, bounds_of(before + after)).cast(pa.binary()),
-                }
-            )
+    for batch in batches:
+        data, bounds = arrays.as_buffer(batch["text"])
+        anchors = find_anchors(data, bounds, windows)
+        suffixes = batch["suffixes"].flatten()
+        text = owners(bounds_of(batch["suffixes"].value_lengths().to_numpy()))
+        anchor = anchors.bounds[text] + suffixes.field("place").to_numpy()
+        has_windows = anchors.n_windows[anchor] > 0
+        suffixes, text, anchor = suffixes.filter(has_windows), text[has_windows], anchor[has_windows]
+
+        core_start, start = anchors.position[anchor], anchors.first_window[anchor]
+        core_stop = core_start + windows.core
+        ranked_stop = anchors.position[anchor + suffixes.field("span").to_numpy()]
+        before = core_start - start
+        after = start + anchors.n_windows[anchor] - 1 + windows.length - core_stop
+        sides = np.column_stack([start, core_stop]), np.column_stack([before, after])
+        around = data[ranges(*(side.ravel() for side in sides))]
+        yield pa.record_batch(
+            {
+                "rank": suffixes.field("rank"),
+                "span": suffixes.field("span"),
+                "rest": span_hashes(data, ranked_stop, core_stop),
+                "origin": batch["origin"].take(text),
+                "start": (start - bounds[text]).astype(np.int32),
+                "depth": before.astype(np.int32),
+                "around": arrays.as_strings(around, bounds_of(before + after)).cast(pa.binary()),
+            }
+        )
 
 
 def _repeated_windows(cores: DataFrame, windows: Windows, store: Store) -> DataFrame:

@@ -120,9 +120,9 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     """Per row: its ``key``, its ``fingerprint`` and the key of its component's ``leader``."""
     if shingle_words < 1:
         raise ValueError("a shingle needs a word")
-    fingerprint = per_text(partial(fingerprints, shingle_words), "BIGINT").alias("fingerprint")
+    fingerprint = per_text(docs, partial(fingerprints, shingle_words), "BIGINT")
     with workspace(docs.sparkSession, "simhash") as store:
-        rows = store(docs.select(document_key().alias("key"), fingerprint))
+        rows = store(docs.select(document_key().alias("key"), fingerprint.alias("fingerprint")))
         # Copies become one row here, before anything is done per fingerprint.
         first = F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")).alias("first")
         values = store(rows.groupBy("fingerprint").agg(first))

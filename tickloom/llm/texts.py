@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import as_buffer, as_strings, portions
@@ -15,6 +15,9 @@ PORTION_BYTES = 2 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
 
 class Words(NamedTuple):
     """The words of some texts as byte strings, and the bounds of each text's words."""
@@ -48,18 +51,51 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
 
 def text_portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Slices of whole texts with at most ``size`` bytes; a longer text stands alone."""
-    return (slice(first, stop) for first, stop in portions(as_buffer(texts)[1], size))
+    yield from (slice(first, stop) for first, stop in portions(as_buffer(texts)[1], size))
+    # Workers are reused, and would carry what Arrow has freed into the tasks of other operators.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(
-    compute: Callable[[pa.Array], pa.Array], result_type: str, size: int = PORTION_BYTES
+    docs: DataFrame,
+    compute: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    size: int = PORTION_BYTES,
+    column: str = "text",
 ) -> Column:
-    """A column with one value for each ``text``, computed from its bytes a portion at a time.
+    """A column with one value for each text of a table, computed a portion at a time.
 
-    Only the text goes to Python, so the table's other columns may be of any name and type.
+    Only the text's bytes go to Python, so the table's other columns may be of any name and type.
     """
 
     def over_portions(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in text_portions(texts, size)])
 
-    return F.arrow_udf(over_portions, result_type)(F.col("text").cast("binary"))
+    _limit_batches(docs)
+    return F.arrow_udf(over_portions, result_type)(F.col(column).cast("binary"))
+
+
+def map_portions(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    size: int = PORTION_BYTES,
+    column: str = "text",
+) -> DataFrame:
+    """Like ``mapInArrow``, with each partition in portions by the size of one column."""
+
+    def over_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return compute(each[part] for each in batches for part in text_portions(each[column], size))
+
+    _limit_batches(rows)
+    return rows.mapInArrow(over_portions, schema)
+
+
+def _limit_batches(rows: DataFrame) -> None:
+    """Lower the size of Arrow batches, unless the session has a limit of its own.
+
+    At Spark's 64 MB, the copies of a batch of texts take hundreds of megabytes outside the heap.
+    Results are computed lazily, so the setting has to stay.
+    """
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, _BATCH_BYTES)

@@ -41,7 +41,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
         F.col("lang").cast("string"),
         F.lit(encoder.version).alias("tokenizer_version"),
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
-        per_text(partial(_lengths, encoder), "BIGINT").alias("n_tokens"),
+        per_text(docs, partial(_lengths, encoder), "BIGINT").alias("n_tokens"),
     )
 
 

@@ -142,7 +142,7 @@ def drop_toxic(
 def _predicted(docs: DataFrame, chain: ClassifierChain) -> Column:
     fields = ", ".join(f"`p_{category}` DOUBLE" for category in chain.categories)
     shared = docs.sparkSession.sparkContext.broadcast(chain)
-    return per_text(partial(_predict_portion, shared), f"STRUCT<{fields}>")
+    return per_text(docs, partial(_predict_portion, shared), f"STRUCT<{fields}>")
 
 
 def _predict_portion(shared: Broadcast, texts: pa.Array) -> pa.Array:
@@ -162,7 +162,7 @@ def _sample(
         F.xxhash64(document_key()).alias("draw"),
         F.xxhash64("text").alias("text_hash"),
         *drawn.columns[1:],
-        per_text(_feature_lists, _FEATURES).alias("features"),
+        per_text(labelled, _feature_lists, _FEATURES).alias("features"),
     )
     with workspace(docs.sparkSession, "toxicity") as store:
         stored = store(described.dropDuplicates(["draw"]).select("*", "features.*").drop("features"))
