@@ -71,6 +71,14 @@ def test_spliced_texts_and_a_hot_passage_over_many_batches(spark, length):
         assert found(documents(spark, rows), length) == bag(counted(rows, length))
 
 
+def test_thousands_of_equal_rows_are_not_paired_with_each_other(spark):
+    rows = [(1, PASSAGE)] * 5000 + [(2, f"<{PASSAGE[100:600]}>")]
+    assert found(documents(spark, rows)) == {
+        (1, len(PASSAGE), ((0, len(PASSAGE)),), b""): 5000,
+        (2, 502, ((1, 501),), b"<>"): 1,
+    }
+
+
 def test_the_sample_corpus_equals_the_count(spark, data_dir):
     rows = queries.corpus_table(spark, data_dir, "documents").select("doc_id", "text").collect()
     expected = [

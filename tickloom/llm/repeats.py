@@ -80,7 +80,9 @@ def _with_spans(docs: DataFrame, name: str, min_bytes: int) -> DataFrame:
         phrases = "phrases ARRAY<STRUCT<symbol: BIGINT, reach: INT>>"
         parsed = map_portions(texts, partial(_parse, windows), f"{key}, origin BIGINT, {phrases}")
         parsed = store(parsed)
-        origins = parsed.select("key", "origin")
+        # Two copies of a repeated row show all that more would, and keep the joins by key linear.
+        two = F.array_distinct(F.array(F.min("origin"), F.max("origin"))).alias("two")
+        origins = parsed.groupBy("key").agg(two).select("key", F.explode("two").alias("origin"))
         suffixes = parsed.select("origin", F.posexplode("phrases").alias("place", "phrase"))
         suffixes = suffixes.select("origin", "place", "phrase.*").where("reach > 0")
 
@@ -88,6 +90,7 @@ def _with_spans(docs: DataFrame, name: str, min_bytes: int) -> DataFrame:
         shared = shared.agg(F.collect_list(F.struct("place", "span", "rank")).alias("suffixes"))
         shared = store(shared.join(origins, "origin"))
         affected = texts.join(hinted_if_small(shared.select("key")), "key", "left_semi")
+        affected = affected.dropDuplicates(["key"])
         cores = affected.join(shared, "key").select("origin", "text", "suffixes")
         cores = map_portions(
             cores,
