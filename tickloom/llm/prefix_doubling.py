@@ -23,18 +23,23 @@ from tickloom.sources.scratch import Store
 _RANKED = "origin BIGINT, place INT, reach INT, rank BIGINT"
 
 
-def shared_prefixes(suffixes: DataFrame, store: Store) -> DataFrame:
+def shared_prefixes(strings: DataFrame, store: Store) -> DataFrame:
     """The suffixes whose prefix may also start elsewhere, each with its ``span`` and ``rank``.
 
-    A suffix is given by the ``origin`` of its string and its ``place`` there, whose sum must be
-    unique and not negative, with its first ``symbol``. Its ``reach`` is its threshold in symbols;
-    ``place + reach`` must not fall along a string. ``span`` is the greatest power of two within the
-    reach, and suffixes with equal span and rank have that many symbols in common.
+    A string has an ``origin``, its ``symbols``, and as ``reaches`` the threshold in symbols of the
+    suffix at each ``place``. The sum of origin and place must be unique and not negative, and that
+    of place and reach must not fall along a string. ``span`` is the greatest power of two within
+    the reach, from two on, and suffixes with equal span and rank have that many symbols in common.
 
     A few unique suffixes remain, two at most for each batch of a sort.
     """
-    pairs = suffixes.withColumns({"left": F.col("symbol"), "right": F.lit(0).cast("bigint")})
-    span, finished = 1, []
+    # Symbols are their own ranks, so the first pairs come straight from each string's row.
+    pairs = (
+        strings.selectExpr("*", "posexplode_outer(reaches) AS (place, reach)")
+        .where("reach >= 2")
+        .withColumns({"left": F.expr("symbols[place]"), "right": F.expr("symbols[place + 1]")})
+    )
+    span, finished = 2, []
     while True:
         ranked = store(_rerank(pairs))
         done = ranked.where(F.col("reach") < 2 * span)

@@ -77,16 +77,14 @@ def _with_spans(docs: DataFrame, name: str, min_bytes: int) -> DataFrame:
     )
     with workspace(docs.sparkSession, "repeats") as store:
         key = f"key {texts.schema['key'].dataType.simpleString()}"
-        phrases = "phrases ARRAY<STRUCT<symbol: BIGINT, reach: INT>>"
+        phrases = "symbols ARRAY<BIGINT>, reaches ARRAY<INT>"
         parsed = map_portions(texts, partial(_parse, windows), f"{key}, origin BIGINT, {phrases}")
         parsed = store(parsed)
         # Two copies of a repeated row show all that more would, and keep the joins by key linear.
         two = F.array_distinct(F.array(F.min("origin"), F.max("origin"))).alias("two")
         origins = parsed.groupBy("key").agg(two).select("key", F.explode("two").alias("origin"))
-        suffixes = parsed.select("origin", F.posexplode("phrases").alias("place", "phrase"))
-        suffixes = suffixes.select("origin", "place", "phrase.*").where("reach > 0")
 
-        shared = shared_prefixes(suffixes, store).groupBy("origin")
+        shared = shared_prefixes(parsed, store).groupBy("origin")
         shared = shared.agg(F.collect_list(F.struct("place", "span", "rank")).alias("suffixes"))
         shared = store(shared.join(origins, "origin"))
         affected = texts.join(hinted_if_small(shared.select("key")), "key", "left_semi")
@@ -110,18 +108,16 @@ def _parse(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         data, bounds = arrays.as_buffer(batch["text"])
         anchors = find_anchors(data, bounds, windows)
         stops = np.where(anchors.reach > 0, np.roll(anchors.position, -1), anchors.position)
-        phrases = arrays.as_structs(
-            symbol=span_hashes(data, anchors.position, stops),
-            reach=anchors.reach.astype(np.int32),
-        )
+        symbols = span_hashes(data, anchors.position, stops)
         yield pa.record_batch(
             {
                 "key": batch["key"],
                 "origin": origin + anchors.bounds[:-1],
-                "phrases": arrays.as_lists(phrases, anchors.bounds),
+                "symbols": arrays.as_lists(symbols, anchors.bounds),
+                "reaches": arrays.as_lists(anchors.reach.astype(np.int32), anchors.bounds),
             }
         )
-        origin += len(phrases)
+        origin += len(symbols)
 
 
 def _cores(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
