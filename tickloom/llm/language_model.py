@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import as_lists, as_structs, sums
 from tickloom.llm.maxent import FAN_OUT, ClassTree, Weights, descend, log_probabilities
+from tickloom.llm.sharing import broadcast_model
 from tickloom.llm.texts import map_portions, per_text, split_words
 from tickloom.sources.scratch import materialize, workspace
 
@@ -85,20 +86,20 @@ class LanguageModel:
         """
         if not 8 <= bits <= MAX_HASH_BITS:
             raise ValueError(f"features must be hashed to between 8 and {MAX_HASH_BITS} bits")
-        context = docs.sparkSession.sparkContext
+        spark = docs.sparkSession
         texts = docs.select("doc_id", F.col("text").cast("binary"))
         counted = map_portions(texts, _count_tokens, "word BINARY, count BIGINT", _PORTION_BYTES)
         counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "words")
         n_tokens, n_words = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
         mass = n_tokens + _SMOOTHING * (n_words + 1)
-        vocabulary = context.broadcast(_vocabulary(counts, mass, symbols))
+        vocabulary = broadcast_model(spark, _vocabulary(counts, mass, symbols))
 
         weights = Weights.zeros(bits)
         for step in range(steps):
             replicas = min(n_tokens // (steps * _TOKENS_PER_REPLICA) + 2, _MAX_REPLICAS)
             share = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps)) == step)
             _train_step(share.select("text").coalesce(replicas), vocabulary, weights)
-        return cls(counts, n_tokens, vocabulary, context.broadcast(weights))
+        return cls(counts, n_tokens, vocabulary, broadcast_model(spark, weights))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -174,7 +175,7 @@ def _vocabulary(counts: DataFrame, mass: float, symbols: int) -> _Vocabulary:
 
 def _train_step(texts: DataFrame, vocabulary: Broadcast, weights: Weights) -> None:
     """Add to the weights the mean change of replicas that each train on one partition."""
-    start = texts.sparkSession.sparkContext.broadcast(weights)
+    start = broadcast_model(texts.sparkSession, weights)
     replica = partial(_train_replica, vocabulary, start)
     changes = map_portions(texts, replica, _CHANGES, _PORTION_BYTES)
     means = changes.repartition("block").mapInArrow(partial(_average, len(weights.rows)), _CHANGES)

@@ -30,6 +30,7 @@ from tickloom.llm.arrays import (
 )
 from tickloom.llm.documents import document_key
 from tickloom.llm.logistic import LinearModel, SparseRows, fit_logistic
+from tickloom.llm.sharing import broadcast_model
 from tickloom.llm.texts import NOT_ALPHANUMERIC, per_text, split_words
 from tickloom.sources.scratch import workspace
 
@@ -105,16 +106,7 @@ class ClassifierChain:
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """A row per text with the probability of each category."""
-        features, hashes = _features(texts)
-        place = np.searchsorted(self.hashes, hashes)
-        is_known = np.searchsorted(self.hashes, hashes, "right") > place
-        known = is_known[features.column]
-        entries = features.row[known], place[features.column[known]], features.value[known]
-        features = SparseRows(*entries, len(texts), len(self.hashes))
-        earlier = np.ones((len(texts), 1))
-        for model in self.models:
-            earlier = np.column_stack([earlier, model.probabilities(features, earlier)])
-        return earlier[:, 1:]
+        return _run_chain(self.hashes, self.models, texts)
 
 
 def category_probabilities(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
@@ -141,15 +133,27 @@ def drop_toxic(
 
 def _predicted(docs: DataFrame, chain: ClassifierChain) -> Column:
     fields = ", ".join(f"`p_{category}` DOUBLE" for category in chain.categories)
-    shared = docs.sparkSession.sparkContext.broadcast(chain)
-    return per_text(docs, partial(_predict_portion, shared), f"STRUCT<{fields}>")
+    shared = broadcast_model(docs.sparkSession, (chain.hashes, chain.models))
+    return per_text(docs, partial(_predict_portion, chain.categories, shared), f"STRUCT<{fields}>")
 
 
-def _predict_portion(shared: Broadcast, texts: pa.Array) -> pa.Array:
-    columns = zip(shared.value.categories, shared.value.predict(texts).T)
+def _predict_portion(categories: Sequence[str], shared: Broadcast, texts: pa.Array) -> pa.Array:
+    columns = zip(categories, _run_chain(*shared.value, texts).T)
     return as_structs(**{f"p_{category}": column for category, column in columns})
 
 
+def _run_chain(weighted: np.ndarray, models: Sequence[LinearModel], texts: pa.Array) -> np.ndarray:
+    features, hashes = _features(texts)
+    place = np.searchsorted(weighted, hashes)
+    known = (np.searchsorted(weighted, hashes, "right") > place)[features.column]
+    entries = features.row[known], place[features.column[known]], features.value[known]
+    features = SparseRows(*entries, len(texts), len(weighted))
+    earlier = np.ones((len(texts), 1))
+    for model in models:
+        earlier = np.column_stack([earlier, model.probabilities(features, earlier)])
+    return earlier[:, 1:]
+
+
 def _sample(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int, features: int
 ) -> pa.Table:
