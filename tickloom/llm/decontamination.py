@@ -100,14 +100,15 @@ def _verdicts(docs: DataFrame, benchmark: DataFrame, window: int, percent: int)
         keyed = docs.select(document_key().alias("key"), found.alias("found"))
         return keyed.select("key", "found.*")
 
+    # Equal rows have equal findings, so each set holds at most one per block of the benchmark.
     verdicts = (
         _over_blocks(benchmark, search)
         .groupBy("key")
         .agg(
             F.expr("max(n_words) AS n_words"),
-            F.expr("bigint(size(array_distinct(flatten(collect_list(hits))))) AS n_hit"),
-            F.expr("sort_array(array_distinct(flatten(collect_list(item_ids)))) AS item_ids"),
-            F.expr("array_max(collect_list(longest)) AS longest_match"),
+            F.expr("bigint(size(array_distinct(flatten(collect_set(hits))))) AS n_hit"),
+            F.expr("sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
+            F.expr("array_max(collect_set(longest)) AS longest_match"),
         )
     )
     is_enough = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
