@@ -25,7 +25,7 @@ def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
 
 
 def odd_rows() -> list[tuple[int | None, str | None]]:
-    """Null, blank, very long and non-ASCII texts; null, negative and repeated ids; a repeated row."""
+    """Null, blank, long and non-ASCII texts; null, negative and repeated ids; a repeated row."""
     return [
         (9001, None),
         (9002, ""),

@@ -61,10 +61,8 @@ def searched(rows, items):
 
 
 def found(docs, items):
-    result = contamination(docs, items)
-    return bag(
-        result.selectExpr("doc_id", "n_words", "n_hit", "array_join(item_ids, ',') i", "contaminated")
-    )
+    result = contamination(docs, items).selectExpr("*", "array_join(item_ids, ',') AS items")
+    return bag(result, "doc_id", "n_words", "n_hit", "items", "contaminated")
 
 
 def benchmark(spark, items=ITEMS):
@@ -85,7 +83,8 @@ def test_hits_equal_a_search_of_every_window(spark, monkeypatch, block_bytes):
 
 
 def test_the_sample_corpus_equals_the_search(spark, data_dir):
-    docs, items = (queries.corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs = queries.corpus_table(spark, data_dir, "documents")
+    items = queries.corpus_table(spark, data_dir, "benchmark")
     expected = list(searched(docs.select("doc_id", "text").collect(), items.collect()))
     assert found(docs, items) == bag(expected)
     report = queries.benchmark_contamination(spark, data_dir).where("contaminated")

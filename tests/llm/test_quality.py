@@ -52,9 +52,8 @@ def test_the_score_is_the_mean_log_ratio_of_the_ngrams(spark):
         tokens = re.findall(r"\w+|!+", text)
         return [*tokens, *zip(tokens, [*tokens[1:], None])]
 
-    wanted, found = (
-        Counter(gram for _, text in rows for gram in ngrams(text)) for rows in (trusted, trusted + junk)
-    )
+    wanted = Counter(gram for _, text in trusted for gram in ngrams(text))
+    found = wanted + Counter(gram for _, text in junk for gram in ngrams(text))
     scale = wanted.total() / found.total()
     raw = documents(spark, trusted + junk)
     ratio = LikelihoodRatio.fit(documents(spark, trusted), raw, quality.MAX_BUCKETS)

@@ -42,7 +42,8 @@ def test_totals_equal_a_recount_after_every_batch(spark, rollup):
     choose = random.Random(0)
 
     def filed(doc_id, text):
-        return doc_id, text, choose.choice(["web", "web", "books", None]), choose.choice(["en", None])
+        source = choose.choice(["web", "web", "books", None])
+        return doc_id, text, source, choose.choice(["en", None])
 
     corpus = [filed(*row) for row in odd_rows()]
     rollup.commit(1, inserts(counts(spark, corpus)))

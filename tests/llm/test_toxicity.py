@@ -37,8 +37,8 @@ def fitted(spark, rows, labels, categories=CATEGORIES, **bounds):
 @pytest.fixture(scope="module")
 def chain(spark):
     rows, labels = made_up(range(400))
-    odd = [(None, 1, 1, 1), (9001, 0, None, 0), (9006, 0, 0, 0), (9006, 0, 0, None), (77_777, 1, 1, 1)]
-    return fitted(spark, rows + odd_rows(), labels + odd)
+    odd = [(None, 1, 1, 1), (9001, 0, None, 0), (9006, 0, 0, 0), (9006, 0, 0, None)]
+    return fitted(spark, rows + odd_rows(), [*labels, *odd, (77_777, 1, 1, 1)])
 
 
 def test_every_category_is_predicted_on_new_documents(spark, chain):

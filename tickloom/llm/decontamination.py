@@ -112,14 +112,16 @@ def _verdicts(docs: DataFrame, benchmark: DataFrame, window: int, percent: int)
         )
     )
     is_enough = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
-    return verdicts.withColumns({"item_ids": F.array_compact("item_ids"), "contaminated": is_enough})
+    named = F.array_compact("item_ids")
+    return verdicts.withColumns({"item_ids": named, "contaminated": is_enough})
 
 
 def _over_blocks(benchmark: DataFrame, search: Callable[[Broadcast], DataFrame]) -> DataFrame:
     """The stored results of searching for each block, of which executors hold one at a time."""
     results = []
     for rows in _blocks(benchmark):
-        words = split_words(pa.array([text for _, text in rows], pa.large_binary()), NOT_ALPHANUMERIC)
+        texts = pa.array([text for _, text in rows], pa.large_binary())
+        words = split_words(texts, NOT_ALPHANUMERIC)
         item_ids = pa.array([item_id for item_id, _ in rows], pa.string())
         block = benchmark.sparkSession.sparkContext.broadcast((item_ids, *words))
         results.append(materialize(search(block), "benchmark-matches"))

@@ -239,9 +239,10 @@ def _score_portion(vocabulary: Broadcast, weights: Broadcast, texts: pa.Array) -
     number = known.numbers(words)[codes]
     by_model = log_probabilities(known.tree, weights.value, known.symbols[number], bounds)
     others = np.flatnonzero(number == len(known.words))
+    spelled = words.take(codes[others]).cast(pa.binary())
     return as_structs(
         n_tokens=np.diff(bounds),
         base_score=sums(known.base_scores[number], bounds, np.float64),
         score=sums(by_model + known.shares[number], bounds, np.float64),
-        others=as_lists(words.take(codes[others]).cast(pa.binary()), np.searchsorted(others, bounds)),
+        others=as_lists(spelled, np.searchsorted(others, bounds)),
     )

@@ -87,7 +87,7 @@ class Page:
 
 
 def _tokens(markup: str) -> Iterator[tuple[str, bool, str, str]]:
-    """Per piece of markup: the text before it, whether it is an end tag, its name and attributes."""
+    """Per piece of markup: the text before it, whether it ends a tag, its name and attributes."""
     position = 0
     while found := _MARKUP.search(markup, position):
         slash, tag, attributes = found.groups("")

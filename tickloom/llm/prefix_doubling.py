@@ -51,7 +51,7 @@ def shared_prefixes(strings: DataFrame, store: Store) -> DataFrame:
 
 
 def _paired(ranked: DataFrame, span: int) -> DataFrame:
-    """Each rank beside the one ``span`` places on. If a suffix up to there has left, so does this."""
+    """Each rank beside the one ``span`` places on. It leaves if a suffix up to there has."""
     along = Window.partitionBy("origin").orderBy("place")
     return ranked.withColumns(
         {

@@ -41,7 +41,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the counts of the fixed rules, its likeness to those labelled good, a verdict."""
+    """Per document, the counts of the rules, its likeness to those labelled good, a verdict."""
     docs = corpus_table(spark, data_dir, "documents")
     good = corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
     trusted = docs.join(hinted_if_small(good), "doc_id", "left_semi")
@@ -77,7 +77,7 @@ def toxicity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_chain(docs: DataFrame, data_dir: str) -> toxicity.ClassifierChain:
-    """The chain of the two categories that the labels tell: spam, which is low quality, and toxic."""
+    """The chain of the two labelled categories: spam, which is low quality, and then toxic."""
     labels = corpus_table(docs.sparkSession, data_dir, "labels")
     labels = labels.selectExpr("doc_id", "1 - quality AS spam", "toxic")
     return toxicity.ClassifierChain.fit(docs, labels, ["spam", "toxic"])

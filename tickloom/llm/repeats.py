@@ -3,7 +3,7 @@
 1. Texts are cut into phrases at content-defined anchors (see ``phrases``). The suffixes that start
    at anchors stand for all others, which leaves one in 33 to sort and misses no repeat.
 2. Spark ranks these suffixes by prefix doubling until they are unique or reach the end of their
-   core (see ``prefix_doubling``). Most of a corpus leaves in the first two sorts.
+   core (see ``prefix_doubling``). Most of a corpus leaves in the first sort.
 3. A last sort takes the remaining suffixes to the threshold. It brings equal cores together with
    the bytes around them, and so decides for every single byte whether its window repeats.
 
@@ -31,6 +31,7 @@ from tickloom.sources.scratch import Store, materialize, workspace
 MIN_REPEAT_BYTES = 400
 
 _CORE = ("rank", "span", "rest")
+_CORES = "rank BIGINT, span INT, rest BIGINT, origin BIGINT, start INT, depth INT, around BINARY"
 # Each task numbers its anchors from its own multiple of 2 ** 40.
 _TASK_BITS = 40
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -90,11 +91,7 @@ def _with_spans(docs: DataFrame, name: str, min_bytes: int) -> DataFrame:
         affected = texts.join(hinted_if_small(shared.select("key")), "key", "left_semi")
         affected = affected.dropDuplicates(["key"])
         cores = affected.join(shared, "key").select("origin", "text", "suffixes")
-        cores = map_portions(
-            cores,
-            partial(_cores, windows),
-            "rank BIGINT, span INT, rest BIGINT, origin BIGINT, start INT, depth INT, around BINARY",
-        )
+        cores = map_portions(cores, partial(_cores, windows), _CORES)
         spans = _merged(_repeated_windows(cores, windows, store)).join(origins, "origin")
         spans = materialize(spans.select("key", "spans").dropDuplicates(["key"]), "repeated-spans")
     findings = hinted_if_small(spans, F.size("spans")).withColumnRenamed("spans", name)
@@ -132,8 +129,8 @@ def _cores(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         suffixes = batch["suffixes"].flatten()
         text = owners(bounds_of(batch["suffixes"].value_lengths().to_numpy()))
         anchor = anchors.bounds[text] + suffixes.field("place").to_numpy()
-        has_windows = anchors.n_windows[anchor] > 0
-        suffixes, text, anchor = suffixes.filter(has_windows), text[has_windows], anchor[has_windows]
+        in_use = anchors.n_windows[anchor] > 0
+        suffixes, text, anchor = suffixes.filter(in_use), text[in_use], anchor[in_use]
 
         core_start, start = anchors.position[anchor], anchors.first_window[anchor]
         core_stop = core_start + windows.core
@@ -183,17 +180,18 @@ def _compare_windows(
         codes = pa.array(window + group * np.int64(_MULTIPLIER >> 1 | 1)).dictionary_encode()
         codes = codes.indices.to_numpy()
         origin, start = batch["origin"].to_numpy()[row], batch["start"].to_numpy()[row] + shift
+        stop = start + windows.length
 
         repeated = np.bincount(codes)[codes] > 1
         runs = np.flatnonzero(run_starts(row, repeated))
         first, last = runs[repeated[runs]], np.append(runs[1:], len(row))[repeated[runs]] - 1
         nothing = pa.nulls(len(first), pa.int64())
-        yield _stretches(origin[first], start[first], start[last] + windows.length, nothing, nothing)
+        yield _stretches(origin[first], start[first], stop[last], nothing, nothing)
 
         at_ends = np.flatnonzero((group == 0) | (group == group[-1]))
         once = at_ends[np.unique(codes[at_ends], return_index=True)[1]]
         core = np.bitwise_xor.reduce(key)[row[once]]
-        yield _stretches(origin[once], start[once], start[once] + windows.length, core, window[once])
+        yield _stretches(origin[once], start[once], stop[once], core, window[once])
 
 
 def _stretches(

@@ -151,7 +151,7 @@ def _bit_counts(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _link_routes(
     sectors: list[list[int]], max_distance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Link the fingerprints of each route. ``sectors`` has the flip masks of each part of a ball."""
+    """Link the fingerprints of each route. ``sectors`` has the flip masks of the ball's parts."""
     inner = [[mask for mask in masks if mask.bit_count() <= max_distance // 2] for masks in sectors]
 
     def verified_pairs() -> Iterator[np.ndarray]:

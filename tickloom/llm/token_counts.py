@@ -21,6 +21,7 @@ from tickloom.llm.tokenizing import Encoder
 from tickloom.sources.tables import StoredTable
 
 GROUP = ("source", "lang", "tokenizer_version")
+_AMOUNTS = ("n_docs", "n_bytes", "n_tokens")
 TOTALS = (
     "source STRING, lang STRING, tokenizer_version STRING, "
     "n_docs BIGINT, n_bytes BIGINT, n_tokens BIGINT"
@@ -86,8 +87,9 @@ class TokenRollup:
         if batch < expected:
             return False
         groups = self.totals().unionByName(changes).groupBy(*GROUP)
-        summed = groups.agg(*(F.sum(name).alias(name) for name in ("n_docs", "n_bytes", "n_tokens")))
-        with self._table.draft(summed.where("n_docs != 0 OR n_bytes != 0 OR n_tokens != 0")) as draft:
+        summed = groups.agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
+        remaining = summed.where(" OR ".join(f"{name} != 0" for name in _AMOUNTS))
+        with self._table.draft(remaining) as draft:
             if wrong := draft.read().where("n_docs <= 0 OR n_bytes < 0 OR n_tokens < 0").first():
                 raise ChecksFailed(f"batch {batch} would leave {wrong}")
             draft.publish(batch)
@@ -95,9 +97,8 @@ class TokenRollup:
 
 
 def _signed(counts: DataFrame, sign: int) -> DataFrame:
-    amounts = {"n_docs": F.lit(1), "n_bytes": F.col("n_bytes"), "n_tokens": F.col("n_tokens")}
-    signed = ((sign * F.zeroifnull(n).cast("bigint")).alias(name) for name, n in amounts.items())
-    return counts.select(*GROUP, *signed)
+    signed = ((sign * F.zeroifnull(name).cast("bigint")).alias(name) for name in _AMOUNTS)
+    return counts.withColumn("n_docs", F.lit(1)).select(*GROUP, *signed)
 
 
 def _lengths(encoder: Encoder, texts: pa.Array) -> pa.Array:

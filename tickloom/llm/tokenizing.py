@@ -52,7 +52,7 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         size, added = tokenizer.get_vocab_size(), tokenizer.get_added_tokens_decoder().values()
-        # What stands between special tokens is encoded on its own, and no text can foresee this one.
+        # Text between special tokens is encoded on its own, and no text can foresee this one.
         divider = f"\x01{secrets.token_urlsafe(9)}"
         tokenizer.add_special_tokens([divider])
         probe = pa.array([_PROBE, *(f"a {token.content} b" for token in added)])

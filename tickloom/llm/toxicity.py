@@ -158,7 +158,8 @@ def _sample(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int, features: int
 ) -> pa.Table:
     """The hash, the features and the labels of the documents that come first by a random draw."""
-    flags = [F.max(F.col(name).cast("int")).alias(f"label_{n}") for n, name in enumerate(categories)]
+    numbered = {f"label_{number}": F.col(name) for number, name in enumerate(categories)}
+    flags = [F.max(label.cast("int")).alias(name) for name, label in numbered.items()]
     present = labels.groupBy("doc_id").agg(*flags).join(docs.select("doc_id").distinct(), "doc_id")
     drawn = present.orderBy(F.xxhash64("doc_id")).limit(rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
@@ -169,7 +170,8 @@ def _sample(
         per_text(labelled, _feature_lists, _FEATURES).alias("features"),
     )
     with workspace(docs.sparkSession, "toxicity") as store:
-        stored = store(described.dropDuplicates(["draw"]).select("*", "features.*").drop("features"))
+        stored = store(described.dropDuplicates(["draw"]))
+        stored = stored.select("*", "features.*").drop("features")
         sizes = stored.select("draw", F.size("rates")).orderBy("draw").limit(rows).collect()
         n_fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), features, "right")
         fits = F.col("draw") <= sizes[n_fitting - 1].draw if n_fitting else F.lit(False)
