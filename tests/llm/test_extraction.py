@@ -32,6 +32,9 @@ LAYOUTS = {
     f"<div>{PARAGRAPHS}<div class='ad-slot'>Buy</div><p hidden>No</p></div></article>",
     "named wrappers": f"<div class='has-sidebar'><form><main>{STORY}</main></form></div>"
     f"<div role=dialog>{prose(6, 99)}</div><p class='cookie notice'>{prose(7, 99)}",
+    "misleading wrapper": f"<div id=header><h1>Site</h1></div><div class=text-sidebar-wrap>"
+    f"<div>{STORY}</div><aside><article><h1>Other</h1>{prose(8, 50)}</article></aside></div>",
+    "nested comments": f"<article>{STORY}<section><article>{REMARKS}</article></section></article>",
     "links within": f"<div>{STORY}{LINKS}</div>",
     "bare": STORY,
     "deep": "<div>" * 30_000 + STORY,
@@ -50,6 +53,12 @@ def test_the_threshold_admits_a_second_part_but_not_a_thin_one():
     assert main_text(page) == f"{ARTICLE}\n\n{prose(9, 60)}\n\nEnd."
 
 
+@pytest.mark.parametrize("title", ["", "Hi"])
+def test_a_tiny_article_is_not_lost_beside_long_notices(title):
+    around = f"<nav>{LINKS}</nav><div class=ad>{prose(1, 500)}</div><footer>{REMARKS}</footer>"
+    assert main_text(f"{around}<article><h1>{title}</h1><p><b><br></article>") == title
+
+
 def test_density_of_a_worked_case():
     page = Page(f"<div><p>{'x' * 90}<a>{'y' * 10}</a></p></div><ul><li><a>{'z' * 20}</a></ul>")
     counts = dict(zip(page.tags, subtree_counts(page, [False] * len(page.tags))))

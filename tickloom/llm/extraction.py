@@ -112,9 +112,10 @@ def _content(page: Page) -> list[bool]:
     density = [each.density(counts[0]) for each in counts]
     peak = _peaks(page, density, is_aside)
 
-    element, threshold = peak[0], math.inf
-    while element >= 0:
-        element, threshold = page.parents[element], min(threshold, density[element])
+    path = [peak[0]]
+    while path[-1]:
+        path.append(page.parents[path[-1]])
+    threshold = min(density[element] for element in path)
     is_cut_off = _inherited(page, [value < threshold for value in density])
     chosen = [False] * len(density)
     for element, tag in enumerate(page.tags):
@@ -123,6 +124,8 @@ def _content(page: Page) -> list[bool]:
             chosen[article[peak[element]] or peak[element]] = True
 
     is_menu = [each.is_menu() and not within for each, within in zip(counts, article)]
+    for element in path:
+        is_menu[element] = False
     verdicts = zip(_inherited(page, chosen), is_aside, _inherited(page, is_menu))
     return [taken and not aside and not menu for taken, aside, menu in verdicts]
 
@@ -145,23 +148,38 @@ def _peaks(page: Page, density: list[float], is_aside: list[bool]) -> list[int]:
 
 def _asides(page: Page, article: list[int]) -> list[bool]:
     """Per element, whether it or an ancestor declares itself to be no part of the main text."""
-    # Layout wrappers are often named after what else they hold, or are one form around everything.
-    is_wrapper = [tag == "main" for tag in page.tags]
-    for element, parent in _upwards(page):
-        is_wrapper[parent] |= is_wrapper[element] or page.tags[element] == "h1" and article[element]
-
     declared = []
-    for tag, attributes, within in zip(page.tags, page.attributes, article):
+    for tag, attributes, parent in zip(page.tags, page.attributes, page.parents):
         words = _name_words(attributes) if attributes else set()
+        # Within an article, a header holds its title, and a further article is a comment on it.
+        within = parent >= 0 and article[parent]
         declared.append(
             tag in _SIDE_TAGS
             or attributes.get("role") in _SIDE_ROLES
             or "hidden" in attributes
             or "display:none" in attributes.get("style", "").replace(" ", "")
             or not words.isdisjoint(_SIDE_WORDS)
-            or (not within and (tag == "header" or "header" in words))
+            or (tag == "article" if within else tag == "header" or "header" in words)
         )
-    return _inherited(page, [aside and not wraps for aside, wraps in zip(declared, is_wrapper)])
+    verdicts = zip(declared, _wrappers(page))
+    return _inherited(page, [aside and not wraps for aside, wraps in verdicts])
+
+
+def _wrappers(page: Page) -> list[bool]:
+    """Per element, whether it holds the ``<main>`` element, or a title and most of the text.
+
+    Such wrappers are often named after what else they hold, or are one form around everything.
+    """
+    has_main, has_title = ([tag == wanted for tag in page.tags] for wanted in ("main", "h1"))
+    chars, titles = [0] * len(page.tags), _inherited(page, has_title)
+    for element, _, text in page.texts:
+        chars[element] += len(text.strip()) * (not titles[element])
+    for element, parent in _upwards(page):
+        has_main[parent] |= has_main[element]
+        has_title[parent] |= has_title[element]
+        chars[parent] += chars[element]
+    found = zip(has_main, has_title, chars)
+    return [main or (title and 2 * size > chars[0]) for main, title, size in found]
 
 
 def _name_words(attributes: dict[str, str]) -> set[str]:
