@@ -189,7 +189,7 @@ def _train_step(texts: DataFrame, vocabulary: Broadcast, weights: Weights) -> No
 def _train_replica(
     vocabulary: Broadcast, start: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    known, own = vocabulary.value, Weights(*map(np.copy, start.value))
+    known, own = vocabulary.value, start.value.working_copy()
     for codes, bounds, words in (_tokens(batch["text"]) for batch in batches):
         descend(known.tree, own, known.symbols[known.numbers(words)][codes], bounds)
     yield from _packed(own.visits - start.value.visits, own.rows - start.value.rows)
@@ -234,10 +234,10 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, .
 
 
 def _score_portion(vocabulary: Broadcast, weights: Broadcast, texts: pa.Array) -> pa.Array:
-    known = vocabulary.value
+    known, own = vocabulary.value, weights.value.working_copy()
     codes, bounds, words = _tokens(texts)
     number = known.numbers(words)[codes]
-    by_model = log_probabilities(known.tree, weights.value, known.symbols[number], bounds)
+    by_model = log_probabilities(known.tree, own, known.symbols[number], bounds)
     others = np.flatnonzero(number == len(known.words))
     spelled = words.take(codes[others]).cast(pa.binary())
     return as_structs(

@@ -68,6 +68,14 @@ class Weights(NamedTuple):
         size = len(CONTEXTS) << bits
         return cls(np.zeros((size, FAN_OUT), np.float32), np.zeros(size, np.int64))
 
+    def working_copy(self) -> "Weights":
+        """A copy with each row in one cache line. NumPy is much slower on unpickled arrays."""
+        memory = np.empty(self.rows.size + FAN_OUT, np.float32)
+        first = -memory.ctypes.data // memory.itemsize % FAN_OUT
+        rows = memory[first : first + self.rows.size].reshape(self.rows.shape)
+        rows[:] = self.rows
+        return Weights(rows, self.visits.view(np.int64).copy())
+
 
 class _Batch(NamedTuple):
     """The choices on the way to some tokens."""
@@ -127,6 +135,8 @@ def _forward(
         feature_rows = (keys * _MIXER >> 32 - bits) + first_rows
         logits = tree.priors.take(within, axis=0)
         for rows in feature_rows:
+            # Touching one number of each row first lets many cache misses overlap.
+            weights.rows.take(rows * FAN_OUT)
             logits += weights.rows.take(rows, axis=0)
         odds = np.exp(logits.clip(*_LOGIT_RANGE, out=logits), out=logits)
         taken = np.arange(0, odds.size, FAN_OUT) + (choices - within * FAN_OUT)
