@@ -104,7 +104,8 @@ def fit_trends(
         batches = (_fit_coins(series[at : at + _COINS_PER_SOLVE], settings) for at in starts)
         return pd.DataFrame([model for batch in batches for model in batch])
 
-    known = f"size(filter(day, each -> each <= element_at(day, -1) - {held_out_days:d}))"
+    last_days = f"sequence(array_max(day) + 1 - {held_out_days:d}, array_max(day) + 1)"
+    known = f"size(day) - size(array_intersect(day, {last_days}))"
     # Being marked as not deterministic keeps the fit from being copied into later filters.
     model = fit.asNondeterministic()(*(F.slice(name, 1, "known") for name in ("day", "price")))
     return (

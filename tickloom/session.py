@@ -16,6 +16,8 @@ TUNING = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column makes building a plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Caches last for one step of a job, which is too short for compressing them to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # By default, a cut to more than 1,000 rows per key is not applied before the shuffle.
     "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # Keeps streaming state off the heap and uploads only its changes.

@@ -17,7 +17,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.epoch import DAY_MS, as_utc, utc_literal
@@ -41,6 +41,11 @@ def _mark_number(mark: Mark) -> int:
     return mark or 0
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer without Hadoop's success marker, whose work the record does."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
 def _distinct(rows: DataFrame, partition: Column) -> set[int]:
     """The partitions that some rows lie in, whose number the calendar bounds."""
     return {number for (number,) in rows.select(partition).distinct().collect()}
@@ -161,11 +166,11 @@ class StoredTable:
         rows, counted = rows.selectExpr(*self.columns), F.expr("count(*) AS rows")
         try:
             if isinstance(partition, int):
-                rows.observe(written, counted).write.parquet(folder.path)
+                _writer(rows.observe(written, counted)).parquet(folder.path)
                 draft.folders = {partition: folder.name} if written.get["rows"] else {}
             else:
                 arranged = rows.withColumn("part", partition).hint("rebalance", "part")
-                arranged.observe(written, counted).write.partitionBy("part").parquet(folder.path)
+                _writer(arranged.observe(written, counted)).partitionBy("part").parquet(folder.path)
                 draft.folders = self._partition_folders(folder.name)
             draft.row_count = written.get["rows"] if draft.folders else 0
             yield draft
