@@ -14,6 +14,7 @@ _LEAST_LOG_RATIO = 1.0
 _RIDGE = 1.0
 _NEWTON_STEPS = 30
 _TOLERANCE = 1e-2
+_ENTRIES_AT_ONCE = 1 << 18
 
 
 class SparseRows(NamedTuple):
@@ -26,8 +27,12 @@ class SparseRows(NamedTuple):
     n_columns: int
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        """The product with a vector."""
-        return np.bincount(self.row, self.value * weights[self.column], self.n_rows)
+        """The product with a vector, taken in slices that keep its temporary arrays small."""
+        product = np.zeros(self.n_rows)
+        for start in range(0, len(self.row), _ENTRIES_AT_ONCE):
+            row, column, value = (part[start : start + _ENTRIES_AT_ONCE] for part in self[:3])
+            product += np.bincount(row, value * weights[column], self.n_rows)
+        return product
 
     def transposed(self) -> "SparseRows":
         """The same entries with rows and columns swapped."""

@@ -15,19 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import (
-    as_buffer,
-    as_lists,
-    as_structs,
-    bounds_of,
-    owners,
-    run_starts,
-    span_hashes,
-)
+from tickloom.llm.arrays import as_buffer, as_lists, as_structs, owners, run_starts, span_hashes
 from tickloom.llm.documents import document_key
 from tickloom.llm.logistic import LinearModel, SparseRows, fit_logistic
 from tickloom.llm.sharing import broadcast_model
@@ -78,18 +71,16 @@ class ClassifierChain:
         """
         if not categories or folds < 2:
             raise ValueError("a chain needs a category and two folds")
-        sample = _sample(docs, labels, categories, sample_rows, sample_features)
-        hashes, rates = (sample[name].combine_chunks() for name in ("hashes", "rates"))
-        encoded = hashes.flatten().dictionary_encode()
-        row = owners(bounds_of(hashes.value_lengths().to_numpy())).astype(np.int32)
-        shape = len(sample), len(encoded.dictionary)
-        features = SparseRows(row, encoded.indices.to_numpy(), rates.flatten().to_numpy(), *shape)
-        fold = sample["text_hash"].to_numpy() % folds
-
-        earlier, models, accuracy = np.ones((len(sample), 1)), [], []
+        features, hashes, described = _as_arrays(
+            _sample(docs, labels, categories, sample_rows, sample_features)
+        )
+        pa.default_memory_pool().release_unused()
+        fold = described["text_hash"] % folds
+
+        earlier, models, accuracy = np.ones((len(fold), 1)), [], []
         for number in range(len(categories)):
-            label = sample[f"label_{number}"].fill_null(-1).to_numpy()
-            target, known, unseen = label > 0, label >= 0, np.zeros(len(sample))
+            label = described[f"label_{number}"]
+            target, known, unseen = label > 0, label >= 0, np.zeros(len(fold))
             for held_out in (fold == each for each in range(folds)):
                 model = fit_logistic(features, earlier, target, known & ~held_out)
                 unseen[held_out] = model.probabilities(features, earlier)[held_out]
@@ -99,7 +90,6 @@ class ClassifierChain:
             earlier = np.column_stack([earlier, unseen])
 
         weighted = np.flatnonzero(np.any([model.sparse for model in models], axis=0))
-        hashes = encoded.dictionary.to_numpy()
         weighted = weighted[np.argsort(hashes[weighted])]
         pruned = tuple(LinearModel(model.sparse[weighted], model.dense) for model in models)
         return cls(tuple(categories), hashes[weighted], pruned, tuple(accuracy))
@@ -175,7 +165,24 @@ def _sample(
         sizes = stored.select("draw", F.size("rates")).orderBy("draw").limit(rows).collect()
         n_fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), features, "right")
         fits = F.col("draw") <= sizes[n_fitting - 1].draw if n_fitting else F.lit(False)
-        return stored.where(fits).toArrow().sort_by("draw")
+        return stored.where(fits).orderBy("draw").toArrow()
+
+
+def _as_arrays(sample: pa.Table) -> tuple[SparseRows, np.ndarray, dict[str, np.ndarray]]:
+    """The sample's features, the hash of each of their columns, and the rest with -1 for null."""
+    hashes = pc.list_flatten(sample["hashes"])
+    distinct = pc.unique(hashes)
+    sizes = pc.list_value_length(sample["hashes"]).to_numpy()
+    features = SparseRows(
+        np.repeat(np.arange(len(sample), dtype=np.int32), sizes),
+        pc.index_in(hashes, distinct).to_numpy(),
+        pc.list_flatten(sample["rates"]).to_numpy(),
+        len(sample),
+        len(distinct),
+    )
+    others = sample.drop_columns(["hashes", "rates"])
+    described = {name: np.array(others[name].fill_null(-1)) for name in others.column_names}
+    return features, np.array(distinct), described
 
 
 def _features(texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
