@@ -4,14 +4,16 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import bag, documents, lower_ascii, odd_rows, prose
 from tickloom.llm import decontamination, queries
 from tickloom.llm.decontamination import contamination, decontaminate, longest_matches
-from tickloom.llm.suffix_array import sort_suffixes
+from tickloom.llm.suffix_array import CodedTexts, SuffixArray, sort_suffixes
+from tickloom.llm.texts import split_words
 from tickloom.sources.datasets import local_rows
 
 LONG_ITEM, OTHER_ITEM = prose(1, 40), prose(2, 20)
@@ -76,6 +78,35 @@ def test_suffixes_are_sorted(symbols):
     assert sort_suffixes(np.array(symbols)).tolist() == expected
 
 
+LETTER_TEXTS = st.lists(st.text("ab", max_size=24) | st.text("ac", max_size=6), max_size=4)
+
+
+@settings(deadline=None, max_examples=300)
+@given(LETTER_TEXTS, LETTER_TEXTS, st.none() | st.integers(1, 13))
+def test_the_search_finds_every_longest_match_and_its_first_place(texts, others, most):
+    def coded(strings):
+        words = split_words(pa.array([" ".join(string) for string in strings], pa.string()))
+        return CodedTexts(*words.encoded(), words.bounds)
+
+    def suffixes(strings):
+        return [string[start:] for string in strings for start in range(len(string))]
+
+    sought, expected = [*others, "".join(texts)], []
+    for query, suffix in enumerate(suffixes(sought)):
+        prefix = suffix[:most]
+        while prefix and not any(prefix in text for text in texts):
+            prefix = prefix[:-1]
+        if prefix:
+            places = [at for at, own in enumerate(suffixes(texts)) if own.startswith(prefix)]
+            expected.append([query, len(prefix), len(places), places[0]])
+
+    index, matches = SuffixArray(coded(texts)), []
+    for some in index.search(coded(sought), most):
+        columns = some.query, some.length, some.high - some.low, index.first_starts(some)
+        matches += np.column_stack(columns).tolist()
+    assert matches == expected
+
+
 @pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 300])
 def test_hits_equal_a_search_of_every_window(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
@@ -96,6 +127,15 @@ def test_the_longest_quote_is_located(spark):
     assert match.asDict() == {"length": 40, "item_id": "10", "item_word": 0, "doc_word": 30}
 
 
+def test_each_document_gets_its_own_quote_of_a_very_long_item(spark):
+    words = prose(6, 150_000).split()
+    rows = [(1, " ".join(words)), (2, " ".join(["so", "it", *words[700:777], "ends"]))]
+    docs, items = documents(spark, rows, partitions=1), benchmark(spark, [(8, " ".join(words))])
+    assert bag(contamination(docs, items), "doc_id", "n_hit", "longest_match.*") == bag(
+        [(1, 150_000, 150_000, "8", 0, 0), (2, 77, 77, "8", 700, 2)]
+    )
+
+
 def test_every_suffix_gets_its_longest_match(spark):
     rows = [(number, prose(number, 40, vocabulary=3)) for number in range(12)]
     items = [(number, prose(100 + number, 15, vocabulary=4)) for number in range(3)]

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import as_lists, as_structs, distinct, ranges, run_starts
 from tickloom.llm.documents import document_key, hinted_if_small, join_findings
-from tickloom.llm.suffix_array import Matches, SuffixArray
-from tickloom.llm.texts import NOT_ALPHANUMERIC, Words, map_portions, per_text, split_words
+from tickloom.llm.suffix_array import CodedTexts, Matches, SuffixArray
+from tickloom.llm.texts import NOT_ALPHANUMERIC, map_portions, per_text, split_words
 from tickloom.operators.rows import union_all
 from tickloom.sources.scratch import materialize
 
@@ -120,10 +120,9 @@ def _over_blocks(benchmark: DataFrame, search: Callable[[Broadcast], DataFrame])
     """The stored results of searching for each block, of which executors hold one at a time."""
     results = []
     for rows in _blocks(benchmark):
-        texts = pa.array([text for _, text in rows], pa.large_binary())
-        words = split_words(texts, NOT_ALPHANUMERIC)
+        items = _coded(pa.array([text for _, text in rows], pa.large_binary()))
         item_ids = pa.array([item_id for item_id, _ in rows], pa.string())
-        block = benchmark.sparkSession.sparkContext.broadcast((item_ids, *words))
+        block = benchmark.sparkSession.sparkContext.broadcast((item_ids, *items))
         results.append(materialize(search(block), "benchmark-matches"))
         block.destroy()
     return union_all(results)
@@ -142,94 +141,110 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, bytes]]]:
     yield block
 
 
-class _Items:
-    """A block of the benchmark, with the item and the place within it of each of its words."""
+def _coded(texts: pa.Array) -> CodedTexts:
+    words = split_words(texts, NOT_ALPHANUMERIC)
+    return CodedTexts(*words.encoded(), words.bounds)
 
-    def __init__(self, block: Broadcast) -> None:
-        self.ids, *words = block.value
-        self.words = Words(*words)
-        self.sizes = np.diff(self.words.bounds)
-        self.item = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        self.place = np.arange(len(self.item)) - self.words.bounds[self.item]
 
-    def window_lengths(self, window: int) -> np.ndarray:
-        """Per suffix, how many of its words make a hit."""
-        return np.where(self.place == 0, np.minimum(self.sizes[self.item], window), window)
-
-    def describe(self, query: np.ndarray) -> dict:
-        """The item and the word at which some suffixes start."""
-        return {"item_id": self.ids.take(self.item[query]), "item_word": self.place[query]}
+def _unpacked(block: Broadcast) -> tuple[pa.Array, CodedTexts]:
+    item_ids, *items = block.value
+    return item_ids, CodedTexts(*items)
 
 
 def _search_shard(block: Broadcast, window: int, texts: pa.Array) -> pa.Array:
-    items, shard = _Items(block), SuffixArray(split_words(texts, NOT_ALPHANUMERIC))
-    needed = items.window_lengths(window)
-    # Per word of the shard: the longest hit that starts there, and the suffix that it quotes.
-    length, source = np.zeros((2, len(shard.symbols)), np.int64)
-    quoted = [np.zeros(0, np.int64)]
-    for found in shard.search(items.words):
-        hits = found.only(needed[found.query] <= found.length)
-        strings = hits.only(np.unique(hits.low, return_index=True)[1])
-        positions = shard.order[ranges(strings.low, strings.high - strings.low)]
-        length[positions] = found.length
-        source[positions] = np.repeat(strings.query, strings.high - strings.low)
-        if found.length <= window:
-            text, query = _quoting_texts(shard, hits)
-            quoted.append(distinct(text * len(items.ids) + items.item[query]))
-
-    starts = np.flatnonzero(length)
+    (item_ids, items), shard = _unpacked(block), _coded(texts)
+    index = SuffixArray(shard)
+    hits = _occurring_windows(index, items, window)
+    # Equal windows are one string. Strings are numbered from the shortest to the longest.
+    spelling = hits.length * len(shard.codes) + hits.low
+    _, firsts, string_of_hit = np.unique(spelling, return_index=True, return_inverse=True)
+    strings = hits.only(firsts)
+    string = np.repeat(np.arange(len(firsts)), strings.high - strings.low)
+    start = index.starts(ranges(strings.low, strings.high - strings.low))
+    text, item = _sharing(string, shard.text_of(start), string_of_hit, items.text_of(hits.query))
+
+    # Per word of the shard: the longest hit that starts there, and the item's word that it quotes.
+    last = np.full(len(shard.codes), -1)
+    np.maximum.at(last, start, string)
+    length, source = np.append(strings.length, 0)[last], np.append(strings.query, 0)[last]
     position = np.arange(len(length))
     hit = np.flatnonzero(np.maximum.accumulate(position + length) > position)
-    hit_words = hit - shard.bounds[shard.text_of(hit)]
-    text, item = np.divmod(distinct(np.concatenate(quoted)), max(len(items.ids), 1))
+    for starts, lengths, sources in _long_quotes(shard, hit, items, distinct(item), window):
+        length[starts], source[starts] = lengths, sources
 
+    starts = np.flatnonzero(length)
     starts = starts[np.lexsort((-length[starts], shard.text_of(starts)))]
     best = starts[run_starts(shard.text_of(starts))]
     longest = as_structs(
         length=length[best],
-        **items.describe(source[best]),
-        doc_word=best - shard.bounds[shard.text_of(best)],
+        item_id=item_ids.take(items.text_of(source[best])),
+        item_word=items.place_of(source[best]),
+        doc_word=shard.place_of(best),
     )
     best_bounds = np.searchsorted(best, shard.bounds)
     return as_structs(
-        n_words=np.diff(shard.bounds) - 1,
-        hits=as_lists(hit_words, np.searchsorted(hit, shard.bounds)),
-        item_ids=as_lists(items.ids.take(item), np.searchsorted(text, np.arange(len(texts) + 1))),
+        n_words=np.diff(shard.bounds),
+        hits=as_lists(shard.place_of(hit), np.searchsorted(hit, shard.bounds)),
+        item_ids=as_lists(item_ids.take(item), np.searchsorted(text, np.arange(len(texts) + 1))),
         longest=longest.take(pa.array(best_bounds[:-1], mask=np.diff(best_bounds) == 0)),
     )
 
 
-def _quoting_texts(shard: SuffixArray, hits: Matches) -> tuple[np.ndarray, np.ndarray]:
-    """Each text that holds a matched string, once, beside each query that starts with it."""
-    _, first, string_of = np.unique(hits.low, return_index=True, return_inverse=True)
-    counts, n_texts = hits.high[first] - hits.low[first], len(shard.bounds) - 1
-    text = shard.text_of(shard.order[ranges(hits.low[first], counts)])
-    pairs = distinct(np.repeat(np.arange(len(first)), counts) * n_texts + text)
-    bounds = np.searchsorted(pairs, np.arange(len(first) + 1) * n_texts)
-    per_query = np.diff(bounds)[string_of]
-    return pairs[ranges(bounds[string_of], per_query)] % n_texts, np.repeat(hits.query, per_query)
+def _occurring_windows(index: SuffixArray, items: CodedTexts, window: int) -> Matches:
+    """The items' suffixes that match for a window, and the shorter items that match whole."""
+    hits, sizes = [np.zeros((len(Matches._fields), 0), np.int64)], np.diff(items.bounds)
+    for found in index.search(items, window):
+        needed = np.minimum(sizes[items.text_of(found.query)], window)
+        hits.append(found.only(np.flatnonzero(found.length == needed)))
+    return Matches(*np.concatenate(hits, axis=1))
+
+
+def _sharing(
+    text_strings: np.ndarray, texts: np.ndarray, item_strings: np.ndarray, items: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """In order, each text and item that have a string in common, however often they have it."""
+    text_strings, texts = _distinct_pairs(text_strings, texts)
+    item_strings, items = _distinct_pairs(item_strings, items)
+    low, high = (np.searchsorted(text_strings, item_strings, side) for side in ("left", "right"))
+    return _distinct_pairs(texts[ranges(low, high - low)], np.repeat(items, high - low))
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(distinct(left << 32 | right), 1 << 32)
+
+
+def _long_quotes(
+    shard: CodedTexts, hit: np.ndarray, items: CodedTexts, quoted: np.ndarray, window: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The hit words that start a quote beyond a window, its length, and its word in the items.
+
+    An item's longest match lies in one text of the shard, but every text needs its own. So the
+    passages that were hit are searched in turn in the suffix array of the items that they quote.
+    """
+    words = ranges(items.bounds[quoted], np.diff(items.bounds)[quoted])
+    index = SuffixArray(items.excerpts(words))
+    for found in index.search(shard.excerpts(hit)):
+        long = found.only(np.flatnonzero(found.length > window))
+        yield hit[long.query], long.length, words[index.first_starts(long)]
 
 
 def _longest_per_shard(
     block: Broadcast, min_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    items = _Items(block)
+    item_ids, items = _unpacked(block)
     for batch in batches:
         docs = batch.sort_by("doc_id", null_placement="at_start")
-        shard = SuffixArray(split_words(docs["text"], NOT_ALPHANUMERIC))
-        length, low, high = np.zeros((3, len(items.item)), np.int64)
-        for found in shard.search(items.words):
-            length[found.query] = found.length
-            low[found.query], high[found.query] = found.low, found.high
-        query = np.flatnonzero(length >= max(min_words, 1))
-        spans, span_of = np.unique(np.column_stack([low, high])[query], False, True, axis=0)
-        first = np.minimum.reduceat(np.append(shard.order, 0), spans.ravel())[::2][span_of]
-        text = shard.text_of(first)
-        yield pa.record_batch(
-            {
-                "length": length[query],
-                **items.describe(query),
-                "doc_word": first - shard.bounds[text],
-                "doc_id": docs["doc_id"].take(text),
-            }
-        )
+        shard = _coded(docs["text"])
+        index = SuffixArray(shard)
+        for found in index.search(items):
+            long = found.only(np.flatnonzero(found.length >= min_words))
+            first = index.first_starts(long)
+            yield pa.record_batch(
+                {
+                    "length": long.length,
+                    "item_id": item_ids.take(items.text_of(long.query)),
+                    "item_word": items.place_of(long.query),
+                    "doc_word": shard.place_of(first),
+                    "doc_id": docs["doc_id"].take(shard.text_of(first)),
+                }
+            )

@@ -1,75 +1,138 @@
-"""The word-level suffix array of one shard of a corpus, and binary search in it."""
+"""The word-level suffix array of one shard of a corpus, and binary search in it.
+
+The suffixes that start with a string are one range of the array, and are sorted by what follows it.
+So a binary search within that range finds the string followed by any other whose range is known.
+Matches thus double in length from step to step, and a long quote takes few more than a short one.
+"""
 
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickloom.llm.arrays import run_starts
-from tickloom.llm.texts import Words
+from tickloom.llm.arrays import bounds_of, portions, run_starts
+
+_QUERY_WORDS_AT_ONCE = 1 << 16
+
+
+class CodedTexts(NamedTuple):
+    """The words of some texts as indices into their vocabulary, and the bounds of each text."""
 
-_ABSENT = -1
+    codes: np.ndarray
+    vocabulary: pa.Array
+    bounds: np.ndarray
+
+    def text_of(self, words: np.ndarray) -> np.ndarray:
+        """The number of the text in which each word lies."""
+        return np.searchsorted(self.bounds, words, "right") - 1
+
+    def place_of(self, words: np.ndarray) -> np.ndarray:
+        """How many words of its own text precede each word."""
+        return words - self.bounds[self.text_of(words)]
+
+    def excerpts(self, words: np.ndarray) -> "CodedTexts":
+        """Some words in rising order, with a text for each unbroken run of them."""
+        firsts = np.flatnonzero(run_starts(words - np.arange(len(words)), self.text_of(words)))
+        used, codes = np.unique(self.codes[words], return_inverse=True)
+        return CodedTexts(codes, self.vocabulary.take(used), np.append(firsts, len(words)))
 
 
 class Matches(NamedTuple):
-    """The query suffixes whose first ``length`` words occur, and their ranges in a suffix array."""
+    """Query suffixes by their first word, how many of their words match, and in which range."""
 
-    length: int
     query: np.ndarray
+    length: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
     def only(self, chosen: np.ndarray) -> "Matches":
-        """Some of the matches, chosen by a mask or by indices."""
-        return Matches(self.length, self.query[chosen], self.low[chosen], self.high[chosen])
+        """Some of the matches, chosen by their indices."""
+        return Matches(*(column[chosen] for column in self))
+
+    def improve(self, longer: "Matches") -> None:
+        """Put longer matches of some of the same suffixes in the place of theirs."""
+        places = np.searchsorted(self.query, longer.query)
+        for column, better in zip(self, longer):
+            column[places] = better
 
 
 class SuffixArray:
     """The sorted suffixes of some texts. Each text ends in a symbol of its own, so none runs on."""
 
-    def __init__(self, words: Words) -> None:
-        codes, self._vocabulary = words.encoded()
-        numbers = np.arange(len(words.bounds))
-        self.symbols = np.insert(codes, words.bounds[1:], len(self._vocabulary) + numbers[:-1])
-        self.bounds = words.bounds + numbers
-        self.order = sort_suffixes(self.symbols)
-
-    def text_of(self, positions: np.ndarray) -> np.ndarray:
-        """The number of the text in which each position lies."""
-        return np.searchsorted(self.bounds, positions, "right") - 1
-
-    def search(self, queries: Words) -> Iterator[Matches]:
-        """Binary-search all suffixes of the queries at once, a word deeper in each step.
-
-        A query suffix is named by the index of its first word, and is last reported at the length
-        of its longest match.
-        """
-        wanted = pc.index_in(queries.values, self._vocabulary).fill_null(_ABSENT).to_numpy()
-        query_stop = np.repeat(queries.bounds[1:], np.diff(queries.bounds))
-        query = np.arange(len(wanted))
-        found = Matches(0, query, np.zeros_like(query), np.full_like(query, len(self.order)))
-        while len(found.query):
-            symbol = wanted[found.query + found.length]
-            low = self._first_from(symbol, found.length, found.low, found.high)
-            high = self._first_from(symbol + 1, found.length, low, found.high)
-            found = Matches(found.length + 1, found.query, low, high).only(low < high)
-            yield found
-            found = found.only(found.query + found.length < query_stop[found.query])
+    def __init__(self, texts: CodedTexts) -> None:
+        self._vocabulary = texts.vocabulary
+        ends = len(texts.vocabulary) + np.arange(len(texts.bounds) - 1)
+        symbols = np.insert(texts.codes, texts.bounds[1:], ends)
+        self._order = sort_suffixes(symbols).astype(np.int32)
+        self._rank = np.empty_like(self._order)
+        self._rank[self._order] = np.arange(len(symbols))
+        self._word_ranges = bounds_of(np.bincount(texts.codes))
+        # Per position, the number of its word if the ends are not counted.
+        self._word = np.cumsum(symbols < len(texts.vocabulary)) - 1
+
+    def starts(self, ranks: np.ndarray) -> np.ndarray:
+        """The words at which the suffixes of some ranks start."""
+        return self._word[self._order[ranks]]
+
+    def first_starts(self, found: Matches) -> np.ndarray:
+        """The earliest word at which each match starts, from minima over ever wider ranges."""
+        first, sizes = np.zeros(len(found.low), np.int64), found.high - found.low
+        least, width = self._order, 1
+        while len(wide := np.flatnonzero(sizes >= width)):
+            first[wide] = np.minimum(least[found.low[wide]], least[found.high[wide] - width])
+            least, width = np.minimum(least[:-width], least[width:]), 2 * width
+        return self._word[first]
+
+    def search(self, queries: CodedTexts, most: int | None = None) -> Iterator[Matches]:
+        """In portions, the longest match of every query suffix that has one, to ``most`` words."""
+        own = pc.index_in(queries.vocabulary, self._vocabulary).fill_null(-1).to_numpy()
+        for first, stop in portions(queries.bounds, _QUERY_WORDS_AT_ONCE):
+            bounds = queries.bounds[first : stop + 1]
+            room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(bounds[0], bounds[-1])
+            found = self._longest(own[queries.codes[bounds[0] : bounds[-1]]], room.clip(0, most))
+            yield found._replace(query=found.query + bounds[0])
+
+    def _longest(self, symbols: np.ndarray, room: np.ndarray) -> Matches:
+        """Match one, two, four words and so on; then add the shorter pieces that still fit."""
+        query = np.flatnonzero(symbols >= 0)
+        low, high = (self._word_ranges[symbols[query] + side] for side in (0, 1))
+        best, levels = Matches(query, np.ones_like(query), low, high), []
+        while len(best.query):
+            levels.append(best)
+            best = self._extended(best, best, room)
+        for pieces in reversed(levels):
+            best.improve(self._extended(best, pieces, room))
+            pieces.improve(best)
+            best = pieces
+        return best
+
+    def _extended(self, found: Matches, pieces: Matches, room: np.ndarray) -> Matches:
+        """The matches that still occur with the piece that follows them in their query."""
+        wanted = found.query + found.length
+        at = np.minimum(np.searchsorted(pieces.query, wanted), len(pieces.query) - 1)
+        fits = found.length + pieces.length[at] <= room[found.query]
+        followed = np.flatnonzero((pieces.query[at] == wanted) & fits)
+        found, pieces = found.only(followed), pieces.only(at[followed])
+        low = self._first_from(pieces.low, found.length, found.low, found.high)
+        high = np.minimum(found.high, low + pieces.high - pieces.low)
+        high = self._first_from(pieces.high, found.length, low, high)
+        longer = Matches(found.query, found.length + pieces.length, low, high)
+        return longer.only(np.flatnonzero(low < high))
 
     def _first_from(
-        self, symbol: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
+        self, rank: np.ndarray, depth: np.ndarray, low: np.ndarray, high: np.ndarray
     ) -> np.ndarray:
-        """In each range, the first suffix whose symbol at a depth is not below the given one."""
-        low, high = low.copy(), high.copy()
-        pending = np.flatnonzero(low < high)
-        while len(pending):
-            middle = (low[pending] + high[pending]) // 2
-            below = self.symbols[self.order[middle] + depth] < symbol[pending]
-            low[pending[below]] = middle[below] + 1
-            high[pending[~below]] = middle[~below]
-            pending = pending[low[pending] < high[pending]]
-        return low
+        """In each range, the first suffix whose rest from a depth on is not below a rank."""
+        first, pending = low.copy(), np.arange(len(low))
+        while len(open_ranges := np.flatnonzero(low < high)):
+            pending, low, high = pending[open_ranges], low[open_ranges], high[open_ranges]
+            middle = (low + high) >> 1
+            below = self._rank[self._order[middle] + depth[pending]] < rank[pending]
+            low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
+            first[pending] = low
+        return first
 
 
 def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
