@@ -84,6 +84,22 @@ def test_without_a_sample_nothing_is_rejected(spark, n_rows, bounds):
     assert drop_toxic(documents(spark, rows), chain, CATEGORIES).count() == n_rows
 
 
+def test_a_few_insults_are_found_in_a_long_text(chain):
+    long = prose(5000, 1500, vocabulary=300)
+    insulting, clean = chain.predict(pa.array([f"{long} {'grubba grubbc ' * 4}", long]))[:, 0]
+    assert clean < 0.5 < insulting
+
+
+def test_huge_labelled_documents_leave_room_for_the_others(spark):
+    rows, labels = made_up(range(60))
+    huge = [(number, prose(0, 12_000, vocabulary=10**6)) for number in range(100, 200)]
+    labels += [(number, 0, 0, 0) for number, _ in huge]
+    chain = fitted(spark, rows + huge, labels, CATEGORIES[:1], sample_features=18_000)
+    rows, labels = made_up(range(1000, 1100))
+    found = chain.predict(pa.array([text for _, text in rows]))[:, 0] > 0.5
+    assert (found == np.array(labels)[:, 1]).mean() > 0.9
+
+
 def test_held_out_labels_of_the_sample_corpus(spark, data_root):
     folder = str(data_root / "sf0.1")
     docs, labels = (queries.corpus_table(spark, folder, name) for name in ("documents", "labels"))

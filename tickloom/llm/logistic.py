@@ -2,6 +2,9 @@
 
 The scaling (Wang and Manning, 2012) lets a telling word gain weight from a few examples, and
 features that are about as frequent in both classes are left out before the fit.
+
+Rows weigh by the inverse square root of their class's share. That raises a rare class's
+probabilities, but unlike full balancing leaves them below one half where no feature tells anything.
 """
 
 from collections.abc import Callable
@@ -74,7 +77,7 @@ def fit_logistic(
         lambda vector: scaled.times(vector[:size]) + dense @ vector[size:],
         lambda errors: np.concatenate([scaled.transposed().times(errors), errors @ dense]),
         target,
-        used,
+        used / np.sqrt(np.where(target, share, 1 - share)),
     )
     sparse = np.zeros(features.n_columns)
     sparse[telling] = weights[:size] * ratio[telling]
@@ -82,21 +85,21 @@ def fit_logistic(
 
 
 def _minimize(
-    forward: Callable, backward: Callable, target: np.ndarray, used: np.ndarray
+    forward: Callable, backward: Callable, target: np.ndarray, cost: np.ndarray
 ) -> np.ndarray:
     """Newton's method on the penalized loss, given products with the matrix and its transpose."""
 
     def loss(weights: np.ndarray) -> float:
         margin = forward(weights)
-        return (np.logaddexp(0, margin) - target * margin) @ used + _RIDGE * weights @ weights / 2
+        return (np.logaddexp(0, margin) - target * margin) @ cost + _RIDGE * weights @ weights / 2
 
     weights = backward(np.zeros(len(target)))
     for _ in range(_NEWTON_STEPS):
         predicted = _sigmoid(forward(weights))
-        gradient = backward((predicted - target) * used) + _RIDGE * weights
+        gradient = backward((predicted - target) * cost) + _RIDGE * weights
         if np.abs(gradient).max() < _TOLERANCE:
             break
-        curvature = predicted * (1 - predicted) * used
+        curvature = predicted * (1 - predicted) * cost
         step = _solve(lambda way: backward(curvature * forward(way)) + _RIDGE * way, gradient)
         before = loss(weights)
         while loss(weights - step) > before:

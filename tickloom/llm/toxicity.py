@@ -4,6 +4,8 @@ Each category has a linear model over the rates of a text's words, word stems an
 over the probabilities of all categories before it. In training, these come from models that have
 not seen the row, so a later model trusts an earlier one only as far as it deserves on new text.
 
+Rates enter by their square roots, so that a long text dilutes an abusive passage only slowly.
+
 Spark draws a bounded sample of labelled documents and computes their features, the chain is fitted
 on that sample, and all documents are scored in one pass without a shuffle.
 """
@@ -63,7 +65,8 @@ class ClassifierChain:
         """Fit the categories in their order, from ``labels`` with ``doc_id`` and a 0 or 1 for each.
 
         The sample is drawn by hash. It holds at most ``sample_rows`` whole documents with
-        ``sample_features`` features in all, which bounds both the memory and the model's size.
+        ``sample_features`` features in all, which bounds both the memory and the model's size. A
+        document with over a tenth of these is not drawn, lest it crowd out all the others.
 
         Of repeated labels the positive one counts, and a null label leaves its row out of that
         category only. Null ids match nothing, and repeated rows count once. Copies of a text share
@@ -115,7 +118,10 @@ def drop_toxic(
     rejected: Sequence[str],
     max_probability: float = MAX_PROBABILITY,
 ) -> DataFrame:
-    """The rows, with all their columns, in which no rejected category is above a probability."""
+    """The rows, with all their columns, in which no rejected category is above a probability.
+
+    A tie stays. Each row is judged on its own, and odd ones as in ``category_probabilities``.
+    """
     found = _predicted(docs, chain)
     worst = F.array_max(F.array(*(found[f"p_{category}"] for category in rejected), F.lit(0.0)))
     return docs.where(worst <= max_probability)
@@ -162,6 +168,7 @@ def _sample(
     with workspace(docs.sparkSession, "toxicity") as store:
         stored = store(described.dropDuplicates(["draw"]))
         stored = stored.select("*", "features.*").drop("features")
+        stored = stored.where(F.size("rates") <= features // 10)
         sizes = stored.select("draw", F.size("rates")).orderBy("draw").limit(rows).collect()
         n_fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), features, "right")
         fits = F.col("draw") <= sizes[n_fitting - 1].draw if n_fitting else F.lit(False)
@@ -186,7 +193,7 @@ def _as_arrays(sample: pa.Table) -> tuple[SparseRows, np.ndarray, dict[str, np.n
 
 
 def _features(texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
-    """The rates of the texts' words, stems and punctuation, and the hash of each column."""
+    """The roots of the rates of words, stems and punctuation, and the hash of each column."""
     words, marks = split_words(texts, NOT_ALPHANUMERIC), split_words(texts, _NOT_PUNCTUATION)
     (word_codes, vocabulary), (mark_codes, distinct_marks) = words.encoded(), marks.encoded()
     data, bounds = as_buffer(pa.concat_arrays([vocabulary, distinct_marks]))
@@ -202,7 +209,7 @@ def _features(texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
     row, column = np.divmod(cells[firsts], width)
     per_word = 100 / (np.diff(words.bounds) + _PADDING_WORDS)
     rate = np.minimum(np.diff(firsts, append=len(cells)) * per_word[row], _HIGHEST_RATE)
-    return SparseRows(row, column, rate.astype(np.float32), len(texts), len(hashes)), hashes
+    return SparseRows(row, column, np.sqrt(rate, dtype=np.float32), len(texts), len(hashes)), hashes
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
