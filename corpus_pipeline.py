@@ -3,8 +3,14 @@
 A stage takes the session, what the stage before it kept, and the data folder. All but the last
 return the columns of ``documents``. Each result is written to the shared working folder and read
 again, so a lost executor costs a part of one stage at most.
+
+As a script, this keeps the results in a folder of the caller's, and can be stopped and restarted.
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,21 +18,39 @@ from tickloom.llm import decontamination, packing, repeats, simhash, toxicity
 from tickloom.llm.queries import TOKENIZER, corpus_table, labelled_chain
 from tickloom.llm.tokenizing import tokenizer_path
 from tickloom.operators.rows import spread_if_narrow
+from tickloom.session import build_session
+from tickloom.sources import files
 from tickloom.sources.scratch import workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that a classifier chain, fitted on the labels, finds toxic."""
+    """Remove the documents that a classifier chain, fitted on the labels, finds toxic.
+
+    Each row is judged by its whole text, also if it is repeated or its id is null, and stays at a
+    probability of exactly one half. A null or empty text gets that of a text without any telling
+    word. Other columns pass through, whatever their names and values, and no rows give no rows.
+    """
     return toxicity.drop_toxic(docs, labelled_chain(docs, sf_dir), rejected=["toxic"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Null and blank texts are near copies of each other, repeated rows are exact ones, and long texts
+    count in full. A null id comes last, and among equal ids the text's hash decides. Other columns
+    pass through, whatever their names and values, and no rows give no rows.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long repeated passages out of the texts, and bring ``n_chars`` up to date."""
+    """Cut long repeated passages out of the texts, and bring ``n_chars`` up to date.
+
+    Every occurrence goes, so no tie arises, and a document of which nothing is left is dropped.
+    Repeated rows are copies of each other, and a null id is like any other. Null and empty texts
+    stay, and long ones count in full. Other columns pass through, whatever their names and values,
+    and no rows give no rows.
+    """
     cut = repeats.remove_repeats(docs)
     if "n_chars" not in docs.columns:
         return cut
@@ -34,12 +58,22 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that quote the benchmark."""
+    """Remove the documents that quote the benchmark in a twentieth of their words or more.
+
+    Each row is judged by its whole text, also if it is repeated or its id is null. Null and empty
+    texts quote nothing and stay. Other columns pass through, whatever their names and values, and
+    no rows give no rows.
+    """
     return decontamination.decontaminate(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and cut them into the pieces of fixed-length sequences."""
+    """Tokenize the documents, and cut them into the pieces of fixed-length sequences.
+
+    Every row is packed in the order in which it is read, also if it is repeated or its id is null.
+    A null or empty text is the end token alone, and a long one runs over many sequences. Other
+    columns are left out, and no rows give no pieces.
+    """
     return packing.pack(docs, tokenizer_path(TOKENIZER))
 
 
@@ -66,3 +100,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = store(stage(spark, docs, sf_dir))
         # Packing stores its tokens itself, so the texts between the stages can go.
         return last(spark, docs, sf_dir)
+
+
+def build(spark: SparkSession, data_dir: str, output: str) -> dict[str, dict]:
+    """Like ``run``, but keep each stage's result under ``output``, and skip those that are there.
+
+    A stage is finished once its record ``<stage>.json`` is written, which names its Parquet
+    ``folder`` within the output and counts its ``rows``. Returns the records by stage. An output
+    belongs to one data folder, whose tables must not change; another raises ``ValueError``.
+    """
+    docs, records = spread_if_narrow(corpus_table(spark, data_dir, "documents")), {}
+    for name, stage in STAGES:
+        record_path = f"{output}/{name}.json"
+        if not files.exists(spark, record_path):
+            folder = files.OwnFolder(spark, output, name)
+            stage(spark, docs, data_dir).write.parquet(folder.path)
+            rows = spark.read.parquet(folder.path).count()
+            record = {"data": data_dir, "folder": folder.name, "rows": rows}
+            files.create(spark, record_path, json.dumps(record))
+        records[name] = record = json.loads(files.read_text(spark, record_path))
+        if record["data"] != data_dir:
+            raise ValueError(f"{output} holds the results of {record['data']}")
+        docs = spark.read.parquet(f"{output}/{record['folder']}")
+    return records
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build or finish an output folder, and print how many rows each stage left, and where."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the results of the stages")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    for name, record in build(spark, options.data, options.output).items():
+        print(f"{name:28}{record['rows']:>16,}  {options.output}/{record['folder']}")
+
+
+if __name__ == "__main__":
+    main()

@@ -48,6 +48,13 @@ def documents(spark: SparkSession, rows: Sequence[tuple], partitions: int = 3) -
     return table.withColumns({name: F.lit("extra") for name in CLASHING})
 
 
+def with_awkward_columns(rows: DataFrame) -> DataFrame:
+    """More columns: names that need quoting or clash but for their case, and an unordered type."""
+    names = ("meta.url", "two words", "Finding_Key_", "SPANS_", "Table_Shard")
+    tags = F.create_map(F.lit("kind"), F.lit("extra"))
+    return rows.select("*", *(F.lit("extra").alias(name) for name in names), tags.alias("tags"))
+
+
 def lower_ascii(text: str | None) -> str:
     """A text with only A-Z in lower case; null is empty."""
     return (text or "").encode().lower().decode()

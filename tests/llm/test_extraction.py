@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import bag, physical_plan, prose
+from tests.llm.support import bag, physical_plan, prose, with_awkward_columns
 from tickloom.llm import queries
 from tickloom.llm.extraction import extract_main_text, main_text, subtree_counts
 from tickloom.llm.markup import Page
@@ -103,6 +103,8 @@ def test_odd_rows_and_clashing_columns(spark, n_rows):
     result = extract_main_text(pages.withColumns({"text": F.lit(1), "found": F.lit(2)}))
     assert bag(result) == bag((page_id, text, 2) for page_id, _, text in cases)
     assert "Exchange" not in physical_plan(result)
+    awkward = with_awkward_columns(pages)
+    assert set(extract_main_text(awkward).columns) == set(awkward.columns) - {"html"} | {"text"}
 
 
 def test_every_sample_page_gives_its_article(spark, data_dir):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import bag, documents, odd_rows, prose
+from tests.llm.support import bag, documents, odd_rows, prose, with_awkward_columns
 from tickloom.llm.queries import TOKENIZER, corpus_table
 from tickloom.llm.tokenizing import tokenizer_path
 from tickloom.sources.datasets import local_rows
@@ -25,7 +25,7 @@ def data_folder(spark, folder, rows):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
     labels = [(doc_id, 1, int(doc_id >= 100)) for doc_id, _ in CLEAN[:40] + TOXIC[:20]]
     tables = {
-        "documents": docs.withColumn("lang", F.lit(None).cast("string")),
+        "documents": with_awkward_columns(docs).withColumn("lang", F.lit(None).cast("string")),
         "labels": local_rows(spark, labels, "doc_id BIGINT, quality INT, toxic INT"),
         "benchmark": local_rows(spark, [(1, ITEM)], "item_id BIGINT, text STRING"),
     }
@@ -60,6 +60,31 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     )
 
 
+def test_a_stopped_build_goes_on_after_its_last_finished_stage(
+    spark, tmp_path, monkeypatch, capsys
+):
+    def failing(_spark, docs, _folder):
+        return docs.where(F.isnull(F.raise_error("the disk is full")))
+
+    def arrange(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("clean", first), ("packed", second)])
+
+    folder, output = data_folder(spark, tmp_path, CLEAN + QUOTING), str(tmp_path / "output")
+    arrange(corpus_pipeline.drop_contaminated, failing)
+    with pytest.raises(Exception, match="the disk is full"):
+        corpus_pipeline.build(spark, folder, output)
+    arrange(failing, corpus_pipeline.pack)
+    corpus_pipeline.main(["--data", folder, "--output", output])
+
+    records = corpus_pipeline.build(spark, folder, output)
+    pieces = spark.read.parquet(f"{output}/{records['packed']['folder']}")
+    assert bag(pieces.where("start = 0"), "doc_id") == bag(row[:1] for row in CLEAN)
+    assert [record["rows"] for record in records.values()] == [len(CLEAN), pieces.count()]
+    assert records["packed"]["folder"] in capsys.readouterr().out
+    with pytest.raises(ValueError, match="holds the results of"):
+        corpus_pipeline.build(spark, data_folder(spark, tmp_path / "other", []), output)
+
+
 @pytest.mark.parametrize(("rows", "n_pieces"), [([], 0), ([(None, None)] * 3, 1)])
 def test_a_corpus_without_any_text(spark, tmp_path, rows, n_pieces):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows)).count() == n_pieces

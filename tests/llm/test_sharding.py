@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tests.llm.support import bag, documents, odd_rows, physical_plan
+from tests.llm.support import bag, documents, odd_rows, physical_plan, with_awkward_columns
 from tickloom.llm import queries
 from tickloom.llm.sharding import LookupTable, assign_shards, numbered_shards, write_shards
 
@@ -48,7 +48,8 @@ def test_impossible_tables_are_refused(shards, size):
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_every_row_goes_to_the_owner_of_its_slot(spark, rows):
-    result = assign_shards(documents(spark, rows), TABLE)
+    result = assign_shards(with_awkward_columns(documents(spark, rows)), TABLE)
+    assert {"meta.url", "Table_Shard", "tags"} <= set(result.columns)
     assert bag(result, "doc_id", "slot", "shard") == bag(placed(doc_id) for doc_id, _ in rows)
     assert bag(result, "text", "table_slot") == bag((text, "extra") for _, text in rows)
 
