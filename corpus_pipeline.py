@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from tickloom.llm import decontamination, packing, repeats, simhash, toxicity
 from tickloom.llm.queries import TOKENIZER, corpus_table, labelled_chain
 from tickloom.llm.tokenizing import tokenizer_path
+from tickloom.llm.units import WORDS
 from tickloom.operators.rows import spread_if_narrow
 from tickloom.session import build_session
 from tickloom.sources import files
 from tickloom.sources.scratch import workspace
 
+# Counted in words, because fifty short ones stay well below the operator's default of 400 bytes.
+MIN_REPEAT_WORDS = 51
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a classifier chain, fitted on the labels, finds toxic.
@@ -44,14 +48,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long repeated passages out of the texts, and bring ``n_chars`` up to date.
+    """Cut repeated passages of over 50 words out of the texts, and bring ``n_chars`` up to date.
 
     Every occurrence goes, so no tie arises, and a document of which nothing is left is dropped.
     Repeated rows are copies of each other, and a null id is like any other. Null and empty texts
     stay, and long ones count in full. Other columns pass through, whatever their names and values,
     and no rows give no rows.
     """
-    cut = repeats.remove_repeats(docs)
+    cut = repeats.remove_repeats(docs, MIN_REPEAT_WORDS, WORDS)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

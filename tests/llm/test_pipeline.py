@@ -1,5 +1,7 @@
 """The stages together, on a made-up corpus in which each has something to remove."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +20,10 @@ CLEAN = [(number, prose(number, 80)) for number in range(60)]
 TOXIC = [(number, f"{prose(number, 60)} grubb grubb grubb") for number in range(100, 130)]
 COPIES = [(200, prose(200, 900)), (201, prose(200, 900).upper()), (202, f"{prose(200, 900)} end")]
 SHARING = [(300, f"{prose(300, 50)}<{PASSAGE}>"), (301, f"({PASSAGE}){prose(301, 50)}")]
+# Both are well below 400 bytes, and only the first is over 50 words.
+SHORT_PASSAGE, SAYING = prose(1002, 51), prose(1003, 50)
+SHARING += [(number, f"{prose(number, 200)} {SHORT_PASSAGE}") for number in (302, 303)]
+SHARING += [(number, f"{prose(number, 200)} {SAYING}") for number in (304, 305)]
 QUOTING = [(400, f"{prose(400, 50)} {ITEM}")]
 
 
@@ -38,7 +44,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     rows = CLEAN + TOXIC + COPIES + SHARING + QUOTING + odd_rows()
     folder = data_folder(spark, tmp_path, rows)
     blank_or_repeated = [(9002, ""), (9003, " \t\r\n\v\f"), (None, None), (9006, prose(9006, 120))]
-    without_passage = [(doc_id, text.replace(PASSAGE, "")) for doc_id, text in SHARING]
+    # The brackets make other words of the passage's first and last.
+    shared = re.compile(f"{' '.join(PASSAGE.split()[1:-1])}|{SHORT_PASSAGE}")
+    without_passage = [(doc_id, shared.sub("", text)) for doc_id, text in SHARING]
     changes = [(TOXIC, []), (COPIES[1:] + blank_or_repeated, []), (SHARING, without_passage)]
 
     docs, expected = corpus_table(spark, folder, "documents"), bag(rows)

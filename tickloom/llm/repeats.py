@@ -26,6 +26,7 @@ from tickloom.llm.documents import document_key, hinted_if_small, join_findings,
 from tickloom.llm.phrases import Windows, find_anchors
 from tickloom.llm.prefix_doubling import shared_prefixes
 from tickloom.llm.texts import map_portions
+from tickloom.llm.units import BYTES, Unit
 from tickloom.sources.scratch import Store, materialize, workspace
 
 MIN_REPEAT_BYTES = 400
@@ -48,39 +49,44 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFr
     each come back; a null id is like any other. Other columns are ignored, and an empty table gives
     no rows.
     """
-    found = _with_spans(docs.select("doc_id", "text"), "spans", min_bytes)
+    found = _with_spans(docs.select("doc_id", "text"), "spans", min_bytes, BYTES)
     return found.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
-        F.coalesce(_kept_bytes("spans", whole_characters=False), F.lit(b"")).alias("kept"),
+        F.coalesce(_kept_bytes("spans", BYTES, whole_characters=False), F.lit(b"")).alias("kept"),
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = MIN_REPEAT_BYTES, unit: Unit = BYTES
+) -> DataFrame:
     """The documents with all their columns, and the ``repeated_spans`` cut out of ``text``.
 
     A character goes if any of its bytes does. A document of which nothing is left is dropped; one
     without a repeat stays as it is, also if its text is null or empty.
+
+    With the unit ``WORDS``, a repeat is ``min_length`` words between ASCII white space, however
+    they are spaced and whatever the case of A-Z, and is cut from its first word to its last. A run
+    of over 32 bytes, as in a script without spaces, is compared byte by byte, at eight to a word.
     """
     spans = unused_name(docs, "spans")
     # As a generator, the cut is not computed again for the filter.
-    text = F.explode(F.array(_kept_bytes(spans, whole_characters=True).cast("string")))
-    cut = _with_spans(docs, spans, min_bytes).withColumn("text", text)
+    text = F.explode(F.array(_kept_bytes(spans, unit, whole_characters=True).cast("string")))
+    cut = _with_spans(docs, spans, min_length, unit).withColumn("text", text)
     return cut.where(F.isnull(spans) | (F.col("text") != "")).drop(spans)
 
 
-def _with_spans(docs: DataFrame, name: str, min_bytes: int) -> DataFrame:
-    """The documents with a column of their repeated spans, which is null if there are none."""
-    windows = Windows(min_bytes)
-    texts = docs.where(F.octet_length("text") >= min_bytes).select(
+def _with_spans(docs: DataFrame, name: str, min_length: int, unit: Unit) -> DataFrame:
+    """The documents with a column of the repeated spans of their spelling, or null without any."""
+    windows = Windows(min_length * unit.width)
+    texts = docs.where(F.octet_length("text") >= min_length).select(
         document_key().alias("key"), F.col("text").cast("binary")
     )
     with workspace(docs.sparkSession, "repeats") as store:
         key = f"key {texts.schema['key'].dataType.simpleString()}"
-        phrases = "symbols ARRAY<BIGINT>, reaches ARRAY<INT>"
-        parsed = map_portions(texts, partial(_parse, windows), f"{key}, origin BIGINT, {phrases}")
-        parsed = store(parsed)
+        phrases = f"{key}, origin BIGINT, symbols ARRAY<BIGINT>, reaches ARRAY<INT>"
+        parsed = store(map_portions(texts, partial(_parse, unit, windows), phrases))
         # Two copies of a repeated row show all that more would, and keep the joins by key linear.
         two = F.array_distinct(F.array(F.min("origin"), F.max("origin"))).alias("two")
         origins = parsed.groupBy("key").agg(two).select("key", F.explode("two").alias("origin"))
@@ -91,18 +97,23 @@ def _with_spans(docs: DataFrame, name: str, min_bytes: int) -> DataFrame:
         affected = texts.join(hinted_if_small(shared.select("key")), "key", "left_semi")
         affected = affected.dropDuplicates(["key"])
         cores = affected.join(shared, "key").select("origin", "text", "suffixes")
-        cores = map_portions(cores, partial(_cores, windows), _CORES)
+        cores = map_portions(cores, partial(_cores, unit, windows), _CORES)
         spans = _merged(_repeated_windows(cores, windows, store)).join(origins, "origin")
         spans = materialize(spans.select("key", "spans").dropDuplicates(["key"]), "repeated-spans")
     findings = hinted_if_small(spans, F.size("spans")).withColumnRenamed("spans", name)
     return join_findings(docs, findings, "left")
 
 
-def _parse(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text, a number for its first anchor, and the hash and reach of each anchor's phrase."""
+def _parse(
+    unit: Unit, windows: Windows, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per text, a number for its first anchor, and the hash and reach of each anchor's phrase.
+
+    A text without anchors holds no window, and is left out so that no two share a number.
+    """
     origin = TaskContext.get().partitionId() << _TASK_BITS
     for batch in batches:
-        data, bounds = arrays.as_buffer(batch["text"])
+        data, bounds = unit.spell(batch["text"])
         anchors = find_anchors(data, bounds, windows)
         stops = np.where(anchors.reach > 0, np.roll(anchors.position, -1), anchors.position)
         symbols = span_hashes(data, anchors.position, stops)
@@ -113,18 +124,20 @@ def _parse(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 "symbols": arrays.as_lists(symbols, anchors.bounds),
                 "reaches": arrays.as_lists(anchors.reach.astype(np.int32), anchors.bounds),
             }
-        )
+        ).filter(np.diff(anchors.bounds) > 0)
         origin += len(symbols)
 
 
-def _cores(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cores(
+    unit: Unit, windows: Windows, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Per shared suffix, what tells its windows apart from those of other suffixes of its rank.
 
     ``rest`` is the hash of the core beyond the ranked phrases. The first window is at ``start`` and
     has the anchor ``depth`` bytes in. ``around`` is the text under all windows, less the core.
     """
     for batch in batches:
-        data, bounds = arrays.as_buffer(batch["text"])
+        data, bounds = unit.spell(batch["text"])
         anchors = find_anchors(data, bounds, windows)
         suffixes = batch["suffixes"].flatten()
         text = owners(bounds_of(batch["suffixes"].value_lengths().to_numpy()))
@@ -230,12 +243,12 @@ def _merged(stretches: DataFrame) -> DataFrame:
     return spans.groupBy("origin").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
-def _kept_bytes(spans: str, *, whole_characters: bool) -> Column:
+def _kept_bytes(spans: str, unit: Unit, *, whole_characters: bool) -> Column:
     """The bytes of ``text`` outside the spans. Texts without any stay in the JVM."""
 
     def outside(text: bytes, removed: list[dict]) -> bytes:
-        edges = [0, *(edge for span in removed for edge in span.values()), len(text)]
-        parts = (text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
+        starts, stops = unit.locate(text, *np.array([[*span.values()] for span in removed]).T)
+        parts = (text[start:stop] for start, stop in zip([0, *stops], [*starts, len(text)]))
         if whole_characters:
             parts = (part.decode(errors="ignore").encode() for part in parts)
         return b"".join(parts)
