@@ -30,7 +30,7 @@ def screened_calls(
     screen: Callable[[DataFrame], DataFrame] = payloads.screen_charts,
 ) -> Iterator[DataFrame]:
     """The responses, screened and cached, once the unusable ones are in the quarantine."""
-    with cached(screen(responses)) as calls:
+    with cached(payloads.without_series(screen(responses))) as calls:
         quarantine.upsert(payloads.unusable(calls))
         yield calls
 

@@ -64,22 +64,36 @@ def distinct_calls(responses: DataFrame) -> DataFrame:
 def screen_charts(calls: DataFrame) -> DataFrame:
     """Decode chart bodies and validate them.
 
-    Adds ``fault``, which is null for a usable call, and ``row_times``, the timestamps that all
-    three series share. ``body`` is kept for unusable calls only.
+    Adds ``fault``, which is null for a usable call. Such a call has the timestamps that all three
+    series share in ``row_times``, and the values at them in ``row_<measure>``. ``body`` is kept for
+    unusable calls only.
     """
     fields = ", ".join(f"{name} {_SERIES_TYPE}" for name in CHART_SERIES)
     series = {name: f"document.{name}" for name in CHART_SERIES}
-    shared = "array_intersect(array_intersect(prices_at, market_caps_at), total_volumes_at)"
+    in_all = " AND ".join(f"p.{name} IS NOT NULL" for name in CHART_SERIES)
+    shared = f"IF(fault IS NOT NULL OR {_IN_STEP}, NULL, filter({_ALIGNED_POINTS}, p -> {in_all}))"
     screened = _screen(_decode(calls, f"STRUCT<{fields}>", "prices"), series, point_size=2)
-    return screened.withColumn("row_times", F.expr(f"IF({_IN_STEP}, prices_at, {shared})"))
+    return screened.withColumn("shared", F.expr(shared)).selectExpr(
+        "* EXCEPT (shared)",
+        "coalesce(transform(shared.prices, p -> bigint(p[0])), prices_at) AS row_times",
+        *(
+            f"transform(coalesce(shared.{name}, {name}), p -> get(p, 1)) AS row_{measure}"
+            for name, measure in CHART_SERIES.items()
+        ),
+    )
 
 
 def screen_candles(calls: DataFrame) -> DataFrame:
-    """Decode candle bodies and validate them, adding the same columns as ``screen_charts``."""
+    """Decode candle bodies and validate them; ``fault`` and ``row_times`` are as for charts."""
     screened = _screen(_decode(calls, _SERIES_TYPE), {"candles": "document"}, point_size=5)
     return screened.withColumnRenamed("candles_at", "row_times")
 
 
+def without_series(screened: DataFrame) -> DataFrame:
+    """Screened calls less a chart's nested series, which are over four times its rows in size."""
+    return screened.drop(*CHART_SERIES, *(f"{name}_at" for name in CHART_SERIES))
+
+
 def _screen(decoded: DataFrame, series: Mapping[str, str], point_size: int) -> DataFrame:
     """Add each series as a column, its timestamps as ``<series>_at``, and the call's fault."""
     # Spark interprets lambdas but compiles array functions, so the lambda does as little as it can.
@@ -127,7 +141,11 @@ def _decode(calls: DataFrame, document_type: str, field: str | None = None) -> D
 
 def value_of(point: str, position: int = 1) -> str:
     """One of a point's values. A number too large for a double, such as 1e400, is missing."""
-    return f"IF(abs({point}[{position}]) < double('inf'), {point}[{position}], NULL)"
+    return _finite(f"{point}[{position}]")
+
+
+def _finite(value: str) -> str:
+    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
 
 
 def unusable(screened: DataFrame) -> DataFrame:
@@ -166,11 +184,13 @@ def with_aligned_points(screened: DataFrame) -> DataFrame:
 
 def chart_samples(screened: DataFrame, rows_kept: int | None = None) -> DataFrame:
     """A row per usable call and timestamp that all three series hold, or its latest few."""
-    points = _unnest(with_aligned_points(screened), "inline_outer(points)", "prices[0]", rows_kept)
-    samples = points.where(" AND ".join(f"{name} IS NOT NULL" for name in CHART_SERIES)).selectExpr(
+    usable, measures = screened.where("fault IS NULL"), CHART_SERIES.values()
+    zipped = f"arrays_zip(row_times, {', '.join(f'row_{name}' for name in measures)})"
+    points = _unnest(usable, f"inline_outer({zipped})", "row_times", rows_kept)
+    samples = points.where("row_times IS NOT NULL").selectExpr(
         *_CALL,
-        "bigint(prices[0]) AS timestamp",
-        *(f"{value_of(name)} AS {measure}" for name, measure in CHART_SERIES.items()),
+        "row_times AS timestamp",
+        *(f"{_finite(f'row_{name}')} AS {name}" for name in measures),
     )
     return samples.withColumn("date", utc_date("timestamp"))
 
