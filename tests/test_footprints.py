@@ -44,3 +44,10 @@ def test_the_bar_stream_holds_little_more_than_its_ticks(spark, warehouse, cache
     live.apply_batch(live.stream)
     assert values(live.table.read(), "tick_count") == [12] * 24 * CALLS
     assert 0 < sum(cached_bytes) < MAX_BYTES_PER_TICK * CALLS * TICKS_PER_CALL
+
+
+def test_the_tick_stream_holds_little_more_than_its_ticks(spark, warehouse, cached_bytes):
+    live = intraday.live_ticks(polls(spark), warehouse)
+    live.apply_batch(live.stream)
+    assert live.table.read().count() == CALLS * TICKS_PER_CALL
+    assert 0 < sum(cached_bytes) < MAX_BYTES_PER_TICK * CALLS * TICKS_PER_CALL
