@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import chart_body, response, responses, values
 from tickloom.functions.epoch import DAY_MS
+from tickloom.jobs import ingest
 from tickloom.operators import payloads
 from tickloom.streaming import intraday
 
@@ -51,3 +52,11 @@ def test_the_tick_stream_holds_little_more_than_its_ticks(spark, warehouse, cach
     live.apply_batch(live.stream)
     assert live.table.read().count() == CALLS * TICKS_PER_CALL
     assert 0 < sum(cached_bytes) < MAX_BYTES_PER_TICK * CALLS * TICKS_PER_CALL
+
+
+def test_the_hourly_load_drops_copies_without_shuffling_usable_bodies(spark, warehouse):
+    with mock.patch.object(ingest, "distinct_calls", wraps=payloads.distinct_calls) as regroup:
+        ingest.load_market_hourly(polls(spark).union(polls(spark)), warehouse)
+    (shuffled,) = regroup.call_args.args
+    assert values(warehouse.market_hourly.read(), "volume") == [12.0] * 24 * CALLS
+    assert values(shuffled, "body") == [None] * 2 * CALLS

@@ -80,9 +80,11 @@ def load_market_hourly(
     and picks up the answers that landed late.
     """
     loaded = warehouse.market_hourly.added_by(run_ts).select("fetch_id").distinct()
-    unseen = distinct_calls(responses).join(loaded, "fetch_id", "anti")
+    unseen = responses.join(loaded, "fetch_id", "anti")
     with screened_calls(unseen, warehouse.rejected_intraday) as calls:
-        bars = hourly_bars(payloads.chart_samples(calls), per=["fetch_id", "coin_id"])
+        # Copies are dropped after parsing, when a call is a third of the size of its body.
+        ticks = payloads.chart_samples(distinct_calls(calls))
+        bars = hourly_bars(ticks, per=["fetch_id", "coin_id"])
         warehouse.market_hourly.append(bars, run_ts, once=False)
 
 
