@@ -33,6 +33,17 @@ def test_a_cache_leaves_neither_rows_nor_settings_behind(spark):
     assert spark.conf.get(setting) == before
 
 
+def test_a_cache_is_not_compressed_even_if_the_session_asks_for_it(spark):
+    setting, session = "spark.sql.inMemoryColumnarStorage.compressed", spark.newSession()
+    session.conf.set(setting, "true")
+    with cached(session.range(10_000)) as rows:
+        assert rows.count() == 10_000
+        plan = rows.select("*")._jdf.queryExecution().optimizedPlan()
+        batch = plan.cacheBuilder().cachedColumnBuffers().first()
+        assert len(batch.buffers()[0]) >= 8 * batch.numRows()
+    assert session.conf.get(setting) == "true"
+
+
 def test_task_code_loads_where_the_package_is_not_installed():
     shipped = cloudpickle.dumps([trend._fit_coins, similarity._nearest, recurrent.Network(1, 1)])
     load = "import pickle, sys; sys.modules['tickloom'] = None; pickle.load(sys.stdin.buffer)"

@@ -222,13 +222,14 @@ class _Regression:
         self.days, self.prices = days, prices
         self.span = float(days[-1] - days[0])
         self.scale = np.abs(prices).max() or 1.0
-        time = (days - days[-1]) / self.span
-        hinges = np.zeros((len(days), settings.changepoints))
-        target = (prices - prices[-1]) / self.scale
         self.has_yearly = settings.yearly and self.span >= _YEARLY_SPAN_DAYS
-        angles = np.outer(days, _YEARLY_SPEEDS)
-        cycles = np.eye(7)[days % 7], *(self.has_yearly * wave(angles) for wave in (np.sin, np.cos))
-        self.rows = np.column_stack([np.ones_like(time), time, *cycles, hinges, target])
+        self.rows = np.zeros((len(days), _CHANGES.start + settings.changepoints + 1))
+        self.rows[:, 0], self.rows[:, 1] = 1, (days - days[-1]) / self.span
+        self.rows[:, _WEEKDAYS] = days[:, None] % 7 == np.arange(7)
+        if self.has_yearly:
+            angles = np.outer(days, _YEARLY_SPEEDS)
+            self.rows[:, _YEARLY] = np.hstack([np.sin(angles), np.cos(angles)])
+        self.rows[:, -1] = (prices - prices[-1]) / self.scale
 
         last_knot = max(len(days) - 1 - _ROWS_PER_CHANGEPOINT, 0)
         knot_count = min(settings.changepoints, last_knot // _ROWS_PER_CHANGEPOINT)
@@ -253,11 +254,12 @@ class _Regression:
             return False
         positions = []
         for run in np.split(used, np.flatnonzero(np.diff(used) > 1) + 1):
-            if abs(changes[run].sum()) >= _ONE_WAY_SHARE * np.abs(changes[run]).sum():
-                meeting = np.average(self.knots[run], weights=changes[run])
-                positions.append(meeting.clip(self.knots[run[0]], self.knots[run[-1]]))
+            knots, bends = self.knots[run], changes[run]
+            if len(run) > 1 and abs(bends.sum()) >= _ONE_WAY_SHARE * np.abs(bends).sum():
+                meeting = (knots * bends).sum() / bends.sum()
+                positions.append(min(max(meeting, knots[0]), knots[-1]))
             else:
-                positions.extend(self.knots[run])
+                positions.extend(knots)
         self.allow_bends_at(np.array(positions))
         self._settle()
         return True
@@ -338,11 +340,16 @@ def _solve(
     penalty = np.full((len(counts), size), 1e-6)
     penalty[:, : _WEEKDAYS.start] = 0
     persistence = np.zeros(len(counts))
+    # The matrices are updated in place, as allocating them anew takes longer than filling them.
+    whitened, system = np.zeros_like(whole), np.zeros((len(coins), size, size))
+    part, diagonal = np.empty_like(whole), np.einsum("cii->ci", system)
 
     for remaining in reversed(range(_ITERATIONS)):
         rho = persistence[:, None, None]
-        whitened = whole - 2 * rho * neighbours + rho**2 * inner
-        system = whitened[:, :-1, :-1] + penalty[:, :, None] * np.eye(size)
+        np.subtract(whole, np.multiply(2 * rho, neighbours, out=whitened), out=whitened)
+        whitened += np.multiply(rho**2, inner, out=part)
+        system[:] = whitened[:, :-1, :-1]
+        diagonal += penalty
         coefficients = np.linalg.solve(system, whitened[:, :-1, -1:])[:, :, 0]
 
         to_residual = np.column_stack([-coefficients, np.ones(len(counts))])[:, :, None]

@@ -4,7 +4,7 @@ import sys
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -30,8 +30,9 @@ TUNING = {
 }
 
 _ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_COMPRESS_CACHES = "spark.sql.inMemoryColumnarStorage.compressed"
 _SETTINGS_LOCK = threading.Lock()
-# Per session and setting: how many blocks have it switched on, and its value before the first.
+# Per session and setting: how many blocks have it switched, and its value before the first.
 _SWITCHED: dict[tuple[int, str], tuple[int, str]] = {}
 
 
@@ -41,14 +42,18 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map=TUNING | dict(settings or {})).getOrCreate()
 
 
-@contextmanager
-def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+def switched_on(spark: SparkSession, setting: str) -> AbstractContextManager[None]:
     """Make a setting true for one block. Blocks may overlap; the last to end restores it."""
+    return _switched(spark, setting, "true")
+
+
+@contextmanager
+def _switched(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     key = id(spark), setting
     with _SETTINGS_LOCK:
         blocks, before = _SWITCHED.get(key) or (0, spark.conf.get(setting))
         _SWITCHED[key] = blocks + 1, before
-        spark.conf.set(setting, "true")
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
@@ -65,13 +70,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions of one block. Lineage is kept, so lost blocks are recomputed.
 
     The cache takes as many partitions as its size calls for. By default it would take all shuffle
-    partitions, and a small batch would be written as that many files. Rows that are cached already
-    stay so.
+    partitions, and a small batch would be written as that many files. It is not compressed, whatever
+    the session's setting. Rows that are cached already stay so.
     """
     if rows.storageLevel.useMemory:
         yield rows
         return
-    with switched_on(rows.sparkSession, _ADAPT_CACHED_PARTITIONS):
+    spark = rows.sparkSession
+    with switched_on(spark, _ADAPT_CACHED_PARTITIONS), _switched(spark, _COMPRESS_CACHES, "false"):
         rows.persist()
     try:
         yield rows

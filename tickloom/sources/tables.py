@@ -42,8 +42,13 @@ def _mark_number(mark: Mark) -> int:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer without Hadoop's success marker, whose work the record does."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    """A writer without Hadoop's success marker, whose work the record does.
+
+    Measures hardly repeat, so no time is spent on building dictionaries of them.
+    """
+    measures = (name for name, kind in rows.dtypes if kind == "double")
+    writer = rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in measures})
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
 def _distinct(rows: DataFrame, partition: Column) -> set[int]:
