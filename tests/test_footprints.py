@@ -6,6 +6,7 @@ from unittest import mock
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.support import chart_body, response, responses, values
 from tickloom.functions.epoch import DAY_MS
@@ -54,6 +55,17 @@ def test_the_tick_stream_holds_little_more_than_its_ticks(spark, warehouse, cach
     assert 0 < sum(cached_bytes) < MAX_BYTES_PER_TICK * CALLS * TICKS_PER_CALL
 
 
+def test_the_calls_of_one_split_are_read_back_by_several_tasks(spark, warehouse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    one_split = polls(session).coalesce(1)
+    with ingest.screened_calls(one_split, warehouse.rejected_by_tick_stream) as calls:
+        ticks = payloads.chart_samples(calls)
+        per_task = values(ticks.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == CALLS * TICKS_PER_CALL
+    assert max(per_task) <= sum(per_task) / 3
+
+
 def test_the_hourly_load_drops_copies_without_shuffling_usable_bodies(spark, warehouse):
     with mock.patch.object(ingest, "distinct_calls", wraps=payloads.distinct_calls) as regroup:
         ingest.load_market_hourly(polls(spark).union(polls(spark)), warehouse)

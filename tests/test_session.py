@@ -6,9 +6,11 @@ import time
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
+from tests.support import values
 from tickloom.models import recurrent, similarity, trend
-from tickloom.session import cached, together
+from tickloom.session import cached, cached_in_blocks, together
 
 
 def test_a_failing_step_lets_the_others_end_first(spark):
@@ -44,6 +46,22 @@ def test_a_cache_is_not_compressed_even_if_the_session_asks_for_it(spark):
     assert session.conf.get(setting) == "true"
 
 
+@pytest.mark.parametrize("keys", [1, 1000])
+def test_more_rows_make_more_cache_blocks_and_not_larger_ones(spark, keys):
+    setting, session = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    before = session.conf.get(setting)
+    for count in (1_000_000, 3_000_000):
+        rows = session.range(0, count, 1, 12).selectExpr(f"id % {keys} AS key", "xxhash64(id)")
+        with cached_in_blocks(rows, "key") as blocks:
+            assert session.conf.get(setting) == before
+            sizes = values(blocks.groupBy(F.spark_partition_id()).count(), "count")
+        assert blocks.columns == rows.columns
+        assert not blocks.storageLevel.useDisk
+        assert sum(sizes) == count
+        assert max(sizes) < 900_000
+
+
 def test_task_code_loads_where_the_package_is_not_installed():
     shipped = cloudpickle.dumps([trend._fit_coins, similarity._nearest, recurrent.Network(1, 1)])
     load = "import pickle, sys; sys.modules['tickloom'] = None; pickle.load(sys.stdin.buffer)"

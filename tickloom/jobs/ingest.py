@@ -9,19 +9,23 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.coins import Coins, only_coins
+from tickloom.functions.epoch import HOUR_MS
 from tickloom.operators import merging, payloads
 from tickloom.operators.bars import best_bars, hourly_bars
 from tickloom.operators.payloads import distinct_calls
 from tickloom.operators.retention import ROWS_KEPT
 from tickloom.operators.rows import greatest_per_key, spread_if_narrow, union_labelled
 from tickloom.schemas import MARKET_MEASURES, SAMPLE_KEY
-from tickloom.session import cached, together
+from tickloom.session import cached, cached_in_blocks, together
 from tickloom.sources.landing import CANDLE, CHART, INTRADAY, Landing
 from tickloom.sources.tables import KeyedTable
 from tickloom.sources.warehouse import Warehouse
 
+_NEIGHBOURING_CALLS_MS = 6 * HOUR_MS
+
 
 @contextmanager
 def screened_calls(
@@ -29,8 +33,14 @@ def screened_calls(
     quarantine: KeyedTable,
     screen: Callable[[DataFrame], DataFrame] = payloads.screen_charts,
 ) -> Iterator[DataFrame]:
-    """The responses, screened and cached, once the unusable ones are in the quarantine."""
-    with cached(payloads.without_series(screen(responses))) as calls:
+    """The responses, screened and cached, once the unusable ones are in the quarantine.
+
+    Decoded calls are many times the size of their files, so the cache does not follow the files'
+    splits. A coin's neighbouring calls stay together, and a task can drop the points they repeat.
+    """
+    screened = payloads.without_series(screen(responses))
+    stretch = F.expr(f"fetched_at DIV {_NEIGHBOURING_CALLS_MS}")
+    with cached_in_blocks(screened, "coin_id", stretch) as calls:
         quarantine.upsert(payloads.unusable(calls))
         yield calls
 

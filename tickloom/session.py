@@ -4,11 +4,12 @@ import sys
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # These settings only save time; no result depends on them.
 TUNING = {
@@ -31,6 +32,9 @@ TUNING = {
 
 _ADAPT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _COMPRESS_CACHES = "spark.sql.inMemoryColumnarStorage.compressed"
+_PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+# Spark sizes partitions by their compressed bytes, and similar rows take several times that cached.
+_CACHE_BLOCK_SIZE = "8m"
 _SETTINGS_LOCK = threading.Lock()
 # Per session and setting: how many blocks have it switched, and its value before the first.
 _SWITCHED: dict[tuple[int, str], tuple[int, str]] = {}
@@ -85,6 +89,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_in_blocks(rows: DataFrame, *near: Column | str) -> Iterator[DataFrame]:
+    """Like ``cached``, in partitions whose number grows with the rows and whose size does not.
+
+    Rows that agree in ``near`` share a partition, unless they are too many for one.
+    """
+    dealt = rows.withColumn("block", F.hash(*near)).hint("rebalance", "block").drop("block")
+    with ExitStack() as stack:
+        # A cache keeps the settings under which it was planned.
+        with _switched(rows.sparkSession, _PARTITION_SIZE, _CACHE_BLOCK_SIZE):
+            stack.enter_context(cached(dealt))
+        yield dealt
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs; a failure is raised once all have ended."""
     with ThreadPoolExecutor(len(steps)) as pool:
