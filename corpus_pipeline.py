@@ -23,9 +23,6 @@ from tickloom.session import build_session
 from tickloom.sources import files
 from tickloom.sources.scratch import workspace
 
-# Counted in words, because fifty short ones stay well below the operator's default of 400 bytes.
-MIN_REPEAT_WORDS = 51
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a classifier chain, fitted on the labels, finds toxic.
@@ -55,7 +52,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     stay, and long ones count in full. Other columns pass through, whatever their names and values,
     and no rows give no rows.
     """
-    cut = repeats.remove_repeats(docs, MIN_REPEAT_WORDS, WORDS)
+    cut = repeats.remove_repeats(docs, repeats.MIN_REPEAT_WORDS, WORDS)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from tests.llm.support import bag, documents, odd_rows, prose, small_batches
 from tickloom.llm import queries
+from tickloom.llm.phrases import Windows, find_anchors
 from tickloom.llm.repeats import remove_repeats, repeated_spans
 
 PASSAGE = prose(1, 400)
@@ -47,6 +49,35 @@ def counted(rows, length=400):
         yield doc_id, len(text), tuple(zip(edges[::2], edges[1::2])), kept
 
 
+def counted_passages(rows, n_words=51):
+    """A word is spelled as eight characters of its own, and a run of over 32 bytes as it is."""
+    length, words, spellings, places = 8 * n_words, {}, [], []
+    for _, text in rows:
+        parts, spans = [], []
+        for run in re.finditer(rb"\S+", (text or "").encode().lower()):
+            if len(run[0]) > 32:
+                parts.append(run[0].decode("latin-1"))
+                spans += [(at, at + 1) for at in range(*run.span())]
+            else:
+                first = 256 + 8 * words.setdefault(run[0], len(words))
+                parts += map(chr, range(first, first + 8))
+                spans += [run.span()] * 8
+        spellings.append("".join(parts))
+        places.append(spans)
+
+    windows = [
+        [hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in spellings
+    ]
+    times = Counter(window for each in windows for window in each)
+    for each, spans in zip(windows, places):
+        covered = np.zeros(len(spans), bool)
+        for at, window in enumerate(each):
+            if times[window] > 1:
+                covered[at : at + length] = True
+        edges = np.flatnonzero(np.diff(covered, prepend=False, append=False)).reshape(-1, 2)
+        yield tuple((spans[first][0], spans[end - 1][1]) for first, end in edges)
+
+
 def found(docs, length=400):
     rows = repeated_spans(docs, length).collect()
     return bag((a, size, tuple(map(tuple, spans)), bytes(kept)) for a, size, spans, kept in rows)
@@ -83,11 +114,42 @@ def test_the_sample_corpus_equals_the_count(spark, data_dir):
     rows = queries.corpus_table(spark, data_dir, "documents").select("doc_id", "text").collect()
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in counted(rows)
+        + (len(passages), sum(stop - start for start, stop in passages))
+        for (doc_id, size, spans, kept), passages in zip(counted(rows), counted_passages(rows))
     ]
     assert bag(queries.repeated_passages(spark, data_dir)) == bag(expected)
 
 
+def test_over_fifty_repeated_words_are_reported_though_too_short_to_be_removed(spark, tmp_path):
+    passage, shorter = prose(6, 51), prose(7, 50)
+    assert len(passage) < 400
+    texts = [f"a {passage} b", f"c {passage} d", f"e {shorter} f", f"g {shorter} h", prose(8, 200)]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, len(text), 0, 0, hashlib.sha256(text.encode()).hexdigest(), n, n * len(passage))
+        for doc_id, (text, n) in enumerate(zip(texts, [1, 1, 0, 0, 0]))
+    ]
+    assert bag(queries.repeated_passages(spark, str(tmp_path))) == bag(expected)
+
+
+def test_passages_equal_a_count_of_every_window_and_leave_the_spans_alone(spark):
+    one, other = prose(6, 51), prose(7, 55)
+    rows = [*ROWS, (14, f"é {one} è {other}"), (15, one.upper().replace(" ", "\r\n")), (16, other)]
+    result = repeated_spans(documents(spark, rows), min_words=51).collect()
+    assert bag(
+        (doc_id, size, tuple(map(tuple, spans)), bytes(kept), tuple(map(tuple, passages)))
+        for doc_id, size, spans, kept, passages in result
+    ) == bag((*row, passages) for row, passages in zip(counted(rows), counted_passages(rows)))
+
+
+@pytest.mark.parametrize("length", [6, 8, 12, 28, 31, 34, 50, 400, 408])
+def test_every_window_has_an_anchor_that_reaches_two_phrases(length):
+    data = np.random.default_rng(length).integers(0, 256, 2_000_000, np.uint8)
+    anchors = find_anchors(data, np.array([0, len(data)]), Windows(length))
+    assert anchors.n_windows.sum() == len(data) - length + 1
+    assert anchors.reach[anchors.n_windows > 0].min() >= 2
+
+
 def test_repeats_are_cut_out_at_whole_characters(spark):
     docs = documents(spark, ROWS)
     cleaned = remove_repeats(docs)

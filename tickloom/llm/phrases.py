@@ -30,8 +30,12 @@ class Windows:
 
     @property
     def spacing(self) -> int:
-        """The longest phrase; the average is half of it."""
-        return self.length // 6
+        """The longest phrase; the average is half of it.
+
+        No repeat is missed while a core decides the two anchors after its own, and for that a
+        window must hold three spacings and all but one byte of a gram.
+        """
+        return max(self.length // 4, (self.length - 7) // 3)
 
     @property
     def gram(self) -> int:

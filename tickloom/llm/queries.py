@@ -106,13 +106,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many bytes lie in long repeats, and a digest of the others."""
-    return repeats.repeated_spans(_documents(spark, data_dir)).selectExpr(
+    """Per document, how many bytes lie in long repeats, and a digest of the others.
+
+    The last two columns count the repeated passages of over 50 words, and their bytes, whether or
+    not they reach the 400 bytes from which a repeat is removed.
+    """
+    docs = _documents(spark, data_dir)
+    return repeats.repeated_spans(docs, min_words=repeats.MIN_REPEAT_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - octet_length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "bigint(size(passages)) AS n_repeated_passages",
+        "aggregate(passages, 0L, (total, span) -> total + span.stop - span.start) AS passage_bytes",
     )
 
 

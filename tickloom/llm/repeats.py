@@ -1,7 +1,7 @@
 """Suffix-array deduplication: removing every byte that lies in a long string found twice.
 
 1. Texts are cut into phrases at content-defined anchors (see ``phrases``). The suffixes that start
-   at anchors stand for all others, which leaves one in 33 to sort and misses no repeat.
+   at anchors stand for all others, which leaves one in 66 to sort and misses no repeat.
 2. Spark ranks these suffixes by prefix doubling until they are unique or reach the end of their
    core (see ``prefix_doubling``). Most of a corpus leaves in the first sort.
 3. A last sort takes the remaining suffixes to the threshold. It brings equal cores together with
@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,35 +27,50 @@ from tickloom.llm.documents import document_key, hinted_if_small, join_findings,
 from tickloom.llm.phrases import Windows, find_anchors
 from tickloom.llm.prefix_doubling import shared_prefixes
 from tickloom.llm.texts import map_portions
-from tickloom.llm.units import BYTES, Unit
+from tickloom.llm.units import BYTES, WORDS, Unit
 from tickloom.sources.scratch import Store, materialize, workspace
 
 MIN_REPEAT_BYTES = 400
+# Over fifty words. That many short ones stay well below 400 bytes.
+MIN_REPEAT_WORDS = 51
 
 _CORE = ("rank", "span", "rest")
 _CORES = "rank BIGINT, span INT, rest BIGINT, origin BIGINT, start INT, depth INT, around BINARY"
+_SPANS = "ARRAY<STRUCT<start INT, stop INT>>"
 # Each task numbers its anchors from its own multiple of 2 ** 40.
 _TASK_BITS = 40
+# The bytes around cores are handled in portions, since each takes several 64-bit numbers meanwhile.
+_AROUND_BYTES = 1 << 19
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
-def repeated_spans(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, min_words: int | None = None
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the maximal removed ``spans``, and the ``kept`` bytes.
 
     A byte of UTF-8 is removed if it lies in a string of ``min_bytes`` that also starts anywhere
     else, in the same text or another. All occurrences go. A span has a ``start`` and a ``stop``
     in bytes, and may divide a character.
 
+    With ``min_words``, a second search adds ``passages``: the spans, also in bytes, that
+    ``remove_repeats`` would cut at that many ``WORDS``. They are reported, and not removed.
+
     A null text is empty, and long texts count in full. Repeated rows are copies of each other and
     each come back; a null id is like any other. Other columns are ignored, and an empty table gives
     no rows.
     """
-    found = _with_spans(docs.select("doc_id", "text"), "spans", min_bytes, BYTES)
+    docs = docs.select("doc_id", "text")
+    found, passages = join_findings(docs, _findings(docs, "spans", min_bytes, BYTES), "left"), []
+    if min_words is not None:
+        found = join_findings(found, _findings(docs, "spelled", min_words, WORDS), "left")
+        passages = [F.coalesce(_located("spelled", WORDS), F.array()).alias("passages")]
     return found.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
         F.coalesce(_kept_bytes("spans", BYTES, whole_characters=False), F.lit(b"")).alias("kept"),
+        *passages,
     )
 
 
@@ -73,12 +89,13 @@ def remove_repeats(
     spans = unused_name(docs, "spans")
     # As a generator, the cut is not computed again for the filter.
     text = F.explode(F.array(_kept_bytes(spans, unit, whole_characters=True).cast("string")))
-    cut = _with_spans(docs, spans, min_length, unit).withColumn("text", text)
+    found = join_findings(docs, _findings(docs, spans, min_length, unit), "left")
+    cut = found.withColumn("text", text)
     return cut.where(F.isnull(spans) | (F.col("text") != "")).drop(spans)
 
 
-def _with_spans(docs: DataFrame, name: str, min_length: int, unit: Unit) -> DataFrame:
-    """The documents with a column of the repeated spans of their spelling, or null without any."""
+def _findings(docs: DataFrame, name: str, min_length: int, unit: Unit) -> DataFrame:
+    """Per ``key`` of a document with repeats, a column of the repeated spans of its spelling."""
     windows = Windows(min_length * unit.width)
     texts = docs.where(F.octet_length("text") >= min_length).select(
         document_key().alias("key"), F.col("text").cast("binary")
@@ -100,8 +117,7 @@ def _with_spans(docs: DataFrame, name: str, min_length: int, unit: Unit) -> Data
         cores = map_portions(cores, partial(_cores, unit, windows), _CORES)
         spans = _merged(_repeated_windows(cores, windows, store)).join(origins, "origin")
         spans = materialize(spans.select("key", "spans").dropDuplicates(["key"]), "repeated-spans")
-    findings = hinted_if_small(spans, F.size("spans")).withColumnRenamed("spans", name)
-    return join_findings(docs, findings, "left")
+    return hinted_if_small(spans, F.size("spans")).withColumnRenamed("spans", name)
 
 
 def _parse(
@@ -151,7 +167,7 @@ def _cores(
         before = core_start - start
         after = start + anchors.n_windows[anchor] - 1 + windows.length - core_stop
         sides = np.column_stack([start, core_stop]), np.column_stack([before, after])
-        around = data[ranges(*(side.ravel() for side in sides))]
+        around = _gathered(data, *(side.ravel() for side in sides))
         yield pa.record_batch(
             {
                 "rank": suffixes.field("rank"),
@@ -165,6 +181,11 @@ def _cores(
         )
 
 
+def _gathered(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    parts = (slice(*part) for part in arrays.portions(bounds_of(lengths), _AROUND_BYTES))
+    return np.concatenate([data[:0], *(data[ranges(starts[at], lengths[at])] for at in parts)])
+
+
 def _repeated_windows(cores: DataFrame, windows: Windows, store: Store) -> DataFrame:
     """The ``origin``, ``start`` and ``stop`` of stretches of text whose every window repeats.
 
@@ -172,9 +193,12 @@ def _repeated_windows(cores: DataFrame, windows: Windows, store: Store) -> DataF
     that core once, and those are counted across batches.
     """
     ordered = cores.repartitionByRange(*_CORE, "origin", "start").sortWithinPartitions(*_CORE)
-    compared = ordered.mapInArrow(
+    compared = map_portions(
+        ordered,
         partial(_compare_windows, windows),
         "origin BIGINT, start INT, stop INT, core BIGINT, window BIGINT",
+        size=_AROUND_BYTES,
+        column="around",
     )
     compared = store(compared)
     times = F.count("*").over(Window.partitionBy("core", "window"))
@@ -186,7 +210,10 @@ def _repeated_windows(cores: DataFrame, windows: Windows, store: Store) -> DataF
 def _compare_windows(
     windows: Windows, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for cores in batches:
+        copies, batch = _settle_copies(cores, windows)
+        yield copies
+
         key = [batch[column].to_numpy().astype(np.int64) for column in _CORE]
         row, shift, window = _window_hashes(batch, windows)
         group = (np.cumsum(run_starts(*key)) - 1)[row]
@@ -207,6 +234,25 @@ def _compare_windows(
         yield _stretches(origin[once], start[once], stop[once], core, window[once])
 
 
+def _settle_copies(batch: pa.RecordBatch, windows: Windows) -> tuple[pa.RecordBatch, ...]:
+    """The stretches of cores that repeat with all their surroundings, and the rows left to compare.
+
+    Those are the cores whose surroundings vary, and the two that may go on in other batches.
+    """
+    opens = run_starts(*(batch[column].to_numpy() for column in _CORE))
+    group, around = np.cumsum(opens) - 1, batch["around"]
+    differs = run_starts(batch["depth"].to_numpy())
+    differs[1:] |= pc.not_equal(around[1:], around[:-1]).to_numpy(zero_copy_only=False)
+    unsettled = np.bincount(group, differs & ~opens) > 0
+    unsettled[[0, -1]] = True
+
+    copied = (~unsettled & (np.bincount(group) > 1))[group]
+    origin, start = batch["origin"].to_numpy()[copied], batch["start"].to_numpy()[copied]
+    stop = start + pc.binary_length(around).to_numpy()[copied] + windows.core
+    nothing = pa.nulls(len(start), pa.int64())
+    return _stretches(origin, start, stop, nothing, nothing), batch.filter(unsettled[group])
+
+
 def _stretches(
     origin: np.ndarray,
     start: np.ndarray,
@@ -243,11 +289,31 @@ def _merged(stretches: DataFrame) -> DataFrame:
     return spans.groupBy("origin").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
+def _starts_and_stops(spans: list[dict]) -> np.ndarray:
+    return np.array([[*span.values()] for span in spans]).T
+
+
+def _located(spans: str, unit: Unit) -> Column:
+    """The spans of a spelling as spans of ``text``. Texts without any stay in the JVM."""
+
+    def in_text(text: bytes, spelled: list[dict]) -> list[tuple[int, int]]:
+        starts, stops = unit.locate(text, *_starts_and_stops(spelled))
+        return list(zip(starts.tolist(), stops.tolist()))
+
+    def locate(texts: pa.Array, spelled: pa.Array) -> pa.Array:
+        rows = zip(texts, spelled.to_pylist())
+        kind = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
+        return pa.array([each and in_text(text.as_py(), each) for text, each in rows], kind)
+
+    text = F.col("text").cast("binary")
+    return F.arrow_udf(locate, _SPANS)(F.when(F.isnotnull(spans), text), spans)
+
+
 def _kept_bytes(spans: str, unit: Unit, *, whole_characters: bool) -> Column:
     """The bytes of ``text`` outside the spans. Texts without any stay in the JVM."""
 
     def outside(text: bytes, removed: list[dict]) -> bytes:
-        starts, stops = unit.locate(text, *np.array([[*span.values()] for span in removed]).T)
+        starts, stops = unit.locate(text, *_starts_and_stops(removed))
         parts = (text[start:stop] for start, stop in zip([0, *stops], [*starts, len(text)]))
         if whole_characters:
             parts = (part.decode(errors="ignore").encode() for part in parts)

@@ -4,7 +4,6 @@ The search for repeats sees only strings of bytes. To count in words it is given
 text in which every word has the same width, and what it finds there is located in the text again.
 """
 
-import re
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -13,12 +12,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tickloom.llm.arrays import as_buffer, as_strings, bounds_of, span_hashes
-from tickloom.llm.texts import split_words
+from tickloom.llm.texts import WHITE_SPACE, split_words
 
 _HASH_BYTES = 8
 # A longer run without white space is no word, but data or a script that has no spaces.
 _LONGEST_WORD = 32
-_RUN = re.compile(rb"\S+")
+_IN_RUN = bytes(byte not in WHITE_SPACE for byte in range(256))
 
 
 class Unit(NamedTuple):
@@ -44,7 +43,8 @@ def _spell_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _locate_words(
     text: bytes, starts: np.ndarray, stops: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    run_starts, run_stops = np.array([run.span() for run in _RUN.finditer(text)]).T
+    in_run = np.frombuffer((b" " + text + b" ").translate(_IN_RUN), bool)
+    run_starts, run_stops = np.flatnonzero(in_run[1:] != in_run[:-1]).reshape(-1, 2).T
     is_word = run_stops - run_starts <= _LONGEST_WORD
     bounds = bounds_of(np.where(is_word, _HASH_BYTES, run_stops - run_starts))
     first, last = np.searchsorted(bounds, starts, "right") - 1, np.searchsorted(bounds, stops) - 1
